@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 
 _DAY = r"(?!0000)\d{4}-\d\d-\d\d"
 _CLOCK = r"\d\d:\d\d:\d\d(?:\.\d+)?"
-_OFFSET = r"Z|[+-]\d\d(?::?\d\d)?"
+_OFFSET = r"Z|[+-](?:0\d|1[0-7])(?::?[0-5]\d)?"
 
 NUMBER_PATTERN = r"^ *+[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)? *+\z"
-TIME_PATTERN = rf"^ *+({_DAY}[ T]{_CLOCK}|{_DAY}(?= *\z))(?:{_OFFSET})? *+\z"
+TIME_PATTERN = rf"^ *+{_DAY}(?:[ T]{_CLOCK}(?:{_OFFSET})?)? *+\z"
 DAY_PATTERN = rf"^{_DAY}\z"
 
 
@@ -34,7 +34,9 @@ def to_whole(column: str) -> Column:
 
 def to_time(column: str) -> Column:
     """A real date with an optional time of day, without zone. An offset is dropped."""
-    return F.expr(f"try_cast(regexp_extract(`{column}`, r'{TIME_PATTERN}', 1) AS TIMESTAMP_NTZ)")
+    # The cast drops any offset, but cutting off the usual `+00:00` is faster than parsing it.
+    value = f"try_cast(substring_index(`{column}`, '+', 1) AS TIMESTAMP_NTZ)"
+    return F.expr(f"CASE WHEN `{column}` RLIKE r'{TIME_PATTERN}' THEN {value} END")
 
 
 def to_day(column: str) -> Column:

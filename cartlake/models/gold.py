@@ -21,6 +21,18 @@ SELLABLE = "price >= 0 AND freight_value >= 0"
 ADDRESS_COLUMNS = ("customer_zip_code_prefix", "customer_city", "customer_state")
 ORDER_COLUMNS = ("order_id", "customer_id", "order_status", "order_purchase_timestamp")
 BUYER_COLUMNS = ("customer_id", "customer_unique_id")
+LINE_COLUMNS = (
+    "order_item_key",
+    "order_id",
+    "order_item_id",
+    "product_id",
+    "seller_id",
+    "price",
+    "freight_value",
+    "order_date",
+    UPDATED,
+    ARRIVED,
+)
 
 
 def dim_customer(customers: DataFrame) -> DataFrame:
@@ -50,7 +62,9 @@ def dim_product(products: DataFrame) -> DataFrame:
     )
 
 
-def dim_date(orders: DataFrame, start: date = CALENDAR_START, end: date = CALENDAR_END):
+def dim_date(
+    orders: DataFrame, start: date = CALENDAR_START, end: date = CALENDAR_END
+) -> DataFrame:
     """Every day from the first to the last order, within `start` and `end`."""
     span = orders.selectExpr("min(order_date) AS first_day", "max(order_date) AS last_day")
     overlapping = span.where(f"first_day <= DATE '{end}' AND last_day >= DATE '{start}'")

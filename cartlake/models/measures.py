@@ -6,19 +6,24 @@ Daily sales and every report take them from here, so that two dashboards cannot
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-MEASURES = {
-    "order_count": "count(DISTINCT order_id)",
-    "order_item_count": "count(1)",
-    "customer_count": "count(DISTINCT customer_sk)",
-    "canceled_item_count": "count_if(order_status = 'canceled')",
-    "revenue": "sum(price)",
-    "freight_amount": "sum(freight_value)",
-    "gross_amount": "sum(gross_amount)",
-    "average_order_value": "try_divide(sum(price), count(DISTINCT order_id))",
-    "freight_share": "try_divide(sum(freight_value), sum(price))",
+DISTINCT_COUNTS = {"order_count": "order_id", "customer_count": "customer_sk"}
+LINE_COUNTS = {"order_item_count": "true", "canceled_item_count": "order_status = 'canceled'"}
+SUMS = {"revenue": "price", "freight_amount": "freight_value", "gross_amount": "gross_amount"}
+# A ratio is null where its divisor is zero.
+RATIOS = {
+    "average_order_value": ("revenue", "order_count"),
+    "freight_share": ("freight_amount", "revenue"),
 }
 
 
+def _aggregate(name: str) -> str:
+    if name in RATIOS:
+        return f"try_divide({', '.join(map(_aggregate, RATIOS[name]))})"
+    if name in DISTINCT_COUNTS:
+        return f"count(DISTINCT {DISTINCT_COUNTS[name]})"
+    return f"sum({SUMS[name]})" if name in SUMS else f"count_if({LINE_COUNTS[name]})"
+
+
 def measures(*names: str) -> list[Column]:
     """The named aggregates, ready for `agg`."""
-    return [F.expr(f"{MEASURES[name]} AS {name}") for name in names]
+    return [F.expr(f"{_aggregate(name)} AS {name}") for name in names]

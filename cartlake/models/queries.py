@@ -6,16 +6,15 @@ Each table is built in full, written to a scratch warehouse and returned as stor
 from pyspark.sql import DataFrame, SparkSession
 
 from cartlake.models.staging import conversion_losses, register_staging_views
-from cartlake.models.warehouse import KEYS, Derived
+from cartlake.models.warehouse import Derived, Warehouse
 from cartlake.operators.stacking import labelled
 from cartlake.schemas import SOURCES
 from cartlake.sources.bronze import Bronze
 from cartlake.storage.scratch import work_folder
-from cartlake.storage.tables import Table
 
 
 def _stored(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    table = Table(work_folder(spark, name), KEYS[name])
+    table = Warehouse(work_folder(spark, "warehouse"))[name]
     table.overwrite(Derived.from_folder(spark, data_dir).read(name))
     return table.read()
 

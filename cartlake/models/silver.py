@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from cartlake.models.staging import stage
 from cartlake.operators.joins import lookup
 from cartlake.operators.latest import latest_by_key
-from cartlake.schemas import ARRIVED, UPDATED
+from cartlake.schemas import ARRIVED, ORIGIN, UPDATED
 from cartlake.sources.bronze import Bronze
 
 NEWEST_VERSION = (UPDATED, ARRIVED)
@@ -59,6 +59,9 @@ class SilverModel:
         versions = self.versions(raw)
         if columns and set(columns) <= set(versions.columns):
             return latest_by_key(versions, self.grain, precedence, columns)
+        if columns and set(columns).isdisjoint(ORIGIN):
+            # As the last tie-breakers they cannot change any other column.
+            versions = versions.drop(*ORIGIN)
         rows = self.finish(latest_by_key(versions, self.grain, precedence), bronze)
         return rows.select(*columns) if columns else rows
 

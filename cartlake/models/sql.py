@@ -34,7 +34,8 @@ def whole(column: str) -> str:
 
 def time(column: str) -> str:
     day, clock = r"\d{4}-\d\d-\d\d", r"[ T]([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d+)?"
-    shape, text = rf"{day}({clock}(Z|[+-]\d\d(:?\d\d)?)?)?", f"trim({column}, ' ')"
+    offset = r"[+-](0\d|1[0-7])(:?[0-5]\d)?"
+    shape, text = f"{day}({clock}(Z|{offset})?)?", f"trim({column}, ' ')"
     value = f"TRY_CAST(regexp_extract({text}, '{day}({clock})?') AS TIMESTAMP)"
     return f"CASE WHEN regexp_full_match({text}, '{shape}') AND {text} >= '0001' THEN {value} END"
 

@@ -11,7 +11,7 @@ from cartlake.models.silver import SILVER, quarantine
 from cartlake.schemas import UPDATED
 from cartlake.sources.bronze import Bronze
 from cartlake.storage.files import Folder
-from cartlake.storage.tables import Table
+from cartlake.storage.keyed import KeyedTable
 
 ALL_COLUMNS: tuple[str, ...] = ()
 
@@ -52,7 +52,7 @@ MODELS = {
         "order_item_key",
         gold.fct_order_items,
         {
-            "silver_order_items": ALL_COLUMNS,
+            "silver_order_items": gold.LINE_COLUMNS,
             "silver_orders": gold.ORDER_COLUMNS,
             "silver_customers": gold.BUYER_COLUMNS,
         },
@@ -63,6 +63,9 @@ MODELS = {
 KEYS = {name: model.key for name, model in (SILVER | MODELS).items()}
 TABLE_NAMES = tuple(KEYS)
 
+# Reports and the refresh of daily sales read the item fact by day.
+SORTED_BY = {"fct_order_items": "order_date"}
+
 
 def layer_of(name: str) -> str:
     return "silver" if name.startswith("silver_") else "gold"
@@ -87,9 +90,11 @@ class Warehouse:
 
     def __init__(self, folder: Folder):
         self.spark = folder.spark
-        self.tables = {name: Table(folder / name, key) for name, key in KEYS.items()}
+        self.tables = {
+            name: KeyedTable(folder / name, key, SORTED_BY.get(name)) for name, key in KEYS.items()
+        }
 
-    def __getitem__(self, name: str) -> Table:
+    def __getitem__(self, name: str) -> KeyedTable:
         return self.tables[name]
 
     def read(self, name: str, *columns: str) -> DataFrame:

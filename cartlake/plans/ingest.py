@@ -123,7 +123,8 @@ def ingest(
             lake.discard_bronze()
         state = IngestState.load(lake)
         feeds = {source: landing.feed(source) for source in SOURCES}
-        landed = {source: set(feed.folders()) for source, feed in feeds.items()}
+        listings = in_parallel(lake.spark, lambda feed: set(feed.folders()), feeds.values())
+        landed = dict(zip(feeds, listings, strict=True))
         available = set().union(*landed.values())
         folders = pending_folders(available, state, mode, metadata and metadata.cutoff)
         arrived_at = next_stamp(map(lake.bronze.table, SOURCES))

@@ -10,12 +10,12 @@ from cartlake.operators.joins import matching
 from cartlake.operators.stacking import labelled
 from cartlake.schemas import DAILY_SOURCES, DEFAULT_CUTOFF, SOURCES, UPDATED
 from cartlake.session import batched_listing, in_parallel, small_frame
-from cartlake.sources.clocks import ORDER_LINKS, with_child_clock, with_clocks
+from cartlake.sources.clocks import ORDER_LINKS, order_clocks, with_clocks
 from cartlake.sources.dump import Dump
 from cartlake.sources.landing import Landing
 from cartlake.storage.editions import new_edition
 from cartlake.storage.files import Folder
-from cartlake.storage.scratch import materialize, work_folder
+from cartlake.storage.scratch import materialize, temporary_folder
 
 
 def land_dump(
@@ -27,26 +27,18 @@ def land_dump(
     cleaned and repeats stay. `late_days` adds the drill of `resend_late_order`.
     """
     spark = root.spark
-    scratch = work_folder(spark, "order-clock")
-    orders = with_clocks(dump, "orders").where("order_date IS NOT NULL")
-    clock = materialize(orders.select("order_id", "customer_id", "order_date", UPDATED), scratch)
-
-    with new_edition(root) as edition:
+    with temporary_folder(spark, "order-clock") as work, new_edition(root) as edition:
         landing = Landing(edition)
+        clock = materialize(order_clocks(dump).where("order_date IS NOT NULL"), work)
 
         def land(source: str) -> None:
-            if source in ORDER_LINKS:
-                rows = with_child_clock(source, dump.read(source), clock)
-            else:
-                rows = with_clocks(dump, source)
-            feed = landing.feed(source)
+            rows, feed = with_clocks(source, dump.read(source), clock), landing.feed(source)
             feed.write(rows.selectExpr("*", "order_date AS batch") if feed.daily else rows)
 
         in_parallel(spark, land, SOURCES)
         if late_days is not None:
             resend_late_order(landing, late_days)
         landing.write_metadata(cutoff)
-    scratch.remove()
     return landing
 
 

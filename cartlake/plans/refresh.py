@@ -12,10 +12,12 @@ from pyspark.sql import DataFrame
 from cartlake.models import gold
 from cartlake.models.silver import NEWEST_VERSION, SILVER, quarantine
 from cartlake.models.warehouse import MODELS, Warehouse
-from cartlake.operators.joins import lookup, matching
 from cartlake.operators.latest import outranking
 from cartlake.operators.stacking import union_all
 from cartlake.sources.bronze import Bronze
+from cartlake.storage.files import Folder
+from cartlake.storage.keyed import KeyedTable
+from cartlake.storage.scratch import materialize, temporary_folder
 
 ITEMS, ORDERS, CUSTOMERS = "silver_order_items", "silver_orders", "silver_customers"
 QUARANTINE, FACT, DAILY = "silver_quarantine_order_items", "fct_order_items", "fct_daily_sales"
@@ -55,10 +57,10 @@ def upsert_silver(
     """Reduce some bronze rows to one per key, and upsert those into a keyed silver table."""
     model, table = SILVER[name], warehouse[name]
     rows = model.current(raw, bronze, precedence or NEWEST_VERSION)
-    if precedence and table.exists():
-        rivals = lookup(table.read(), rows.select(model.key), model.key, "left_semi")
-        rows = outranking(rows, rivals, model.key, precedence)
-    return table.upsert(rows)
+    if not precedence or not table.exists():
+        return table.upsert(rows)
+    with temporary_folder(warehouse.spark, "upsert") as work:
+        return table.upsert(outranking(rows, _partners(table, rows, work), model.key, precedence))
 
 
 def refresh_silver(
@@ -89,9 +91,10 @@ def refresh_model(
         if seen == inputs:
             return 0 if name == FACT else None
         patch = _PATCHES.get(name) if name == FACT or policy.patch else None
-        changes = patch(warehouse, seen) if patch and seen else None
-        if changes:
-            return table.upsert(*changes, inputs=inputs)
+        if patch and seen:
+            with temporary_folder(warehouse.spark, "patch") as work:
+                if changes := patch(warehouse, seen, work):
+                    return table.upsert(*changes, inputs=inputs)
     written = table.overwrite(model.rows(warehouse), inputs)
     return written if name == FACT else None
 
@@ -111,41 +114,51 @@ def on_days(days: Sequence[date | None]) -> str:
     return f"{dated} OR order_date IS NULL" if None in days else dated
 
 
-def _fact_rows(warehouse: Warehouse, items: DataFrame, order_ids: DataFrame) -> DataFrame:
-    orders = matching(warehouse.read(ORDERS), order_ids, "order_id")
-    return gold.fct_order_items(items, orders, warehouse.read(CUSTOMERS))
+def _partners(table: KeyedTable, rows: DataFrame, work: Folder) -> DataFrame:
+    """What a join with `rows` on the table's key needs of it. Only a large one is narrowed."""
+    return table.matching(rows, table.key, work) if table.is_large() else table.read()
+
+
+def _fact_rows(
+    warehouse: Warehouse, items: DataFrame, order_ids: DataFrame, work: Folder
+) -> DataFrame:
+    orders = _partners(warehouse[ORDERS], order_ids, work)
+    return gold.fct_order_items(items, orders, _partners(warehouse[CUSTOMERS], orders, work))
 
 
 def _upsert_arrived_lines(warehouse: Warehouse) -> int:
     items = warehouse[ITEMS].arrivals(after=warehouse[FACT].watermark())
-    return 0 if items is None else warehouse[FACT].upsert(_fact_rows(warehouse, items, items))
+    if items is None:
+        return 0
+    with temporary_folder(warehouse.spark, "upsert") as work:
+        return warehouse[FACT].upsert(_fact_rows(warehouse, items, items, work))
 
 
 # The rows to upsert and the keys to drop unless upserted, or None if a rewrite is needed.
 Patch = tuple[DataFrame, DataFrame] | None
 
 
-def _fact_patch(warehouse: Warehouse, seen: dict[str, int]) -> Patch:
-    changes = [warehouse[name].written_since(seen[name]) for name in (ITEMS, ORDERS, CUSTOMERS)]
+def _fact_patch(warehouse: Warehouse, seen: dict[str, int], work: Folder) -> Patch:
+    changes = [warehouse[name].upserted_since(seen[name]) for name in (ITEMS, ORDERS, CUSTOMERS)]
     if any(change is None for change in changes):
         return None
     items, orders, customers = changes
-    bought = matching(warehouse.read(ORDERS), customers, "customer_id")
+    bought = warehouse[ORDERS].matching(customers, "customer_id", work)
     order_ids = union_all(rows.select("order_id") for rows in (items, orders, bought))
-    lines = matching(warehouse.read(ITEMS), order_ids, "order_id")
+    order_ids = materialize(order_ids.distinct(), work)
+    lines = warehouse[ITEMS].matching(order_ids, "order_id", work)
     unsellable = items.where(f"({gold.SELLABLE}) IS NOT TRUE")
-    return _fact_rows(warehouse, lines, order_ids), unsellable
+    return _fact_rows(warehouse, lines, order_ids, work), unsellable
 
 
-def _quarantine_patch(warehouse: Warehouse, seen: dict[str, int]) -> Patch:
-    items = warehouse[ITEMS].written_since(seen[ITEMS])
+def _quarantine_patch(warehouse: Warehouse, seen: dict[str, int], work: Folder) -> Patch:
+    items = warehouse[ITEMS].upserted_since(seen[ITEMS])
     if items is None:
         return None
-    held = matching(warehouse.read(QUARANTINE), items, "order_item_key")
-    return quarantine(items.drop("_removed")), held
+    return quarantine(items), warehouse[QUARANTINE].matching(items, "order_item_key", work)
 
 
-def _daily_patch(warehouse: Warehouse, seen: dict[str, int]) -> Patch:
+def _daily_patch(warehouse: Warehouse, seen: dict[str, int], work: Folder) -> Patch:
     days = touched_days(warehouse, since=seen[FACT])
     if days is None:
         return None

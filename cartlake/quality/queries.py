@@ -7,6 +7,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cartlake.models.gold import LINE_COLUMNS
 from cartlake.models.warehouse import Derived, WithBronze
 from cartlake.operators.stacking import labelled, union_all
 from cartlake.plans.history import warehouse_built_in_full
@@ -95,7 +96,7 @@ def check_fact_row_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the item fact has every unflagged silver line, and why not."""
     tables = Derived.from_folder(spark, data_dir)
     return profile.fact_row_gap(
-        tables.read("silver_order_items"),
+        tables.read("silver_order_items", *LINE_COLUMNS, "is_quarantined"),
         tables.read("silver_orders", "order_id"),
         tables.read("fct_order_items"),
     )

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartlake.models.gold import UNKNOWN
-from cartlake.models.measures import measures
+from cartlake.models.measures import DISTINCT_COUNTS, RATIOS, SUMS, measures
+from cartlake.operators.cube import cube_totals
 from cartlake.operators.joins import lookup
 
 
@@ -63,15 +64,12 @@ def freight_share_by_category(lines: DataFrame, products: DataFrame) -> DataFram
 
 def measure_cube(lines: DataFrame, products: DataFrame, customers: DataFrame) -> DataFrame:
     """The measures for every combination of month, category and state. Null means all."""
+    described = with_state(with_category(lines, products), customers)
     month = F.coalesce(F.date_format("order_date", "yyyy-MM"), F.lit(UNKNOWN))
-    described = with_state(with_category(lines, products), customers).withColumn("order_month", month)
-    return described.cube("order_month", "product_category", "customer_state").agg(
-        *measures(
-            "order_count",
-            "customer_count",
-            "revenue",
-            "freight_amount",
-            "average_order_value",
-            "freight_share",
-        )
+    totals = cube_totals(
+        described.withColumn("order_month", month),
+        ("order_month", "product_category", "customer_state"),
+        distinct=DISTINCT_COUNTS,
+        sums={name: SUMS[name] for name in ("revenue", "freight_amount")},
     )
+    return totals.withColumns({name: F.try_divide(*terms) for name, terms in RATIOS.items()})

@@ -11,6 +11,7 @@ from enum import Enum
 
 ARRIVED = "_ingested_at"
 UPDATED = "updated_at"
+ORIGIN = ("_source_file", "_batch_id")
 
 REFERENCE_FOLDER = "_reference"
 DEFAULT_CUTOFF = date(2018, 6, 30)

@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 
 from cartlake.functions.calendar import time_literal
 from cartlake.functions.casts import to_time
-from cartlake.schemas import ARRIVED, SOURCES
+from cartlake.schemas import ARRIVED, ORIGIN, SOURCES
 from cartlake.sources.drifting import read_by_name
 from cartlake.sources.fixture_csv import read_fixture
 from cartlake.storage.editions import current_edition
@@ -23,9 +23,8 @@ def stamp_text(moment: datetime) -> str:
 
 def stamp(rows: DataFrame, moment: datetime) -> DataFrame:
     """Turn landing rows, which know their file and folder, into bronze rows of one run."""
-    origin = ("_source_file", "_batch_id")
     arrived = f"'{stamp_text(moment)}' AS {ARRIVED}"
-    return rows.selectExpr(f"* EXCEPT ({', '.join(origin)})", arrived, *origin)
+    return rows.selectExpr(f"* EXCEPT ({', '.join(ORIGIN)})", arrived, *ORIGIN)
 
 
 def conform(rows: DataFrame, source: str) -> DataFrame:

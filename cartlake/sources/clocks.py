@@ -61,11 +61,16 @@ def with_child_clock(
     return dated.select(*children.columns, "order_date", updated_at.alias(UPDATED))
 
 
-def with_clocks(dump: Dump, source: str, keep_orphans: bool = False) -> DataFrame:
-    """One source of the dump, with the columns that it has in landing."""
-    rows = dump.read(source)
+def order_clocks(dump: Dump) -> DataFrame:
+    """The ids and the two clocks of every order record, which is all that children need of it."""
+    orders = with_order_clock(dump.read("orders"))
+    return orders.select("order_id", "customer_id", "order_date", UPDATED)
+
+
+def with_clocks(source: str, rows: DataFrame, orders: DataFrame) -> DataFrame:
+    """Give the records of any source the columns that they have in landing."""
     if source == "orders":
         return with_order_clock(rows)
     if source in ORDER_LINKS:
-        return with_child_clock(source, rows, with_clocks(dump, "orders"), keep_orphans)
+        return with_child_clock(source, rows, orders)
     return rows.withColumn(UPDATED, F.expr(time_literal(REFERENCE_UPDATED_AT)))

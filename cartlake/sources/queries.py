@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cartlake.operators.stacking import labelled
 from cartlake.schemas import DEFAULT_CUTOFF, UPDATED
-from cartlake.sources.clocks import ORDER_LINKS, with_clocks
+from cartlake.sources.clocks import ORDER_LINKS, order_clocks, with_child_clock
 from cartlake.sources.dump import Dump, read_records
 from cartlake.sources.manifest import read_manifest, summarize
+from cartlake.storage.scratch import materialize
 
 _CHILD_IDS = {
     "order_items": "order_item_id",
@@ -18,15 +19,15 @@ _CHILD_IDS = {
 
 def landing_order_clock(spark: SparkSession, data_dir: str) -> DataFrame:
     """The business day and latest lifecycle time of each order in the dump."""
-    dump = Dump.from_records(read_records(spark, data_dir))
-    return with_clocks(dump, "orders").select("order_id", "customer_id", "order_date", UPDATED)
+    return order_clocks(Dump.from_records(read_records(spark, data_dir)))
 
 
 def landing_child_clock(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same two clocks for items, payments, reviews and customers, orphans included."""
     dump = Dump.from_records(read_records(spark, data_dir))
+    orders = materialize(order_clocks(dump))
     children = {
-        source: with_clocks(dump, source, keep_orphans=True).selectExpr(
+        source: with_child_clock(source, dump.read(source), orders, keep_orphans=True).selectExpr(
             f"{link} AS parent_id", f"{_CHILD_IDS[source]} AS child_id", "order_date", UPDATED
         )
         for source, link in ORDER_LINKS.items()

@@ -2,6 +2,8 @@
 
 import re
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,12 +32,22 @@ def work_folder(spark: SparkSession, label: str) -> OwnFolder:
     return Folder(spark, _shared_root(spark)).new_child(label)
 
 
-def materialize(rows: DataFrame, folder: Folder | None = None) -> DataFrame:
-    """Compute `rows` once and cut their lineage, by writing them to a working folder.
+@contextmanager
+def temporary_folder(spark: SparkSession, label: str) -> Iterator[OwnFolder]:
+    """A `work_folder` that is removed when the block ends."""
+    folder = work_folder(spark, label)
+    try:
+        yield folder
+    finally:
+        folder.remove()
+
+
+def materialize(rows: DataFrame, work: Folder | None = None) -> DataFrame:
+    """Compute `rows` once and cut their lineage, by writing them below a working folder.
 
     The Parquet copy lets later steps prune columns, and gives Spark a real size to plan with.
     """
     spark = rows.sparkSession
-    path = (folder or work_folder(spark, "rows")).path
+    path = (work.new_child("rows") if work else work_folder(spark, "rows")).path
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)

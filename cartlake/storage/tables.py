@@ -2,14 +2,10 @@
 
 Every write goes to a new folder. A small snapshot record, saved afterwards, names the folders
 that make up the table, so readers and restarted jobs never see half a write.
-
-Re-sent orders are spread over the whole history, so an upsert that rewrote the touched files or
-partitions would rewrite nearly the whole table every day. Instead, upserted rows collect in one
-*overlay* folder that hides the older rows of the same keys, and are folded in now and then.
 """
 
 from collections.abc import Iterable
-from dataclasses import asdict, dataclass, field, replace
+from dataclasses import asdict, replace
 from datetime import datetime
 from threading import Lock
 
@@ -17,71 +13,31 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from cartlake.functions.calendar import time_literal
-from cartlake.operators.latest import latest_by_key
 from cartlake.operators.stacking import union_all
 from cartlake.schemas import ARRIVED, UPDATED
 from cartlake.storage.files import Folder, OwnFolder
 from cartlake.storage.journal import Journal
-
-# The overlay is folded in once it has this many rows per row of the table beneath it.
-FOLD_SHARE = 0.25
+from cartlake.storage.snapshots import Part, Snapshot
 
 
 class MissingTableError(LookupError):
     """The table has never been written, or has been cleared."""
 
 
-@dataclass(frozen=True)
-class Part:
-    """One written folder, with what was measured while writing it."""
-
-    folder: str
-    schema: str
-    rows: int
-    newest: dict[str, str]
-    labels: list[str] = field(default_factory=list)
-
-    def newest_time(self, column: str) -> datetime | None:
-        return datetime.fromisoformat(self.newest[column]) if column in self.newest else None
-
-
-@dataclass(frozen=True)
-class Snapshot:
-    """One state of a table. The overlay holds every change made after version `overlay_since`."""
-
-    version: int = 0
-    parts: tuple[Part, ...] = ()
-    overlay: Part | None = None
-    overlay_since: int = 0
-    inputs: dict[str, int] = field(default_factory=dict)
-
-    @classmethod
-    def from_record(cls, record: dict | None) -> "Snapshot":
-        if record is None:
-            return cls()
-        parts = tuple(Part(**part) for part in record["parts"])
-        overlay = Part(**record["overlay"]) if record["overlay"] else None
-        return cls(**{**record, "parts": parts, "overlay": overlay})
-
-    @property
-    def all_parts(self) -> tuple[Part, ...]:
-        return (*self.parts, self.overlay) if self.overlay else self.parts
-
-    @property
-    def labels(self) -> set[str]:
-        return {label for part in self.parts for label in part.labels}
-
-    def newest_time(self, column: str) -> datetime | None:
-        times = (part.newest_time(column) for part in self.all_parts)
-        return max(filter(None, times), default=None)
+def _as_time(rows: DataFrame, column: str) -> str:
+    """SQL for a clock column as a time. Bronze holds its arrival stamps as text."""
+    if dict(rows.dtypes)[column] != "string":
+        return column
+    return f"try_cast(substring_index({column}, '+', 1) AS TIMESTAMP_NTZ)"
 
 
 class Table:
-    """A table in one folder, written by one job at a time. Upserts need a `key` column."""
+    """A table in one folder, appended to or replaced by one job at a time."""
 
-    def __init__(self, folder: Folder, key: str | None = None):
+    def __init__(self, folder: Folder, sorted_by: str | None = None):
+        """Each file is sorted by `sorted_by`, so that filters on that column skip most of it."""
         self.folder = folder
-        self.key = key
+        self._sorted_by = sorted_by
         self._journal = Journal(folder / "_snapshots")
         self._written: list[OwnFolder] = []
         self._appending = Lock()
@@ -92,7 +48,7 @@ class Table:
         return Snapshot.from_record(self._journal.read(wanted))
 
     def exists(self) -> bool:
-        return bool(self.snapshot().parts)
+        return bool(self.snapshot().all_parts)
 
     def watermark(self) -> datetime | None:
         """The greatest arrival time stored in the table; None if it has no rows."""
@@ -100,48 +56,34 @@ class Table:
 
     def count(self) -> int:
         snapshot = self.snapshot()
-        return self.read().count() if snapshot.overlay else sum(p.rows for p in snapshot.parts)
+        return self.read().count() if snapshot.overlay else snapshot.base_rows
 
     def read(self) -> DataFrame:
         """The rows as they are now. Later writes do not change the returned frame."""
-        snapshot = self._stored()
-        return self._visible(snapshot.parts, snapshot.overlay)
+        return self._rows(self._stored())
 
     def arrivals(self, after: datetime | None) -> DataFrame | None:
         """The rows that arrived after a time, from the folders that hold any; else None."""
         snapshot = self.snapshot()
         if after is None:
-            return self.read() if snapshot.parts else None
+            return self.read() if snapshot.all_parts else None
         if (snapshot.newest_time(ARRIVED) or after) <= after:
             return None
-        parts = [part for part in snapshot.parts if (part.newest_time(ARRIVED) or after) > after]
-        rows = self._visible(parts, snapshot.overlay)
-        return rows.where(f"try_cast({ARRIVED} AS TIMESTAMP_NTZ) > {time_literal(after)}")
-
-    def written_since(self, version: int) -> DataFrame | None:
-        """Rows upserted after `version`, and keys removed since, marked by `_removed`.
-
-        None means that the table was rewritten in between, so anything may have changed.
-        """
-        snapshot = self._stored()
-        if version < snapshot.overlay_since:
-            return None
-        if snapshot.overlay is None:
-            return self.read().selectExpr("*", "false AS _removed").where("false")
-        return self._scan([snapshot.overlay]).where(f"_version > {version}").drop("_version")
-
-    def changed_since(self, version: int) -> DataFrame | None:
-        """The old and the new rows of the keys changed after `version`; None if unknown."""
-        written, before = self.written_since(version), self.snapshot(version)
-        if written is None or not all(self.folder.exists(p.folder) for p in before.all_parts):
-            return None
-        old = self._join_keys(self._visible(before.parts, before.overlay), written, "left_semi")
-        return old.unionByName(written.where("NOT _removed").drop("_removed"))
+        parts = tuple(p for p in snapshot.parts if (p.newest_time(ARRIVED) or after) > after)
+        rows = self._rows(replace(snapshot, parts=parts))
+        return rows.where(f"{_as_time(rows, ARRIVED)} > {time_literal(after)}")
 
     def stored_columns(self) -> dict[str, str]:
         """Column names and types as the Parquet files state them."""
-        paths = [(self.folder / part.folder).path for part in self._stored().parts]
-        return dict(self.folder.spark.read.parquet(*paths).dtypes)
+
+        def as_stored(part: Part) -> Part:
+            files = self.folder.spark.read.parquet((self.folder / part.folder).path)
+            return replace(part, schema=files.schema.toDDL())
+
+        snapshot = self._stored()
+        parts, overlay = tuple(map(as_stored, snapshot.parts)), snapshot.overlay
+        found = replace(snapshot, parts=parts, overlay=overlay and as_stored(overlay))
+        return dict(self._rows(found).dtypes)
 
     def overwrite(self, rows: DataFrame, inputs: dict[str, int] | None = None) -> int:
         """Replace the contents. `inputs` notes the versions of the tables they were made from."""
@@ -153,55 +95,25 @@ class Table:
     def append(self, rows: DataFrame, labels: Iterable[str] = ()) -> int:
         """Add rows. `labels` are saved with them, so that a retry can tell what it has loaded."""
         part, _ = self._write(rows, self.snapshot().version + 1)
+        part = replace(part, labels=list(labels))
         with self._appending:
             before = self.snapshot()
-            version = before.version + 1
-            parts = (*before.parts, replace(part, labels=list(labels)))
+            if taken := before.labels.intersection(part.labels):
+                raise FileExistsError(f"Another run has loaded {min(taken)} in the meantime")
+            version, parts = before.version + 1, (*before.parts, part)
             self._publish(replace(before, version=version, parts=parts, overlay_since=version))
         return part.rows
 
-    def upsert(
-        self,
-        rows: DataFrame,
-        removed: DataFrame | None = None,
-        inputs: dict[str, int] | None = None,
-    ) -> int:
-        """Insert or replace `rows`, one per key, and drop the other keys in `removed`.
-
-        Returns the number of keys written. The work grows with the overlay, not the table.
-        """
-        before = self.snapshot()
-        if not before.parts:
-            return self.overwrite(rows, inputs)
-        if before.overlay and before.overlay.rows > FOLD_SHARE * sum(p.rows for p in before.parts):
-            before = self._folded(before)
-
-        version = before.version + 1
-        layers = [rows.selectExpr("*", f"{version} AS _version", "true AS _kept")]
-        if removed is not None:
-            layers.append(removed.selectExpr(self.key, f"{version} AS _version", "false AS _kept"))
-        if before.overlay:
-            earlier = self._scan([before.overlay])
-            layers.append(earlier.selectExpr("* EXCEPT (_removed)", "NOT _removed AS _kept"))
-        merged = latest_by_key(union_all(layers), [self.key], ["_version", "_kept"])
-        overlay, written = self._write(
-            merged.selectExpr("* EXCEPT (_kept)", "NOT _kept AS _removed"),
-            version,
-            counting=f"_version = {version}",
-        )
-        self._publish(replace(before, version=version, overlay=overlay, inputs=inputs or {}))
-        return written
-
     def compact(self) -> None:
         """Rewrite the table as a single plain Parquet folder with the same rows."""
         before = self._stored()
-        if len(before.all_parts) > 1:
+        if before.overlay or len(before.parts) > 1:
             self._publish(replace(self._folded(before), version=before.version + 1))
 
     def clear(self) -> None:
         """Make the table count as never written. Its files stay until retention takes them."""
         before = self.snapshot()
-        if before.parts:
+        if before.all_parts:
             self._publish(Snapshot(before.version + 1))
 
     def superseded_folders(self) -> list[str]:
@@ -209,7 +121,9 @@ class Table:
         version = self._journal.version()
         recent = (self.snapshot(max(version - 1, 0)), self.snapshot(version))
         needed = {part.folder for snapshot in recent for part in snapshot.all_parts}
-        return [name for name in self.folder.names() if name[0] == "v" and name not in needed]
+        # A folder with a higher number belongs to a write that may still be under way.
+        settled = (name for name in self.folder.names() if "v" < name < self._prefix(version + 1))
+        return [name for name in settled if name not in needed]
 
     def tidy(self) -> None:
         """Remove the superseded folders that this object wrote. Those of other runs stay."""
@@ -218,34 +132,28 @@ class Table:
             folder.remove()
             self._written.remove(folder)
 
+    @staticmethod
+    def _prefix(version: int) -> str:
+        return f"v{version:09d}"
+
     def _stored(self) -> Snapshot:
         snapshot = self.snapshot()
-        if not snapshot.parts:
+        if not snapshot.all_parts:
             raise MissingTableError(f"No table is stored in {self.folder.path}")
         return snapshot
 
-    def _scan(self, parts: Iterable[Part]) -> DataFrame:
+    def _scan(self, *parts: Part) -> DataFrame:
         by_schema: dict[str, list[str]] = {}
         for part in parts:
             by_schema.setdefault(part.schema, []).append((self.folder / part.folder).path)
         spark = self.folder.spark
         return union_all(spark.read.schema(ddl).parquet(*paths) for ddl, paths in by_schema.items())
 
-    def _visible(self, parts: Iterable[Part], overlay: Part | None) -> DataFrame:
-        if overlay is None:
-            return self._scan(parts)
-        changes = self._scan([overlay])
-        upserted = changes.where("NOT _removed").drop("_version", "_removed")
-        if not parts:
-            return upserted
-        return self._join_keys(self._scan(parts), changes, "left_anti").unionByName(upserted)
-
-    def _join_keys(self, rows: DataFrame, other: DataFrame, how: str) -> DataFrame:
-        keys = other.selectExpr(f"{self.key} AS _other_key")
-        return rows.join(keys, F.expr(f"{self.key} <=> _other_key"), how)
+    def _rows(self, snapshot: Snapshot) -> DataFrame:
+        return self._scan(*snapshot.parts)
 
     def _folded(self, before: Snapshot) -> Snapshot:
-        part, _ = self._write(self._visible(before.parts, before.overlay), before.version)
+        part, _ = self._write(self._rows(before), before.version + 1)
         parts = (replace(part, labels=sorted(before.labels)),)
         return replace(before, parts=parts, overlay=None, overlay_since=before.version)
 
@@ -253,12 +161,13 @@ class Table:
         """Write a new folder. Returns it, and the number of its rows that meet `counting`."""
         clocks = [column for column in (ARRIVED, UPDATED) if column in rows.columns]
         measures = ["count(1) AS rows", f"count_if({counting}) AS counted"]
-        measures += [f"string(max(try_cast({c} AS TIMESTAMP_NTZ))) AS {c}" for c in clocks]
-        target = self.folder.new_child(f"v{version:06d}")
+        measures += [f"string(max({_as_time(rows, column)})) AS {column}" for column in clocks]
+        target = self.folder.new_child(self._prefix(version))
         self._written.append(target)
+        ordered = rows.sortWithinPartitions(self._sorted_by) if self._sorted_by else rows
         # Observed in the writing stage, where Spark counts each partition once despite retries.
         observation = Observation()
-        rows.observe(observation, *map(F.expr, measures)).write.parquet(target.path)
+        ordered.observe(observation, *map(F.expr, measures)).write.parquet(target.path)
         seen = observation.get
         newest = {column: seen[column] for column in clocks if seen[column]}
         return Part(target.name, rows.schema.toDDL(), seen["rows"], newest), seen["counted"]

@@ -7,7 +7,7 @@ from cartlake.functions.casts import to_day
 from cartlake.models.staging import stage
 from cartlake.schemas import ARRIVED
 from cartlake.storage.files import Folder
-from cartlake.storage.tables import Table
+from cartlake.storage.keyed import KeyedTable
 from cartlake.streaming.job import StreamJob
 
 MONITOR_KEY = "arrival_date"
@@ -29,7 +29,7 @@ def arrival_quality(raw_items: DataFrame) -> DataFrame:
     )
 
 
-def monitor_arrivals(raw_items: DataFrame, counts: Table, progress: Folder) -> StreamJob:
+def monitor_arrivals(raw_items: DataFrame, counts: KeyedTable, progress: Folder) -> StreamJob:
     """Keep `arrival_quality` current in a table keyed by `MONITOR_KEY`.
 
     The running counts are Spark's state, one row per day. Each batch hands over the new totals

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartlake.functions.calendar import MICROS_PER_HOUR, micros_between
-from cartlake.functions.casts import to_day, to_time
+from cartlake.functions.casts import as_day, as_stamp
 from cartlake.operators.stacking import labelled, union_all
 from cartlake.schemas import ARRIVED, DAILY_SOURCES, SOURCES, UPDATED
 from cartlake.sources.bronze import Bronze
@@ -25,7 +25,7 @@ def folder_inventory(bronze: Bronze, manifest: DataFrame, cutoff: date) -> DataF
     loaded = _stacked(bronze, DAILY_SOURCES, "_batch_id").groupBy("table_name", "_batch_id").count()
     mentions = union_all(
         [
-            loaded.select(to_day("_batch_id").alias("batch_date"), "count"),
+            loaded.selectExpr(f"{as_day('_batch_id')} AS batch_date", "count"),
             manifest.selectExpr("batch_date", "true AS listed"),
         ]
     )
@@ -56,7 +56,7 @@ def run_history(bronze: Bronze) -> DataFrame:
         _stacked(bronze, SOURCES, ARRIVED, "_batch_id", UPDATED)
         .groupBy("table_name", ARRIVED, "_batch_id")
         .agg(F.count("*").alias("rows"), F.max(UPDATED).alias(UPDATED))
-        .withColumn("ingested_at", to_time(ARRIVED))
+        .withColumn("ingested_at", F.expr(as_stamp(ARRIVED)))
     )
     first_load = F.min("ingested_at").over(Window.partitionBy("table_name", "_batch_id"))
     runs = (
@@ -84,8 +84,8 @@ def run_history(bronze: Bronze) -> DataFrame:
 
 def lifecycle_watermark_losses(bronze: Bronze) -> DataFrame:
     """Per daily source and run: the rows that a watermark on `updated_at` would have dropped."""
-    rows = _stacked(bronze, DAILY_SOURCES, ARRIVED, UPDATED).select(
-        "table_name", to_time(ARRIVED).alias("ingested_at"), UPDATED
+    rows = _stacked(bronze, DAILY_SOURCES, ARRIVED, UPDATED).selectExpr(
+        "table_name", f"{as_stamp(ARRIVED)} AS ingested_at", UPDATED
     )
     run = ["table_name", "ingested_at"]
     earlier_runs = Window.partitionBy("table_name").orderBy("ingested_at")

@@ -9,7 +9,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartlake.functions.casts import to_time
+from cartlake.functions.casts import as_stamp
 from cartlake.models.staging import stage
 from cartlake.operators.joins import matching
 from cartlake.operators.latest import latest_by_key
@@ -79,7 +79,7 @@ def _reached_rows(bronze: Bronze, source: str, cut: dict[str, DataFrame]) -> Dat
     if source == "order_items":
         return rows.where("product_id IS NOT NULL AND seller_id IS NOT NULL")
     if source == "geolocation":
-        timed = rows.withColumn("arrived_at", to_time(ARRIVED))
+        timed = rows.selectExpr("*", f"{as_stamp(ARRIVED)} AS arrived_at")
         return latest_by_key(timed, [ZIP], ["arrived_at", UPDATED], rows.columns)
     return rows
 

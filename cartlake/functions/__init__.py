@@ -1 +1 @@
-"""Column expressions: tolerant casts, calendar attributes and distances."""
+"""Scalar expressions: tolerant casts, literals, calendar attributes and distances."""

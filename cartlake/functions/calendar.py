@@ -1,7 +1,5 @@
 """Calendar attributes that depend on neither locale nor session time zone."""
 
-from datetime import datetime
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -9,14 +7,9 @@ MICROS_PER_HOUR = 3_600_000_000
 MICROS_PER_DAY = 24 * MICROS_PER_HOUR
 
 
-def time_literal(moment: datetime) -> str:
-    """SQL for a time without zone. `lit` would read the value in the machine's zone."""
-    return f"TIMESTAMP_NTZ '{moment.isoformat(sep=' ')}'"
-
-
-def date_key(day: str) -> Column:
-    """The day as a `yyyymmdd` number."""
-    return F.expr(f"year({day}) * 10000 + month({day}) * 100 + day({day})")
+def date_key(day: str) -> str:
+    """SQL for the day as a `yyyymmdd` number."""
+    return f"year({day}) * 10000 + month({day}) * 100 + day({day})"
 
 
 def weekday_from_sunday(day: str) -> Column:

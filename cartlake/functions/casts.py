@@ -1,14 +1,11 @@
-"""Tolerant conversions of source text. What cannot be read becomes null, never an error.
+"""Tolerant conversions of source text, as SQL. What cannot be read becomes null, never an error.
 
 Spark's own casts accept more than the sources mean (`1d`, `NaN`, `0x1p3`, a bare year), so
-each conversion first holds the text against a pattern.
+source text is first held against a pattern.
 """
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
-_DAY = r"(?!0000)\d{4}-\d\d-\d\d"
-_CLOCK = r"\d\d:\d\d:\d\d(?:\.\d+)?"
+_DAY = r"(?!0000)\d\d\d\d-\d\d-\d\d"
+_CLOCK = r"\d\d:\d\d:\d\d(?:\.\d++)?"
 _OFFSET = r"Z|[+-](?:0\d|1[0-7])(?::?[0-5]\d)?"
 
 NUMBER_PATTERN = r"^ *+[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)? *+\z"
@@ -16,31 +13,34 @@ TIME_PATTERN = rf"^ *+{_DAY}(?:[ T]{_CLOCK}(?:{_OFFSET})?)? *+\z"
 DAY_PATTERN = rf"^{_DAY}\z"
 
 
-def _number(column: str) -> str:
-    value = f"try_cast(`{column}` AS DOUBLE)"
-    readable = f"`{column}` RLIKE r'{NUMBER_PATTERN}' AND abs({value}) < double('Infinity')"
-    return f"CASE WHEN {readable} THEN {value} END"
+def _matches(column: str, pattern: str) -> str:
+    return f"`{column}` RLIKE r'{pattern}'"
 
 
-def to_number(column: str) -> Column:
+def as_number(column: str) -> str:
     """A finite decimal with optional sign, point and exponent, as a double."""
-    return F.expr(_number(column))
+    value = f"try_cast(`{column}` AS DOUBLE)"
+    readable = f"{_matches(column, NUMBER_PATTERN)} AND abs({value}) < double('Infinity')"
+    return f"CASE WHEN {readable} THEN {value} END"
 
 
-def to_whole(column: str) -> Column:
+def as_whole(column: str) -> str:
     """A number rounded to the nearest 32-bit integer, halves away from zero."""
-    return F.expr(f"try_cast(round({_number(column)}) AS INT)")
+    value = f"try_cast(round(try_cast(`{column}` AS DOUBLE)) AS INT)"
+    return f"CASE WHEN {_matches(column, NUMBER_PATTERN)} THEN {value} END"
 
 
-def to_time(column: str) -> Column:
-    """A real date with an optional time of day, without zone. An offset is dropped."""
+def as_stamp(column: str) -> str:
+    """An ISO time without its offset, unchecked: for the arrival stamps that the ingest wrote."""
     # The cast drops any offset, but cutting off the usual `+00:00` is faster than parsing it.
-    value = f"try_cast(substring_index(`{column}`, '+', 1) AS TIMESTAMP_NTZ)"
-    return F.expr(f"CASE WHEN `{column}` RLIKE r'{TIME_PATTERN}' THEN {value} END")
+    return f"try_cast(substring_index(`{column}`, '+', 1) AS TIMESTAMP_NTZ)"
+
+
+def as_time(column: str) -> str:
+    """A real date with an optional time of day, without zone. An offset is dropped."""
+    return f"CASE WHEN {_matches(column, TIME_PATTERN)} THEN {as_stamp(column)} END"
 
 
-def to_day(column: str) -> Column:
+def as_day(column: str) -> str:
     """Exactly a real `yyyy-MM-dd` day, as day folders are named."""
-    return F.expr(
-        f"CASE WHEN `{column}` RLIKE r'{DAY_PATTERN}' THEN try_cast(`{column}` AS DATE) END"
-    )
+    return f"CASE WHEN {_matches(column, DAY_PATTERN)} THEN try_cast(`{column}` AS DATE) END"

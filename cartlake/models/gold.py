@@ -3,7 +3,6 @@
 from datetime import date
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from cartlake.functions.calendar import calendar_attributes, date_key
 from cartlake.models.measures import measures
@@ -70,7 +69,7 @@ def dim_date(
     overlapping = span.where(f"first_day <= DATE '{end}' AND last_day >= DATE '{start}'")
     clipped = f"sequence(greatest(first_day, DATE '{start}'), least(last_day, DATE '{end}'))"
     days = overlapping.selectExpr(f"explode({clipped}) AS date_actual")
-    keyed = days.select(date_key("date_actual").alias("date_key"), "date_actual")
+    keyed = days.selectExpr(f"{date_key('date_actual')} AS date_key", "date_actual")
     return keyed.withColumns(calendar_attributes("date_actual"))
 
 
@@ -83,23 +82,23 @@ def fct_order_items(items: DataFrame, orders: DataFrame, customers: DataFrame) -
     """One row per sold line. A line whose customer is unknown stays, without a person."""
     # Orders meet their customers first, so that the much larger lines are shuffled only once.
     buyers = lookup(orders.select(*ORDER_COLUMNS), customers.select(*BUYER_COLUMNS), "customer_id")
-    return sold_lines(items, buyers).select(
+    return sold_lines(items, buyers).selectExpr(
         "order_item_key",
         "order_id",
         "order_item_id",
         "customer_id",
         "customer_unique_id",
-        F.expr("customer_unique_id AS customer_sk"),
+        "customer_unique_id AS customer_sk",
         "product_id",
-        F.expr("product_id AS product_sk"),
+        "product_id AS product_sk",
         "seller_id",
         "order_status",
         "order_date",
-        date_key("order_date").alias("date_key"),
+        f"{date_key('order_date')} AS date_key",
         "order_purchase_timestamp",
         "price",
         "freight_value",
-        F.expr("price + freight_value AS gross_amount"),
+        "price + freight_value AS gross_amount",
         UPDATED,
         ARRIVED,
     )

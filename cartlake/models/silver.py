@@ -63,7 +63,7 @@ class SilverModel:
             # As the last tie-breakers they cannot change any other column.
             versions = versions.drop(*ORIGIN)
         rows = self.finish(latest_by_key(versions, self.grain, precedence), bronze)
-        return rows.select(*columns) if columns else rows
+        return rows.selectExpr(*columns) if columns else rows
 
 
 def _finish_items(items: DataFrame, bronze: Bronze) -> DataFrame:

@@ -2,30 +2,30 @@
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from cartlake.functions.casts import to_number, to_time, to_whole
+from cartlake.functions.casts import as_number, as_stamp, as_time, as_whole
 from cartlake.schemas import ARRIVED, SOURCES, Kind
 from cartlake.sources.bronze import Bronze
 
-_CONVERTERS = {Kind.NUMBER: to_number, Kind.WHOLE: to_whole, Kind.TIME: to_time}
+_CONVERTERS = {Kind.NUMBER: as_number, Kind.WHOLE: as_whole, Kind.TIME: as_time}
 
 
 def _staged_name(column: str) -> str:
     return column.replace("lenght", "length")
 
 
-def _conversions(source: str) -> dict[str, Column]:
-    kinds = {**SOURCES[source].columns, ARRIVED: Kind.TIME}
-    return {name: _CONVERTERS[kind](name) for name, kind in kinds.items() if kind in _CONVERTERS}
+def _conversions(source: str) -> dict[str, str]:
+    kinds = SOURCES[source].columns.items()
+    typed = {name: _CONVERTERS[kind](name) for name, kind in kinds if kind in _CONVERTERS}
+    return {**typed, ARRIVED: as_stamp(ARRIVED)}
 
 
 def stage(rows: DataFrame, source: str) -> DataFrame:
     """Type the bronze rows of a source, in a batch or a stream. Unreadable text becomes null."""
     typed = _conversions(source)
-    return rows.select(
-        *(typed[name].alias(_staged_name(name)) if name in typed else name for name in rows.columns)
+    return rows.selectExpr(
+        *(f"{typed[c]} AS {_staged_name(c)}" if c in typed else f"`{c}`" for c in rows.columns)
     )
 
 
@@ -37,13 +37,11 @@ def register_staging_views(bronze: Bronze, sources: Iterable[str] = SOURCES) ->
 
 def conversion_losses(rows: DataFrame, source: str) -> DataFrame:
     """Per converted column of a source: its rows, its missing and its unreadable values."""
-    tallies = [
-        F.struct(
-            F.lit(_staged_name(name)).alias("column_name"),
-            F.expr("count(1) AS row_count"),
-            F.expr(f"count_if({name} IS NULL) AS missing_count"),
-            (F.count(name) - F.count(typed)).alias("unreadable_count"),
-        )
+    tallies = (
+        f"""struct('{_staged_name(name)}' AS column_name,
+                   count(1) AS row_count,
+                   count(1) - count({name}) AS missing_count,
+                   count({name}) - count({typed}) AS unreadable_count)"""
         for name, typed in _conversions(source).items()
-    ]
-    return rows.agg(F.array(*tallies).alias("tallies")).select(F.inline("tallies"))
+    )
+    return rows.selectExpr(f"inline(array({', '.join(tallies)}))")

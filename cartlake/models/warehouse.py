@@ -13,6 +13,14 @@ from cartlake.sources.bronze import Bronze
 from cartlake.storage.files import Folder
 from cartlake.storage.keyed import KeyedTable
 
+ORDERS = "silver_orders"
+ITEMS = "silver_order_items"
+CUSTOMERS = "silver_customers"
+PRODUCTS = "silver_products"
+QUARANTINE = "silver_quarantine_order_items"
+FACT = "fct_order_items"
+DAILY = "fct_daily_sales"
+
 ALL_COLUMNS: tuple[str, ...] = ()
 
 
@@ -38,33 +46,27 @@ class Model:
 
 
 MODELS = {
-    "silver_quarantine_order_items": Model(
-        "order_item_key", quarantine, {"silver_order_items": ALL_COLUMNS}
-    ),
+    QUARANTINE: Model("order_item_key", quarantine, {ITEMS: ALL_COLUMNS}),
     "dim_customer": Model(
         "customer_sk",
         gold.dim_customer,
-        {"silver_customers": (*gold.BUYER_COLUMNS, *gold.ADDRESS_COLUMNS, UPDATED)},
+        {CUSTOMERS: (*gold.BUYER_COLUMNS, *gold.ADDRESS_COLUMNS, UPDATED)},
     ),
-    "dim_product": Model("product_sk", gold.dim_product, {"silver_products": ALL_COLUMNS}),
-    "dim_date": Model("date_key", gold.dim_date, {"silver_orders": ("order_date",)}),
-    "fct_order_items": Model(
+    "dim_product": Model("product_sk", gold.dim_product, {PRODUCTS: ALL_COLUMNS}),
+    "dim_date": Model("date_key", gold.dim_date, {ORDERS: ("order_date",)}),
+    FACT: Model(
         "order_item_key",
         gold.fct_order_items,
-        {
-            "silver_order_items": gold.LINE_COLUMNS,
-            "silver_orders": gold.ORDER_COLUMNS,
-            "silver_customers": gold.BUYER_COLUMNS,
-        },
+        {ITEMS: gold.LINE_COLUMNS, ORDERS: gold.ORDER_COLUMNS, CUSTOMERS: gold.BUYER_COLUMNS},
     ),
-    "fct_daily_sales": Model("date_key", gold.fct_daily_sales, {"fct_order_items": ALL_COLUMNS}),
+    DAILY: Model("date_key", gold.fct_daily_sales, {FACT: ALL_COLUMNS}),
 }
 
 KEYS = {name: model.key for name, model in (SILVER | MODELS).items()}
 TABLE_NAMES = tuple(KEYS)
 
 # Reports and the refresh of daily sales read the item fact by day.
-SORTED_BY = {"fct_order_items": "order_date"}
+SORTED_BY = {FACT: "order_date"}
 
 
 def layer_of(name: str) -> str:
@@ -99,7 +101,7 @@ class Warehouse:
 
     def read(self, name: str, *columns: str) -> DataFrame:
         rows = self[name].read()
-        return rows.select(*columns) if columns else rows
+        return rows.selectExpr(*columns) if columns else rows
 
     def register_views(self) -> None:
         """Expose every stored table to SQL, as a temporary view of its current rows."""
@@ -129,7 +131,7 @@ class Derived:
             model = SILVER[name]
             return model.current(self.bronze.read(model.source), self.bronze, columns=columns)
         rows = MODELS[name].rows(self)
-        return rows.select(*columns) if columns else rows
+        return rows.selectExpr(*columns) if columns else rows
 
 
 class WithBronze:
@@ -144,4 +146,4 @@ class WithBronze:
         if not name.startswith("bronze_"):
             return self._tables.read(name, *columns)
         rows = self._bronze.read(name.removeprefix("bronze_"))
-        return rows.select(*columns) if columns else rows
+        return rows.selectExpr(*columns) if columns else rows

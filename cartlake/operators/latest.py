@@ -28,8 +28,8 @@ def latest_by_key(
         ranking.pop()
     if not ranking:
         return rows.select(*keys).distinct().select(*wanted)
-    winners = rows.groupBy(*keys).agg(F.max(F.struct(*ranking)).alias("_winner"))
-    return winners.select(*(name if name in keys else f"_winner.{name}" for name in wanted))
+    winners = rows.groupBy(*keys).agg(F.expr(f"max(struct({', '.join(ranking)})) AS _winner"))
+    return winners.selectExpr(*(name if name in keys else f"_winner.{name}" for name in wanted))
 
 
 def outranking(

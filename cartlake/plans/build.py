@@ -5,16 +5,8 @@ from dataclasses import dataclass, field
 
 from cartlake.lakehouse import Lakehouse
 from cartlake.models.silver import SILVER
-from cartlake.models.warehouse import TABLE_NAMES, upstream_of, with_upstream
-from cartlake.plans.refresh import (
-    BY_ARRIVAL,
-    DAILY,
-    FACT,
-    QUARANTINE,
-    Policy,
-    refresh_model,
-    refresh_silver,
-)
+from cartlake.models.warehouse import DAILY, MODELS, TABLE_NAMES, upstream_of, with_upstream
+from cartlake.plans.refresh import BY_ARRIVAL, Policy, refresh_model, refresh_silver
 from cartlake.quality.checks import Check
 from cartlake.quality.runner import Report, run_checks
 from cartlake.session import in_parallel
@@ -22,11 +14,7 @@ from cartlake.sources.bronze import Bronze
 from cartlake.storage.run_log import Run
 
 # The tables of one stage read only those of earlier stages, so they are built side by side.
-STAGES = (
-    tuple(SILVER),
-    (FACT, QUARANTINE, "dim_customer", "dim_product", "dim_date"),
-    (DAILY,),
-)
+STAGES = (tuple(SILVER), tuple(name for name in MODELS if name != DAILY), (DAILY,))
 
 
 @dataclass

@@ -5,7 +5,7 @@ from datetime import date, datetime, time, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartlake.functions.calendar import time_literal
+from cartlake.functions.literals import time_literal
 from cartlake.operators.joins import matching
 from cartlake.operators.stacking import labelled
 from cartlake.schemas import DAILY_SOURCES, DEFAULT_CUTOFF, SOURCES, UPDATED

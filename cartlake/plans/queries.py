@@ -8,11 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from cartlake.lakehouse import Lakehouse
 from cartlake.models.silver import NEWEST_VERSION
 from cartlake.models.staging import register_staging_views
-from cartlake.models.warehouse import TABLE_NAMES, layer_of
+from cartlake.models.warehouse import DAILY, FACT, ITEMS, QUARANTINE, TABLE_NAMES, layer_of
 from cartlake.operators.stacking import labelled
 from cartlake.plans.build import build
 from cartlake.plans.history import builds_as_of, warehouse_built_in_full, warehouse_built_in_steps
-from cartlake.plans.refresh import DAILY, FACT, ITEMS, QUARANTINE, Policy, on_days, touched_days
+from cartlake.plans.patches import on_days, touched_days
+from cartlake.plans.refresh import Policy
 from cartlake.quality.suite import CHECKED_AT, build_checks
 from cartlake.schemas import UPDATED
 from cartlake.session import in_parallel, small_frame
@@ -96,7 +97,7 @@ def refresh_daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """The days of daily sales that each build had to recompute, as stored after that build."""
     lake, bronze = Lakehouse.scratch(spark), Bronze.in_folder(spark, data_dir)
     warehouse, recomputed, fact_version = lake.warehouse, {}, 0
-    builds = builds_as_of(lake, bronze, tables=[DAILY], policy=Policy(patch=True))
+    builds = builds_as_of(lake, bronze, tables=[DAILY], policy=Policy(always_patch=True))
     for number, _ in enumerate(builds, start=1):
         days, daily = touched_days(warehouse, since=fact_version), warehouse.read(DAILY)
         recomputed[number] = daily if days is None else daily.where(on_days(days))

@@ -5,22 +5,18 @@ Each function returns the number of keys it upserted, or None if it rewrote the
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from datetime import date
 
 from pyspark.sql import DataFrame
 
-from cartlake.models import gold
-from cartlake.models.silver import NEWEST_VERSION, SILVER, quarantine
-from cartlake.models.warehouse import MODELS, Warehouse
+from cartlake.models.silver import NEWEST_VERSION, SILVER
+from cartlake.models.warehouse import FACT, ITEMS, MODELS, Warehouse
 from cartlake.operators.latest import outranking
-from cartlake.operators.stacking import union_all
+from cartlake.plans.patches import PATCHES, Versions, fact_rows
 from cartlake.sources.bronze import Bronze
-from cartlake.storage.files import Folder
-from cartlake.storage.keyed import KeyedTable
-from cartlake.storage.scratch import materialize, temporary_folder
+from cartlake.storage.scratch import temporary_folder
 
-ITEMS, ORDERS, CUSTOMERS = "silver_order_items", "silver_orders", "silver_customers"
-QUARANTINE, FACT, DAILY = "silver_quarantine_order_items", "fct_order_items", "fct_daily_sales"
+# Once more than this share of an input has changed, a rewrite costs no more than a patch.
+PATCH_SHARE = 0.02
 
 
 @dataclass(frozen=True)
@@ -32,19 +28,21 @@ class Policy:
         on how arrivals were split into builds.
     follow_parents: By default only the arrival of a line refreshes its fact row. With this, a
         changed or late order or customer does too, and a line that turns bad leaves the fact.
-    patch: By default the quarantine and daily sales are rewritten. With this, only the changed
-        lines and the days that they touch are.
+    always_patch: By default the quarantine, the dimensions and daily sales are patched only
+        when little of a large input has changed, and rewritten otherwise. The rows are the same.
     """
 
     precedence: tuple[str, ...] | None = None
     follow_parents: bool = False
-    patch: bool = False
+    always_patch: bool = False
 
 
 # The cheapest build: the latest load wins, and the fact follows order lines only.
 BY_ARRIVAL = Policy()
-# After every build the warehouse equals a full rebuild.
-EXACT = Policy(precedence=NEWEST_VERSION, follow_parents=True, patch=True)
+# Every build equals a full rebuild, except that a changed translation waits for its products.
+EXACT = Policy(precedence=NEWEST_VERSION, follow_parents=True)
+
+POLICIES = {"arrival": BY_ARRIVAL, "exact": EXACT}
 
 
 def upsert_silver(
@@ -60,7 +58,7 @@ def upsert_silver(
     if not precedence or not table.exists():
         return table.upsert(rows)
     with temporary_folder(warehouse.spark, "upsert") as work:
-        return table.upsert(outranking(rows, _partners(table, rows, work), model.key, precedence))
+        return table.upsert(outranking(rows, table.partners_of(rows, work), model.key, precedence))
 
 
 def refresh_silver(
@@ -90,40 +88,19 @@ def refresh_model(
         seen = table.snapshot().inputs
         if seen == inputs:
             return 0 if name == FACT else None
-        patch = _PATCHES.get(name) if name == FACT or policy.patch else None
-        if patch and seen:
+        if seen and (name == FACT or policy.always_patch or _little_changed(warehouse, seen)):
             with temporary_folder(warehouse.spark, "patch") as work:
-                if changes := patch(warehouse, seen, work):
-                    return table.upsert(*changes, inputs=inputs)
+                if patch := PATCHES.get(name) and PATCHES[name](warehouse, seen, work):
+                    return table.upsert(patch.rows, patch.removed, inputs)
     written = table.overwrite(model.rows(warehouse), inputs)
     return written if name == FACT else None
 
 
-def touched_days(warehouse: Warehouse, since: int) -> list[date | None] | None:
-    """The order dates of the fact rows written or replaced after a version; None if unknown."""
-    changed = warehouse[FACT].changed_since(since)
-    if changed is None:
-        return None
-    return [row.order_date for row in changed.select("order_date").distinct().collect()]
-
-
-def on_days(days: Sequence[date | None]) -> str:
-    """A filter on `order_date` that reaches the Parquet scan. Null counts as one day."""
-    listed = ", ".join(f"DATE '{day}'" for day in sorted(filter(None, days)))
-    dated = f"order_date IN ({listed})" if listed else "false"
-    return f"{dated} OR order_date IS NULL" if None in days else dated
-
-
-def _partners(table: KeyedTable, rows: DataFrame, work: Folder) -> DataFrame:
-    """What a join with `rows` on the table's key needs of it. Only a large one is narrowed."""
-    return table.matching(rows, table.key, work) if table.is_large() else table.read()
-
-
-def _fact_rows(
-    warehouse: Warehouse, items: DataFrame, order_ids: DataFrame, work: Folder
-) -> DataFrame:
-    orders = _partners(warehouse[ORDERS], order_ids, work)
-    return gold.fct_order_items(items, orders, _partners(warehouse[CUSTOMERS], orders, work))
+def _little_changed(warehouse: Warehouse, seen: Versions) -> bool:
+    return all(
+        warehouse[name].is_large() and warehouse[name].share_changed_since(version) <= PATCH_SHARE
+        for name, version in seen.items()
+    )
 
 
 def _upsert_arrived_lines(warehouse: Warehouse) -> int:
@@ -131,40 +108,4 @@ def _upsert_arrived_lines(warehouse: Warehouse) -> int:
     if items is None:
         return 0
     with temporary_folder(warehouse.spark, "upsert") as work:
-        return warehouse[FACT].upsert(_fact_rows(warehouse, items, items, work))
-
-
-# The rows to upsert and the keys to drop unless upserted, or None if a rewrite is needed.
-Patch = tuple[DataFrame, DataFrame] | None
-
-
-def _fact_patch(warehouse: Warehouse, seen: dict[str, int], work: Folder) -> Patch:
-    changes = [warehouse[name].upserted_since(seen[name]) for name in (ITEMS, ORDERS, CUSTOMERS)]
-    if any(change is None for change in changes):
-        return None
-    items, orders, customers = changes
-    bought = warehouse[ORDERS].matching(customers, "customer_id", work)
-    order_ids = union_all(rows.select("order_id") for rows in (items, orders, bought))
-    order_ids = materialize(order_ids.distinct(), work)
-    lines = warehouse[ITEMS].matching(order_ids, "order_id", work)
-    unsellable = items.where(f"({gold.SELLABLE}) IS NOT TRUE")
-    return _fact_rows(warehouse, lines, order_ids, work), unsellable
-
-
-def _quarantine_patch(warehouse: Warehouse, seen: dict[str, int], work: Folder) -> Patch:
-    items = warehouse[ITEMS].upserted_since(seen[ITEMS])
-    if items is None:
-        return None
-    return quarantine(items), warehouse[QUARANTINE].matching(items, "order_item_key", work)
-
-
-def _daily_patch(warehouse: Warehouse, seen: dict[str, int], work: Folder) -> Patch:
-    days = touched_days(warehouse, since=seen[FACT])
-    if days is None:
-        return None
-    touched = on_days(days)
-    recomputed = gold.fct_daily_sales(warehouse.read(FACT).where(touched))
-    return recomputed, warehouse.read(DAILY).where(touched)
-
-
-_PATCHES = {FACT: _fact_patch, QUARANTINE: _quarantine_patch, DAILY: _daily_patch}
+        return warehouse[FACT].upsert(fact_rows(warehouse, items, items, work))

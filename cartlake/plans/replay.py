@@ -4,9 +4,10 @@ from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 
 from cartlake.lakehouse import Lakehouse
+from cartlake.models.warehouse import DAILY
 from cartlake.plans.build import build
 from cartlake.plans.ingest import Mode, ingest
-from cartlake.plans.refresh import BY_ARRIVAL, DAILY, Policy
+from cartlake.plans.refresh import BY_ARRIVAL, Policy
 from cartlake.quality.checks import Check
 from cartlake.sources.landing import Landing
 

@@ -13,15 +13,12 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartlake.functions.calendar import MICROS_PER_DAY, time_literal
+from cartlake.functions.calendar import MICROS_PER_DAY
+from cartlake.functions.literals import text_literal, time_literal
 from cartlake.models.warehouse import Tables
 from cartlake.operators.stacking import labelled
 
 
-def text_literal(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
-
-
 @dataclass(frozen=True)
 class Check(ABC):
     """A check of one column, or of a whole table if `column` is empty.

@@ -8,9 +8,10 @@ from dataclasses import dataclass
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
+from cartlake.functions.literals import text_literal
 from cartlake.models.warehouse import Tables
 from cartlake.operators.stacking import union_all
-from cartlake.quality.checks import Check, text_literal
+from cartlake.quality.checks import Check
 from cartlake.session import in_parallel, small_frame
 from cartlake.storage.tables import MissingTableError
 

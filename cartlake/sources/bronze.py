@@ -4,11 +4,10 @@ from collections.abc import Callable
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cartlake.functions.calendar import time_literal
-from cartlake.functions.casts import to_time
+from cartlake.functions.casts import as_stamp
+from cartlake.functions.literals import time_literal
 from cartlake.schemas import ARRIVED, ORIGIN, SOURCES
 from cartlake.sources.drifting import read_by_name
 from cartlake.sources.fixture_csv import read_fixture
@@ -88,13 +87,13 @@ class Bronze:
             return rows
         # Stamps are ISO text, so a bound on the text lets Parquet statistics skip older files.
         rows = rows.where(f"{ARRIVED} >= '{after.date()}'")
-        return rows.where(to_time(ARRIVED) > F.expr(time_literal(after)))
+        return rows.where(f"{as_stamp(ARRIVED)} > {time_literal(after)}")
 
     def as_of(self, moment: datetime | None) -> "Bronze":
         """Bronze as it was just before `moment`. It is append-only, so a filter is enough."""
         if moment is None:
             return self
-        earlier = to_time(ARRIVED) < F.expr(time_literal(moment))
+        earlier = f"{as_stamp(ARRIVED)} < {time_literal(moment)}"
         return Bronze(lambda source: self.read(source).where(earlier))
 
 

@@ -6,11 +6,10 @@ latest lifecycle time. It may lie in the future, so it ranks versions but never
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from cartlake.functions.calendar import time_literal
-from cartlake.functions.casts import to_time
+from cartlake.functions.casts import as_time
+from cartlake.functions.literals import time_literal
 from cartlake.operators.joins import unmatched
 from cartlake.operators.stacking import union_all
 from cartlake.schemas import SOURCES, UPDATED
@@ -27,19 +26,17 @@ ORDER_LINKS = {
 }
 
 
-def _latest_own_time(source: str) -> Column:
-    times = [to_time(column) for column in SOURCES[source].time_columns]
-    if len(times) > 1:
-        return F.greatest(*times)
-    return times[0] if times else F.lit(None).cast("timestamp_ntz")
+def _latest_own_time(source: str) -> str:
+    times = [as_time(column) for column in SOURCES[source].time_columns] or ["NULL"]
+    return f"greatest({', '.join(times)})" if len(times) > 1 else times[0]
 
 
 def with_order_clock(orders: DataFrame) -> DataFrame:
     """Add each order's day of purchase and the latest of its readable times."""
-    return orders.select(
+    return orders.selectExpr(
         "*",
-        to_time("order_purchase_timestamp").cast("date").alias("order_date"),
-        _latest_own_time("orders").alias(UPDATED),
+        f"date({as_time('order_purchase_timestamp')}) AS order_date",
+        f"{_latest_own_time('orders')} AS {UPDATED}",
     )
 
 
@@ -57,8 +54,8 @@ def with_child_clock(
     dated = children.join(clock, link)
     if keep_orphans:
         dated = union_all([dated, unmatched(children, orders, link)])
-    updated_at = F.coalesce(_latest_own_time(source), "order_updated_at")
-    return dated.select(*children.columns, "order_date", updated_at.alias(UPDATED))
+    updated_at = f"coalesce({_latest_own_time(source)}, order_updated_at) AS {UPDATED}"
+    return dated.selectExpr(*children.columns, "order_date", updated_at)
 
 
 def order_clocks(dump: Dump) -> DataFrame:
@@ -73,4 +70,4 @@ def with_clocks(source: str, rows: DataFrame, orders: DataFrame) -> DataFrame:
         return with_order_clock(rows)
     if source in ORDER_LINKS:
         return with_child_clock(source, rows, orders)
-    return rows.withColumn(UPDATED, F.expr(time_literal(REFERENCE_UPDATED_AT)))
+    return rows.selectExpr("*", f"{time_literal(REFERENCE_UPDATED_AT)} AS {UPDATED}")

@@ -64,6 +64,8 @@ class Feed:
 
     def stream(self, files_per_batch: int) -> DataFrame:
         """All present and future rows as a stream, with `_source_file` and `_batch_id`."""
+        # A stream may start before the source has delivered anything.
+        self.location.create()
         reader = self.location.spark.readStream.schema(self._file_schema)
         reader = reader.options(maxFilesPerTrigger=files_per_batch, **ANY_FILE_AGE)
         return self._with_origin(reader.parquet(self.location.path))

@@ -24,6 +24,11 @@ class Folder:
     def __repr__(self) -> str:
         return f"Folder({self.path!r})"
 
+    @property
+    def uri(self) -> str:
+        """The full path, with the scheme of its file system."""
+        return self._fs.makeQualified(self._entry()).toString()
+
     def _entry(self, name: str = ""):
         return self._path_class(f"{self.path}/{name}")
 
@@ -31,6 +36,10 @@ class Folder:
         """Whether the folder, or its entry `name`, is there."""
         return self._fs.exists(self._entry(name))
 
+    def create(self) -> None:
+        """Make the folder, unless it is there."""
+        self._fs.mkdirs(self._entry())
+
     def names(self) -> list[str]:
         """The sorted names of the folder's entries; none if the folder is missing."""
         if not self.exists():

@@ -1,5 +1,7 @@
 """Saved state as a folder of numbered JSON records, of which the highest is current."""
 
+from functools import lru_cache
+
 from cartlake.storage.files import Folder
 
 
@@ -9,7 +11,7 @@ class Journal:
     def __init__(self, folder: Folder):
         self._folder = folder
         self._version: int | None = None
-        self._last_read: tuple[int, dict | None] = (0, None)
+        self._read_file = lru_cache(maxsize=4)(folder.read_json)
 
     @staticmethod
     def _file(version: int) -> str:
@@ -28,11 +30,7 @@ class Journal:
 
     def read(self, version: int) -> dict | None:
         """The record with that number; None for version 0."""
-        cached_version, record = self._last_read
-        if version != cached_version:
-            record = self._folder.read_json(self._file(version)) if version else None
-            self._last_read = (version, record)
-        return record
+        return self._read_file(self._file(version)) if version else None
 
     def latest(self) -> dict | None:
         return self.read(self.version())

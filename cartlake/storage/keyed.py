@@ -6,7 +6,6 @@ one *overlay* folder that hides the older rows of the same keys, and are folded
 """
 
 from collections.abc import Callable
-from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -60,7 +59,8 @@ class KeyedTable(Table):
             parts = ()
         merged = latest_by_key(union_all(layers), [self.key], ["_version", "_kept"])
         overlay, written = self._write(merged, version, counting=f"_version = {version}")
-        self._publish(Snapshot(version, parts, overlay, before.overlay_since, inputs or {}))
+        total = before.upserted_keys + written
+        self._publish(Snapshot(version, parts, overlay, before.overlay_since, inputs or {}, total))
         return written
 
     def matching(self, others: DataFrame, column: str, work: Folder) -> DataFrame:
@@ -73,6 +73,18 @@ class KeyedTable(Table):
         wanted = materialize(values, work) if self.is_large() else values
         return self._rows(self._stored(), lambda rows: lookup(rows, wanted, column, "left_semi"))
 
+    def partners_of(self, others: DataFrame, work: Folder) -> DataFrame:
+        """What a join with `others` on the key needs of the table. Only a large one is narrowed."""
+        return self.matching(others, self.key, work) if self.is_large() else self.read()
+
+    def share_changed_since(self, version: int) -> float:
+        """Roughly the share of the table's rows that changed after `version`, without a scan."""
+        now = self.snapshot()
+        if version < now.overlay_since:
+            return 1.0
+        upserted = now.upserted_keys - self.snapshot(version).upserted_keys
+        return upserted / max(sum(part.rows for part in now.all_parts), 1)
+
     def upserted_since(self, version: int) -> DataFrame | None:
         """The rows upserted after `version`.
 

@@ -23,7 +23,8 @@ class Snapshot:
     """One state of a table.
 
     The `overlay` holds every change made after version `overlay_since`, and hides the rows of the
-    same keys in `parts`. `inputs` notes the versions of the tables that the rows were made from.
+    same keys in `parts`. `inputs` notes the versions of the tables that the rows were made from,
+    and `upserted_keys` counts the keys of all upserts since the table was last replaced.
     """
 
     version: int = 0
@@ -31,6 +32,7 @@ class Snapshot:
     overlay: Part | None = None
     overlay_since: int = 0
     inputs: dict[str, int] = field(default_factory=dict)
+    upserted_keys: int = 0
 
     @classmethod
     def from_record(cls, record: dict | None) -> "Snapshot":

@@ -12,7 +12,8 @@ from threading import Lock
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from cartlake.functions.calendar import time_literal
+from cartlake.functions.casts import as_stamp
+from cartlake.functions.literals import time_literal
 from cartlake.operators.stacking import union_all
 from cartlake.schemas import ARRIVED, UPDATED
 from cartlake.storage.files import Folder, OwnFolder
@@ -24,11 +25,9 @@ class MissingTableError(LookupError):
     """The table has never been written, or has been cleared."""
 
 
-def _as_time(rows: DataFrame, column: str) -> str:
+def _clock(rows: DataFrame, column: str) -> str:
     """SQL for a clock column as a time. Bronze holds its arrival stamps as text."""
-    if dict(rows.dtypes)[column] != "string":
-        return column
-    return f"try_cast(substring_index({column}, '+', 1) AS TIMESTAMP_NTZ)"
+    return as_stamp(column) if dict(rows.dtypes)[column] == "string" else column
 
 
 class Table:
@@ -71,7 +70,7 @@ class Table:
             return None
         parts = tuple(p for p in snapshot.parts if (p.newest_time(ARRIVED) or after) > after)
         rows = self._rows(replace(snapshot, parts=parts))
-        return rows.where(f"{_as_time(rows, ARRIVED)} > {time_literal(after)}")
+        return rows.where(f"{_clock(rows, ARRIVED)} > {time_literal(after)}")
 
     def stored_columns(self) -> dict[str, str]:
         """Column names and types as the Parquet files state them."""
@@ -118,20 +117,23 @@ class Table:
 
     def superseded_folders(self) -> list[str]:
         """Names of the folders that neither the current nor the previous snapshot needs."""
-        version = self._journal.version()
-        recent = (self.snapshot(max(version - 1, 0)), self.snapshot(version))
-        needed = {part.folder for snapshot in recent for part in snapshot.all_parts}
         # A folder with a higher number belongs to a write that may still be under way.
-        settled = (name for name in self.folder.names() if "v" < name < self._prefix(version + 1))
-        return [name for name in settled if name not in needed]
+        unsettled = self._prefix(self._journal.version() + 1)
+        needed = self._needed_folders()
+        return [n for n in self.folder.names() if "v" < n < unsettled and n not in needed]
 
     def tidy(self) -> None:
         """Remove the superseded folders that this object wrote. Those of other runs stay."""
-        superseded = set(self.superseded_folders()) if len(self._written) > 2 else set()
-        for folder in [folder for folder in self._written if folder.name in superseded]:
+        needed = self._needed_folders() if self._written else set()
+        for folder in [folder for folder in self._written if folder.name not in needed]:
             folder.remove()
             self._written.remove(folder)
 
+    def _needed_folders(self) -> set[str]:
+        version = self._journal.version()
+        recent = (self.snapshot(max(version - 1, 0)), self.snapshot(version))
+        return {part.folder for snapshot in recent for part in snapshot.all_parts}
+
     @staticmethod
     def _prefix(version: int) -> str:
         return f"v{version:09d}"
@@ -161,7 +163,7 @@ class Table:
         """Write a new folder. Returns it, and the number of its rows that meet `counting`."""
         clocks = [column for column in (ARRIVED, UPDATED) if column in rows.columns]
         measures = ["count(1) AS rows", f"count_if({counting}) AS counted"]
-        measures += [f"string(max({_as_time(rows, column)})) AS {column}" for column in clocks]
+        measures += [f"string(max({_clock(rows, column)})) AS {column}" for column in clocks]
         target = self.folder.new_child(self._prefix(version))
         self._written.append(target)
         ordered = rows.sortWithinPartitions(self._sorted_by) if self._sorted_by else rows

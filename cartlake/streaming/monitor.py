@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartlake.functions.casts import to_day
+from cartlake.functions.casts import as_day
 from cartlake.models.staging import stage
 from cartlake.schemas import ARRIVED
 from cartlake.storage.files import Folder
@@ -15,7 +15,6 @@ MONITOR_KEY = "arrival_date"
 
 def arrival_quality(raw_items: DataFrame) -> DataFrame:
     """Per day of arrival: all bronze lines, and the keyless, negative, unpriced and late ones."""
-    late = F.col("order_date") < to_day("_batch_id")
     return (
         stage(raw_items, "order_items")
         .groupBy(F.expr(f"date({ARRIVED})").alias(MONITOR_KEY))
@@ -24,7 +23,7 @@ def arrival_quality(raw_items: DataFrame) -> DataFrame:
             F.expr("count(1) - count(order_id, order_item_id, product_id) AS keyless_rows"),
             F.expr("count_if(price < 0 OR freight_value < 0) AS negative_rows"),
             F.expr("count_if(price IS NULL OR freight_value IS NULL) AS missing_amount_rows"),
-            F.count_if(late).alias("late_rows"),
+            F.expr(f"count_if(order_date < {as_day('_batch_id')}) AS late_rows"),
         )
     )
 

@@ -16,6 +16,8 @@ from cartlake.operators.latest import latest_by_key
 from cartlake.operators.stacking import labelled
 from cartlake.schemas import ARRIVED, UPDATED
 
+_RESTATED = {"items": "order_item_count", "revenue": "revenue", "canceled": "canceled_item_count"}
+
 
 def drift_report(stored: Tables, rebuilt: Tables, names: Iterable[str]) -> DataFrame:
     """The keys at which incrementally maintained tables differ from a full rebuild."""
@@ -30,13 +32,12 @@ def drift_report(stored: Tables, rebuilt: Tables, names: Iterable[str]) -> DataF
 
 def restated_days(before: DataFrame, after: DataFrame, closed_through: date) -> DataFrame:
     """Two states of daily sales side by side, for the days that were thought to be closed."""
-    compared = {"items": "order_item_count", "revenue": "revenue", "canceled": "canceled_item_count"}
     sides = {"before": before, "after": after}
     closed = labelled("side", sides).where(F.col("order_date") <= closed_through)
     return closed.groupBy("order_date").agg(
         *(
             F.expr(f"sum(if(side = '{side}', {column}, 0)) AS {name}_{side}")
-            for name, column in compared.items()
+            for name, column in _RESTATED.items()
             for side in sides
         )
     )

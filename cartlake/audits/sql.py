@@ -90,5 +90,6 @@ STATUS_HISTORY = using(
         {top_row("order_id, _ingested_at", f"updated_at, {models.ORDER_TIES}")}""",
     changes="""
         FROM per_run QUALIFY [order_status] IS DISTINCT FROM
-                             lag([order_status]) OVER (PARTITION BY order_id ORDER BY _ingested_at)""",
+                             lag([order_status])
+                                 OVER (PARTITION BY order_id ORDER BY _ingested_at)""",
 )

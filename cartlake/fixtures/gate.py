@@ -21,7 +21,6 @@ from cartlake.sources.bronze import Bronze, stamp_text
 from cartlake.sources.fixture_csv import write_fixture
 from cartlake.storage.editions import new_edition
 from cartlake.storage.files import Folder
-from cartlake.storage.run_log import utc_now
 
 log = logging.getLogger(__name__)
 
@@ -84,10 +83,11 @@ def run_merge_gate(spark: SparkSession, fixture_path: str) -> GateOutcome:
     Checks that need fresh data or the full volume are left out rather than loosened, because a
     loosened bound no longer catches what it is there for.
     """
-    lake, declared = Lakehouse.scratch(spark), build_checks(utc_now())
+    lake, declared = Lakehouse.scratch(spark), build_checks()
     checks = without_tags(declared, {FRESHNESS, VOLUME})
     built = build(lake, Bronze.in_fixture(spark, fixture_path), full=True, checks=checks)
     excluded = [check for check in declared if check not in checks]
-    outcome = GateOutcome(lake.warehouse, built.report, excluded, verify_gold_schemas(lake.warehouse))
+    schemas = verify_gold_schemas(lake.warehouse)
+    outcome = GateOutcome(lake.warehouse, built.report, excluded, schemas)
     log.info("The merge gate is %s", "open" if outcome.passed else "closed")
     return outcome

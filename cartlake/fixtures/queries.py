@@ -43,8 +43,7 @@ def fixture_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the slice, and list each source's rows and whether the files were written."""
     rows = _sampled_slice(spark, data_dir)
     export = gate.export_fixtures(rows, work_folder(spark, "fixtures"))
-    summary = ("count(1) AS row_count", f"{export.written} AS written")
-    return labelled("table_name", {s: rows.read(s).selectExpr(*summary) for s in SOURCES})
+    return slicing.row_counts(rows).selectExpr("*", f"{export.written} AS written")
 
 
 def fixture_build(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,9 +55,8 @@ def fixture_build(spark: SparkSession, data_dir: str) -> DataFrame:
     for name, table in outcome.warehouse.tables.items():
         own, drift = outcome.report.of_table(name), outcome.schemas.get(name)
         excluded = sum(check.table == name for check in outcome.excluded)
-        rows.append(
-            (name, table.count(), len(own.outcomes), excluded, len(own.failed), drift and drift.passed)
-        )
+        checks = (len(own.outcomes), excluded, len(own.failed))
+        rows.append((name, table.count(), *checks, drift and drift.passed))
     schema = """
         table_name STRING, row_count BIGINT, checks_run BIGINT, checks_excluded BIGINT,
         checks_failed BIGINT, schema_passed BOOLEAN

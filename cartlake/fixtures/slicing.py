@@ -15,7 +15,7 @@ from cartlake.operators.joins import matching
 from cartlake.operators.latest import latest_by_key
 from cartlake.operators.stacking import labelled, union_all
 from cartlake.schemas import ARRIVED, SOURCES, UPDATED
-from cartlake.session import in_parallel
+from cartlake.session import results_by_item
 from cartlake.sources.bronze import Bronze
 from cartlake.storage.scratch import materialize
 
@@ -94,14 +94,18 @@ def cut_slice(bronze: Bronze, order_ids: DataFrame, sources: Iterable[str] = SOU
     cut = {_SAMPLE: materialize(order_ids.select("order_id"))}
     waiting = _needed_for(sources)
     while ready := [s for s in waiting if _REACHED_BY[s][1].keys() <= cut.keys()]:
-        slices = in_parallel(
+        cut |= results_by_item(
             spark, lambda s: materialize(_reached_rows(bronze, s, cut).hint("rebalance")), ready
         )
-        cut.update(zip(ready, slices, strict=True))
         waiting.difference_update(ready)
     return Bronze(cut.__getitem__)
 
 
+def row_counts(bronze: Bronze) -> DataFrame:
+    counts = {source: bronze.read(source).selectExpr("count(1) AS row_count") for source in SOURCES}
+    return labelled("table_name", counts)
+
+
 def orphan_counts(bronze: Bronze) -> DataFrame:
     """Per link: the child rows, and those without a parent. A null reference is an orphan."""
     ends = {

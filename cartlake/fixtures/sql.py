@@ -44,7 +44,8 @@ SLICE_PROFILE = over(
                min(arrival) AS min_ingested_at, max(arrival) AS max_ingested_at
         FROM (SELECT order_status, {time("_ingested_at")} AS arrival FROM slice_orders
               UNION ALL BY NAME SELECT customer_state FROM slice_customers
-              UNION ALL BY NAME SELECT {whole("review_score")} AS score FROM slice_order_reviews)""",
+              UNION ALL BY NAME
+              SELECT {whole("review_score")} AS score FROM slice_order_reviews)""",
 )
 
 
@@ -53,7 +54,8 @@ def _orphans(scope: str) -> str:
         f"""SELECT '{scope}' AS scope, '{child}.{column}' AS link_name, count(*) AS child_rows,
                    count(*) - count(p.{column}) AS orphan_rows
             FROM {scope}_{child} c
-            LEFT JOIN (SELECT DISTINCT {column} FROM {scope}_{parent}) p ON p.{column} = c.{column}"""
+            LEFT JOIN (SELECT DISTINCT {column} FROM {scope}_{parent}) p
+                ON p.{column} = c.{column}"""
         for child, column, parent in (
             ("order_items", "order_id", "orders"),
             ("order_payments", "order_id", "orders"),

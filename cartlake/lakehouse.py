@@ -39,9 +39,8 @@ class StoredBronze(Bronze):
     def arrivals(self, source: str, after: datetime | None) -> DataFrame | None:
         return self.read(source) if after is None else self.table(source).arrivals(after)
 
-    def clear(self) -> None:
-        for name in self.folder.names():
-            self.destination(name).clear()
+    def tables(self) -> list[Table]:
+        return [self.destination(name) for name in self.folder.names()]
 
     def _read(self, source: str) -> DataFrame:
         table = self.table(source)
@@ -78,7 +77,12 @@ class Lakehouse:
         """A new, empty lakehouse in the session's shared working folder."""
         return cls(spark, work_folder(spark, "lakehouse").path)
 
+    def tables(self) -> list[Table]:
+        """The tables of all layers."""
+        return [*self.bronze.tables(), *self.warehouse.tables.values()]
+
     def discard_bronze(self) -> None:
         """Forget all that was ingested. The state goes first: a cursor must never run ahead."""
         self.ingest_state.add({})
-        self.bronze.clear()
+        for table in self.bronze.tables():
+            table.clear()

@@ -55,7 +55,8 @@ def expected_freight(
         )
     )
     shares = [_CLIP[0], 0.5, _CLIP[1]]
-    quantiles = (F.percentile_approx(c, shares, 2000).alias(c) for c in ("freight_value", *FEATURES))
+    columns = ("freight_value", *FEATURES)
+    quantiles = (F.percentile_approx(column, shares, 2000).alias(column) for column in columns)
     bounds = examples.where("known").agg(*quantiles).first()
     prepared = examples.withColumns(
         {

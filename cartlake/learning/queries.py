@@ -14,11 +14,12 @@ def expected_freight_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each later order line's freight, beside what history would have expected."""
     tables = Derived.from_folder(spark, data_dir)
     parcel = ("product_weight_g", "product_length_cm", "product_height_cm", "product_width_cm")
+    address = ("customer_zip_code_prefix", "customer_state")
     return expected_freight(
         tables.read("fct_order_items"),
         tables.read("silver_products", "product_id", *parcel),
         tables.read("silver_sellers", "seller_id", "seller_zip_code_prefix", "seller_state"),
-        tables.read("silver_customers", "customer_id", "customer_zip_code_prefix", "customer_state"),
+        tables.read("silver_customers", "customer_id", *address),
         train_through=DEFAULT_CUTOFF,
     )
 

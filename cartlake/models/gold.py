@@ -16,6 +16,7 @@ CALENDAR_START = date(2016, 1, 1)
 CALENDAR_END = date(2019, 1, 1)
 
 SELLABLE = "price >= 0 AND freight_value >= 0"
+GROSS = "price + freight_value AS gross_amount"
 
 ADDRESS_COLUMNS = ("customer_zip_code_prefix", "customer_city", "customer_state")
 ORDER_COLUMNS = ("order_id", "customer_id", "order_status", "order_purchase_timestamp")
@@ -98,7 +99,7 @@ def fct_order_items(items: DataFrame, orders: DataFrame, customers: DataFrame) -
         "order_purchase_timestamp",
         "price",
         "freight_value",
-        "price + freight_value AS gross_amount",
+        GROSS,
         UPDATED,
         ARRIVED,
     )

@@ -34,10 +34,9 @@ class Tables(Protocol):
 
 
 @dataclass(frozen=True)
-class Model:
-    """A table made from other tables. `inputs` lists the columns that it needs of each."""
+class View:
+    """Rows made from other tables. `inputs` lists the columns that `define` needs of each."""
 
-    key: str
     define: Callable[..., DataFrame]
     inputs: Mapping[str, tuple[str, ...]]
 
@@ -45,21 +44,28 @@ class Model:
         return self.define(*(tables.read(name, *cols) for name, cols in self.inputs.items()))
 
 
+@dataclass(frozen=True)
+class Model(View):
+    """A view that builds store, with one row per `key`."""
+
+    key: str
+
+
 MODELS = {
-    QUARANTINE: Model("order_item_key", quarantine, {ITEMS: ALL_COLUMNS}),
+    QUARANTINE: Model(quarantine, {ITEMS: ALL_COLUMNS}, key="order_item_key"),
     "dim_customer": Model(
-        "customer_sk",
         gold.dim_customer,
         {CUSTOMERS: (*gold.BUYER_COLUMNS, *gold.ADDRESS_COLUMNS, UPDATED)},
+        key="customer_sk",
     ),
-    "dim_product": Model("product_sk", gold.dim_product, {PRODUCTS: ALL_COLUMNS}),
-    "dim_date": Model("date_key", gold.dim_date, {ORDERS: ("order_date",)}),
+    "dim_product": Model(gold.dim_product, {PRODUCTS: ALL_COLUMNS}, key="product_sk"),
+    "dim_date": Model(gold.dim_date, {ORDERS: ("order_date",)}, key="date_key"),
     FACT: Model(
-        "order_item_key",
         gold.fct_order_items,
         {ITEMS: gold.LINE_COLUMNS, ORDERS: gold.ORDER_COLUMNS, CUSTOMERS: gold.BUYER_COLUMNS},
+        key="order_item_key",
     ),
-    DAILY: Model("date_key", gold.fct_daily_sales, {FACT: ALL_COLUMNS}),
+    DAILY: Model(gold.fct_daily_sales, {FACT: ALL_COLUMNS}, key="date_key"),
 }
 
 KEYS = {name: model.key for name, model in (SILVER | MODELS).items()}

@@ -19,7 +19,8 @@ def _lowest_neighbours(links: DataFrame) -> DataFrame:
 def _large_star(links: DataFrame) -> DataFrame:
     """Link each node's higher neighbours to its lowest one."""
     lowest = _lowest_neighbours(links).withColumnRenamed("high", "low")
-    return lookup(links, lowest, "low").selectExpr("high", "coalesce(lowest, low) AS low").distinct()
+    moved = lookup(links, lowest, "low")
+    return moved.selectExpr("high", "coalesce(lowest, low) AS low").distinct()
 
 
 def _small_star(links: DataFrame) -> DataFrame:

@@ -11,6 +11,6 @@ def differing_keys(actual: DataFrame, expected: DataFrame, key: str) -> DataFram
     columns = ", ".join(expected.columns)
     have = actual.selectExpr(f"{key} AS row_key", f"struct({columns}) AS have")
     want = expected.selectExpr(f"{key} AS row_key", f"struct({columns}) AS want")
-    drift = "CASE WHEN have IS NULL THEN 'missing' WHEN want IS NULL THEN 'extra' ELSE 'different' END"
+    drift = "if(have IS NULL, 'missing', if(want IS NULL, 'extra', 'different'))"
     unequal = have.join(want, "row_key", "full").where("have IS DISTINCT FROM want")
     return unequal.selectExpr("row_key", f"{drift} AS drift")

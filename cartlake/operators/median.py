@@ -40,6 +40,7 @@ def exact_median(
     distinct = candidates.groupBy("group", "bucket", "lower_rank", "upper_rank", "value").count()
     in_bucket = Window.partitionBy("group", "bucket").orderBy("value")
     ranked = distinct.withColumn("through", F.sum("count").over(in_bucket))
-    lower, upper = (f"min(if(through >= {rank}, value, NULL))" for rank in ("lower_rank", "upper_rank"))
+    lower = "min(value) FILTER (WHERE through >= lower_rank)"
+    upper = "min(value) FILTER (WHERE through >= upper_rank)"
     medians = ranked.groupBy("group").agg(F.expr(f"({lower} + {upper}) / 2 AS median"))
     return medians.select("group.*", "median")

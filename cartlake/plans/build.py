@@ -9,7 +9,7 @@ from cartlake.models.warehouse import DAILY, MODELS, TABLE_NAMES, upstream_of, w
 from cartlake.plans.refresh import BY_ARRIVAL, Policy, refresh_model, refresh_silver
 from cartlake.quality.checks import Check
 from cartlake.quality.runner import Report, run_checks
-from cartlake.session import in_parallel
+from cartlake.session import results_by_item
 from cartlake.sources.bronze import Bronze
 from cartlake.storage.run_log import Run
 
@@ -65,7 +65,7 @@ def build(
         for stage in STAGES:
             built.skipped += [name for name in stage if name in wanted and built.blocks(name)]
             due = [name for name in stage if name in wanted and name not in built.skipped]
-            built.upserted.update(zip(due, in_parallel(lake.spark, refresh, due), strict=True))
+            built.upserted |= results_by_item(lake.spark, refresh, due)
             if gate or stage is STAGES[-1]:
                 ready = [check for check in waiting if check.reads <= built.upserted.keys()]
                 waiting = [check for check in waiting if check not in ready]

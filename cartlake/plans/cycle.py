@@ -19,7 +19,6 @@ from cartlake.quality.suite import build_checks
 from cartlake.schemas import DEFAULT_CUTOFF
 from cartlake.sources.dump import Dump
 from cartlake.storage.files import Folder
-from cartlake.storage.run_log import utc_now
 
 
 @dataclass(frozen=True)
@@ -50,7 +49,6 @@ def run_cycle(
     build(lake, full=True)
 
     ingest(lake, landing, Mode.ALL)
-    as_of = as_of or utc_now()
     built = build(lake, checks=build_checks(as_of))
 
     with lake.run_log.run("verify", "full") as run:

@@ -11,7 +11,7 @@ from enum import Enum
 
 from cartlake.lakehouse import Lakehouse, next_stamp
 from cartlake.schemas import REFERENCE_FOLDER, SOURCES, UPDATED
-from cartlake.session import batched_listing, in_parallel
+from cartlake.session import batched_listing, results_by_item
 from cartlake.sources.bronze import stamp
 from cartlake.sources.landing import Feed, Landing, LandingMetadata
 from cartlake.storage.run_log import Run
@@ -66,7 +66,7 @@ def choose_mode(modes: Collection[Mode], metadata: LandingMetadata | None) -> Mo
         case [] if metadata is None:
             return Mode.ALL
         case []:
-            raise RefusedError("Landing has a queue after its cutoff; choose backfill, once or all.")
+            raise RefusedError("Landing has a queue of later days; choose backfill, once or all.")
         case [Mode.BACKFILL] if metadata is None:
             raise RefusedError("A backfill needs the cutoff, but landing has no metadata.")
         case [mode]:
@@ -123,8 +123,7 @@ def ingest(
             lake.discard_bronze()
         state = IngestState.load(lake)
         feeds = {source: landing.feed(source) for source in SOURCES}
-        listings = in_parallel(lake.spark, lambda feed: set(feed.folders()), feeds.values())
-        landed = dict(zip(feeds, listings, strict=True))
+        landed = results_by_item(lake.spark, lambda source: set(feeds[source].folders()), feeds)
         available = set().union(*landed.values())
         folders = pending_folders(available, state, mode, metadata and metadata.cutoff)
         arrived_at = next_stamp(map(lake.bronze.table, SOURCES))
@@ -134,7 +133,7 @@ def ingest(
             return load_folders(source, feeds[source], own, lake.bronze.table(source), arrived_at)
 
         busy = [source for source in SOURCES if not landed[source].isdisjoint(folders)]
-        rows = dict.fromkeys(SOURCES, 0) | dict(zip(busy, in_parallel(lake.spark, load, busy)))
+        rows = dict.fromkeys(SOURCES, 0) | results_by_item(lake.spark, load, busy)
         result = Ingested(run, arrived_at, folders, rows)
         if folders:
             _state_after(result, state, lake).save(lake)

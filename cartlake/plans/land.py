@@ -1,15 +1,15 @@
 """Slice the static dump into day folders, which gives the ingest a source that changes."""
 
+from collections.abc import Collection
 from datetime import date, datetime, time, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartlake.functions.literals import time_literal
-from cartlake.operators.joins import matching
 from cartlake.operators.stacking import labelled
 from cartlake.schemas import DAILY_SOURCES, DEFAULT_CUTOFF, SOURCES, UPDATED
-from cartlake.session import batched_listing, in_parallel, small_frame
+from cartlake.session import batched_listing, in_parallel, results_by_item, small_frame
 from cartlake.sources.clocks import ORDER_LINKS, order_clocks, with_clocks
 from cartlake.sources.dump import Dump
 from cartlake.sources.landing import Landing
@@ -53,16 +53,18 @@ def resend_late_order(landing: Landing, days_back: int) -> date | None:
     if not days:
         return None
     last_day = date.fromisoformat(days[-1])
-    wanted = (last_day - timedelta(days=days_back)).isoformat()
-    old_day, new_day = wanted if wanted in days else days[0], last_day + timedelta(days=1)
-    orders = landing.feed("orders").read([old_day]).where("order_id IS NOT NULL")
-    order = orders.orderBy("order_id", "customer_id").limit(1)
+    candidates = {days[0], (last_day - timedelta(days=days_back)).isoformat()}.intersection(days)
+    orders = landing.feed("orders").read(sorted(candidates)).where("order_id IS NOT NULL")
+    order = orders.orderBy(F.desc("_batch_id"), "order_id", "customer_id").first()
+    if order is None:
+        return None
+    old_day, new_day = order["_batch_id"], last_day + timedelta(days=1)
     noon = F.expr(time_literal(datetime.combine(new_day, time(12))))
 
     def resend(source: str) -> None:
-        feed = landing.feed(source)
+        feed, link = landing.feed(source), ORDER_LINKS.get(source, "order_id")
         if old_day in feed.folders():
-            rows = matching(feed.read([old_day]), order, ORDER_LINKS.get(source, "order_id"))
+            rows = feed.read([old_day]).where(F.col(link) == order[link])
             restated = rows.withColumns({UPDATED: noon, "batch": F.lit(new_day)})
             feed.write(restated.drop("_source_file", "_batch_id"))
 
@@ -80,15 +82,15 @@ def folder_summary(rows_by_source: dict[str, DataFrame]) -> DataFrame:
     )
 
 
-def landed_rows(landing: Landing) -> dict[str, DataFrame]:
-    """All rows in landing, by source."""
+def landed_rows(landing: Landing, only: Collection[str] | None = None) -> dict[str, DataFrame]:
+    """The rows in landing by source, of all folders or `only` of some."""
     spark = landing.root.spark
 
     def read(source: str) -> DataFrame:
         feed = landing.feed(source)
-        if folders := feed.folders():
+        if folders := [folder for folder in feed.folders() if only is None or folder in only]:
             return feed.read(folders)
         return small_frame(spark, [], f"{feed.schema}, _source_file STRING, _batch_id STRING")
 
     with batched_listing(spark):
-        return dict(zip(SOURCES, in_parallel(spark, read, SOURCES), strict=True))
+        return results_by_item(spark, read, SOURCES)

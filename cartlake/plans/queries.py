@@ -1,4 +1,4 @@
-"""The warehouse builds as one-call queries: each builds a scratch warehouse from a bronze folder.
+"""The jobs as one-call queries: each runs in scratch folders, on the tables of a data folder.
 
 The incremental ones run three builds, at `cartlake.plans.history.BUILD_MOMENTS`.
 """
@@ -12,12 +12,27 @@ from cartlake.models.warehouse import DAILY, FACT, ITEMS, QUARANTINE, TABLE_NAME
 from cartlake.operators.stacking import labelled
 from cartlake.plans.build import build
 from cartlake.plans.history import builds_as_of, warehouse_built_in_full, warehouse_built_in_steps
+from cartlake.plans.land import land_dump, landed_rows
 from cartlake.plans.patches import on_days, touched_days
-from cartlake.plans.refresh import Policy
+from cartlake.plans.refresh import EXACT, Policy
 from cartlake.quality.suite import CHECKED_AT, build_checks
-from cartlake.schemas import UPDATED
-from cartlake.session import in_parallel, small_frame
+from cartlake.schemas import DAILY_SOURCES, UPDATED
+from cartlake.session import results_by_item, small_frame
 from cartlake.sources.bronze import Bronze
+from cartlake.sources.dump import Dump, read_records
+from cartlake.storage.scratch import work_folder
+
+LATE_DAYS = 3
+
+
+def landing_late_order(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land the dump with one old order sent again, and list what its late folder holds."""
+    dump = Dump.from_records(read_records(spark, data_dir))
+    landing = land_dump(dump, work_folder(spark, "landing"), late_days=LATE_DAYS)
+    late = landed_rows(landing, only=landing.feed("orders").folders()[-1:])
+    columns = ("_batch_id AS batch_id", "order_date", UPDATED)
+    clocks = labelled("table_name", {s: late[s].selectExpr(*columns) for s in DAILY_SOURCES})
+    return clocks.groupBy(*clocks.columns).count().withColumnRenamed("count", "row_count")
 
 
 def warehouse_full_build(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,8 +53,8 @@ def warehouse_incremental_build(spark: SparkSession, data_dir: str) -> DataFrame
     """The keys that each build upserted into each table, and the table's size afterwards."""
     lake, rows = Lakehouse.scratch(spark), []
     for number, built in enumerate(builds_as_of(lake, Bronze.in_folder(spark, data_dir)), start=1):
-        counts = in_parallel(spark, lambda name: lake.warehouse[name].count(), TABLE_NAMES)
-        rows += [(number, t, built.upserted[t], n) for t, n in zip(TABLE_NAMES, counts, strict=True)]
+        counts = results_by_item(spark, lambda name: lake.warehouse[name].count(), TABLE_NAMES)
+        rows += [(number, name, built.upserted[name], count) for name, count in counts.items()]
     return small_frame(
         spark, rows, "build_number INT, table_name STRING, rows_upserted BIGINT, row_count BIGINT"
     )
@@ -54,11 +69,10 @@ def warehouse_gated_build(spark: SparkSession, data_dir: str) -> DataFrame:
         own = built.report.of_table(name)
         row_count = None if name in built.skipped else lake.warehouse[name].count()
         rows.append((name, built.status(name), row_count, len(own.outcomes), len(own.failed)))
-    return small_frame(
-        spark,
-        rows,
-        "table_name STRING, status STRING, row_count BIGINT, checks_run BIGINT, checks_failed BIGINT",
-    )
+    schema = """
+        table_name STRING, status STRING, row_count BIGINT, checks_run BIGINT, checks_failed BIGINT
+    """
+    return small_frame(spark, rows, schema)
 
 
 def upsert_silver_orders(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,6 +107,17 @@ def upsert_fact_with_parent_changes(spark: SparkSession, data_dir: str) -> DataF
     return warehouse_built_in_steps(spark, data_dir, FACT, policy=policy).read(FACT)
 
 
+def upsert_dim_customer(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The customer dimension, in which each build recomputes only the persons that it touched."""
+    name, policy = "dim_customer", Policy(always_patch=True)
+    return warehouse_built_in_steps(spark, data_dir, name, policy=policy).read(name)
+
+
+def upsert_exact_daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily sales after incremental builds that leave no drift from a full rebuild."""
+    return warehouse_built_in_steps(spark, data_dir, DAILY, policy=EXACT).read(DAILY)
+
+
 def refresh_daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """The days of daily sales that each build had to recompute, as stored after that build."""
     lake, bronze = Lakehouse.scratch(spark), Bronze.in_folder(spark, data_dir)

@@ -9,6 +9,7 @@ from collections.abc import Callable
 from cartlake.models import sql as models
 from cartlake.models.sql import on_warehouse, over, time, union
 from cartlake.quality.sql import OUTCOMES, SECOND_TABLES
+from cartlake.sources.sql import DATED_ORDERS, dated_children
 
 _ARRIVAL = time("_ingested_at")
 _HORIZONS = {1: "2018-07-02", 2: "2018-09-01", 3: "infinity"}
@@ -48,6 +49,7 @@ UPSERTED_ORDERS = over(THREE_BUILDS, "FROM orders_3")
 UPSERTED_ORDER_ITEMS = over(THREE_BUILDS, "FROM order_items_3")
 UPSERTED_PRODUCTS = over(THREE_BUILDS, "FROM products_3")
 UPSERTED_FACT = over(THREE_BUILDS, "FROM fact_3")
+PERSONS_OF_UPSERTED_CUSTOMERS = over(THREE_BUILDS, models.persons("customers_3"))
 FACT_OF_UPSERTED_SILVER = over(
     THREE_BUILDS, models.sold("order_items_3", "orders_3", "customers_3")
 )
@@ -113,7 +115,8 @@ GATED_BUILD = on_warehouse(
     ),
     all_outcomes=f"""
         SELECT table_name, passed, [table_name, coalesce(second_table, table_name)] AS involved
-        FROM ({OUTCOMES}) LEFT JOIN ({SECOND_TABLES}) USING (table_name, column_name, check_name)""",
+        FROM ({OUTCOMES})
+        LEFT JOIN ({SECOND_TABLES}) USING (table_name, column_name, check_name)""",
     skipped_tables=f"""
         SELECT name FROM (VALUES
             ('silver_quarantine_order_items', ['silver_order_items']),
@@ -127,3 +130,24 @@ GATED_BUILD = on_warehouse(
         FROM all_outcomes
         WHERE NOT EXISTS (FROM skipped_tables WHERE list_contains(involved, name))""",
 )
+
+
+def _resent(source: str) -> str:
+    link = "customer_id" if source == "customers" else "order_id"
+    rows = "dated_orders" if source == "orders" else f"({dated_children(source)})"
+    return f"""
+        SELECT '{source}' AS table_name, (last_day + 1)::VARCHAR AS batch_id, order_date,
+               last_day + INTERVAL 36 HOUR AS updated_at, count(*) AS row_count
+        FROM {rows} JOIN late_order USING ({link}, order_date) GROUP BY last_day, order_date"""
+
+
+RESENT_ORDER = models.using(
+    union(map(_resent, models.DAILY)),
+    dated_orders=DATED_ORDERS,
+    late_order="""
+        SELECT order_id, customer_id, order_date, last_day
+        FROM (SELECT *, min(order_date) OVER () AS first_day, max(order_date) OVER () AS last_day
+              FROM dated_orders)
+        WHERE order_id IS NOT NULL AND order_date IN (last_day - 3, first_day)
+        ORDER BY order_date DESC, order_id, customer_id NULLS FIRST LIMIT 1""",
+)

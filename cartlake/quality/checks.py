@@ -8,7 +8,7 @@ what the check is about.
 from abc import ABC, abstractmethod
 from collections.abc import Hashable, Sequence
 from dataclasses import dataclass, field
-from datetime import datetime, timedelta
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,6 +17,7 @@ from cartlake.functions.calendar import MICROS_PER_DAY
 from cartlake.functions.literals import text_literal, time_literal
 from cartlake.models.warehouse import Tables
 from cartlake.operators.stacking import labelled
+from cartlake.storage.run_log import utc_now
 
 
 @dataclass(frozen=True)
@@ -36,6 +37,12 @@ class Check(ABC):
     def label(self) -> str:
         return f"{self.name}({'.'.join(filter(None, (self.table, self.column)))})"
 
+    @property
+    def identity(self) -> list[str]:
+        """SQL for the three columns that name the check in a result."""
+        names = {"table_name": self.table, "column_name": self.column, "check_name": self.name}
+        return [f"{text_literal(value)} AS {column}" for column, value in names.items()]
+
     @property
     def reads(self) -> set[str]:
         """The tables that must be built before the check can run."""
@@ -56,40 +63,45 @@ class Check(ABC):
 
 
 @dataclass(frozen=True)
-class NotNull(Check):
+class RowCheck(Check):
+    """A check that each row passes or fails on its own."""
+
+    @property
+    @abstractmethod
+    def offends(self) -> str:
+        """SQL that is true for a failing row."""
+
+    def findings(self) -> dict[str, str]:
+        failing = f"count_if({self.offends})"
+        return {"failing_rows": failing, "passed": f"{failing} = 0"}
+
+
+@dataclass(frozen=True)
+class NotNull(RowCheck):
     name = "not_null"
 
+    @property
+    def offends(self) -> str:
+        return f"{self.column} IS NULL"
+
     def findings(self) -> dict[str, str]:
-        nulls = f"count_if({self.column} IS NULL)"
+        nulls = f"count_if({self.offends})"
         return {"row_count": "count(1)", "null_rows": nulls, "passed": f"{nulls} = 0"}
 
 
 @dataclass(frozen=True, kw_only=True)
-class AcceptedValues(Check):
+class AcceptedValues(RowCheck):
     values: tuple[str, ...]
 
     name = "accepted_values"
 
     @property
-    def _offends(self) -> str:
+    def offends(self) -> str:
         return f"{self.column} NOT IN ({', '.join(map(text_literal, self.values))})"
 
-    def findings(self) -> dict[str, str]:
-        failing = f"count_if({self._offends})"
-        return {"failing_rows": failing, "passed": f"{failing} = 0"}
-
-    def offenders(self, tables: Tables) -> DataFrame:
-        """Each value outside the list, with the number of rows that hold it."""
-        rows = tables.read(self.table, self.column).where(self._offends)
-        return rows.groupBy(
-            F.lit(self.table).alias("table_name"),
-            F.lit(self.column).alias("column_name"),
-            F.col(self.column).alias("bad_value"),
-        ).agg(F.count("*").alias("row_count"))
-
 
 @dataclass(frozen=True, kw_only=True)
-class InRange(Check):
+class InRange(RowCheck):
     """Inclusive bounds, either of which may be open, on the rows that meet `where`."""
 
     low: float | None = None
@@ -99,19 +111,58 @@ class InRange(Check):
     name = "range"
 
     def _beyond(self, operator: str, bound: float | None) -> str:
-        outside = "false" if bound is None else f"{self.column} {operator} {bound}"
-        return f"count_if(({self.where}) AND {outside})"
+        return "false" if bound is None else f"({self.where}) AND {self.column} {operator} {bound}"
+
+    @property
+    def offends(self) -> str:
+        return f"{self._beyond('<', self.low)} OR {self._beyond('>', self.high)}"
 
     def findings(self) -> dict[str, str]:
-        below, above = self._beyond("<", self.low), self._beyond(">", self.high)
         return {
             "checked_rows": f"count_if(({self.where}) AND {self.column} IS NOT NULL)",
-            "below_rows": below,
-            "above_rows": above,
-            "passed": f"{below} + {above} = 0",
+            "below_rows": f"count_if({self._beyond('<', self.low)})",
+            "above_rows": f"count_if({self._beyond('>', self.high)})",
+            "passed": f"count_if({self.offends}) = 0",
         }
 
 
+@dataclass(frozen=True, kw_only=True)
+class Rule(RowCheck):
+    """A SQL condition on each row that meets `where`. Only false fails, never null."""
+
+    name: str = "rule"
+    condition: str
+    where: str = "true"
+
+    @property
+    def offends(self) -> str:
+        return f"({self.where}) AND NOT ({self.condition})"
+
+
+@dataclass(frozen=True, kw_only=True)
+class GroupRule(Check):
+    """A condition with aggregates, on each group of the rows that meet `where`."""
+
+    name: str = "rule"
+    condition: str
+    group_by: tuple[str, ...]
+    where: str = "true"
+
+    @property
+    def scan_id(self) -> Hashable:
+        return self
+
+    def scan(self, tables: Tables, sharing: Sequence[Check]) -> DataFrame:
+        return self.failing_groups(tables)
+
+    def findings(self) -> dict[str, str]:
+        return {"failing_rows": "count(1)", "passed": "count(1) = 0"}
+
+    def failing_groups(self, tables: Tables) -> DataFrame:
+        groups = tables.read(self.table).where(self.where).groupBy(*self.group_by)
+        return groups.agg(F.expr(f"({self.condition}) AS holds")).where("NOT holds").drop("holds")
+
+
 @dataclass(frozen=True, kw_only=True)
 class MeanBetween(Check):
     low: float
@@ -138,17 +189,23 @@ class DistinctAbove(Check):
         return {"measured": f"double({distinct})", "passed": f"{distinct} > {self.count}"}
 
 
+def _moment(as_of: datetime | None) -> str:
+    """SQL for a time in UTC, by default that at which the check runs."""
+    return time_literal(as_of or utc_now())
+
+
 @dataclass(frozen=True, kw_only=True)
 class Recent(Check):
     """Some row's time lies within `days` before `as_of`. Later times are ignored."""
 
-    as_of: datetime
+    as_of: datetime | None = None
     days: int
 
     name = "recent"
 
     def findings(self) -> dict[str, str]:
-        now, since = time_literal(self.as_of), time_literal(self.as_of - timedelta(days=self.days))
+        now = _moment(self.as_of)
+        since = f"{now} - INTERVAL {self.days} DAYS"
         recent = f"count_if({self.column} >= {since} AND {self.column} <= {now})"
         return {
             "as_of": now,
@@ -162,13 +219,13 @@ class Recent(Check):
 class Fresh(Check):
     """The newest time is less than `days` old at `as_of`. An empty table fails."""
 
-    as_of: datetime
+    as_of: datetime | None = None
     days: float
 
     name = "freshness"
 
     def findings(self) -> dict[str, str]:
-        micros = f"timestampdiff(MICROSECOND, max({self.column}), {time_literal(self.as_of)})"
+        micros = f"timestampdiff(MICROSECOND, max({self.column}), {_moment(self.as_of)})"
         age = f"{micros} / {MICROS_PER_DAY}"
         return {"measured": age, "passed": f"coalesce({age} < {self.days}, false)"}
 
@@ -213,39 +270,6 @@ class SameRowCount(Check):
         return {"row_count": own, "other_rows": other, "passed": f"{own} = {other}"}
 
 
-@dataclass(frozen=True, kw_only=True)
-class Rule(Check):
-    """A SQL condition on each row that meets `where`, or on each group of such rows.
-
-    With `group_by` the condition may use aggregates. Only false fails, never null.
-    """
-
-    name: str = "rule"
-    condition: str
-    where: str = "true"
-    group_by: tuple[str, ...] = ()
-
-    @property
-    def scan_id(self) -> Hashable:
-        return self if self.group_by else self.table
-
-    def scan(self, tables: Tables, sharing: Sequence[Check]) -> DataFrame:
-        rows = tables.read(self.table)
-        return self.offenders(rows) if self.group_by else rows
-
-    def findings(self) -> dict[str, str]:
-        offends = "true" if self.group_by else f"({self.where}) AND NOT ({self.condition})"
-        return {"failing_rows": f"count_if({offends})", "passed": f"count_if({offends}) = 0"}
-
-    def offenders(self, rows: DataFrame) -> DataFrame:
-        """The rows that break the rule, or the keys of the groups that do."""
-        checked = rows.where(self.where)
-        if not self.group_by:
-            return checked.where(f"NOT ({self.condition})")
-        groups = checked.groupBy(*self.group_by).agg(F.expr(f"({self.condition}) AS holds"))
-        return groups.where("NOT holds").drop("holds")
-
-
 def _tally(table: str, column: str) -> str:
     return f"{table}__{column}"
 
@@ -273,9 +297,10 @@ class KeyCheck(Check):
 
     def scan(self, tables: Tables, sharing: Sequence[Check]) -> DataFrame:
         holders = sorted({self.key, *((check.table, check.column) for check in sharing)})
-        values = labelled("holder", {n: tables.read(*h).toDF("value") for n, h in enumerate(holders)})
+        columns = {n: tables.read(*holder).toDF("value") for n, holder in enumerate(holders)}
+        values = labelled("holder", columns).where("value IS NOT NULL")
         tallies = (F.expr(f"count_if(holder = {n}) AS {_tally(*h)}") for n, h in enumerate(holders))
-        return values.where("value IS NOT NULL").groupBy("value").agg(*tallies)
+        return values.groupBy("value").agg(*tallies)
 
 
 @dataclass(frozen=True)

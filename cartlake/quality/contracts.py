@@ -13,7 +13,7 @@ from cartlake.quality.checks import Check, Fresh, RowCountBetween
 from cartlake.quality.runner import Report, run_checks
 from cartlake.quality.suite import FRESHNESS, VOLUME
 from cartlake.schemas import ARRIVED
-from cartlake.session import in_parallel
+from cartlake.session import results_by_item
 from cartlake.storage.tables import Table
 
 log = logging.getLogger(__name__)
@@ -96,8 +96,8 @@ GOLD_SCHEMAS = {
 }
 
 
-def table_contracts(as_of: datetime) -> list[Check]:
-    """The agreed volumes, and arrivals less than a week old at `as_of` (UTC)."""
+def table_contracts(as_of: datetime | None = None) -> list[Check]:
+    """The agreed volumes, and arrivals less than a week old now or at `as_of` (UTC)."""
     return [
         *ROW_COUNTS,
         Fresh("silver_orders", ARRIVED, as_of=as_of, days=7, tag=FRESHNESS),
@@ -135,10 +135,11 @@ def schema_drift(table: Table, agreed: Mapping[str, str]) -> SchemaDrift:
 
 def verify_gold_schemas(warehouse: Warehouse) -> dict[str, SchemaDrift]:
     """The drift of each gold table. The overall verdict is announced."""
-    drifts = in_parallel(
-        warehouse.spark, lambda name: schema_drift(warehouse[name], GOLD_SCHEMAS[name]), GOLD_SCHEMAS
-    )
-    by_table = dict(zip(GOLD_SCHEMAS, drifts, strict=True))
+
+    def compare(name: str) -> SchemaDrift:
+        return schema_drift(warehouse[name], GOLD_SCHEMAS[name])
+
+    by_table = results_by_item(warehouse.spark, compare, GOLD_SCHEMAS)
     if drifted := [name for name, drift in by_table.items() if not drift.passed]:
         log.warning("FAILED: the schemas of %s have drifted", ", ".join(drifted))
     else:

@@ -75,7 +75,7 @@ def hot_keys(rows: DataFrame, column: str, share: float = 0.01) -> DataFrame:
     # At most 1 / threshold values can reach the threshold, and a sketch that tracks 100 / share
     # values counts each to within a twentieth of `share`.
     sketch = f"approx_top_k({column}, {math.ceil(1 / threshold)}, {math.ceil(100 / share)})"
-    summary = rows.where(f"{column} IS NOT NULL").selectExpr(f"{sketch} AS top", "count(1) AS total")
+    summary = rows.dropna(subset=column).selectExpr(f"{sketch} AS top", "count(1) AS total")
     candidates = summary.selectExpr("inline(top)", "total").where(f"count >= {threshold} * total")
     return candidates.toDF("key_value", "approx_rows", "total_rows")
 
@@ -143,6 +143,7 @@ def propose_bounds(
 
     for outcome in run_checks(tables, [check for check in checks if check not in ranges]).outcomes:
         if (measured := outcome.findings.get("measured")) is not None:
-            headroom = MEAN_HEADROOM if isinstance(outcome.check, MeanBetween) else ROW_COUNT_HEADROOM
-            proposals.append(_proposal(outcome.check, measured, measured, headroom * abs(measured)))
+            check = outcome.check
+            headroom = MEAN_HEADROOM if isinstance(check, MeanBetween) else ROW_COUNT_HEADROOM
+            proposals.append(_proposal(check, measured, measured, headroom * abs(measured)))
     return proposals

@@ -11,7 +11,7 @@ from cartlake.models.gold import LINE_COLUMNS
 from cartlake.models.warehouse import Derived, WithBronze
 from cartlake.operators.stacking import labelled, union_all
 from cartlake.plans.history import warehouse_built_in_full
-from cartlake.quality import profile, suite
+from cartlake.quality import offenders, profile, suite
 from cartlake.quality.checks import Unique
 from cartlake.quality.contracts import ROW_COUNTS, table_contracts, verify_contracts
 from cartlake.quality.runner import findings, run_checks, tables_read
@@ -37,6 +37,13 @@ def quality_suite(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_checks(warehouse, suite.build_checks(suite.CHECKED_AT)).announce().frame(spark)
 
 
+def quality_failing_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The keys of the rows behind each failed check of a fully built warehouse."""
+    warehouse = warehouse_built_in_full(spark, data_dir)
+    report = run_checks(warehouse, suite.build_checks(suite.CHECKED_AT))
+    return offenders.failing_rows(warehouse, report.failed)
+
+
 def verify_table_contracts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The volume and freshness of the stored tables, held against their contracts."""
     contracts = table_contracts(suite.CHECKED_AT)
@@ -72,7 +79,7 @@ def check_relationships(spark: SparkSession, data_dir: str) -> DataFrame:
 def check_accepted_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """The statuses, payment types and states that are not on their lists."""
     tables = Derived.from_folder(spark, data_dir)
-    return union_all(check.offenders(tables) for check in suite.KNOWN_VALUES)
+    return union_all(offenders.unlisted_values(tables, check) for check in suite.KNOWN_VALUES)
 
 
 def check_value_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,7 +95,8 @@ def check_distributions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_recent_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether orders had arrived in the week before each of `RECENCY_MOMENTS`."""
-    found = findings(Derived.from_folder(spark, data_dir), map(suite.recent_orders, RECENCY_MOMENTS))
+    checks = [suite.recent_orders(as_of) for as_of in RECENCY_MOMENTS]
+    found = findings(Derived.from_folder(spark, data_dir), checks)
     return found.select("as_of", "newest_arrival", "recent_rows", "passed")
 
 
@@ -106,18 +114,14 @@ def check_delivery_after_purchase(spark: SparkSession, data_dir: str) -> DataFra
     """The orders that were delivered before they were bought."""
     times = ("order_purchase_timestamp", "order_delivered_customer_date")
     rule = suite.DELIVERY_AFTER_PURCHASE
-    return rule.offenders(
-        Derived.from_folder(spark, data_dir).read(rule.table, "order_id", "order_status", *times)
-    )
+    tables = Derived.from_folder(spark, data_dir)
+    return tables.read(rule.table, "order_id", "order_status", *times).where(rule.offends)
 
 
 def check_expression_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """The orders that break each of the declared business rules."""
     tables = Derived.from_folder(spark, data_dir)
-    return labelled(
-        "rule_name",
-        {r.name: r.offenders(tables.read(r.table)).select("order_id") for r in suite.ORDER_RULES},
-    )
+    return offenders.broken_rules(tables, suite.ORDER_RULES, key="order_id")
 
 
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,6 @@ from dataclasses import dataclass
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-from cartlake.functions.literals import text_literal
 from cartlake.models.warehouse import Tables
 from cartlake.operators.stacking import union_all
 from cartlake.quality.checks import Check
@@ -20,9 +19,12 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class Outcome:
+    """What a check found, or the `error` that kept it from running."""
+
     check: Check
     passed: bool
     findings: dict
+    error: str | None = None
 
 
 @dataclass(frozen=True)
@@ -52,6 +54,8 @@ class Report:
         return Report(tuple(o for o in self.outcomes if o.check.table == table))
 
     def announce(self) -> "Report":
+        for error in sorted({outcome.error for outcome in self.outcomes if outcome.error}):
+            log.error(error)
         log.log(logging.INFO if self.passed else logging.WARNING, self.verdict)
         return self
 
@@ -86,14 +90,8 @@ def _one_pass(tables: Tables, sharing: Sequence[Check]) -> DataFrame:
     """A single row, with one struct of findings for each of the checks."""
     structs = []
     for position, check in enumerate(sharing):
-        fields = {
-            "table_name": text_literal(check.table),
-            "column_name": text_literal(check.column),
-            "check_name": text_literal(check.name),
-            **check.findings(),
-        }
-        named = ", ".join(f"{sql} AS {name}" for name, sql in fields.items())
-        structs.append(f"struct({named}) AS check_{position}")
+        found = [f"{sql} AS {name}" for name, sql in check.findings().items()]
+        structs.append(f"struct({', '.join(check.identity + found)}) AS check_{position}")
     return sharing[0].scan(tables, sharing).selectExpr(*structs)
 
 
@@ -112,7 +110,7 @@ def run_checks(tables: Tables, checks: Sequence[Check]) -> Report:
         except (MissingTableError, AnalysisException) as error:
             if len(sharing) > 1:
                 return [outcome for check in sharing for outcome in run([check])]
-            return [Outcome(sharing[0], False, {"error": str(error).splitlines()[0]})]
+            return [Outcome(sharing[0], False, {}, error=str(error).splitlines()[0])]
         return [Outcome(c, row.passed, row.asDict()) for c, row in zip(sharing, found, strict=True)]
 
     passes = in_parallel(tables.spark, run, _by_scan(checks))

@@ -122,7 +122,7 @@ _ROW_GAP = """
 
 
 def _outcomes(name: str, results: str, subject: str = "table_name, column_name", tag="NULL") -> str:
-    return f"SELECT {subject}, '{name}' AS check_name, {tag}::VARCHAR AS tag, passed FROM ({results})"
+    return f"SELECT {subject}, '{name}' AS check_name, {tag}::TEXT AS tag, passed FROM ({results})"
 
 
 def _none(offenders: str) -> str:
@@ -171,6 +171,31 @@ UNLISTED_VALUES = on_warehouse(
     )
 )
 
+
+def _blamed(name: str, table: str, column: str, offenders: str) -> str:
+    key = dict(_KEYS)[table]
+    return f"SELECT {_of(table, column)}, '{name}' AS check_name, {key}::TEXT row_key {offenders}"
+
+
+def _orphans(child: str, column: str, parent: str) -> str:
+    return f"FROM {child} ANTI JOIN {parent} USING ({column}) WHERE {column} IS NOT NULL"
+
+
+FAILING_ROWS = on_warehouse(
+    union(
+        [
+            *(_blamed("not_null", t, c, f"FROM {t} WHERE {c} IS NULL") for t, c in _REQUIRED),
+            *(_blamed("accepted_values", t, c, _unlisted(t, c)) for t, c in _LISTS),
+            *(_blamed("relationships", t, c, _orphans(t, c, parent)) for t, c, parent in _LINKS),
+            *(
+                _blamed("range", t, c, f"FROM {t} WHERE {where} AND {c} NOT BETWEEN {lo} AND {hi}")
+                for t, c, lo, hi, where in _BOUNDS
+            ),
+            _blamed("pair", "silver_orders", "", _EARLY),
+        ]
+    )
+)
+
 DELIVERED_BEFORE_PURCHASE = on_warehouse(f"""
     SELECT order_id, order_status, order_purchase_timestamp, order_delivered_customer_date
     {_EARLY}""")

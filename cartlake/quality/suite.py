@@ -2,11 +2,12 @@
 
 from datetime import datetime
 
-from cartlake.models.warehouse import KEYS
+from cartlake.models.warehouse import KEYS, QUARANTINE
 from cartlake.quality.checks import (
     AcceptedValues,
     Check,
     DistinctAbove,
+    GroupRule,
     InRange,
     MeanBetween,
     NotNull,
@@ -37,7 +38,7 @@ STATES = (
 )
 
 # The quarantine is a subset of the silver lines, whose key is checked already.
-_KEYS = [(table, key) for table, key in KEYS.items() if table != "silver_quarantine_order_items"]
+_KEYS = [(table, key) for table, key in KEYS.items() if table != QUARANTINE]
 
 UNIQUE_KEYS = tuple(Unique(table, key) for table, key in _KEYS)
 
@@ -115,13 +116,13 @@ ORDER_RULES = (
         where="order_status = 'delivered'",
         condition="order_delivered_carrier_date <= order_delivered_customer_date",
     ),
-    Rule(
+    GroupRule(
         "silver_order_items",
         name="lines_complete",
         group_by=("order_id",),
         condition="max(order_item_id) = count(1)",
     ),
-    Rule(
+    GroupRule(
         "silver_order_payments",
         name="card_total_positive",
         where="payment_type = 'credit_card'",
@@ -131,13 +132,13 @@ ORDER_RULES = (
 )
 
 
-def recent_orders(as_of: datetime) -> Recent:
+def recent_orders(as_of: datetime | None) -> Recent:
     """Orders have arrived lately. Order dates would not do: replayed history is always old."""
     return Recent("silver_orders", ARRIVED, as_of=as_of, days=7, tag=FRESHNESS)
 
 
-def build_checks(as_of: datetime) -> list[Check]:
-    """All 61 checks, with freshness judged at `as_of` (UTC)."""
+def build_checks(as_of: datetime | None = None) -> list[Check]:
+    """All 61 checks, with freshness judged at `as_of` (UTC) or else whenever they run."""
     return [
         *UNIQUE_KEYS,
         *REQUIRED_COLUMNS,

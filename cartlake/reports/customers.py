@@ -19,14 +19,15 @@ def repeat_cohorts(lines: DataFrame) -> DataFrame:
     monthly = known.groupBy("customer_sk", F.trunc("order_date", "month").alias("month")).agg(
         *measures("order_count", "revenue")
     )
-    placed = monthly.withColumn("cohort_month", F.min("month").over(Window.partitionBy("customer_sk")))
+    placed = monthly.selectExpr("*", "min(month) OVER (PARTITION BY customer_sk) AS cohort_month")
     months_since = F.months_between("month", "cohort_month").cast("int").alias("months_since")
     cohorts = placed.groupBy("cohort_month", months_since).agg(
         F.count("*").alias("customer_count"),
         F.sum("order_count").alias("order_count"),
         F.sum("revenue").alias("revenue"),
     )
-    size = F.first("customer_count").over(Window.partitionBy("cohort_month").orderBy("months_since"))
+    from_the_start = Window.partitionBy("cohort_month").orderBy("months_since")
+    size = F.first("customer_count").over(from_the_start)
     return cohorts.withColumn("retention", F.col("customer_count") / size)
 
 

@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from cartlake.functions.calendar import MICROS_PER_DAY, micros_between
 from cartlake.functions.geo import great_circle_km
-from cartlake.models.gold import UNKNOWN, sold_lines
+from cartlake.models.gold import GROSS, SELLABLE, UNKNOWN, sold_lines
 from cartlake.models.measures import measures
+from cartlake.models.staging import stage
 from cartlake.operators.joins import lookup
 from cartlake.operators.median import exact_median
 from cartlake.operators.stacking import union_all
@@ -18,13 +19,13 @@ NO_POSITION = -1
 _MINUTE_IN_DAYS = 1 / (24 * 60)
 
 
-def payment_reconciliation(orders: DataFrame, lines: DataFrame, payments: DataFrame) -> DataFrame:
+def payment_reconciliation(orders: DataFrame, items: DataFrame, payments: DataFrame) -> DataFrame:
     """Each order's gross amount beside what was paid for it, and whether the two agree."""
     # One pre-aggregated shuffle of all three tables; joining them would multiply their rows.
     entries = union_all(
         [
             orders.selectExpr("order_id", "true AS ordered"),
-            lines.select("order_id", "gross_amount"),
+            items.where(SELLABLE).selectExpr("order_id", GROSS),
             payments.select("order_id", "payment_value"),
         ]
     )
@@ -106,18 +107,20 @@ def zip_positions(points: DataFrame) -> DataFrame:
 
 
 def freight_by_distance(
-    lines: DataFrame,
+    items: DataFrame,
+    orders: DataFrame,
     sellers: DataFrame,
     customers: DataFrame,
-    positions: DataFrame,
+    raw_points: DataFrame,
     band_km: int = 250,
 ) -> DataFrame:
     """Freight per band of distance from seller to customer; band -1 if a position is missing."""
+    positions = zip_positions(stage(raw_points, "geolocation"))
     from_zips = sellers.selectExpr("seller_id", "seller_zip_code_prefix AS from_zip")
     to_zips = customers.selectExpr("customer_id", "customer_zip_code_prefix AS to_zip")
     origins = lookup(from_zips, positions.toDF("from_zip", "from_lat", "from_lng"), "from_zip")
     targets = lookup(to_zips, positions.toDF("to_zip", "to_lat", "to_lng"), "to_zip")
-    routes = lookup(lookup(lines, origins, "seller_id"), targets, "customer_id")
+    routes = lookup(sold_lines(items, lookup(orders, targets, "customer_id")), origins, "seller_id")
 
     distance = great_circle_km("from_lat", "from_lng", "to_lat", "to_lng")
     band = F.coalesce((F.floor(distance / band_km) * band_km).cast("int"), F.lit(NO_POSITION))

@@ -2,96 +2,70 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cartlake.models.staging import stage
-from cartlake.models.warehouse import Derived
-from cartlake.reports import customers, fulfilment, sales
-from cartlake.sources.bronze import Bronze
-from cartlake.storage.scratch import materialize
+from cartlake.models.warehouse import Derived, WithBronze
+from cartlake.reports.catalog import REPORTS
+
+
+def _report(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    tables = Derived.from_folder(spark, data_dir)
+    return REPORTS[name].rows(WithBronze(tables, tables.bronze))
 
 
 def revenue_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue by month, with the month before and the running total."""
-    return sales.revenue_trend(Derived.from_folder(spark, data_dir).read("fct_order_items"))
+    return _report(spark, data_dir, "revenue_trend")
 
 
 def top_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten product categories with the most revenue."""
-    tables = Derived.from_folder(spark, data_dir)
-    return sales.top_categories(tables.read("fct_order_items"), tables.read("dim_product"))
+    return _report(spark, data_dir, "top_categories")
 
 
 def revenue_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue by the state where the buyer lives now."""
-    tables = Derived.from_folder(spark, data_dir)
-    return sales.revenue_by_state(tables.read("fct_order_items"), tables.read("dim_customer"))
+    return _report(spark, data_dir, "revenue_by_state")
 
 
 def freight_share_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Freight as a share of revenue, by product category."""
-    tables = Derived.from_folder(spark, data_dir)
-    lines, products = tables.read("fct_order_items"), tables.read("dim_product")
-    return sales.freight_share_by_category(lines, products)
+    return _report(spark, data_dir, "freight_share_by_category")
 
 
 def sales_measure_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sales measures at every level of month, category and state."""
-    tables = Derived.from_folder(spark, data_dir)
-    return sales.measure_cube(*map(tables.read, ("fct_order_items", "dim_product", "dim_customer")))
+    return _report(spark, data_dir, "measure_cube")
 
 
 def customer_repeat_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Persons followed from the month of their first purchase."""
-    return customers.repeat_cohorts(Derived.from_folder(spark, data_dir).read("fct_order_items"))
+    return _report(spark, data_dir, "repeat_cohorts")
 
 
 def approx_customer_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct orders and persons per month, year and all time, from stored daily sketches."""
-    lines = Derived.from_folder(spark, data_dir).read("fct_order_items")
-    return customers.period_counts(materialize(customers.daily_sketches(lines)))
+    return _report(spark, data_dir, "customer_counts")
 
 
 def customer_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The person ids that re-sent customer rows tie together."""
-    return customers.identity_groups(Bronze.in_folder(spark, data_dir).read("customers"))
+    return _report(spark, data_dir, "identity_groups")
 
 
 def order_payment_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each order's payments match the gross amount of its lines."""
-    tables = Derived.from_folder(spark, data_dir)
-    return fulfilment.payment_reconciliation(
-        tables.read("silver_orders", "order_id"),
-        tables.read("fct_order_items"),
-        tables.read("silver_order_payments", "order_id", "payment_value"),
-    )
+    return _report(spark, data_dir, "payment_reconciliation")
 
 
 def seller_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales, missed shipping deadlines and review scores per seller."""
-    tables = Derived.from_folder(spark, data_dir)
-    line_columns = ("order_id", "seller_id", "shipping_limit_date", "price", "freight_value")
-    return fulfilment.seller_scorecard(
-        tables.read("silver_order_items", *line_columns),
-        tables.read("silver_orders", "order_id", "order_delivered_carrier_date"),
-        tables.read("silver_order_reviews", "order_id", "review_score"),
-        tables.read("silver_sellers", "seller_id", "seller_state"),
-    )
+    return _report(spark, data_dir, "seller_scorecard")
 
 
 def delivery_performance_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delivery times and missed promises by month and destination state."""
-    tables = Derived.from_folder(spark, data_dir)
-    return fulfilment.delivery_performance(
-        tables.read("silver_orders"),
-        tables.read("silver_customers", "customer_id", "customer_state"),
-    )
+    return _report(spark, data_dir, "delivery_performance")
 
 
 def freight_by_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Freight cost in bands of 250 km between seller and customer."""
-    tables = Derived.from_folder(spark, data_dir)
-    return fulfilment.freight_by_distance(
-        tables.read("fct_order_items"),
-        tables.read("silver_sellers", "seller_id", "seller_zip_code_prefix"),
-        tables.read("silver_customers", "customer_id", "customer_zip_code_prefix"),
-        fulfilment.zip_positions(stage(tables.bronze.read("geolocation"), "geolocation")),
-    )
+    return _report(spark, data_dir, "freight_by_distance")

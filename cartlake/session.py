@@ -22,6 +22,8 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # A join whose smaller side measures less than this in every partition needs no sort.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # One build compiles a few hundred classes; the default cache of 100 would evict them all
     # before the next build could use them again.
     "spark.sql.codegen.cache.maxEntries": "4000",
@@ -30,7 +32,9 @@ SETTINGS = {
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
-def start_session(master: str | None = None, settings: Mapping[str, str] | None = None):
+def start_session(
+    master: str | None = None, settings: Mapping[str, str] | None = None
+) -> SparkSession:
     """Start a session with the recommended settings. Any other session works as well."""
     builder = SparkSession.builder.appName("cartlake").config(map={**SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
@@ -63,6 +67,13 @@ def in_parallel(
     return [job.result() for job in jobs]
 
 
+def results_by_item(
+    spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item]
+) -> dict[Item, Result]:
+    """Like `in_parallel`, with each result under its item."""
+    return dict(in_parallel(spark, lambda item: (item, work(item)), items))
+
+
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """Turn a few control rows into a local relation, which needs no Python workers."""
     struct = StructType.fromDDL(schema)

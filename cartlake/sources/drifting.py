@@ -2,6 +2,7 @@
 
 from collections import defaultdict
 from collections.abc import Sequence
+from functools import partial
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -39,7 +40,7 @@ def read_by_name(spark: SparkSession, path: str) -> DataFrame:
             raise FileNotFoundError(f"There are no Parquet files below {path}")
 
         by_schema = defaultdict(list)
-        for groups in in_parallel(spark, lambda f: _compatible_groups(spark, f), by_folder.values()):
+        for groups in in_parallel(spark, partial(_compatible_groups, spark), by_folder.values()):
             for schema, files in groups:
                 by_schema[schema] += files
         return union_all(spark.read.schema(ddl).parquet(*files) for ddl, files in by_schema.items())

@@ -30,7 +30,7 @@ class KeyedTable(Table):
         self.key = key
 
     def is_large(self) -> bool:
-        return self.snapshot().base_rows > SMALL_TABLE_ROWS
+        return self.snapshot().stored_rows > SMALL_TABLE_ROWS
 
     def upsert(
         self,
@@ -83,7 +83,7 @@ class KeyedTable(Table):
         if version < now.overlay_since:
             return 1.0
         upserted = now.upserted_keys - self.snapshot(version).upserted_keys
-        return upserted / max(sum(part.rows for part in now.all_parts), 1)
+        return upserted / max(now.stored_rows, 1)
 
     def upserted_since(self, version: int) -> DataFrame | None:
         """The rows upserted after `version`.

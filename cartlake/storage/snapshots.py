@@ -51,6 +51,11 @@ class Snapshot:
         """The rows beneath the overlay, hidden or not."""
         return sum(part.rows for part in self.parts)
 
+    @property
+    def stored_rows(self) -> int:
+        """An upper bound on the table's rows."""
+        return sum(part.rows for part in self.all_parts)
+
     @property
     def labels(self) -> set[str]:
         return {label for part in self.parts for label in part.labels}

@@ -35,5 +35,6 @@ class StreamJob:
 
 def bronze_stream(spark: SparkSession, path: str, source: str, files_per_batch: int) -> DataFrame:
     """The Parquet files that appear below `path`, as a stream of a source's bronze rows."""
-    reader = spark.readStream.schema(SOURCES[source].bronze_schema).options(**ANY_FILE_AGE)
-    return reader.options(maxFilesPerTrigger=files_per_batch, recursiveFileLookup=True).parquet(path)
+    reader = spark.readStream.schema(SOURCES[source].bronze_schema)
+    reader = reader.options(maxFilesPerTrigger=files_per_batch, **ANY_FILE_AGE)
+    return reader.parquet(path, recursiveFileLookup=True)

@@ -14,6 +14,7 @@ from cartlake.models.warehouse import Warehouse
 from cartlake.schemas import SOURCES
 from cartlake.session import small_frame
 from cartlake.sources.bronze import Bronze
+from cartlake.storage.editions import current_edition, new_edition
 from cartlake.storage.files import Folder
 from cartlake.storage.journal import Journal
 from cartlake.storage.run_log import RunLog, utc_now
@@ -69,7 +70,6 @@ class Lakehouse:
         self.ingest_state = Journal(self.root / "control/ingest_state")
         self.ingest_control = Journal(self.root / "control/ingest_control")
         self.replay_log = Journal(self.root / "control/replay_log")
-        self.stream_progress = self.root / "control/streams"
         self.run_log = RunLog(self.root / "control/run_log")
 
     @classmethod
@@ -77,6 +77,10 @@ class Lakehouse:
         """A new, empty lakehouse in the session's shared working folder."""
         return cls(spark, work_folder(spark, "lakehouse").path)
 
+    @property
+    def stream_progress(self) -> Folder:
+        return current_edition(self.root / "control/streams")
+
     def tables(self) -> list[Table]:
         """The tables of all layers."""
         return [*self.bronze.tables(), *self.warehouse.tables.values()]
@@ -84,5 +88,7 @@ class Lakehouse:
     def discard_bronze(self) -> None:
         """Forget all that was ingested. The state goes first: a cursor must never run ahead."""
         self.ingest_state.add({})
+        with new_edition(self.root / "control/streams") as no_progress:
+            no_progress.create()
         for table in self.bronze.tables():
             table.clear()

@@ -9,6 +9,16 @@ from cartlake.learning.linear import least_squares
 from cartlake.operators.joins import lookup
 from cartlake.storage.scratch import materialize
 
+PRODUCT_COLUMNS = (
+    "product_id",
+    "product_weight_g",
+    "product_length_cm",
+    "product_height_cm",
+    "product_width_cm",
+)
+SELLER_COLUMNS = ("seller_id", "seller_zip_code_prefix", "seller_state")
+CUSTOMER_COLUMNS = ("customer_id", "customer_zip_code_prefix", "customer_state")
+
 FEATURES = {
     "price": "price",
     "grams": "product_weight_g",
@@ -41,8 +51,10 @@ def expected_freight(
     The model is linear. Refitting with weights that fall as a line's error grows moves it from
     the mean towards the median, which outliers do not disturb.
     """
-    described = lookup(lines.where("order_date IS NOT NULL"), products, "product_id")
-    described = lookup(lookup(described, sellers, "seller_id"), customers, "customer_id")
+    described = lines.where("order_date IS NOT NULL")
+    described = lookup(described, products.select(*PRODUCT_COLUMNS), "product_id")
+    described = lookup(described, sellers.select(*SELLER_COLUMNS), "seller_id")
+    described = lookup(described, customers.select(*CUSTOMER_COLUMNS), "customer_id")
     examples = materialize(
         described.selectExpr(
             "order_item_key",

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cartlake.learning.freight import expected_freight
+from cartlake.learning import freight
 from cartlake.learning.reviews import low_review_risk
 from cartlake.learning.volume import expected_volume
 from cartlake.models.warehouse import Derived
@@ -13,13 +13,11 @@ from cartlake.sources.manifest import read_manifest
 def expected_freight_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each later order line's freight, beside what history would have expected."""
     tables = Derived.from_folder(spark, data_dir)
-    parcel = ("product_weight_g", "product_length_cm", "product_height_cm", "product_width_cm")
-    address = ("customer_zip_code_prefix", "customer_state")
-    return expected_freight(
+    return freight.expected_freight(
         tables.read("fct_order_items"),
-        tables.read("silver_products", "product_id", *parcel),
-        tables.read("silver_sellers", "seller_id", "seller_zip_code_prefix", "seller_state"),
-        tables.read("silver_customers", "customer_id", *address),
+        tables.read("silver_products", *freight.PRODUCT_COLUMNS),
+        tables.read("silver_sellers", *freight.SELLER_COLUMNS),
+        tables.read("silver_customers", *freight.CUSTOMER_COLUMNS),
         train_through=DEFAULT_CUTOFF,
     )
 

@@ -1,16 +1,19 @@
 """Compare two states of a keyed table."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
 def differing_keys(actual: DataFrame, expected: DataFrame, key: str) -> DataFrame:
     """Each `row_key` that is `missing` from `actual`, `extra` in it, or `different` in a column.
 
-    Values compare exactly, and null equals null.
+    Values compare exactly, and null equals null, also as a key.
     """
-    columns = ", ".join(expected.columns)
-    have = actual.selectExpr(f"{key} AS row_key", f"struct({columns}) AS have")
-    want = expected.selectExpr(f"{key} AS row_key", f"struct({columns}) AS want")
-    drift = "if(have IS NULL, 'missing', if(want IS NULL, 'extra', 'different'))"
-    unequal = have.join(want, "row_key", "full").where("have IS DISTINCT FROM want")
-    return unequal.selectExpr("row_key", f"{drift} AS drift")
+    row = f"struct({', '.join(expected.columns)})"
+    have = actual.selectExpr(f"{key} AS have_key", f"{row} AS have")
+    want = expected.selectExpr(f"{key} AS want_key", f"{row} AS want")
+    paired = have.join(want, F.expr("have_key <=> want_key"), "full")
+    return paired.where("have IS DISTINCT FROM want").selectExpr(
+        "coalesce(have_key, want_key) AS row_key",
+        "if(have IS NULL, 'missing', if(want IS NULL, 'extra', 'different')) AS drift",
+    )

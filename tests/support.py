@@ -6,13 +6,39 @@ from collections.abc import Iterable
 from pathlib import Path
 
 import duckdb
+from pyspark.sql import DataFrame, SparkSession
+
+from cartlake.lakehouse import Lakehouse
+from cartlake.session import start_session
+
+
+class Stop(RuntimeError):
+    """A failure that a test brings about on purpose."""
 
 
 def data_folder(name: str) -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / name)
 
 
-def duckdb_over(data_dir: str) -> duckdb.DuckDBPyConnection:
+def start_test_session(scratch: Path) -> SparkSession:
+    """A local session that, like a cluster, tries a failed task again."""
+    settings = {
+        "spark.driver.memory": "4g",
+        "spark.sql.shuffle.partitions": "8",
+        "spark.checkpoint.dir": str(scratch / "shared"),
+        "spark.sql.warehouse.dir": str(scratch / "catalog"),
+    }
+    spark = start_session("local[*,2]", settings)
+    spark.sparkContext.setLogLevel("OFF")
+    return spark
+
+
+def reopened(lake: Lakehouse) -> Lakehouse:
+    """A new handle, which knows only what was saved."""
+    return Lakehouse(lake.spark, lake.root.path)
+
+
+def duckdb_over(data_dir: str):
     """An in-memory DuckDB with a view for each Parquet table in the folder."""
     connection = duckdb.connect(config={"threads": 2})
     for table in Path(data_dir).glob("*.parquet"):
@@ -21,6 +47,19 @@ def duckdb_over(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def values(rows: DataFrame, *columns: str) -> list:
+    """One column as a sorted list, or several as a sorted list of tuples. Nulls come first."""
+    found = [tuple(row) for row in rows.selectExpr(*(columns or ["*"])).collect()]
+    found.sort(key=lambda row: [(value is not None, value) for value in row])
+    return [row[0] for row in found] if len(columns) == 1 else found
+
+
+def executed_plan(rows: DataFrame) -> str:
+    """The physical plan as adaptive execution left it."""
+    rows.collect()
+    return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
 def _sort_key(row: tuple) -> tuple:
     exact = [repr(value) for value in row if not isinstance(value, float)]
     return exact, [value for value in row if isinstance(value, float)]
@@ -35,6 +74,13 @@ def _same(left, right) -> bool:
 def assert_same_rows(actual: Iterable, expected: Iterable) -> None:
     """Compare as multisets. Sums of doubles may differ by the order of their terms."""
     actual, expected = (sorted(map(tuple, rows), key=_sort_key) for rows in (actual, expected))
-    for got, wanted in zip(actual, expected):
+    for got, wanted in zip(actual, expected, strict=False):
         assert len(got) == len(wanted) and all(map(_same, got, wanted)), f"{got} != {wanted}"
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
+
+
+def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
+    with duckdb_over(data_dir) as connection:
+        expected = connection.sql(sql)
+        assert result.columns == expected.columns
+        assert_same_rows(result.collect(), expected.fetchall())

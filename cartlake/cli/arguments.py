@@ -67,6 +67,7 @@ _ARGUMENTS = {
     "--salt": dict(default=SAMPLE_SALT, help="another salt draws another sample"),
     "--restamp": _flag("give all rows the present arrival time"),
     "--write": _flag("write the files; without it nothing is changed"),
+    "--with-bronze": _flag("also merge the loads of each bronze table"),
     "--out": dict(help="write the whole result to this new Parquet folder"),
     "--rows": dict(type=int, default=20, help="the number of rows to print without --out"),
 }
@@ -97,7 +98,7 @@ _COMMANDS: dict[str, tuple[Callable, str]] = {
     "sql": (commands.sql, f"lake query {_OUTPUT} {_BRONZE}"),
     "drift": (commands.drift, f"lake {_OUTPUT} {_BRONZE}"),
     "runs": (commands.runs, f"lake {_OUTPUT}"),
-    "compact": (commands.compact, "lake"),
+    "compact": (commands.compact, "lake --select --with-bronze"),
     "superseded": (commands.superseded, "lake"),
     "reset": (commands.start_over, "lake"),
 }

@@ -207,8 +207,12 @@ def runs(spark: SparkSession, args: Namespace) -> bool:
 
 
 def compact(spark: SparkSession, args: Namespace) -> bool:
-    """Rewrite each table as one plain Parquet folder."""
-    in_parallel(spark, lambda table: table.compact(), Lakehouse(spark, args.lake).tables())
+    """Rewrite tables as one plain Parquet folder each."""
+    lake = Lakehouse(spark, args.lake)
+    tables = [lake.warehouse[name] for name in args.select]
+    if args.with_bronze:
+        tables += lake.bronze.tables()
+    in_parallel(spark, lambda table: table.compact(), tables)
     return True
 
 

@@ -1,5 +1,6 @@
 """The fourteen silver and gold tables: what each is made from, and two ways to read them."""
 
+import re
 from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass
 from typing import Protocol
@@ -99,7 +100,8 @@ class Warehouse:
     def __init__(self, folder: Folder):
         self.spark = folder.spark
         self.tables = {
-            name: KeyedTable(folder / name, key, SORTED_BY.get(name)) for name, key in KEYS.items()
+            name: KeyedTable(folder / name, key, SORTED_BY.get(name), nullable_key=name == DAILY)
+            for name, key in KEYS.items()
         }
 
     def __getitem__(self, name: str) -> KeyedTable:
@@ -140,6 +142,18 @@ class Derived:
         return rows.selectExpr(*columns) if columns else rows
 
 
+def read_for(tables: Tables, name: str, expressions: Iterable[str]) -> DataFrame:
+    """A table with at least the columns that some SQL mentions.
+
+    Spark prunes a stored table by itself, but cannot tell which tie-breakers a derived one needs.
+    """
+    rows = tables.read(name)
+    if not isinstance(tables, Derived) or name not in SILVER:
+        return rows
+    words = set(re.findall(r"\w+", " ".join(expressions).lower()))
+    return tables.read(name, *(column for column in rows.columns if column in words))
+
+
 class WithBronze:
     """Adds the raw tables, as `bronze_<source>`, so that checks can run on them too."""
 

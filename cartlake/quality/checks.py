@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from cartlake.functions.calendar import MICROS_PER_DAY
 from cartlake.functions.literals import text_literal, time_literal
-from cartlake.models.warehouse import Tables
+from cartlake.models.warehouse import Tables, read_for
 from cartlake.operators.stacking import labelled
 from cartlake.storage.run_log import utc_now
 
@@ -55,7 +55,7 @@ class Check(ABC):
 
     def scan(self, tables: Tables, sharing: Sequence["Check"]) -> DataFrame:
         """The rows that the findings of all the `sharing` checks aggregate."""
-        return tables.read(self.table)
+        return read_for(tables, self.table, (sql for c in sharing for sql in c.findings().values()))
 
     @abstractmethod
     def findings(self) -> dict[str, str]:
@@ -159,7 +159,8 @@ class GroupRule(Check):
         return {"failing_rows": "count(1)", "passed": "count(1) = 0"}
 
     def failing_groups(self, tables: Tables) -> DataFrame:
-        groups = tables.read(self.table).where(self.where).groupBy(*self.group_by)
+        rows = read_for(tables, self.table, [self.where, self.condition, *self.group_by])
+        groups = rows.where(self.where).groupBy(*self.group_by)
         return groups.agg(F.expr(f"({self.condition}) AS holds")).where("NOT holds").drop("holds")
 
 

@@ -6,7 +6,7 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartlake.models.warehouse import KEYS, Tables
+from cartlake.models.warehouse import KEYS, Tables, read_for
 from cartlake.operators.joins import matching, unmatched
 from cartlake.operators.stacking import labelled, union_all
 from cartlake.quality.checks import (
@@ -39,7 +39,7 @@ def broken_rules(tables: Tables, rules: Iterable[Rule | GroupRule], key: str) ->
     def breaking(rule: Rule | GroupRule) -> DataFrame:
         if isinstance(rule, GroupRule):
             return rule.failing_groups(tables)
-        return tables.read(rule.table).where(rule.offends)
+        return read_for(tables, rule.table, [key, rule.offends]).where(rule.offends)
 
     return labelled("rule_name", {rule.name: breaking(rule).select(key) for rule in rules})
 

@@ -8,7 +8,7 @@ from itertools import groupby
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartlake.models.warehouse import Tables
+from cartlake.models.warehouse import Tables, read_for
 from cartlake.operators.joins import lookup
 from cartlake.operators.stacking import labelled, union_all
 from cartlake.quality.checks import Check, InRange, MeanBetween, RowCountBetween
@@ -32,7 +32,7 @@ def _checked_values(tables: Tables, checks: Iterable[InRange]) -> DataFrame:
     for table, group in groupby(sorted(checks, key=lambda c: c.table), lambda c: c.table):
         pairs = [f"'{c.column}', double(if({c.where}, {c.column}, NULL))" for c in group]
         stack = f"stack({len(pairs)}, {', '.join(pairs)}) AS (column_name, value)"
-        stacked[table] = tables.read(table).selectExpr(stack)
+        stacked[table] = read_for(tables, table, [stack]).selectExpr(stack)
     return labelled("table_name", stacked)
 
 

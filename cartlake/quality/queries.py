@@ -1,6 +1,7 @@
 """The checks as one-call queries over a folder of bronze tables.
 
-Checks that span many tables run on a scratch warehouse, so that each table is computed once.
+Checks of one kind derive just the columns that they need. Whole suites run on a scratch warehouse,
+so that each table is computed once.
 """
 
 from datetime import datetime
@@ -60,20 +61,19 @@ def verify_table_contracts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_unique_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repeated values in the silver and gold keys, and for comparison in four raw ones."""
-    tables = WithBronze(warehouse_built_in_full(spark, data_dir), Bronze.in_folder(spark, data_dir))
+    derived = Derived.from_folder(spark, data_dir)
+    tables = WithBronze(derived, derived.bronze)
     return findings(tables, [*suite.UNIQUE_KEYS, *_RAW_KEYS]).drop("check_name")
 
 
 def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nulls in the required columns of silver and gold."""
-    warehouse = warehouse_built_in_full(spark, data_dir)
-    return findings(warehouse, suite.REQUIRED_COLUMNS).drop("check_name")
+    return findings(Derived.from_folder(spark, data_dir), suite.REQUIRED_COLUMNS).drop("check_name")
 
 
 def check_relationships(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orphans on each reference between silver and gold tables."""
-    warehouse = warehouse_built_in_full(spark, data_dir, *tables_read(suite.RELATIONSHIPS))
-    return findings(warehouse, suite.RELATIONSHIPS).drop("check_name")
+    return findings(Derived.from_folder(spark, data_dir), suite.RELATIONSHIPS).drop("check_name")
 
 
 def check_accepted_values(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,0 +1,39 @@
+"""Parquet folders bucketed by key, which joins on that key read without a shuffle.
+
+Spark learns of buckets only from its catalog, so each read and write registers the folder as an
+external table for a moment. Dropping that entry leaves the files alone.
+"""
+
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
+
+from cartlake.functions.literals import text_literal
+from cartlake.storage.files import Folder
+
+
+@contextmanager
+def _catalog_entry(spark: SparkSession) -> Iterator[str]:
+    name = f"spark_catalog.default.cartlake_{uuid.uuid4().hex}"
+    try:
+        yield name
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+
+
+def write_bucketed(rows: DataFrame, target: Folder, key: str, buckets: int, sorted_by: str) -> None:
+    """Write one sorted file per bucket."""
+    writer = rows.repartition(buckets, key).write.bucketBy(buckets, key).sortBy(sorted_by)
+    with _catalog_entry(target.spark) as name:
+        writer.saveAsTable(name, "parquet", path=target.uri)
+
+
+def read_bucketed(folder: Folder, schema: str, key: str, buckets: int) -> DataFrame:
+    with _catalog_entry(folder.spark) as name:
+        folder.spark.sql(f"""
+            CREATE TABLE {name} ({schema}) USING parquet
+            CLUSTERED BY ({key}) INTO {buckets} BUCKETS LOCATION {text_literal(folder.uri)}
+        """)
+        return folder.spark.table(name)

@@ -3,9 +3,13 @@
 Re-sent orders are spread over the whole history, so an upsert that rewrote the touched files or
 partitions would rewrite nearly all of a large table every day. Instead, upserted rows collect in
 one *overlay* folder that hides the older rows of the same keys, and are folded in now and then.
+
+Readers hide those rows with an anti-join. Spark broadcasts the keys of a small overlay, and a
+table that outgrows this is folded into buckets, so in neither case is the table itself shuffled.
 """
 
 from collections.abc import Callable
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,21 +17,30 @@ from pyspark.sql import functions as F
 from cartlake.operators.joins import lookup
 from cartlake.operators.latest import latest_by_key
 from cartlake.operators.stacking import union_all
+from cartlake.storage.buckets import read_bucketed, write_bucketed
 from cartlake.storage.files import Folder
 from cartlake.storage.scratch import materialize
-from cartlake.storage.snapshots import Snapshot
+from cartlake.storage.snapshots import Part, Snapshot, part_measures
 from cartlake.storage.tables import Table
 
 # An upsert rewrites a table of up to this many rows whole, which spares its readers a join.
 SMALL_TABLE_ROWS = 250_000
 
+# A join reads each bucket in one task, so a table is bucketed only once it fills many of them.
+BUCKET_ROWS = 2_000_000
+MIN_BUCKETS = 16
+MAX_BUCKETS = 100_000
+
 
 class KeyedTable(Table):
-    """A table with one row per value of `key`, of which null is one."""
+    """A table with one row per value of `key`. Null is such a value only with `nullable_key`."""
 
-    def __init__(self, folder: Folder, key: str, sorted_by: str | None = None):
+    def __init__(
+        self, folder: Folder, key: str, sorted_by: str | None = None, nullable_key: bool = False
+    ):
         super().__init__(folder, sorted_by)
         self.key = key
+        self._nullable_key = nullable_key
 
     def is_large(self) -> bool:
         return self.snapshot().stored_rows > SMALL_TABLE_ROWS
@@ -42,11 +55,10 @@ class KeyedTable(Table):
 
         Returns the number of keys written. The work grows with the overlay, not the table.
         """
-        before = self.snapshot()
-        if not before.all_parts:
+        stored, inputs = self.snapshot(), inputs or {}
+        if not stored.all_parts:
             return self.overwrite(rows, inputs)
-        if self._fold_is_due(before):
-            before = self._folded(before)
+        before = self._folded(stored) if self._fold_is_due(stored) else stored
 
         version, parts = before.version + 1, before.parts
         layers = [rows.selectExpr("*", f"{version} AS _version", "true AS _kept")]
@@ -59,8 +71,10 @@ class KeyedTable(Table):
             parts = ()
         merged = latest_by_key(union_all(layers), [self.key], ["_version", "_kept"])
         overlay, written = self._write(merged, version, counting=f"_version = {version}")
-        total = before.upserted_keys + written
-        self._publish(Snapshot(version, parts, overlay, before.overlay_since, inputs or {}, total))
+        # Without a new version, the tables made from this one know that they are still current.
+        if written or before != stored or inputs != stored.inputs:
+            total = before.upserted_keys + written
+            self._publish(Snapshot(version, parts, overlay, before.overlay_since, inputs, total))
         return written
 
     def matching(self, others: DataFrame, column: str, work: Folder) -> DataFrame:
@@ -71,7 +85,13 @@ class KeyedTable(Table):
         """
         values = others.select(column).distinct()
         wanted = materialize(values, work) if self.is_large() else values
-        return self._rows(self._stored(), lambda rows: lookup(rows, wanted, column, "left_semi"))
+
+        def narrow(rows: DataFrame) -> DataFrame:
+            if column == self.key:
+                return self._join_keys(rows, wanted, "left_semi")
+            return lookup(rows, wanted, column, "left_semi")
+
+        return self._rows(self._stored(), narrow)
 
     def partners_of(self, others: DataFrame, work: Folder) -> DataFrame:
         """What a join with `others` on the key needs of the table. Only a large one is narrowed."""
@@ -101,14 +121,35 @@ class KeyedTable(Table):
         old = self._rows(before, lambda rows: self._join_keys(rows, changes, "left_semi"))
         return old.unionByName(_kept(changes))
 
-    @staticmethod
-    def _fold_is_due(snapshot: Snapshot) -> bool:
-        """Whether rewriting the growing overlay has by now cost as much as a fold would."""
+    def _buckets_for(self, rows: int) -> int:
+        buckets = min(rows // BUCKET_ROWS, MAX_BUCKETS)
+        return buckets if buckets >= MIN_BUCKETS and not self._nullable_key else 0
+
+    def _fold_is_due(self, snapshot: Snapshot) -> bool:
+        """Whether the table lacks its buckets, or its overlay has by now cost as much as a fold."""
         if snapshot.overlay is None or snapshot.overlay.rows <= SMALL_TABLE_ROWS:
             return False
+        if self._buckets_for(snapshot.base_rows) and not snapshot.parts[0].buckets:
+            return True
         upserts = snapshot.version - snapshot.overlay_since
         return upserts * snapshot.overlay.rows / 2 > snapshot.base_rows
 
+    def _write_folded(self, before: Snapshot) -> Part:
+        buckets = self._buckets_for(before.stored_rows)
+        if not buckets:
+            return super()._write_folded(before)
+        rows, target = self._rows(before), self._new_folder(before.version + 1)
+        write_bucketed(rows, target, self.key, buckets, self._sorted_by or self.key)
+        written = self.folder.spark.read.schema(rows.schema).parquet(target.path)
+        measured = written.selectExpr(*part_measures(written)).first().asDict()
+        return replace(Part.measured(target.name, rows, measured), buckets=buckets)
+
+    def _scan(self, *parts: Part) -> DataFrame:
+        match parts:
+            case [part] if part.buckets:
+                return read_bucketed(self.folder / part.folder, part.schema, self.key, part.buckets)
+        return super()._scan(*parts)
+
     def _changes_since(self, version: int) -> DataFrame | None:
         snapshot = self._stored()
         if version < snapshot.overlay_since:
@@ -131,7 +172,8 @@ class KeyedTable(Table):
 
     def _join_keys(self, rows: DataFrame, other: DataFrame, how: str) -> DataFrame:
         keys = other.selectExpr(f"{self.key} AS _other_key")
-        return rows.join(keys, F.expr(f"{self.key} <=> _other_key"), how)
+        equals = "<=>" if self._nullable_key else "="
+        return rows.join(keys, F.expr(f"{self.key} {equals} _other_key"), how)
 
 
 def _kept(changes: DataFrame) -> DataFrame:

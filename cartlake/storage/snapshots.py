@@ -3,6 +3,24 @@
 from dataclasses import dataclass, field
 from datetime import datetime
 
+from pyspark.sql import DataFrame
+
+from cartlake.functions.casts import as_stamp
+from cartlake.schemas import ARRIVED, UPDATED
+
+_CLOCKS = (ARRIVED, UPDATED)
+
+
+def clock(rows: DataFrame, column: str) -> str:
+    """SQL for a clock column as a time. Bronze holds its arrival stamps as text."""
+    return as_stamp(column) if dict(rows.dtypes)[column] == "string" else column
+
+
+def part_measures(rows: DataFrame) -> list[str]:
+    """The aggregates that `Part.measured` needs."""
+    newest = [f"string(max({clock(rows, c)})) AS {c}" for c in _CLOCKS if c in rows.columns]
+    return ["count(1) AS rows", *newest]
+
 
 @dataclass(frozen=True)
 class Part:
@@ -13,6 +31,12 @@ class Part:
     rows: int
     newest: dict[str, str]
     labels: list[str] = field(default_factory=list)
+    buckets: int = 0
+
+    @classmethod
+    def measured(cls, folder: str, rows: DataFrame, measures: dict) -> "Part":
+        newest = {column: measures[column] for column in _CLOCKS if measures.get(column)}
+        return cls(folder, rows.schema.toDDL(), measures["rows"], newest)
 
     def newest_time(self, column: str) -> datetime | None:
         return datetime.fromisoformat(self.newest[column]) if column in self.newest else None

@@ -12,24 +12,18 @@ from threading import Lock
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from cartlake.functions.casts import as_stamp
 from cartlake.functions.literals import time_literal
 from cartlake.operators.stacking import union_all
-from cartlake.schemas import ARRIVED, UPDATED
+from cartlake.schemas import ARRIVED
 from cartlake.storage.files import Folder, OwnFolder
 from cartlake.storage.journal import Journal
-from cartlake.storage.snapshots import Part, Snapshot
+from cartlake.storage.snapshots import Part, Snapshot, clock, part_measures
 
 
 class MissingTableError(LookupError):
     """The table has never been written, or has been cleared."""
 
 
-def _clock(rows: DataFrame, column: str) -> str:
-    """SQL for a clock column as a time. Bronze holds its arrival stamps as text."""
-    return as_stamp(column) if dict(rows.dtypes)[column] == "string" else column
-
-
 class Table:
     """A table in one folder, appended to or replaced by one job at a time."""
 
@@ -70,7 +64,7 @@ class Table:
             return None
         parts = tuple(p for p in snapshot.parts if (p.newest_time(ARRIVED) or after) > after)
         rows = self._rows(replace(snapshot, parts=parts))
-        return rows.where(f"{_clock(rows, ARRIVED)} > {time_literal(after)}")
+        return rows.where(f"{clock(rows, ARRIVED)} > {time_literal(after)}")
 
     def stored_columns(self) -> dict[str, str]:
         """Column names and types as the Parquet files state them."""
@@ -155,24 +149,26 @@ class Table:
         return self._scan(*snapshot.parts)
 
     def _folded(self, before: Snapshot) -> Snapshot:
-        part, _ = self._write(self._rows(before), before.version + 1)
-        parts = (replace(part, labels=sorted(before.labels)),)
+        parts = (replace(self._write_folded(before), labels=sorted(before.labels)),)
         return replace(before, parts=parts, overlay=None, overlay_since=before.version)
 
+    def _write_folded(self, before: Snapshot) -> Part:
+        return self._write(self._rows(before), before.version + 1)[0]
+
+    def _new_folder(self, version: int) -> OwnFolder:
+        folder = self.folder.new_child(self._prefix(version))
+        self._written.append(folder)
+        return folder
+
     def _write(self, rows: DataFrame, version: int, counting: str = "true") -> tuple[Part, int]:
         """Write a new folder. Returns it, and the number of its rows that meet `counting`."""
-        clocks = [column for column in (ARRIVED, UPDATED) if column in rows.columns]
-        measures = ["count(1) AS rows", f"count_if({counting}) AS counted"]
-        measures += [f"string(max({_clock(rows, column)})) AS {column}" for column in clocks]
-        target = self.folder.new_child(self._prefix(version))
-        self._written.append(target)
+        measures = [*part_measures(rows), f"count_if({counting}) AS counted"]
         ordered = rows.sortWithinPartitions(self._sorted_by) if self._sorted_by else rows
         # Observed in the writing stage, where Spark counts each partition once despite retries.
-        observation = Observation()
+        target, observation = self._new_folder(version), Observation()
         ordered.observe(observation, *map(F.expr, measures)).write.parquet(target.path)
         seen = observation.get
-        newest = {column: seen[column] for column in clocks if seen[column]}
-        return Part(target.name, rows.schema.toDDL(), seen["rows"], newest), seen["counted"]
+        return Part.measured(target.name, rows, seen), seen["counted"]
 
     def _publish(self, snapshot: Snapshot) -> None:
         self._journal.add(asdict(snapshot), after=snapshot.version - 1)

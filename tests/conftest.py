@@ -32,3 +32,11 @@ def lake(spark, tmp_path) -> Lakehouse:
 def large_tables(monkeypatch) -> None:
     """Make a table of a few rows take the paths that large tables take."""
     monkeypatch.setattr(keyed, "SMALL_TABLE_ROWS", 1)
+
+
+@pytest.fixture
+def bucketed_tables(large_tables, monkeypatch) -> None:
+    """Make a table of a few rows large enough for buckets."""
+    monkeypatch.setattr(keyed, "BUCKET_ROWS", 2)
+    monkeypatch.setattr(keyed, "MIN_BUCKETS", 2)
+    monkeypatch.setattr(keyed, "MAX_BUCKETS", 9)

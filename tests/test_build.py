@@ -58,12 +58,13 @@ def test_the_policy_decides_whether_the_fact_follows_its_parents(lake, policy, f
     assert values(lines, "order_item_key", "order_status", "customer_sk") == fact
 
 
-def test_patched_large_tables_equal_a_full_rebuild(spark, lake, large_tables):
+def test_patched_large_tables_equal_a_full_rebuild(spark, lake, bucketed_tables):
     sources = ("orders", "order_items", "customers", "products")
     bronze = bronze_of(spark, **{source: odd_rows(source, 60) for source in sources})
     patched = [FACT, DAILY, QUARANTINE, "dim_customer", "dim_product"]
     list(builds_as_of(lake, bronze, tables=patched, policy=replace(EXACT, always_patch=True)))
     assert all(lake.warehouse[name].snapshot().overlay for name in patched)
+    assert lake.warehouse[ORDERS].snapshot().parts[0].buckets
     assert values(drift_report(lake.warehouse, Derived(spark, bronze), patched)) == []
 
 

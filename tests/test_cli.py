@@ -90,7 +90,7 @@ def test_exported_fixtures_open_the_merge_gate(replayed, tmp_path):
 def test_the_drill_and_compaction_leave_the_warehouse_sound(replayed, capsys):
     before = values(replayed.warehouse.read(ORDERS))
     assert cartlake("drill", replayed.root.path) == 0
-    assert cartlake("compact", replayed.root.path) == 0
+    assert cartlake("compact", replayed.root.path, "--with-bronze") == 0
     assert values(replayed.warehouse.read(ORDERS)) == before
 
     capsys.readouterr()

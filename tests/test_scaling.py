@@ -11,7 +11,9 @@ from cartlake.operators.latest import latest_by_key
 from cartlake.quality.suite import build_checks
 from cartlake.reports.catalog import REPORTS
 from cartlake.sources.bronze import Bronze
-from tests.support import executed_plan
+from cartlake.storage.files import Folder
+from cartlake.storage.keyed import KeyedTable
+from tests.support import executed_plan, values
 
 SKEWED_KEY = "string(if(id % 3 = 0, 0, id))"
 
@@ -47,6 +49,18 @@ def test_a_hot_person_is_reduced_before_the_shuffle(cluster):
     assert "partial_max" in before_shuffle and "Window" not in after_shuffle
 
 
+def test_a_table_is_not_shuffled_even_if_its_overlay_is(cluster, tmp_path, bucketed_tables):
+    table = KeyedTable(Folder(cluster, str(tmp_path / "table")), "id")
+    for version, keys in enumerate([1000, 10, 10]):
+        table.upsert(cluster.range(keys).selectExpr("id", f"{version} AS v"))
+    found = table.matching(cluster.range(8, 12), "id", Folder(cluster, str(tmp_path / "work")))
+    assert values(found) == [(8, 2), (9, 2), (10, 0), (11, 0)]
+
+    from_result_to_table = executed_plan(found).split("Bucketed: true")[0]
+    assert from_result_to_table.count("Join") == 2 and "Exchange" not in from_result_to_table
+    assert not cluster.catalog.listTables(pattern="cartlake_*")
+
+
 def test_the_watermark_reaches_the_parquet_scan(cluster, odd_sample):
     arrivals = Bronze.in_folder(cluster, odd_sample).arrivals("orders", datetime(2018, 9, 1, 3))
     assert "GreaterThanOrEqual(_ingested_at,2018-09-01)" in executed_plan(arrivals)

@@ -80,17 +80,18 @@ def test_a_label_is_appended_once_even_after_compaction(folder, pairs):
     assert values(table.read()) == [(1, 1), (2, 2)]
 
 
-@pytest.mark.parametrize("size", ["small", "large"])
+@pytest.mark.parametrize("size", ["small", "large", "bucketed"])
 def test_upserts_behave_like_a_dictionary(request, folder, pairs, size):
-    if size == "large":
-        request.getfixturevalue("large_tables")
-    generator, keys = random.Random(7), [*range(20), None]
+    if size != "small":
+        request.getfixturevalue(f"{size}_tables")
+    nullable_key = size != "bucketed"
+    generator, keys = random.Random(7), [*range(20), *[None] * 5 * nullable_key]
     expected = dict.fromkeys(keys[6:], 0)
     KeyedTable(folder, "key").overwrite(pairs(expected))
     for step in range(1, 7):
         written = dict.fromkeys(generator.sample(keys, 4), step)
         removed = dict.fromkeys(generator.sample(keys, 3))
-        table = KeyedTable(folder, "key")
+        table = KeyedTable(folder, "key", nullable_key=nullable_key)
         assert table.upsert(pairs(written), pairs(removed)) == len(written | removed)
         expected = {key: value for key, value in expected.items() if key not in removed} | written
         assert dict(table.read().collect()) == expected
@@ -110,6 +111,12 @@ def test_an_upsert_into_a_large_table_writes_only_the_changes(folder, pairs, lar
     assert table.share_changed_since(before.version) == 0.02
 
 
+def test_an_upsert_of_nothing_makes_no_new_version(folder, pairs):
+    table = KeyedTable(folder, "key")
+    table.overwrite(pairs({1: 1}))
+    assert (table.upsert(pairs({})), table.snapshot().version) == (0, 1)
+
+
 def test_changes_are_unknown_across_a_rewrite(folder, pairs):
     table = KeyedTable(folder, "key")
     table.overwrite(pairs({1: 1}))

@@ -31,7 +31,7 @@ Versions = Mapping[str, int]
 
 
 class Patch(NamedTuple):
-    """The rows to upsert, and the keys to drop unless they are upserted."""
+    """The rows to upsert, and the keys to drop."""
 
     rows: DataFrame
     removed: DataFrame | None = None
@@ -60,15 +60,23 @@ def fact_rows(
     return gold.fct_order_items(items, orders, warehouse[CUSTOMERS].partners_of(orders, work))
 
 
+def _replacing(keys: DataFrame, recomputed: DataFrame, work: Folder) -> Patch:
+    """Upsert the recomputed rows of some keys, and drop those keys that have none left."""
+    rows = materialize(recomputed, work)
+    return Patch(rows, removed=keys.subtract(rows.select(*keys.columns)))
+
+
 def _fact(warehouse: Warehouse, seen: Versions, work: Folder) -> Patch | None:
     changes = [warehouse[name].upserted_since(seen[name]) for name in (ITEMS, ORDERS, CUSTOMERS)]
     if any(change is None for change in changes):
         return None
     items, orders, customers = changes
-    bought = warehouse[ORDERS].matching(customers, "customer_id", work)
-    order_ids = union_all(rows.select("order_id") for rows in (items, orders, bought))
-    order_ids = materialize(order_ids.distinct(), work)
-    lines = warehouse[ITEMS].matching(order_ids, "order_id", work)
+    lines = order_ids = items
+    if any(warehouse[name].snapshot().version != seen[name] for name in (ORDERS, CUSTOMERS)):
+        bought = warehouse[ORDERS].matching(customers, "customer_id", work)
+        order_ids = union_all(rows.select("order_id") for rows in (items, orders, bought))
+        order_ids = materialize(order_ids.distinct(), work)
+        lines = warehouse[ITEMS].matching(order_ids, "order_id", work)
     unsellable = items.where(f"({gold.SELLABLE}) IS NOT TRUE")
     return Patch(fact_rows(warehouse, lines, order_ids, work), removed=unsellable)
 
@@ -77,8 +85,8 @@ def _quarantine(warehouse: Warehouse, seen: Versions, work: Folder) -> Patch | N
     items = warehouse[ITEMS].upserted_since(seen[ITEMS])
     if items is None:
         return None
-    held = warehouse[QUARANTINE].matching(items, "order_item_key", work)
-    return Patch(quarantine(items), removed=held)
+    repaired = warehouse[QUARANTINE].matching(items.where(gold.SELLABLE), "order_item_key", work)
+    return Patch(quarantine(items), removed=repaired)
 
 
 def _customers(warehouse: Warehouse, seen: Versions, work: Folder) -> Patch | None:
@@ -88,7 +96,7 @@ def _customers(warehouse: Warehouse, seen: Versions, work: Folder) -> Patch | No
         return None
     persons = materialize(changed.select("customer_unique_id").distinct(), work)
     customers = warehouse[CUSTOMERS].matching(persons, "customer_unique_id", work)
-    return Patch(gold.dim_customer(customers), removed=persons.toDF("customer_sk"))
+    return _replacing(persons.toDF("customer_sk"), gold.dim_customer(customers), work)
 
 
 def _products(warehouse: Warehouse, seen: Versions, work: Folder) -> Patch | None:
@@ -102,7 +110,7 @@ def _daily_sales(warehouse: Warehouse, seen: Versions, work: Folder) -> Patch |
         return None
     touched = on_days(days)
     recomputed = gold.fct_daily_sales(warehouse.read(FACT).where(touched))
-    return Patch(recomputed, removed=warehouse.read(DAILY).where(touched))
+    return _replacing(warehouse.read(DAILY).where(touched).select("date_key"), recomputed, work)
 
 
 PATCHES: dict[str, Callable[[Warehouse, Versions, Folder], Patch | None]] = {

@@ -54,11 +54,12 @@ def upsert_silver(
 ) -> int:
     """Reduce some bronze rows to one per key, and upsert those into a keyed silver table."""
     model, table = SILVER[name], warehouse[name]
-    rows = model.current(raw, bronze, precedence or NEWEST_VERSION)
     if not precedence or not table.exists():
-        return table.upsert(rows)
+        return table.upsert(model.current(raw, bronze, precedence or NEWEST_VERSION))
+    versions = model.finish(model.versions(raw), bronze)
     with temporary_folder(warehouse.spark, "upsert") as work:
-        return table.upsert(outranking(rows, table.partners_of(rows, work), model.key, precedence))
+        rivals = table.partners_of(versions, work)
+        return table.upsert(outranking(versions, rivals, model.key, precedence))
 
 
 def refresh_silver(

@@ -69,12 +69,14 @@ IDENTITY_GROUPS = """
     WITH RECURSIVE pairs AS (
         SELECT DISTINCT customer_id, customer_unique_id AS person FROM bronze_customers
         WHERE customer_id IS NOT NULL AND customer_unique_id IS NOT NULL
+    ), spokes AS (
+        SELECT DISTINCT person, min(person) OVER (PARTITION BY customer_id) AS other FROM pairs
     ), links AS (
-        SELECT DISTINCT a.person, b.person AS other FROM pairs a JOIN pairs b USING (customer_id)
+        SELECT person, other FROM spokes UNION SELECT other, person FROM spokes
     ), reach AS (
-        SELECT person, other FROM links
-        UNION SELECT r.person, l.other FROM reach r JOIN links l ON l.person = r.other
-    ), members AS (SELECT person, min(other) AS group_id FROM reach GROUP BY person)
+        SELECT person, person AS origin FROM spokes GROUP BY person HAVING min(other) = person
+        UNION SELECT l.other, r.origin FROM reach r JOIN links l ON l.person = r.person
+    ), members AS (SELECT person, min(origin) AS group_id FROM reach GROUP BY person)
     SELECT person AS customer_unique_id, group_id, group_size, customer_id_count
     FROM members JOIN (SELECT group_id, count(DISTINCT person) AS group_size,
                               count(DISTINCT customer_id) AS customer_id_count

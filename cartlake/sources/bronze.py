@@ -1,7 +1,7 @@
 """Where the models get their bronze rows from. The models cannot tell the forms apart."""
 
 from collections.abc import Callable
-from datetime import UTC, datetime
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -93,7 +93,8 @@ class Bronze:
         """Bronze as it was just before `moment`. It is append-only, so a filter is enough."""
         if moment is None:
             return self
-        earlier = f"{as_stamp(ARRIVED)} < {time_literal(moment)}"
+        next_day = moment.date() + timedelta(days=1)
+        earlier = f"{ARRIVED} < '{next_day}' AND {as_stamp(ARRIVED)} < {time_literal(moment)}"
         return Bronze(lambda source: self.read(source).where(earlier))
 
 

@@ -1,14 +1,14 @@
 """Upserts by key on plain Parquet.
 
 Re-sent orders are spread over the whole history, so an upsert that rewrote the touched files or
-partitions would rewrite nearly all of a large table every day. Instead, upserted rows collect in
-one *overlay* folder that hides the older rows of the same keys, and are folded in now and then.
+partitions would rewrite nearly all of a large table every day. Instead, upserted rows go to an
+*overlay* folder that hides the older rows of the same keys, and are folded in now and then.
 
-Readers hide those rows with an anti-join. Spark broadcasts the keys of a small overlay, and a
+Readers hide those rows with an anti-join. Spark broadcasts the keys of small overlays, and a
 table that outgrows this is folded into buckets, so in neither case is the table itself shuffled.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
@@ -23,14 +23,20 @@ from cartlake.storage.scratch import materialize
 from cartlake.storage.snapshots import Part, Snapshot, part_measures
 from cartlake.storage.tables import Table
 
-# An upsert rewrites a table of up to this many rows whole, which spares its readers a join.
-SMALL_TABLE_ROWS = 250_000
+# An upsert rewrites a table or overlay of up to this many rows, which spares its readers a join.
+SMALL_TABLE_ROWS = 100_000
+
+# This many overlays are merged into one, or into the table once they hold this share of its rows.
+MAX_OVERLAYS = 3
+FOLD_SHARE = 0.1
 
 # A join reads each bucket in one task, so a table is bucketed only once it fills many of them.
 BUCKET_ROWS = 2_000_000
 MIN_BUCKETS = 16
 MAX_BUCKETS = 100_000
 
+Narrowing = Callable[[DataFrame], DataFrame]
+
 
 class KeyedTable(Table):
     """A table with one row per value of `key`. Null is such a value only with `nullable_key`."""
@@ -51,30 +57,32 @@ class KeyedTable(Table):
         removed: DataFrame | None = None,
         inputs: dict[str, int] | None = None,
     ) -> int:
-        """Insert or replace `rows`, one per key, and drop the other keys in `removed`.
+        """Insert or replace `rows`, and drop the keys in `removed`. No key may come twice.
 
-        Returns the number of keys written. The work grows with the overlay, not the table.
+        Returns the number of keys written. The work grows with the changes, not the table.
         """
         stored, inputs = self.snapshot(), inputs or {}
         if not stored.all_parts:
             return self.overwrite(rows, inputs)
         before = self._folded(stored) if self._fold_is_due(stored) else stored
+        untouched, version = _left_untouched(before), before.version + 1
 
-        version, parts = before.version + 1, before.parts
-        layers = [rows.selectExpr("*", f"{version} AS _version", "true AS _kept")]
+        changes = _as_changes(rows, version)
         if removed is not None:
-            layers.append(removed.selectExpr(self.key, f"{version} AS _version", "false AS _kept"))
-        if before.overlay:
-            layers.append(self._scan(before.overlay))
-        if parts and before.base_rows <= SMALL_TABLE_ROWS:
-            layers.append(self._scan(*parts).selectExpr("*", "0 AS _version", "true AS _kept"))
-            parts = ()
-        merged = latest_by_key(union_all(layers), [self.key], ["_version", "_kept"])
-        overlay, written = self._write(merged, version, counting=f"_version = {version}")
+            changes = union_all([changes, _as_changes(removed.select(self.key), version, False)])
+        absorbed = [self._scan(part) for part in before.overlays[len(untouched.overlays) :]]
+        if before.parts != untouched.parts:
+            absorbed.append(_as_changes(self._scan(*before.parts), before.overlays_since))
+        if absorbed:
+            changes = latest_by_key(union_all([changes, *absorbed]), [self.key], ["_version"])
+        overlay, written = self._write(changes, version, counting=f"_version = {version}")
+
         # Without a new version, the tables made from this one know that they are still current.
         if written or before != stored or inputs != stored.inputs:
-            total = before.upserted_keys + written
-            self._publish(Snapshot(version, parts, overlay, before.overlay_since, inputs, total))
+            overlays, total = (*untouched.overlays, overlay), before.upserted_keys + written
+            self._publish(
+                Snapshot(version, untouched.parts, overlays, before.overlays_since, inputs, total)
+            )
         return written
 
     def matching(self, others: DataFrame, column: str, work: Folder) -> DataFrame:
@@ -100,7 +108,7 @@ class KeyedTable(Table):
     def share_changed_since(self, version: int) -> float:
         """Roughly the share of the table's rows that changed after `version`, without a scan."""
         now = self.snapshot()
-        if version < now.overlay_since:
+        if version < now.overlays_since:
             return 1.0
         upserted = now.upserted_keys - self.snapshot(version).upserted_keys
         return upserted / max(now.stored_rows, 1)
@@ -126,13 +134,13 @@ class KeyedTable(Table):
         return buckets if buckets >= MIN_BUCKETS and not self._nullable_key else 0
 
     def _fold_is_due(self, snapshot: Snapshot) -> bool:
-        """Whether the table lacks its buckets, or its overlay has by now cost as much as a fold."""
-        if snapshot.overlay is None or snapshot.overlay.rows <= SMALL_TABLE_ROWS:
+        changed_rows = snapshot.stored_rows - snapshot.base_rows
+        if changed_rows <= SMALL_TABLE_ROWS:
             return False
         if self._buckets_for(snapshot.base_rows) and not snapshot.parts[0].buckets:
             return True
-        upserts = snapshot.version - snapshot.overlay_since
-        return upserts * snapshot.overlay.rows / 2 > snapshot.base_rows
+        crowded = len(snapshot.overlays) >= MAX_OVERLAYS
+        return crowded and changed_rows > FOLD_SHARE * snapshot.base_rows
 
     def _write_folded(self, before: Snapshot) -> Part:
         buckets = self._buckets_for(before.stored_rows)
@@ -152,23 +160,30 @@ class KeyedTable(Table):
 
     def _changes_since(self, version: int) -> DataFrame | None:
         snapshot = self._stored()
-        if version < snapshot.overlay_since:
+        if version < snapshot.overlays_since:
             return None
-        if snapshot.overlay is None:
-            return self.read().selectExpr("*", "0 AS _version", "true AS _kept").where("false")
-        return self._scan(snapshot.overlay).where(f"_version > {version}")
-
-    def _rows(
-        self, snapshot: Snapshot, narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows
-    ) -> DataFrame:
-        if snapshot.overlay is None:
-            return narrow(self._scan(*snapshot.parts))
-        changes = self._scan(snapshot.overlay)
-        upserted = narrow(_kept(changes))
-        if not snapshot.parts:
-            return upserted
-        older = narrow(self._scan(*snapshot.parts))
-        return self._join_keys(older, changes, "left_anti").unionByName(upserted)
+        later = [part for part in snapshot.overlays if part.folder >= self._prefix(version + 1)]
+        if not later:
+            return _as_changes(self.read(), version).where("false")
+        return union_all(self._last_changes(later)).where(f"_version > {version}")
+
+    def _rows(self, snapshot: Snapshot, narrow: Narrowing = lambda rows: rows) -> DataFrame:
+        layers = [_kept(changes) for changes in self._last_changes(snapshot.overlays, narrow)]
+        if snapshot.parts:
+            layers.insert(0, self._beneath(snapshot.overlays, narrow(self._scan(*snapshot.parts))))
+        return union_all(layers)
+
+    def _last_changes(
+        self, overlays: Sequence[Part], narrow: Narrowing = lambda rows: rows
+    ) -> list[DataFrame]:
+        return [
+            self._beneath(overlays[position + 1 :], narrow(self._scan(overlay)))
+            for position, overlay in enumerate(overlays)
+        ]
+
+    def _beneath(self, overlays: Sequence[Part], rows: DataFrame) -> DataFrame:
+        """The rows that none of the overlays hides."""
+        return self._join_keys(rows, self._scan(*overlays), "left_anti") if overlays else rows
 
     def _join_keys(self, rows: DataFrame, other: DataFrame, how: str) -> DataFrame:
         keys = other.selectExpr(f"{self.key} AS _other_key")
@@ -176,5 +191,18 @@ class KeyedTable(Table):
         return rows.join(keys, F.expr(f"{self.key} {equals} _other_key"), how)
 
 
+def _left_untouched(snapshot: Snapshot) -> Snapshot:
+    """The folders that the next upsert does not absorb into its overlay."""
+    if snapshot.stored_rows <= SMALL_TABLE_ROWS:
+        return replace(snapshot, parts=(), overlays=())
+    if snapshot.overlays and snapshot.overlays[-1].rows <= SMALL_TABLE_ROWS:
+        return replace(snapshot, overlays=snapshot.overlays[:-1])
+    return snapshot if len(snapshot.overlays) < MAX_OVERLAYS else replace(snapshot, overlays=())
+
+
+def _as_changes(rows: DataFrame, version: int, kept: bool = True) -> DataFrame:
+    return rows.selectExpr("*", f"{version} AS _version", f"{kept} AS _kept")
+
+
 def _kept(changes: DataFrame) -> DataFrame:
     return changes.where("_kept").drop("_version", "_kept")

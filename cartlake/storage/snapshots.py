@@ -1,7 +1,8 @@
 """The small record that says which written folders make up a table."""
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from datetime import datetime
+from itertools import dropwhile
 
 from pyspark.sql import DataFrame
 
@@ -41,20 +42,24 @@ class Part:
     def newest_time(self, column: str) -> datetime | None:
         return datetime.fromisoformat(self.newest[column]) if column in self.newest else None
 
+    def has_arrivals(self, after: datetime) -> bool:
+        return (self.newest_time(ARRIVED) or after) > after
+
 
 @dataclass(frozen=True)
 class Snapshot:
     """One state of a table.
 
-    The `overlay` holds every change made after version `overlay_since`, and hides the rows of the
-    same keys in `parts`. `inputs` notes the versions of the tables that the rows were made from,
-    and `upserted_keys` counts the keys of all upserts since the table was last replaced.
+    The `overlays`, oldest first, hold every change made after version `overlays_since`. Each hides
+    the rows of its keys in `parts` and in the overlays before it. `inputs` notes the versions of
+    the tables that the rows were made from, and `upserted_keys` counts the keys of all upserts
+    since the table was last replaced.
     """
 
     version: int = 0
     parts: tuple[Part, ...] = ()
-    overlay: Part | None = None
-    overlay_since: int = 0
+    overlays: tuple[Part, ...] = ()
+    overlays_since: int = 0
     inputs: dict[str, int] = field(default_factory=dict)
     upserted_keys: int = 0
 
@@ -62,17 +67,16 @@ class Snapshot:
     def from_record(cls, record: dict | None) -> "Snapshot":
         if record is None:
             return cls()
-        parts = tuple(Part(**part) for part in record["parts"])
-        overlay = Part(**record["overlay"]) if record["overlay"] else None
-        return cls(**{**record, "parts": parts, "overlay": overlay})
+        folders = {kind: tuple(Part(**p) for p in record[kind]) for kind in ("parts", "overlays")}
+        return cls(**record | folders)
 
     @property
     def all_parts(self) -> tuple[Part, ...]:
-        return (*self.parts, self.overlay) if self.overlay else self.parts
+        return self.parts + self.overlays
 
     @property
     def base_rows(self) -> int:
-        """The rows beneath the overlay, hidden or not."""
+        """The rows beneath the overlays, hidden or not."""
         return sum(part.rows for part in self.parts)
 
     @property
@@ -87,3 +91,9 @@ class Snapshot:
     def newest_time(self, column: str) -> datetime | None:
         times = (part.newest_time(column) for part in self.all_parts)
         return max(filter(None, times), default=None)
+
+    def for_arrivals(self, after: datetime) -> "Snapshot":
+        """Only the folders that hold, or might hide, rows that arrived after a time."""
+        parts = tuple(part for part in self.parts if part.has_arrivals(after))
+        overlays = dropwhile(lambda part: not (parts or part.has_arrivals(after)), self.overlays)
+        return replace(self, parts=parts, overlays=tuple(overlays))

@@ -49,7 +49,7 @@ class Table:
 
     def count(self) -> int:
         snapshot = self.snapshot()
-        return self.read().count() if snapshot.overlay else snapshot.base_rows
+        return self.read().count() if snapshot.overlays else snapshot.base_rows
 
     def read(self) -> DataFrame:
         """The rows as they are now. Later writes do not change the returned frame."""
@@ -60,10 +60,10 @@ class Table:
         snapshot = self.snapshot()
         if after is None:
             return self.read() if snapshot.all_parts else None
-        if (snapshot.newest_time(ARRIVED) or after) <= after:
+        recent = snapshot.for_arrivals(after)
+        if not recent.all_parts:
             return None
-        parts = tuple(p for p in snapshot.parts if (p.newest_time(ARRIVED) or after) > after)
-        rows = self._rows(replace(snapshot, parts=parts))
+        rows = self._rows(recent)
         return rows.where(f"{clock(rows, ARRIVED)} > {time_literal(after)}")
 
     def stored_columns(self) -> dict[str, str]:
@@ -74,15 +74,15 @@ class Table:
             return replace(part, schema=files.schema.toDDL())
 
         snapshot = self._stored()
-        parts, overlay = tuple(map(as_stored, snapshot.parts)), snapshot.overlay
-        found = replace(snapshot, parts=parts, overlay=overlay and as_stored(overlay))
-        return dict(self._rows(found).dtypes)
+        parts = tuple(map(as_stored, snapshot.parts))
+        overlays = tuple(map(as_stored, snapshot.overlays))
+        return dict(self._rows(replace(snapshot, parts=parts, overlays=overlays)).dtypes)
 
     def overwrite(self, rows: DataFrame, inputs: dict[str, int] | None = None) -> int:
         """Replace the contents. `inputs` notes the versions of the tables they were made from."""
         version = self.snapshot().version + 1
         part, _ = self._write(rows, version)
-        self._publish(Snapshot(version, (part,), overlay_since=version, inputs=inputs or {}))
+        self._publish(Snapshot(version, (part,), overlays_since=version, inputs=inputs or {}))
         return part.rows
 
     def append(self, rows: DataFrame, labels: Iterable[str] = ()) -> int:
@@ -94,13 +94,13 @@ class Table:
             if taken := before.labels.intersection(part.labels):
                 raise FileExistsError(f"Another run has loaded {min(taken)} in the meantime")
             version, parts = before.version + 1, (*before.parts, part)
-            self._publish(replace(before, version=version, parts=parts, overlay_since=version))
+            self._publish(replace(before, version=version, parts=parts, overlays_since=version))
         return part.rows
 
     def compact(self) -> None:
         """Rewrite the table as a single plain Parquet folder with the same rows."""
         before = self.snapshot()
-        if before.overlay or len(before.parts) > 1:
+        if before.overlays or len(before.parts) > 1:
             self._publish(replace(self._folded(before), version=before.version + 1))
 
     def clear(self) -> None:
@@ -150,7 +150,7 @@ class Table:
 
     def _folded(self, before: Snapshot) -> Snapshot:
         parts = (replace(self._write_folded(before), labels=sorted(before.labels)),)
-        return replace(before, parts=parts, overlay=None, overlay_since=before.version)
+        return replace(before, parts=parts, overlays=(), overlays_since=before.version)
 
     def _write_folded(self, before: Snapshot) -> Part:
         return self._write(self._rows(before), before.version + 1)[0]

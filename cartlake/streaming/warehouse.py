@@ -41,7 +41,8 @@ def bronze_to_warehouse(
             return upsert_silver(warehouse, f"silver_{source}", raw, lake.bronze, precedence)
 
         with lake.run_log.run("stream", "incremental", details={"batch": number}) as run:
-            batch.persist()
+            if len(streams) > 1:
+                batch.persist()
             try:
                 run.rows_written = sum(in_parallel(lake.spark, upsert, streams))
             finally:

@@ -63,7 +63,7 @@ def test_patched_large_tables_equal_a_full_rebuild(spark, lake, bucketed_tables)
     bronze = bronze_of(spark, **{source: odd_rows(source, 60) for source in sources})
     patched = [FACT, DAILY, QUARANTINE, "dim_customer", "dim_product"]
     list(builds_as_of(lake, bronze, tables=patched, policy=replace(EXACT, always_patch=True)))
-    assert all(lake.warehouse[name].snapshot().overlay for name in patched)
+    assert all(lake.warehouse[name].snapshot().overlays for name in patched)
     assert lake.warehouse[ORDERS].snapshot().parts[0].buckets
     assert values(drift_report(lake.warehouse, Derived(spark, bronze), patched)) == []
 
@@ -75,11 +75,11 @@ def test_a_small_change_to_a_large_input_is_patched_and_a_big_one_rewritten(lake
 
     arrive(lake, customers=[customer("c0", "u1", **run(2))])
     build(lake, tables=["dim_customer"])
-    assert (dimension.snapshot().overlay.rows, dimension.count()) == (2, count - 1)
+    assert (dimension.snapshot().upserted_keys, dimension.count()) == (2, count - 1)
 
     arrive(lake, customers=[customer(f"c{n}", "u1", **run(3)) for n in range(count)])
     build(lake, tables=["dim_customer"])
-    assert (dimension.snapshot().overlay, dimension.count()) == (None, 1)
+    assert (dimension.snapshot().overlays, dimension.count()) == ((), 1)
 
 
 def test_a_build_without_new_arrivals_writes_nothing(lake):

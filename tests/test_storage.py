@@ -10,7 +10,7 @@ from pyspark.errors import PySparkException
 from cartlake.session import small_frame
 from cartlake.storage.editions import current_edition, new_edition
 from cartlake.storage.journal import Journal
-from cartlake.storage.keyed import KeyedTable
+from cartlake.storage.keyed import MAX_OVERLAYS, KeyedTable
 from cartlake.storage.run_log import RunLog
 from cartlake.storage.scratch import materialize, temporary_folder, work_folder
 from cartlake.storage.tables import MissingTableError, Table
@@ -90,7 +90,7 @@ def test_upserts_behave_like_a_dictionary(request, folder, pairs, size):
     KeyedTable(folder, "key").overwrite(pairs(expected))
     for step in range(1, 7):
         written = dict.fromkeys(generator.sample(keys, 4), step)
-        removed = dict.fromkeys(generator.sample(keys, 3))
+        removed = {key: None for key in generator.sample(keys, 3) if key not in written}
         table = KeyedTable(folder, "key", nullable_key=nullable_key)
         assert table.upsert(pairs(written), pairs(removed)) == len(written | removed)
         expected = {key: value for key, value in expected.items() if key not in removed} | written
@@ -105,12 +105,31 @@ def test_an_upsert_into_a_large_table_writes_only_the_changes(folder, pairs, lar
     table.overwrite(pairs(dict.fromkeys(range(98), 0)))
     before = table.snapshot()
     table.upsert(pairs({5: 1, 500: 1}))
-    assert (table.snapshot().parts, table.snapshot().overlay.rows) == (before.parts, 2)
+    assert (table.snapshot().parts, table.snapshot().stored_rows) == (before.parts, 100)
     assert values(table.upserted_since(before.version)) == [(5, 1), (500, 1)]
     assert values(table.changed_since(before.version)) == [(5, 0), (5, 1), (500, 1)]
     assert table.share_changed_since(before.version) == 0.02
 
 
+def test_overlays_stay_few_and_keep_the_history_of_changes(folder, pairs, large_tables):
+    table = KeyedTable(folder, "key")
+    table.overwrite(pairs(dict.fromkeys(range(500), 0)))
+    base = table.snapshot().parts
+    for version in range(2, 8):
+        table.upsert(pairs({0: version, version: version}), removed=pairs({version - 1: None}))
+        assert table.snapshot().parts == base and len(table.snapshot().overlays) <= MAX_OVERLAYS
+    assert values(table.read().where("key < 9")) == [(0, 7), (7, 7), (8, 0)]
+    assert values(table.upserted_since(3)) == [(0, 7), (7, 7)]
+    assert values(table.changed_since(6)) == [(0, 6), (0, 7), (6, 6), (7, 0), (7, 7)]
+
+
+def test_a_recent_row_that_an_older_one_replaced_is_no_arrival(spark, folder, large_tables):
+    table = KeyedTable(folder, "order_id")
+    table.overwrite(frame(spark, "orders", [order("o1", **run(5)), order("o2", **run(5))]))
+    table.upsert(frame(spark, "orders", [order("o1", **run(1))]))
+    assert values(table.arrivals(datetime(2018, 7, 3)), "order_id") == ["o2"]
+
+
 def test_an_upsert_of_nothing_makes_no_new_version(folder, pairs):
     table = KeyedTable(folder, "key")
     table.overwrite(pairs({1: 1}))

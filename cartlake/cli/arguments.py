@@ -28,6 +28,7 @@ _ARGUMENTS = {
     "lake": dict(help="root of the lakehouse"),
     "landing": dict(help="root of the landing zone"),
     "dump": dict(help="folder with a <source>.csv for each source"),
+    "folder": dict(help="folder with a subfolder bronze_<source>.parquet for each source"),
     "fixtures": dict(help="folder of the CSV fixtures"),
     "name": dict(choices=REPORTS),
     "query": dict(help="a Spark SQL query"),
@@ -87,6 +88,7 @@ _COMMANDS: dict[str, tuple[Callable, str]] = {
         commands.build_tables,
         f"lake --full --select --policy --no-checks|--no-gate {_CHECKS} {_BRONZE}",
     ),
+    "follow": (commands.follow, "lake folder --every"),
     "replay": (commands.replay_queue, f"lake landing --days --policy --no-checks {_CHECKS}"),
     "cycle": (commands.cycle, "lake dump landing --file --cutoff"),
     "check": (commands.check, f"lake --select {_CHECKS} {_OUTPUT}"),

@@ -10,7 +10,7 @@ from cartlake.fixtures import gate, slicing
 from cartlake.lakehouse import Lakehouse
 from cartlake.models.silver import SILVER
 from cartlake.models.staging import register_staging_views
-from cartlake.models.warehouse import FACT, Derived, WithBronze
+from cartlake.models.warehouse import FACT, MODELS, Derived, WithBronze
 from cartlake.plans.build import build
 from cartlake.plans.control import CONTROL_SCHEMA, ControlledIngest, ControlTable, declared_sources
 from cartlake.plans.cycle import reset, run_cycle
@@ -26,14 +26,15 @@ from cartlake.quality.runner import run_checks, without_tags
 from cartlake.quality.suite import build_checks
 from cartlake.reports.catalog import REPORTS
 from cartlake.schemas import SOURCES
-from cartlake.session import batched_listing, in_parallel
-from cartlake.sources.bronze import Bronze, open_bronze
+from cartlake.session import in_parallel
+from cartlake.sources.bronze import Bronze, bronze_path, open_bronze
 from cartlake.sources.dump import Dump
 from cartlake.sources.landing import Landing
 from cartlake.storage.files import Folder
 from cartlake.storage.run_log import utc_now
 from cartlake.streaming.ingest import landing_to_bronze
-from cartlake.streaming.job import StreamJob
+from cartlake.streaming.job import bronze_stream, run_streams
+from cartlake.streaming.warehouse import bronze_to_warehouse
 
 
 def _bronze(lake: Lakehouse, args: Namespace) -> Bronze:
@@ -70,14 +71,18 @@ def load(spark: SparkSession, args: Namespace) -> bool:
 def stream(spark: SparkSession, args: Namespace) -> bool:
     """Append landing files to bronze as streams, in place of `ingest`."""
     lake, landing = Lakehouse(spark, args.lake), Landing.open(spark, args.landing)
-    jobs = [landing_to_bronze(lake, landing, source) for source in SOURCES]
-    with batched_listing(spark):
-        if args.every:
-            for job in jobs:
-                job.start(processingTime=args.every)
-            spark.streams.awaitAnyTermination()
-        else:
-            in_parallel(spark, StreamJob.catch_up, jobs)
+    run_streams([landing_to_bronze(lake, landing, source) for source in SOURCES], args.every)
+    return True
+
+
+def follow(spark: SparkSession, args: Namespace) -> bool:
+    """Keep silver and gold current from bronze files as they appear, in place of `build`."""
+    streams = {
+        model.source: bronze_stream(spark, bronze_path(args.folder, model.source), model.source)
+        for model in SILVER.values()
+    }
+    lake, bronze = Lakehouse(spark, args.lake), Bronze.in_folder(spark, args.folder)
+    run_streams([bronze_to_warehouse(lake, streams, MODELS, bronze=bronze)], args.every)
     return True
 
 

@@ -26,8 +26,11 @@ def as_number(column: str) -> str:
 
 def as_whole(column: str) -> str:
     """A number rounded to the nearest 32-bit integer, halves away from zero."""
-    value = f"try_cast(round(try_cast(`{column}` AS DOUBLE)) AS INT)"
-    return f"CASE WHEN {_matches(column, NUMBER_PATTERN)} THEN {value} END"
+    # Most are a single digit, which is read several times faster without pattern and rounding.
+    digit = f"octet_length(`{column}`) = 1 AND `{column}` >= '0' AND `{column}` <= '9'"
+    rounded = f"try_cast(round(try_cast(`{column}` AS DOUBLE)) AS INT)"
+    return f"""CASE WHEN {digit} THEN try_cast(`{column}` AS INT)
+                    WHEN {_matches(column, NUMBER_PATTERN)} THEN {rounded} END"""
 
 
 def as_stamp(column: str) -> str:
@@ -38,7 +41,8 @@ def as_stamp(column: str) -> str:
 
 def as_time(column: str) -> str:
     """A real date with an optional time of day, without zone. An offset is dropped."""
-    return f"CASE WHEN {_matches(column, TIME_PATTERN)} THEN {as_stamp(column)} END"
+    value = f"try_cast(`{column}` AS TIMESTAMP_NTZ)"
+    return f"CASE WHEN {_matches(column, TIME_PATTERN)} THEN {value} END"
 
 
 def as_day(column: str) -> str:

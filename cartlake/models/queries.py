@@ -5,20 +5,25 @@ Each table is built in full, written to a scratch warehouse and returned as stor
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cartlake.models.silver import quarantine
 from cartlake.models.staging import conversion_losses, register_staging_views
-from cartlake.models.warehouse import Derived, Warehouse
+from cartlake.models.warehouse import QUARANTINE, Derived, Warehouse
 from cartlake.operators.stacking import labelled
 from cartlake.schemas import SOURCES
 from cartlake.sources.bronze import Bronze
 from cartlake.storage.scratch import work_folder
 
 
-def _stored(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def _store(spark: SparkSession, name: str, rows: DataFrame) -> DataFrame:
     table = Warehouse(work_folder(spark, "warehouse"))[name]
-    table.overwrite(Derived.from_folder(spark, data_dir).read(name))
+    table.overwrite(rows)
     return table.read()
 
 
+def _built(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    return _store(spark, name, Derived.from_folder(spark, data_dir).read(name))
+
+
 def staging_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """Register the nine staging views, and count the values that they could not read."""
     bronze = Bronze.in_folder(spark, data_dir)
@@ -28,69 +33,69 @@ def staging_views(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def silver_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current version of each order."""
-    return _stored(spark, data_dir, "silver_orders")
+    return _built(spark, data_dir, "silver_orders")
 
 
 def silver_order_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current version of each order line. Negative amounts are flagged, not dropped."""
-    return _stored(spark, data_dir, "silver_order_items")
+    return _built(spark, data_dir, "silver_order_items")
 
 
 def silver_quarantine_order_items(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The current order lines that have a negative or missing amount."""
-    return _stored(spark, data_dir, "silver_quarantine_order_items")
+    """The current order lines with a negative or missing amount, copied from stored silver."""
+    return _store(spark, QUARANTINE, quarantine(silver_order_items(spark, data_dir)))
 
 
 def silver_order_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current version of each payment."""
-    return _stored(spark, data_dir, "silver_order_payments")
+    return _built(spark, data_dir, "silver_order_payments")
 
 
 def silver_order_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current version of each review."""
-    return _stored(spark, data_dir, "silver_order_reviews")
+    return _built(spark, data_dir, "silver_order_reviews")
 
 
 def silver_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current version of each customer id. A person gets a new one with every order."""
-    return _stored(spark, data_dir, "silver_customers")
+    return _built(spark, data_dir, "silver_customers")
 
 
 def silver_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current version of each product, with its English category name."""
-    return _stored(spark, data_dir, "silver_products")
+    return _built(spark, data_dir, "silver_products")
 
 
 def silver_sellers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current version of each seller."""
-    return _stored(spark, data_dir, "silver_sellers")
+    return _built(spark, data_dir, "silver_sellers")
 
 
 def silver_geolocation(spark: SparkSession, data_dir: str) -> DataFrame:
     """One of the latest measured points of each zip prefix."""
-    return _stored(spark, data_dir, "silver_geolocation")
+    return _built(spark, data_dir, "silver_geolocation")
 
 
 def dim_customer(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per person, with the latest address."""
-    return _stored(spark, data_dir, "dim_customer")
+    return _built(spark, data_dir, "dim_customer")
 
 
 def dim_product(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per product, with its report category."""
-    return _stored(spark, data_dir, "dim_product")
+    return _built(spark, data_dir, "dim_product")
 
 
 def dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """The calendar over the span of the orders."""
-    return _stored(spark, data_dir, "dim_date")
+    return _built(spark, data_dir, "dim_date")
 
 
 def fct_order_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per sold order line."""
-    return _stored(spark, data_dir, "fct_order_items")
+    return _built(spark, data_dir, "fct_order_items")
 
 
 def fct_daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders, lines, revenue, freight, customers and cancellations per day."""
-    return _stored(spark, data_dir, "fct_daily_sales")
+    return _built(spark, data_dir, "fct_daily_sales")

@@ -19,7 +19,7 @@ STAGES = (tuple(SILVER), tuple(name for name in MODELS if name != DAILY), (DAILY
 
 @dataclass
 class Built:
-    """What a build did. `upserted` has the keys written per table, None if it is rewritten."""
+    """What a build did. `upserted` has the keys written per keyed silver table and item fact."""
 
     run: Run
     upserted: dict[str, int | None] = field(default_factory=dict)

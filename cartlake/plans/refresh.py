@@ -1,6 +1,7 @@
 """Bring one stored table up to date. Every step can be repeated after a stop.
 
-Each function returns the number of keys it upserted, or None if it rewrote the table.
+Each function returns the number of keys that it upserted. The quarantine, the dimensions and daily
+sales give None, because whether they are patched or rewritten is only a matter of cost.
 """
 
 from collections.abc import Sequence
@@ -81,20 +82,26 @@ def refresh_model(
     warehouse: Warehouse, name: str, policy: Policy, full: bool = False
 ) -> int | None:
     """Update a table that is made from other stored tables, unless none of them has changed."""
+    if name != FACT:
+        _catch_up(warehouse, name, full, policy.always_patch)
+        return None
+    if full or policy.follow_parents or not warehouse[FACT].exists():
+        return _catch_up(warehouse, FACT, full, always_patch=True)
+    return _upsert_arrived_lines(warehouse)
+
+
+def _catch_up(warehouse: Warehouse, name: str, full: bool, always_patch: bool) -> int:
+    """Make a table equal its definition over the stored inputs. Returns the keys written."""
     table, model = warehouse[name], MODELS[name]
     inputs = {parent: warehouse[parent].snapshot().version for parent in model.inputs}
-    if not full and table.exists():
-        if name == FACT and not policy.follow_parents:
-            return _upsert_arrived_lines(warehouse)
-        seen = table.snapshot().inputs
-        if seen == inputs:
-            return 0 if name == FACT else None
-        if seen and (name == FACT or policy.always_patch or _little_changed(warehouse, seen)):
-            with temporary_folder(warehouse.spark, "patch") as work:
-                if patch := PATCHES.get(name) and PATCHES[name](warehouse, seen, work):
-                    return table.upsert(patch.rows, patch.removed, inputs)
-    written = table.overwrite(model.rows(warehouse), inputs)
-    return written if name == FACT else None
+    seen = {} if full else table.snapshot().inputs
+    if seen == inputs:
+        return 0
+    if seen and name in PATCHES and (always_patch or _little_changed(warehouse, seen)):
+        with temporary_folder(warehouse.spark, "patch") as work:
+            if patch := PATCHES[name](warehouse, seen, work):
+                return table.upsert(patch.rows, patch.removed, inputs)
+    return table.overwrite(model.rows(warehouse), inputs)
 
 
 def _little_changed(warehouse: Warehouse, seen: Versions) -> bool:

@@ -38,6 +38,10 @@ def conform(rows: DataFrame, source: str) -> DataFrame:
     )
 
 
+def bronze_path(folder: str, source: str) -> str:
+    return f"{folder}/{SOURCES[source].bronze_table}.parquet"
+
+
 class Bronze:
     """The nine raw tables, given as a function from a source's name to its rows."""
 
@@ -49,9 +53,8 @@ class Bronze:
         """Parquet files or folders called `<path>/bronze_<source>.parquet`."""
 
         def read(source: str) -> DataFrame:
-            declared = SOURCES[source]
-            reader = spark.read.schema(declared.bronze_schema)
-            return reader.parquet(f"{path}/{declared.bronze_table}.parquet")
+            reader = spark.read.schema(SOURCES[source].bronze_schema)
+            return reader.parquet(bronze_path(path, source))
 
         return Bronze(read)
 
@@ -60,8 +63,7 @@ class Bronze:
         """Like `in_folder`, for files that differ in columns and number types."""
 
         def read(source: str) -> DataFrame:
-            files = f"{path}/{SOURCES[source].bronze_table}.parquet"
-            return conform(read_by_name(spark, files), source)
+            return conform(read_by_name(spark, bronze_path(path, source)), source)
 
         return Bronze(read)
 

@@ -1,9 +1,11 @@
 """Saved state as a folder of numbered JSON records, of which the highest is current."""
 
-from functools import lru_cache
+import json
 
 from cartlake.storage.files import Folder
 
+_REMEMBERED_RECORDS = 3
+
 
 class Journal:
     """Records are only ever added, so a stop at any moment leaves the previous one intact."""
@@ -11,7 +13,7 @@ class Journal:
     def __init__(self, folder: Folder):
         self._folder = folder
         self._version: int | None = None
-        self._read_file = lru_cache(maxsize=4)(folder.read_json)
+        self._recent: dict[int, dict] = {}
 
     @staticmethod
     def _file(version: int) -> str:
@@ -30,7 +32,11 @@ class Journal:
 
     def read(self, version: int) -> dict | None:
         """The record with that number; None for version 0."""
-        return self._read_file(self._file(version)) if version else None
+        record = self._recent.get(version)
+        if record is None and version:
+            record = self._folder.read_json(self._file(version))
+            self._remember(version, record)
+        return record
 
     def latest(self) -> dict | None:
         return self.read(self.version())
@@ -40,5 +46,10 @@ class Journal:
 
         Raises `FileExistsError` if another run has saved that successor in the meantime.
         """
-        previous = self.version() if after is None else after
-        self._folder.create_json(self._file(previous + 1), record)
+        version = 1 + (self.version() if after is None else after)
+        self._folder.create_json(self._file(version), record)
+        self._remember(version, json.loads(json.dumps(record, default=str)))
+
+    def _remember(self, version: int, record: dict) -> None:
+        """A saved record never changes, so it need not be read again."""
+        self._recent = dict([*self._recent.items(), (version, record)][-_REMEMBERED_RECORDS:])

@@ -9,11 +9,11 @@ from cartlake.sources.bronze import stamp
 from cartlake.sources.landing import Landing
 from cartlake.storage.files import Folder
 from cartlake.storage.tables import Table
-from cartlake.streaming.job import StreamJob
+from cartlake.streaming.job import FILES_PER_BATCH, StreamJob
 
 
 def landing_to_bronze(
-    lake: Lakehouse, landing: Landing, source: str, files_per_batch: int = 1000
+    lake: Lakehouse, landing: Landing, source: str, files_per_batch: int = FILES_PER_BATCH
 ) -> StreamJob:
     """Append a source's landing files to bronze as they appear, in place of the folder cursor.
 

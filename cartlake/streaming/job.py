@@ -1,16 +1,18 @@
 """A stream together with its sink and its saved progress."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from cartlake.schemas import SOURCES
-from cartlake.session import batched_listing
+from cartlake.session import batched_listing, in_parallel
 from cartlake.sources.landing import ANY_FILE_AGE
 from cartlake.storage.files import Folder
 
+FILES_PER_BATCH = 1000
+
 
 @dataclass(frozen=True)
 class StreamJob:
@@ -33,7 +35,25 @@ class StreamJob:
             self.start(availableNow=True).awaitTermination()
 
 
-def bronze_stream(spark: SparkSession, path: str, source: str, files_per_batch: int) -> DataFrame:
+def run_streams(jobs: Sequence[StreamJob], every: str | None = None) -> None:
+    """Let the jobs catch up side by side or, at an interval, run until one of them fails."""
+    spark = jobs[0].rows.sparkSession
+    with batched_listing(spark):
+        if every is None:
+            in_parallel(spark, StreamJob.catch_up, jobs)
+            return
+        spark.streams.resetTerminated()
+        queries = [job.start(processingTime=every) for job in jobs]
+        try:
+            spark.streams.awaitAnyTermination()
+        finally:
+            for query in queries:
+                query.stop()
+
+
+def bronze_stream(
+    spark: SparkSession, path: str, source: str, files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
     """The Parquet files that appear below `path`, as a stream of a source's bronze rows."""
     reader = spark.readStream.schema(SOURCES[source].bronze_schema)
     reader = reader.options(maxFilesPerTrigger=files_per_batch, **ANY_FILE_AGE)

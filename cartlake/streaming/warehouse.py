@@ -17,6 +17,7 @@ from cartlake.operators.stacking import labelled
 from cartlake.plans.build import STAGES
 from cartlake.plans.refresh import EXACT, refresh_model, upsert_silver
 from cartlake.session import in_parallel
+from cartlake.sources.bronze import Bronze
 from cartlake.streaming.job import StreamJob
 
 
@@ -25,20 +26,22 @@ def bronze_to_warehouse(
     streams: Mapping[str, DataFrame],
     downstream: Iterable[str] = (),
     precedence: tuple[str, ...] = NEWEST_VERSION,
+    bronze: Bronze | None = None,
 ) -> StreamJob:
     """Upsert each source's stream into its silver table, and patch the `downstream` tables.
 
     A row must outrank the stored row of its key by `precedence`, so neither the order of the
     rows nor a repeated batch changes the result. The streams run as one query, which makes it
     the only writer. Silver inputs of `downstream` that have no stream must be built already.
+    Products find their translations in `bronze`, by default the lakehouse's own.
     """
     warehouse, policy = lake.warehouse, replace(EXACT, precedence=precedence)
-    wanted = with_upstream(downstream)
+    wanted, bronze = with_upstream(downstream), bronze or lake.bronze
 
     def absorb(batch: DataFrame, number: int) -> None:
         def upsert(source: str) -> int:
             raw = batch.where(f"_stream = '{source}'").select(*streams[source].columns)
-            return upsert_silver(warehouse, f"silver_{source}", raw, lake.bronze, precedence)
+            return upsert_silver(warehouse, f"silver_{source}", raw, bronze, precedence)
 
         with lake.run_log.run("stream", "incremental", details={"batch": number}) as run:
             if len(streams) > 1:

@@ -10,7 +10,7 @@ from cartlake.lakehouse import Lakehouse
 from cartlake.models.warehouse import DAILY, ORDERS
 from cartlake.plans.ingest import IngestState
 from cartlake.schemas import SOURCES
-from tests.shop import arrive, healthy_shop, order
+from tests.shop import arrive, healthy_shop, order, write_parquet
 from tests.support import values
 
 PRICES_OF_STAGED_ORDERS = "SELECT price FROM fct_order_items JOIN stg_orders USING (order_id)"
@@ -117,6 +117,14 @@ def test_the_control_table_and_the_streams_load_the_same_bronze(lake, landing, t
         assert {source: loaded.bronze.table(source).count() for source in SOURCES} == expected
 
 
+def test_following_a_bronze_folder_builds_a_sound_warehouse(lake, tmp_path):
+    for source, rows in healthy_shop().items():
+        write_parquet(tmp_path / f"bronze_{source}.parquet", rows)
+    assert cartlake("follow", lake.root.path, tmp_path) == 0
+    assert cartlake("check", lake.root.path, "--as-of", "2018-07-02") == 0
+    assert values(lake.warehouse.read("dim_product"), "product_category") == ["books"]
+
+
 def test_streams_load_everything_again_after_a_reset(lake, landing):
     for command in (["stream", landing], ["reset"], ["stream", landing]):
         assert cartlake(command[0], lake.root.path, *command[1:]) == 0

@@ -1,5 +1,8 @@
 import math
+import random
+import re
 from datetime import date, datetime, timedelta
+from decimal import ROUND_HALF_UP, Decimal
 
 import pytest
 
@@ -59,6 +62,50 @@ def test_text_is_converted_or_becomes_null(spark, convert, zone):
     assert dict(texts.selectExpr("text", convert("text")).collect()) == expected
 
 
+def plain_number(text: str) -> float | None:
+    if re.fullmatch(r" *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)? *", text):
+        return float(text) if math.isfinite(float(text)) else None
+    return None
+
+
+def plain_whole(text: str) -> int | None:
+    if (number := plain_number(text)) is None:
+        return None
+    whole = int(Decimal(number).to_integral_value(ROUND_HALF_UP))
+    return whole if -(2**31) <= whole < 2**31 else None
+
+
+def plain_time(text: str) -> datetime | None:
+    clock = r"[ T]\d\d:\d\d:\d\d(\.\d+)?(Z|[+-](0\d|1[0-7])(:?[0-5]\d)?)?"
+    if not re.fullmatch(rf" *\d{{4}}-\d\d-\d\d({clock})? *", text):
+        return None
+    try:
+        return datetime.fromisoformat(text.strip()).replace(tzinfo=None)
+    except ValueError:
+        return None
+
+
+@pytest.mark.parametrize(
+    ("convert", "plain", "seeds"),
+    [
+        (as_number, plain_number, ["59.90", "-1e308", "7"]),
+        (as_whole, plain_whole, ["3", "2.5", "2147483647"]),
+        (as_time, plain_time, ["2018-01-10 10:01:00", "2018-1-1 1:11:1+1:00", "0001-01-01"]),
+    ],
+)
+def test_randomly_damaged_text_is_read_as_plain_python_reads_it(spark, convert, plain, seeds):
+    generator, texts = random.Random(0), set()
+    for _ in range(20_000):
+        text = generator.choice(seeds)
+        for _ in range(generator.randint(1, 3)):
+            at, piece = generator.randint(0, len(text)), generator.choice([*"019 +-.:TZe\t", ""])
+            text = text[:at] + piece + text[at + generator.randint(0, 1) :]
+        texts.add(text)
+    rows = small_frame(spark, [(text,) for text in texts], "text STRING")
+    converted = rows.selectExpr("text", convert("text")).collect()
+    assert [(text, value) for text, value in converted if value != plain(text)] == []
+
+
 def test_calendar_attributes_agree_with_the_standard_library(spark):
     days = [date(2015, 12, 20) + timedelta(days=n) for n in range(400)]
     calendar = small_frame(spark, [(day,) for day in days], "d DATE")

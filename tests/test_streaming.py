@@ -13,7 +13,7 @@ from cartlake.sources.landing import Landing
 from cartlake.storage.keyed import KeyedTable
 from cartlake.storage.tables import Table
 from cartlake.streaming.ingest import first_deliveries, landing_to_bronze
-from cartlake.streaming.job import StreamJob, bronze_stream
+from cartlake.streaming.job import StreamJob, bronze_stream, run_streams
 from cartlake.streaming.monitor import MONITOR_KEY, monitor_arrivals
 from cartlake.streaming.warehouse import bronze_to_warehouse
 from tests.odd_data import odd_rows
@@ -57,6 +57,17 @@ def test_landing_files_reach_bronze_exactly_once(lake, folder):
     assert loaded == ["2017-01-01", "2018-06-01", "2018-06-01", "2018-06-02"]
 
 
+def test_continuous_streams_all_end_when_one_fails(spark, folder, streamed):
+    def fail(batch, number):
+        raise Stop("on purpose")
+
+    rows = streamed("orders", [order()] * BATCHES)
+    jobs = [StreamJob(rows, lambda *_: None, folder / "ok"), StreamJob(rows, fail, folder / "bad")]
+    with pytest.raises(StreamingQueryException, match="on purpose"):
+        run_streams(jobs, every="1 second")
+    assert spark.streams.active == []
+
+
 def test_a_redelivered_row_passes_only_once(spark, folder, streamed):
     rows = odd_rows("order_payments", 20)
     rows += [row | run(30) for row in rows]

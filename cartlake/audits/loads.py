@@ -14,6 +14,7 @@ from cartlake.functions.casts import as_day, as_stamp
 from cartlake.operators.stacking import labelled, union_all
 from cartlake.schemas import ARRIVED, DAILY_SOURCES, SOURCES, UPDATED
 from cartlake.sources.bronze import Bronze
+from cartlake.storage.scratch import materialize
 
 
 def _stacked(bronze: Bronze, sources: Iterable[str], *columns: str) -> DataFrame:
@@ -90,7 +91,8 @@ def lifecycle_watermark_losses(bronze: Bronze) -> DataFrame:
     run = ["table_name", "ingested_at"]
     earlier_runs = Window.partitionBy("table_name").orderBy("ingested_at")
     newest_before = F.max("newest").over(earlier_runs.rowsBetween(Window.unboundedPreceding, -1))
-    watermarks = (
+    # Stored first, so that Spark knows how few they are and need not shuffle bronze to join them.
+    watermarks = materialize(
         rows.groupBy(*run)
         .agg(F.max(UPDATED).alias("newest"))
         .select(*run, newest_before.alias("updated_watermark"))

@@ -24,6 +24,7 @@ from cartlake.storage.files import Folder
 
 log = logging.getLogger(__name__)
 
+# The file and folder that restamped rows claim to come from.
 FIXTURE_ORIGIN = "ci_seed"
 
 

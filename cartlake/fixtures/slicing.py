@@ -19,6 +19,7 @@ from cartlake.session import results_by_item
 from cartlake.sources.bronze import Bronze
 from cartlake.storage.scratch import materialize
 
+# The default number of sampled orders, and the salt that decides which they are.
 SAMPLE_SIZE = 2000
 SAMPLE_SALT = "ci-seeds"
 

@@ -12,6 +12,7 @@ from cartlake.schemas import ARRIVED, UPDATED
 
 UNKNOWN = "unknown"
 
+# The widest span of the calendar, which keeps one mistyped year from adding centuries to it.
 CALENDAR_START = date(2016, 1, 1)
 CALENDAR_END = date(2019, 1, 1)
 

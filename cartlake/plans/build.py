@@ -9,7 +9,7 @@ from cartlake.models.warehouse import DAILY, MODELS, TABLE_NAMES, upstream_of, w
 from cartlake.plans.refresh import BY_ARRIVAL, Policy, refresh_model, refresh_silver
 from cartlake.quality.checks import Check
 from cartlake.quality.runner import Report, run_checks
-from cartlake.session import results_by_item
+from cartlake.session import background_jobs, results_by_item
 from cartlake.sources.bronze import Bronze
 from cartlake.storage.run_log import Run
 
@@ -49,8 +49,8 @@ def build(
     """Update `tables` and all they are made from, run the checks on them and log the run.
 
     `bronze` defaults to the lakehouse's own. A missing table is always built in full. With
-    `gate`, checks run after each stage, and a failure keeps the tables downstream from being
-    written. Without it, failures are only reported.
+    `gate`, each stage waits for the checks of the one before, and a failure keeps the tables
+    downstream from being written. Without it, checks run alongside and are only reported.
     """
     warehouse, bronze = lake.warehouse, bronze or lake.bronze
     wanted, waiting = with_upstream(tables), list(checks)
@@ -60,16 +60,19 @@ def build(
             return refresh_silver(warehouse, name, bronze, policy, full)
         return refresh_model(warehouse, name, policy, full)
 
-    with lake.run_log.run("build", "full" if full else "incremental") as run:
-        built = Built(run)
+    run_type = "full" if full else "incremental"
+    with lake.run_log.run("build", run_type) as run, background_jobs(lake.spark) as start:
+        built, checking = Built(run), []
         for stage in STAGES:
             built.skipped += [name for name in stage if name in wanted and built.blocks(name)]
             due = [name for name in stage if name in wanted and name not in built.skipped]
             built.upserted |= results_by_item(lake.spark, refresh, due)
-            if gate or stage is STAGES[-1]:
-                ready = [check for check in waiting if check.reads <= built.upserted.keys()]
+
+            if ready := [check for check in waiting if check.reads <= built.upserted.keys()]:
                 waiting = [check for check in waiting if check not in ready]
-                built.report += run_checks(warehouse, ready)
+                checking.append(start(run_checks, warehouse, ready))
+            if gate or stage is STAGES[-1]:
+                built.report = sum((job.result() for job in checking), Report())
 
         if checks:
             built.report.announce()

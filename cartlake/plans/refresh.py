@@ -16,7 +16,9 @@ from cartlake.plans.patches import PATCHES, Versions, fact_rows
 from cartlake.sources.bronze import Bronze
 from cartlake.storage.scratch import temporary_folder
 
-# Once more than this share of an input has changed, a rewrite costs no more than a patch.
+# A patch takes more steps than a rewrite. It pays from this many input rows on, and as long as
+# no more than this share of them has changed.
+PATCH_MIN_ROWS = 1_500_000
 PATCH_SHARE = 0.02
 
 
@@ -106,7 +108,8 @@ def _catch_up(warehouse: Warehouse, name: str, full: bool, always_patch: bool) -
 
 def _little_changed(warehouse: Warehouse, seen: Versions) -> bool:
     return all(
-        warehouse[name].is_large() and warehouse[name].share_changed_since(version) <= PATCH_SHARE
+        warehouse[name].snapshot().stored_rows >= PATCH_MIN_ROWS
+        and warehouse[name].share_changed_since(version) <= PATCH_SHARE
         for name, version in seen.items()
     )
 

@@ -18,6 +18,7 @@ from cartlake.storage.tables import Table
 
 log = logging.getLogger(__name__)
 
+# The agreed sizes of the full warehouse. Pass others to `verify_contracts` as it grows.
 ROW_COUNTS = (
     RowCountBetween("silver_orders", low=80_000, high=120_000, tag=VOLUME),
     RowCountBetween("dim_customer", low=70_000, high=110_000, tag=VOLUME),

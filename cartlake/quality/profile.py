@@ -18,6 +18,9 @@ from cartlake.quality.suite import UNFLAGGED
 # An estimated quantile is off by at most one ten-thousandth of the rows.
 QUANTILE_ACCURACY = 10_000
 
+# The tasks' sketches are merged in this many groups first, so that no task has to merge them all.
+SKETCH_GROUPS = 512
+
 # The bulk of a column lies between these quantiles, in permille. Its minimum and maximum would
 # not do, since they are the very outliers that a range check is there to catch.
 BULK_PERMILLE = (5, 995)
@@ -72,10 +75,23 @@ def hot_keys(rows: DataFrame, column: str, share: float = 0.01) -> DataFrame:
     A frequent-items sketch finds them in one pass, without shuffling by key.
     """
     threshold = 0.75 * share
-    # At most 1 / threshold values can reach the threshold, and a sketch that tracks 100 / share
-    # values counts each to within a twentieth of `share`.
-    sketch = f"approx_top_k({column}, {math.ceil(1 / threshold)}, {math.ceil(100 / share)})"
-    summary = rows.dropna(subset=column).selectExpr(f"{sketch} AS top", "count(1) AS total")
+    # At most 1 / threshold values can reach the threshold, and a sketch that tracks 30 / share
+    # values counts each to within a tenth of `share`.
+    most, tracked = math.ceil(1 / threshold), math.ceil(30 / share)
+    sketches = (
+        rows.dropna(subset=column)
+        .selectExpr(column, f"spark_partition_id() % {SKETCH_GROUPS} AS task_group")
+        .groupBy("task_group")
+        .agg(
+            F.expr(f"approx_top_k_accumulate({column}, {tracked}) AS sketch"),
+            F.count("*").alias("rows"),
+        )
+    )
+    # Grouped by a constant, because Spark fails to combine no sketches at all.
+    summary = sketches.groupBy(F.lit("all")).agg(
+        F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {tracked}), {most}) AS top"),
+        F.sum("rows").alias("total"),
+    )
     candidates = summary.selectExpr("inline(top)", "total").where(f"count >= {threshold} * total")
     return candidates.toDF("key_value", "approx_rows", "total_rows")
 

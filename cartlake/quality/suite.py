@@ -26,6 +26,7 @@ VOLUME = "volume"
 # The moment at which the one-call queries judge freshness, so that their results repeat.
 CHECKED_AT = datetime(2018, 10, 20)
 
+# The statuses and payment types that the marketplace knows.
 ORDER_STATUSES = (
     "delivered", "shipped", "canceled", "unavailable",
     "invoiced", "processing", "created", "approved",
@@ -78,6 +79,7 @@ UNFLAGGED = "is_quarantined = 0"
 
 SCORE_RANGE = InRange("silver_order_reviews", "review_score", low=1, high=5)
 
+# Agreed bounds, well above what has been measured. `profile.propose_bounds` suggests new ones.
 RANGES = (
     InRange("silver_order_items", "order_item_id", low=1, high=30),
     InRange("silver_order_items", "price", high=15_000, where=UNFLAGGED),

@@ -14,6 +14,7 @@ UPDATED = "updated_at"
 ORIGIN = ("_source_file", "_batch_id")
 
 REFERENCE_FOLDER = "_reference"
+# The last day that counts as history. Later days are queued for the daily load.
 DEFAULT_CUTOFF = date(2018, 6, 30)
 
 

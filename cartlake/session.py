@@ -1,7 +1,7 @@
 """Session set-up and the few helpers that every job needs from its session."""
 
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import TypeVar
 
@@ -27,6 +27,8 @@ SETTINGS = {
     # One build compiles a few hundred classes; the default cache of 100 would evict them all
     # before the next build could use them again.
     "spark.sql.codegen.cache.maxEntries": "4000",
+    # Noting the Python line of every column expression costs more than building the plans does.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
@@ -53,6 +55,14 @@ def batched_listing(spark: SparkSession) -> Iterator[None]:
         spark.conf.unset(_LISTING_TASKS)
 
 
+@contextmanager
+def background_jobs(spark: SparkSession) -> Iterator[Callable[..., Future]]:
+    """Yield a function that starts `work(*args)` on another thread. The block waits for all."""
+    with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
+        # Wrapped once per job: each needs its own copy of the caller's job group and tags.
+        yield lambda work, *args: pool.submit(inheritable_thread_target(spark)(work), *args)
+
+
 def in_parallel(
     spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:
@@ -61,9 +71,8 @@ def in_parallel(
     Results keep the order of `items`. Every job runs to its end before the first failure is
     raised.
     """
-    with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
-        # Wrapped once per item: each job needs its own copy of the caller's job group and tags.
-        jobs = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
+    with background_jobs(spark) as start:
+        jobs = [start(work, item) for item in items]
     return [job.result() for job in jobs]
 
 

@@ -15,6 +15,7 @@ from cartlake.operators.stacking import union_all
 from cartlake.schemas import SOURCES, UPDATED
 from cartlake.sources.dump import Dump
 
+# Products, sellers, points and translations have no times, and count as older than any order.
 REFERENCE_UPDATED_AT = datetime(2016, 1, 1)
 
 # The column by which each daily source finds its order.

@@ -1,6 +1,7 @@
 import pytest
 
 from cartlake.lakehouse import Lakehouse
+from cartlake.plans import refresh
 from cartlake.storage import keyed
 from cartlake.storage.files import Folder
 from tests.odd_data import write_sample_with_odd_rows
@@ -32,6 +33,7 @@ def lake(spark, tmp_path) -> Lakehouse:
 def large_tables(monkeypatch) -> None:
     """Make a table of a few rows take the paths that large tables take."""
     monkeypatch.setattr(keyed, "SMALL_TABLE_ROWS", 1)
+    monkeypatch.setattr(refresh, "PATCH_MIN_ROWS", 1)
 
 
 @pytest.fixture

@@ -24,8 +24,6 @@ def start_test_session(scratch: Path) -> SparkSession:
     """A local session that, like a cluster, tries a failed task again."""
     settings = {
         "spark.driver.memory": "4g",
-        # On a few rows the optimizing compiler takes more time than it saves.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.sql.shuffle.partitions": "8",
         "spark.checkpoint.dir": str(scratch / "shared"),
         "spark.sql.warehouse.dir": str(scratch / "catalog"),

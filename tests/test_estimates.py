@@ -60,6 +60,7 @@ def test_hot_keys_stand_out_among_more_values_than_the_sketch_tracks(spark):
     found = values(hot_keys(rows, "key"))
     assert [(key, total) for key, _, total in found] == [("", 180_000), ("hot", 180_000)]
     assert [count for _, count, _ in found] == pytest.approx([2_000, 60_000], abs=900)
+    assert hot_keys(rows.where("key = 'absent'"), "key").collect() == []
 
 
 def test_hot_sellers_of_the_sample_are_all_found(spark, odd_sample):

@@ -9,7 +9,7 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cartlake.functions.calendar import MICROS_PER_HOUR, micros_between
+from cartlake.functions.calendar import hours_between
 from cartlake.functions.casts import as_day, as_stamp
 from cartlake.operators.stacking import labelled, union_all
 from cartlake.schemas import ARRIVED, DAILY_SOURCES, SOURCES, UPDATED
@@ -79,7 +79,7 @@ def run_history(bronze: Bronze) -> DataFrame:
         "batch_count",
         "reloaded_batch_count",
         "last_updated_at",
-        (micros_between("previous", "ingested_at") / MICROS_PER_HOUR).alias("hours_since_previous"),
+        F.expr(hours_between("previous", "ingested_at")).alias("hours_since_previous"),
     )
 
 

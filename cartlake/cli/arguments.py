@@ -75,6 +75,7 @@ _ARGUMENTS = {
 
 _BRONZE = "--bronze --bronze-form"
 _CHECKS = "--exclude-tag --as-of"
+_BUILD = f"--policy --no-checks|--no-gate {_CHECKS}"
 _OUTPUT = "--out --rows"
 
 # Arguments joined by a bar exclude each other.
@@ -84,12 +85,9 @@ _COMMANDS: dict[str, tuple[Callable, str]] = {
     "stream": (commands.stream, "lake landing --every"),
     "control": (commands.define_control, "lake --sources --patterns"),
     "copy": (commands.copy, "lake landing --history|--day|--drain --cutoff --manifest"),
-    "build": (
-        commands.build_tables,
-        f"lake --full --select --policy --no-checks|--no-gate {_CHECKS} {_BRONZE}",
-    ),
+    "build": (commands.build_tables, f"lake --full --select {_BUILD} {_BRONZE}"),
     "follow": (commands.follow, "lake folder --every"),
-    "replay": (commands.replay_queue, f"lake landing --days --policy --no-checks {_CHECKS}"),
+    "replay": (commands.replay_queue, f"lake landing --days {_BUILD}"),
     "cycle": (commands.cycle, "lake dump landing --file --cutoff"),
     "check": (commands.check, f"lake --select {_CHECKS} {_OUTPUT}"),
     "verify": (commands.verify, f"lake --schemas-only {_CHECKS}"),

@@ -126,10 +126,10 @@ def build_tables(spark: SparkSession, args: Namespace) -> bool:
 
 
 def replay_queue(spark: SparkSession, args: Namespace) -> bool:
-    """Ingest and build the queued days one by one."""
+    """Ingest and build the queued days one by one, until a check fails."""
     lake, landing = Lakehouse(spark, args.lake), Landing.open(spark, args.landing)
     checks = [] if args.no_checks else _checks(args)
-    days = replay(lake, landing, args.days, POLICIES[args.policy], checks)
+    days = replay(lake, landing, args.days, POLICIES[args.policy], checks, gate=not args.no_gate)
     print(*days, sep="\n")
     return not any(day.checks_failed for day in days)
 

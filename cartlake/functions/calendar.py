@@ -3,8 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-MICROS_PER_HOUR = 3_600_000_000
-MICROS_PER_DAY = 24 * MICROS_PER_HOUR
+SECONDS_PER_HOUR = 3600
+SECONDS_PER_DAY = 24 * SECONDS_PER_HOUR
 
 
 def date_key(day: str) -> str:
@@ -17,8 +17,19 @@ def weekday_from_sunday(day: str) -> Column:
     return F.dayofweek(day) - 1
 
 
-def micros_between(start: str, end: str) -> Column:
-    return F.expr(f"timestampdiff(MICROSECOND, {start}, {end})")
+def _seconds_between(start: str, end: str) -> str:
+    # Not `timestampdiff`: it applies the session's daylight saving even to times without zone.
+    return f"double(CAST({end} - {start} AS DECIMAL(18, 6)))"
+
+
+def hours_between(start: str, end: str) -> str:
+    """SQL for the fractional hours between two times without zone."""
+    return f"{_seconds_between(start, end)} / {SECONDS_PER_HOUR}"
+
+
+def days_between(start: str, end: str) -> str:
+    """SQL for the fractional days between two times without zone."""
+    return f"{_seconds_between(start, end)} / {SECONDS_PER_DAY}"
 
 
 def calendar_attributes(day: str) -> dict[str, Column]:

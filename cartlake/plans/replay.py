@@ -4,7 +4,7 @@ from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 
 from cartlake.lakehouse import Lakehouse
-from cartlake.models.warehouse import DAILY
+from cartlake.models.warehouse import DAILY, Warehouse
 from cartlake.plans.build import build
 from cartlake.plans.ingest import Mode, ingest
 from cartlake.plans.refresh import BY_ARRIVAL, Policy
@@ -27,26 +27,33 @@ class ReplayedDay:
     revenue: float
 
 
+def _lines_and_revenue(warehouse: Warehouse) -> tuple[int, float]:
+    if not warehouse[DAILY].exists():
+        return 0, 0.0
+    totals = warehouse.read(DAILY).selectExpr("sum(order_item_count)", "sum(revenue)").first()
+    return totals[0] or 0, totals[1] or 0.0
+
+
 def replay(
     lake: Lakehouse,
     landing: Landing,
     days: int,
     policy: Policy = BY_ARRIVAL,
     checks: Sequence[Check] = (),
+    gate: bool = False,
 ) -> list[ReplayedDay]:
     """Ingest the next folder and build incrementally, `days` times or until the queue is empty.
 
-    Each cycle is added to the lakehouse's replay log. Failed checks are reported and stop nothing.
+    Each cycle is added to the lakehouse's replay log. With `gate`, the first day with a failed
+    check is the last; without it, failures are only reported.
     """
     warehouse, replayed = lake.warehouse, []
     for day_index in range(1, days + 1):
         ingested = ingest(lake, landing, Mode.ONCE)
         if not ingested.days:
             break
-        built = build(lake, policy=policy, checks=checks)
-        lines, revenue = (
-            warehouse.read(DAILY).selectExpr("sum(order_item_count)", "sum(revenue)").first()
-        )
+        built = build(lake, policy=policy, checks=checks, gate=gate)
+        lines, revenue = _lines_and_revenue(warehouse)
         day = ReplayedDay(
             day_index=day_index,
             batch_id=ingested.days[0],
@@ -54,11 +61,13 @@ def replay(
             ingest_seconds=ingested.run.duration_seconds,
             build_seconds=built.run.duration_seconds,
             checks_failed=len(built.report.failed),
-            fact_rows=lines or 0,
+            fact_rows=lines,
             customer_count=warehouse["dim_customer"].count(),
-            revenue=revenue or 0.0,
+            revenue=revenue,
         )
         lake.replay_log.add(asdict(day))
         replayed.append(day)
         warehouse.tidy()
+        if gate and day.checks_failed:
+            break
     return replayed

@@ -13,7 +13,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartlake.functions.calendar import MICROS_PER_DAY
+from cartlake.functions.calendar import days_between
 from cartlake.functions.literals import text_literal, time_literal
 from cartlake.models.warehouse import Tables, read_for
 from cartlake.operators.stacking import labelled
@@ -226,8 +226,7 @@ class Fresh(Check):
     name = "freshness"
 
     def findings(self) -> dict[str, str]:
-        micros = f"timestampdiff(MICROSECOND, max({self.column}), {_moment(self.as_of)})"
-        age = f"{micros} / {MICROS_PER_DAY}"
+        age = days_between(f"max({self.column})", _moment(self.as_of))
         return {"measured": age, "passed": f"coalesce({age} < {self.days}, false)"}
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartlake.functions.calendar import MICROS_PER_DAY, micros_between
+from cartlake.functions.calendar import days_between
 from cartlake.functions.geo import great_circle_km
 from cartlake.models.gold import GROSS, SELLABLE, UNKNOWN, sold_lines
 from cartlake.models.measures import measures
@@ -85,7 +85,7 @@ def delivery_performance(orders: DataFrame, customers: DataFrame) -> DataFrame:
             F.expr(f"trunc(date({bought}), 'month') AS month_start"),
             "customer_state",
             F.expr(f"date({arrived}) > date(order_estimated_delivery_date) AS late"),
-            (micros_between(bought, arrived) / MICROS_PER_DAY).alias("days"),
+            F.expr(days_between(bought, arrived)).alias("days"),
         )
     )
     groups = ["month_start", "customer_state"]

@@ -1,4 +1,7 @@
-"""The sales reports, over the item fact and its dimensions. Every order status counts."""
+"""The sales reports, over the item fact and its dimensions. Every order status counts.
+
+Windows run only over finished totals: one row per month, state or top category.
+"""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F

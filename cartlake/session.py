@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager, nullcontext
 from typing import TypeVar
 
 import pyarrow as pa
@@ -43,16 +43,26 @@ def start_session(
 
 
 @contextmanager
-def batched_listing(spark: SparkSession) -> Iterator[None]:
-    """List folders with one task per core rather than one per folder, unless set otherwise."""
-    if spark.conf.get(_LISTING_TASKS, None) is not None:
-        yield
-        return
-    spark.conf.set(_LISTING_TASKS, spark.sparkContext.defaultParallelism)
+def changed_settings(spark: SparkSession, settings: Mapping[str, str | int]) -> Iterator[None]:
+    """Change some of the session's settings for the length of a block."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
     try:
         yield
     finally:
-        spark.conf.unset(_LISTING_TASKS)
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
+def batched_listing(spark: SparkSession) -> AbstractContextManager:
+    """List folders with one task per core rather than one per folder, unless set otherwise."""
+    if spark.conf.get(_LISTING_TASKS, None) is not None:
+        return nullcontext()
+    return changed_settings(spark, {_LISTING_TASKS: spark.sparkContext.defaultParallelism})
 
 
 @contextmanager

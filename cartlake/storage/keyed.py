@@ -24,7 +24,10 @@ from cartlake.storage.snapshots import Part, Snapshot, part_measures
 from cartlake.storage.tables import Table
 
 # An upsert rewrites a table or overlay of up to this many rows, which spares its readers a join.
-SMALL_TABLE_ROWS = 100_000
+SMALL_TABLE_ROWS = 20_000
+
+# Above this many rows, a table's keys are too many for Spark to broadcast.
+LARGE_TABLE_ROWS = 250_000
 
 # This many overlays are merged into one, or into the table once they hold this share of its rows.
 MAX_OVERLAYS = 3
@@ -48,9 +51,6 @@ class KeyedTable(Table):
         self.key = key
         self._nullable_key = nullable_key
 
-    def is_large(self) -> bool:
-        return self.snapshot().stored_rows > SMALL_TABLE_ROWS
-
     def upsert(
         self,
         rows: DataFrame,
@@ -92,7 +92,7 @@ class KeyedTable(Table):
         as long as that allows a broadcast, the table is scanned but not shuffled.
         """
         values = others.select(column).distinct()
-        wanted = materialize(values, work) if self.is_large() else values
+        wanted = materialize(values, work) if self._is_large() else values
 
         def narrow(rows: DataFrame) -> DataFrame:
             if column == self.key:
@@ -103,7 +103,7 @@ class KeyedTable(Table):
 
     def partners_of(self, others: DataFrame, work: Folder) -> DataFrame:
         """What a join with `others` on the key needs of the table. Only a large one is narrowed."""
-        return self.matching(others, self.key, work) if self.is_large() else self.read()
+        return self.matching(others, self.key, work) if self._is_large() else self.read()
 
     def share_changed_since(self, version: int) -> float:
         """Roughly the share of the table's rows that changed after `version`, without a scan."""
@@ -129,15 +129,17 @@ class KeyedTable(Table):
         old = self._rows(before, lambda rows: self._join_keys(rows, changes, "left_semi"))
         return old.unionByName(_kept(changes))
 
+    def _is_large(self) -> bool:
+        return self.snapshot().stored_rows > LARGE_TABLE_ROWS
+
     def _buckets_for(self, rows: int) -> int:
         buckets = min(rows // BUCKET_ROWS, MAX_BUCKETS)
         return buckets if buckets >= MIN_BUCKETS and not self._nullable_key else 0
 
     def _fold_is_due(self, snapshot: Snapshot) -> bool:
         changed_rows = snapshot.stored_rows - snapshot.base_rows
-        if changed_rows <= SMALL_TABLE_ROWS:
-            return False
-        if self._buckets_for(snapshot.base_rows) and not snapshot.parts[0].buckets:
+        lacks_buckets = self._buckets_for(snapshot.base_rows) and not snapshot.parts[0].buckets
+        if lacks_buckets and changed_rows > LARGE_TABLE_ROWS:
             return True
         crowded = len(snapshot.overlays) >= MAX_OVERLAYS
         return crowded and changed_rows > FOLD_SHARE * snapshot.base_rows

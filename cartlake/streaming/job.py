@@ -1,13 +1,13 @@
 """A stream together with its sink and its saved progress."""
 
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from cartlake.schemas import SOURCES
-from cartlake.session import batched_listing, in_parallel
+from cartlake.session import batched_listing, changed_settings, in_parallel
 from cartlake.sources.landing import ANY_FILE_AGE
 from cartlake.storage.files import Folder
 
@@ -22,11 +22,14 @@ class StreamJob:
     write_batch: Callable[[DataFrame, int], None]
     progress: Folder
     output_mode: str = "append"
+    settings: Mapping[str, str | int] = field(default_factory=dict)
 
     def start(self, **trigger) -> StreamingQuery:
         """Start or resume with a trigger, such as `processingTime="5 minutes"`."""
         writer = self.rows.writeStream.outputMode(self.output_mode).foreachBatch(self.write_batch)
-        with batched_listing(self.rows.sparkSession):
+        spark = self.rows.sparkSession
+        # A query takes its own copy of the settings as it starts.
+        with batched_listing(spark), changed_settings(spark, self.settings):
             return writer.trigger(**trigger).start(checkpointLocation=self.progress.path)
 
     def catch_up(self) -> None:

@@ -12,6 +12,9 @@ from cartlake.streaming.job import StreamJob
 
 MONITOR_KEY = "arrival_date"
 
+# Spark commits a state store per shuffle partition in every batch, and there is just a row per day.
+_FEW_STATE_STORES = {"spark.sql.shuffle.partitions": 4}
+
 
 def arrival_quality(raw_items: DataFrame) -> DataFrame:
     """Per day of arrival: all bronze lines, and the keyless, negative, unpriced and late ones."""
@@ -39,4 +42,4 @@ def monitor_arrivals(raw_items: DataFrame, counts: KeyedTable, progress: Folder)
         counts.upsert(days)
         counts.tidy()
 
-    return StreamJob(arrival_quality(raw_items), store, progress, output_mode="update")
+    return StreamJob(arrival_quality(raw_items), store, progress, "update", _FEW_STATE_STORES)

@@ -33,6 +33,7 @@ def lake(spark, tmp_path) -> Lakehouse:
 def large_tables(monkeypatch) -> None:
     """Make a table of a few rows take the paths that large tables take."""
     monkeypatch.setattr(keyed, "SMALL_TABLE_ROWS", 1)
+    monkeypatch.setattr(keyed, "LARGE_TABLE_ROWS", 1)
     monkeypatch.setattr(refresh, "PATCH_MIN_ROWS", 1)
 
 

@@ -10,10 +10,12 @@ from cartlake.plans import refresh
 from cartlake.plans.build import build
 from cartlake.plans.history import builds_as_of
 from cartlake.plans.refresh import BY_ARRIVAL, EXACT, Policy
-from cartlake.quality.suite import build_checks
+from cartlake.plans.replay import replay
+from cartlake.quality.suite import RANGES, build_checks
+from cartlake.sources.landing import Landing
 from cartlake.storage.journal import Journal
 from tests.odd_data import odd_rows
-from tests.shop import arrive, bronze_of, customer, healthy_shop, item, order, run, version
+from tests.shop import arrive, bronze_of, customer, deliver, healthy_shop, item, order, run, version
 from tests.support import Stop, reopened, values
 
 CHECKS = build_checks(as_of=datetime(2018, 7, 3))
@@ -107,6 +109,16 @@ def test_a_failed_check_blocks_only_the_tables_downstream(lake):
     assert logged == [(False, True)]
 
 
+@pytest.mark.parametrize(("gate", "lines_by_day"), [(False, [1, 2, 3]), (True, [1, 1])])
+def test_only_a_gate_stops_the_replay_at_a_bad_day(lake, folder, gate, lines_by_day):
+    landing = Landing(folder / "zone")
+    for day, price in enumerate(["10", "9000000", "10"], start=1):
+        rows = {"orders": [order(f"o{day}")], "order_items": [item(f"o{day}", price=price)]}
+        deliver(landing, f"2018-07-0{day}", **rows)
+    days = replay(lake, landing, days=30, checks=RANGES, gate=gate)
+    assert [day.fact_rows for day in days] == lines_by_day
+
+
 def test_a_build_that_stops_while_writing_is_finished_by_the_next(lake, monkeypatch):
     arrive(lake, orders=[order()], order_items=[item()])
     build(lake, tables=[DAILY])

@@ -6,7 +6,13 @@ from decimal import ROUND_HALF_UP, Decimal
 
 import pytest
 
-from cartlake.functions.calendar import calendar_attributes, date_key, weekday_from_sunday
+from cartlake.functions.calendar import (
+    calendar_attributes,
+    date_key,
+    days_between,
+    hours_between,
+    weekday_from_sunday,
+)
 from cartlake.functions.casts import as_day, as_number, as_stamp, as_time, as_whole
 from cartlake.functions.geo import EARTH_RADIUS_KM, great_circle_km
 from cartlake.functions.literals import text_literal, time_literal
@@ -52,11 +58,16 @@ CONVERSIONS = {
 }
 
 
+@pytest.fixture(params=["UTC", "America/Sao_Paulo"])
+def session(spark, request):
+    """A session in a zone without, and in one with, daylight saving."""
+    zoned = spark.newSession()
+    zoned.conf.set("spark.sql.session.timeZone", request.param)
+    return zoned
+
+
 @pytest.mark.parametrize("convert", CONVERSIONS, ids=lambda convert: convert.__name__)
-@pytest.mark.parametrize("zone", ["UTC", "America/Sao_Paulo"])
-def test_text_is_converted_or_becomes_null(spark, convert, zone):
-    session = spark.newSession()
-    session.conf.set("spark.sql.session.timeZone", zone)
+def test_text_is_converted_or_becomes_null(session, convert):
     expected = {**CONVERSIONS[convert], "": None, None: None}
     texts = small_frame(session, [(text,) for text in expected], "text STRING")
     assert dict(texts.selectExpr("text", convert("text")).collect()) == expected
@@ -106,9 +117,9 @@ def test_randomly_damaged_text_is_read_as_plain_python_reads_it(spark, convert,
     assert [(text, value) for text, value in converted if value != plain(text)] == []
 
 
-def test_calendar_attributes_agree_with_the_standard_library(spark):
+def test_calendar_attributes_agree_with_the_standard_library(session):
     days = [date(2015, 12, 20) + timedelta(days=n) for n in range(400)]
-    calendar = small_frame(spark, [(day,) for day in days], "d DATE")
+    calendar = small_frame(session, [(day,) for day in days], "d DATE")
     described = calendar.selectExpr(date_key("d"), "d").withColumns(calendar_attributes("d"))
     assert values(described.withColumn("weekday", weekday_from_sunday("d"))) == [
         (
@@ -119,6 +130,12 @@ def test_calendar_attributes_agree_with_the_standard_library(spark):
     ]
 
 
+def test_durations_ignore_daylight_saving(session):
+    start, end = map(time_literal, (datetime(2017, 10, 14), datetime(2017, 10, 16, 12)))
+    row = session.sql(f"SELECT {hours_between(start, end)}, {days_between(end, start)}").first()
+    assert tuple(row) == (60, -2.5)
+
+
 def test_distances_cover_the_same_point_antipodes_and_missing_positions(spark):
     routes = [(5, 5, 5, 5), (0, 0, 90, 0), (-23.5, -46.6, 23.5, 133.4), (None, 0, 0, 0)]
     rows = small_frame(spark, routes, "a DOUBLE, b DOUBLE, c DOUBLE, d DOUBLE")

@@ -14,6 +14,7 @@ from cartlake.operators.stacking import labelled, union_all
 from cartlake.quality.checks import Check, InRange, MeanBetween, RowCountBetween
 from cartlake.quality.runner import run_checks
 from cartlake.quality.suite import UNFLAGGED
+from cartlake.session import small_frame
 
 # An estimated quantile is off by at most one ten-thousandth of the rows.
 QUANTILE_ACCURACY = 10_000
@@ -39,12 +40,16 @@ def _checked_values(tables: Tables, checks: Iterable[InRange]) -> DataFrame:
     return labelled("table_name", stacked)
 
 
-def column_profile(tables: Tables, checks: Iterable[InRange]) -> DataFrame:
+def column_profile(tables: Tables, checks: Sequence[InRange]) -> DataFrame:
     """Exact counts, extremes and mean of the checked columns, over all rows of their tables."""
     values = _checked_values(tables, [replace(check, where="true") for check in checks])
-    return values.groupBy("table_name", "column_name").agg(
-        F.count("*").alias("row_count"),
-        F.expr("count_if(value IS NULL) AS null_count"),
+    # Listing the columns as well keeps those of an empty table in the result.
+    names = [(check.table, check.column) for check in checks]
+    listed = small_frame(tables.spark, names, "table_name STRING, column_name STRING")
+    entries = union_all([values.selectExpr("*", "true AS stored"), listed])
+    return entries.groupBy("table_name", "column_name").agg(
+        F.count("stored").alias("row_count"),
+        F.expr("count(stored) - count(value) AS null_count"),
         F.count_distinct("value").alias("distinct_count"),
         F.min("value").alias("min_value"),
         F.max("value").alias("max_value"),

@@ -27,6 +27,7 @@ from cartlake.quality.contracts import (
 )
 from cartlake.quality.drill import PROBE_MARK, gate_is_proven, prove_gate
 from cartlake.quality.offenders import failing_rows
+from cartlake.quality.profile import column_profile
 from cartlake.quality.runner import run_checks, without_tags
 from cartlake.quality.suite import FRESHNESS, GROSS_AMOUNT, VOLUME, build_checks
 from cartlake.session import small_frame
@@ -126,6 +127,14 @@ def test_failing_rows_are_named_once_per_check(spark):
     assert failing_rows(FewRows(spark), []).isEmpty()
 
 
+def test_a_profile_counts_nulls_and_keeps_an_empty_table(spark):
+    profile = column_profile(FewRows(spark), [InRange(ITEMS, "price"), InRange("empty", "price")])
+    assert values(profile) == [
+        ("empty", "price", 0, 0, 0, None, None, None),
+        (ITEMS, "price", 4, 1, 3, 1, 9, 5),
+    ]
+
+
 def test_three_checks_are_left_out_by_their_tags():
     assert len(without_tags(build_checks(), {FRESHNESS, VOLUME})) == len(build_checks()) - 3
 

@@ -166,4 +166,3 @@ _DECLARED = (
 
 SOURCES = {source.name: source for source in _DECLARED}
 DAILY_SOURCES = tuple(source.name for source in _DECLARED if source.daily)
-REFERENCE_SOURCES = tuple(source.name for source in _DECLARED if not source.daily)

@@ -4,8 +4,8 @@ Re-sent orders are spread over the whole history, so an upsert that rewrote the
 partitions would rewrite nearly all of a large table every day. Instead, upserted rows go to an
 *overlay* folder that hides the older rows of the same keys, and are folded in now and then.
 
-Readers hide those rows with an anti-join. Spark broadcasts the keys of small overlays, and a
-table that outgrows this is folded into buckets, so in neither case is the table itself shuffled.
+Readers hide those rows with an anti-join. Spark broadcasts the keys of small overlays. Once they
+outgrow that, a very large table is folded into buckets, after which only its overlays are shuffled.
 """
 
 from collections.abc import Callable, Sequence

@@ -19,6 +19,7 @@ from cartlake.quality.checks import InRange, MeanBetween, RowCountBetween
 from cartlake.quality.profile import hot_keys, propose_bounds
 from cartlake.quality.sql import SORTED_CHECKED_VALUES
 from cartlake.reports import queries as reports
+from cartlake.reports.sql import EXACT_PERIOD_COUNTS
 from cartlake.schemas import DEFAULT_CUTOFF
 from cartlake.session import small_frame
 from tests.shop import bronze_of, item, order, review
@@ -33,11 +34,8 @@ def exact(data_dir: str, sql: str) -> list[tuple]:
 
 
 def test_merged_sketches_count_orders_and_persons_closely(spark, odd_sample):
-    sql = """SELECT period, count(*), count(DISTINCT order_id), count(DISTINCT customer_sk)
-             FROM (SELECT *, unnest([left(order_date::TEXT, 7), left(order_date::TEXT, 4), 'all'])
-                   AS period FROM fct_order_items WHERE order_date IS NOT NULL) GROUP BY period"""
     estimated = values(reports.approx_customer_counts(spark, odd_sample))
-    counted = sorted(exact(odd_sample, on_warehouse(sql)))
+    counted = sorted(exact(odd_sample, EXACT_PERIOD_COUNTS))
     for estimate, truth in zip(estimated, counted, strict=True):
         assert estimate[:2] == truth[:2]
         assert estimate[2:] == pytest.approx(truth[2:], rel=0.05, abs=3)

@@ -22,6 +22,8 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Skew is judged by compressed size, and the rows of one key compress far better than others.
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
     # A join whose smaller side measures less than this in every partition needs no sort.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # One build compiles a few hundred classes; the default cache of 100 would evict them all

@@ -3,9 +3,10 @@
 from datetime import datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from cartlake.models import gold
-from cartlake.models.warehouse import ORDERS, Derived, WithBronze
+from cartlake.models.warehouse import DAILY, ORDERS, Derived, WithBronze
 from cartlake.operators.joins import lookup
 from cartlake.operators.latest import latest_by_key
 from cartlake.quality.suite import build_checks
@@ -13,6 +14,7 @@ from cartlake.reports.catalog import REPORTS
 from cartlake.sources.bronze import Bronze
 from cartlake.storage.files import Folder
 from cartlake.storage.keyed import KeyedTable
+from tests.shop import customer, frame, item, order
 from tests.support import executed_plan, values
 
 SKEWED_KEY = "string(if(id % 3 = 0, 0, id))"
@@ -42,6 +44,27 @@ def test_a_hot_key_is_split_in_a_join_to_a_deduplicated_table(cluster, how):
     assert "skew=true" in executed_plan(lookup(rows, table, "key", how))
 
 
+def test_a_hot_order_and_a_hot_customer_are_split_in_daily_sales(cluster):
+    def many(source: str, row: dict, **columns: str):
+        rows = frame(cluster, source, [row]).selectExpr("*", "explode(sequence(1, 60000)) AS id")
+        varied = {name: F.expr(sql) for name, sql in columns.items()}
+        return rows.repartition(8).withColumns(varied).drop("id")
+
+    raw = {
+        "order_items": many(
+            "order_items",
+            item(),
+            order_id=f"md5({SKEWED_KEY})",
+            order_item_id="string(id)",
+            price="string(id / 7)",
+        ),
+        "orders": many("orders", order(), order_id="md5(string(id - 1))", customer_id=SKEWED_KEY),
+        "customers": many("customers", customer(), customer_id="string(id - 1)"),
+    }
+    plan = executed_plan(Derived(cluster, Bronze(raw.get)).read(DAILY))
+    assert plan.count("skew=true") == 2
+
+
 def test_a_hot_person_is_reduced_before_the_shuffle(cluster):
     others = (f"id AS {c}" for c in ("customer_id", *gold.ADDRESS_COLUMNS, "updated_at"))
     customers = cluster.range(100).selectExpr(f"{SKEWED_KEY} AS customer_unique_id", *others)

@@ -1,19 +1,22 @@
 """Feeding Arrow batches to task functions in portions of bounded size."""
 
+import pickle
 import re
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sized
 from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark import Broadcast, cloudpickle
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
 SLICE_BYTES = 1 << 20
 CHUNK_CHARACTERS = 1 << 18
+MEMO_BYTES = 200 << 20
 
 
 def readable(text: Column | str) -> Column:
@@ -49,6 +52,23 @@ def per_text(text: Column | str, returns: str, compute: Callable[[str], object])
     return per_slice(text, returns, lambda texts: pa.array(map(compute, texts.to_pylist()), kind))
 
 
+def python_strings(values: pa.Array) -> list[str]:
+    """What `to_pylist` gives, at a tenth of its cost for short strings."""
+    return values.to_numpy(zero_copy_only=False).tolist()
+
+
+def offsets_and_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Where the strings of an array begin and end, and their bytes without a copy."""
+    values = values.cast(pa.large_binary())
+    _, bounds, content = values.buffers()
+    offsets = np.frombuffer(bounds, np.int64, len(values) + 1, 8 * values.offset)
+    return offsets, np.frombuffer(content or b"", np.uint8)[: offsets[-1]]
+
+
+def strings_between(edges: np.ndarray, data: np.ndarray) -> pa.Array:
+    return pa.LargeStringArray.from_buffers(len(edges) - 1, pa.py_buffer(edges), pa.py_buffer(data))
+
+
 def chunks(text: str, boundary: re.Pattern) -> Iterator[str]:
     """Cut a very long text into parts that each end with a match of `boundary`."""
     start = 0
@@ -69,14 +89,31 @@ def sorted_groups(
 
 
 class Memo(dict):
-    """The results of `compute` by argument. It starts afresh when it reaches `capacity`."""
+    """The results of `compute` by argument. It starts afresh at about `MEMO_BYTES`."""
 
-    def __init__(self, compute: Callable, capacity: int = 400_000):
+    def __init__(self, compute: Callable):
         super().__init__()
-        self._compute, self._capacity = compute, capacity
+        self._compute, self._bytes = compute, 0
 
-    def __missing__(self, key):
-        if len(self) >= self._capacity:
+    def __missing__(self, key: Sized):
+        if self._bytes > MEMO_BYTES:
             self.clear()
+            self._bytes = 0
+        self._bytes += 150 + 6 * len(key)
         value = self[key] = self._compute(key)
         return value
+
+
+class _WithCode:
+    """Unpickles as the value it wraps, even where that value's class cannot be imported."""
+
+    def __init__(self, value: object):
+        self._value = value
+
+    def __reduce__(self) -> tuple:
+        return pickle.loads, (cloudpickle.dumps(self._value),)
+
+
+def broadcast_model(model: object) -> Broadcast:
+    """Load a model of bounded size once per worker process, so that its memos outlast a task."""
+    return SparkSession.active().sparkContext.broadcast(_WithCode(model))

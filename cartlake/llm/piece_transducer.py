@@ -9,16 +9,19 @@ BPE Tokenization", 2023). The filter gives all other pairs infinite weight, so t
 the model's own encoding in both cases.
 """
 
-import io
 import re
 from array import array
+from collections.abc import Iterable
+from heapq import heappop, heappush, heappushpop
 from itertools import pairwise
 from math import inf
 
+import numpy as np
+import pyarrow as pa
 from sentencepiece import SentencePieceNormalizer
 from sentencepiece import sentencepiece_model_pb2 as model_format
 
-from cartlake.llm.batches import Memo
+from cartlake.llm.batches import Memo, offsets_and_bytes, python_strings, strings_between
 
 SPACE = "▁"
 FALLBACK_PENALTY = 10.0
@@ -54,20 +57,31 @@ class Normaliser:
             text = self._rewritable.sub(self._rewrite, text)
         if self._squeezes_spaces:
             text = re.sub(" +", " ", text).lstrip(" ").rstrip(f" {SPACE}")
-        return (f" {text}" if text and self.adds_prefix else text).replace(" ", SPACE)
+        return (f" {text}" if text and self.adds_prefix else text).replace(SPACE, " ")
 
 
-def _segment_pattern(pieces: list[str]) -> re.Pattern:
-    """Matches the stretches of a text between points that no piece spans, so all paths pass."""
-    if any(SPACE in piece.lstrip(SPACE) for piece in pieces):
-        return re.compile(".+", re.DOTALL)
-    letters, more = set(), {"a", *filter(str.isalpha, "".join(pieces))}
-    while more:
-        letters |= more
-        joined = (piece for piece in pieces if not letters.isdisjoint(piece))
-        more = set("".join(joined)) - letters - {SPACE}
-    word = _one_of(letters)
-    return re.compile(f"{SPACE}*+(?:[{word}]+|[^{word}{SPACE}]+)|{SPACE}+")
+def _arcs_by_state(weights: dict[str, float], fallback: float) -> dict[str, tuple]:
+    """For each beginning of a piece, the arcs on the way to it, lightest and then longest first.
+
+    They form a linked list of (weight, piece, further arcs).
+    """
+    arcs = {}
+    for state in {piece[:length] for piece in weights for length in range(1, len(piece) + 1)}:
+        pieces = [state[:length] for length in range(2, len(state) + 1)]
+        exits = [(weights.get(state[0], fallback), state[0])]
+        exits += [(weights[piece], piece) for piece in pieces if piece in weights]
+        for weight, piece in sorted(exits, key=lambda arc: -arc[0]):
+            arcs[state] = (weight, piece, arcs.get(state))
+    return arcs
+
+
+def _unspanned_pairs(pieces: Iterable[str]) -> np.ndarray:
+    """Whether no piece and no character holds two given bytes in a row, so all paths part them."""
+    unspanned = np.ones((256, 256), bool)
+    unspanned[:, 0x80:0xC0] = False
+    for pair in {pair for piece in pieces for pair in pairwise(piece.encode())}:
+        unspanned[pair] = False
+    return unspanned
 
 
 class PieceTransducer:
@@ -95,16 +109,14 @@ class PieceTransducer:
                 surface = bytes.fromhex(entry.piece[3:5])
                 self._byte_ids[surface[0]] = number
             elif entry.type == kinds.NORMAL:
-                surface = entry.piece.replace(SPACE, " ").encode()
-                self._ids[entry.piece], self._scores[entry.piece] = number, entry.score
+                piece = entry.piece.replace(SPACE, " ")
+                surface, self._ids[piece], self._scores[piece] = piece.encode(), number, entry.score
             self.surfaces.append(surface)
         self._merges = training.model_type == training.BPE
         weights = {piece: 0.0 if self._merges else -score for piece, score in self._scores.items()}
         self._fallback = max(weights.values()) + FALLBACK_PENALTY
-        # A state is the part of a piece read so far. Leaving it costs the weight of that piece.
-        inner = {piece[:length]: inf for piece in weights for length in range(2, len(piece))}
-        self._exit_weights = inner | weights
-        self._segments = _segment_pattern(list(weights))
+        self._arcs = _arcs_by_state(weights, self._fallback)
+        self._unspanned = _unspanned_pairs(weights)
         self._passes_filter, self._paths = Memo(self._survives_merging), Memo(self._shortest_path)
 
     def _survives_merging(self, pair: tuple[str, str]) -> bool:
@@ -119,22 +131,28 @@ class PieceTransducer:
         return parts == [piece for piece in pair if piece]
 
     def _shortest_path(self, segment: str) -> bytes:
-        """Compose with a segment and relax the arcs, which all point forward, in order."""
-        exit_weight, stop = self._exit_weights.get, len(segment) + 1
-        passes, unfiltered = self._passes_filter, not self._merges
-        distances, last_pieces = [0.0] + [inf] * len(segment), [""] * stop
-        for start in range(len(segment)):
-            distance, previous = distances[start], last_pieces[start]
-            for end in range(start + 1, stop):
-                piece = segment[start:end]
-                weight = exit_weight(piece)
-                if weight is None:
-                    if end > start + 1:
-                        break
-                    weight = self._fallback
-                if distance + weight < distances[end] and (unfiltered or passes[previous, piece]):
-                    distances[end], last_pieces[end] = distance + weight, piece
-        ids, end = array("i"), len(segment)
+        """Dijkstra's search, which composes the segment with the cascade only as far as it goes.
+
+        Among equally short paths it follows the one that has read most.
+        """
+        arcs, passes, filtered, length = self._arcs, self._passes_filter, self._merges, len(segment)
+        distance, end, queue, last_pieces = 0.0, 0, [], {0: ""}
+        while end < length:
+            start, stop, state = end, end + 1, segment[end]
+            while stop < length and (longer := segment[start : stop + 1]) in arcs:
+                stop, state = stop + 1, longer
+            arc = arcs.get(state) or (self._fallback, state, None)
+            best = heappushpop(queue, (distance + arc[0], -start, distance, arc))
+            while True:
+                distance, order, before, (_, piece, arc) = best
+                if arc:
+                    heappush(queue, (before + arc[0], order, before, arc))
+                end = len(piece) - order
+                if end not in last_pieces and (not filtered or passes[last_pieces[-order], piece]):
+                    break
+                best = heappop(queue)
+            last_pieces[end] = piece
+        ids = array("i")
         while end:
             piece = last_pieces[end]
             if piece in self._ids:
@@ -144,7 +162,16 @@ class PieceTransducer:
             end -= len(piece)
         return ids[::-1].tobytes()
 
-    def write_ids(self, text: str, output: io.BytesIO) -> None:
-        """Append the ids of a text to `output`, as 32-bit integers."""
-        segments = map(re.Match.group, self._segments.finditer(self.normaliser(text)))
-        output.writelines(map(self._paths.__getitem__, segments))
+    def encode(self, texts: pa.Array) -> pa.ListArray:
+        """The ids of each text. It is cut where all paths meet, and equal parts share a search."""
+        normal = pa.array(map(self.normaliser, texts.to_pylist()), pa.large_string())
+        offsets, data = offsets_and_bytes(normal)
+        is_edge = np.ones(len(data) + 1, bool)
+        is_edge[1:-1] = self._unspanned[data[:-1], data[1:]]
+        is_edge[offsets] = True
+        edges = np.flatnonzero(is_edge)
+        segments = strings_between(edges, data).dictionary_encode()
+        paths = map(self._paths.__getitem__, python_strings(segments.dictionary))
+        bounds, ids = offsets_and_bytes(pa.array(paths, pa.large_binary()).take(segments.indices))
+        starts = bounds[np.searchsorted(edges, offsets)] // 4
+        return pa.ListArray.from_arrays(starts, ids.view(np.int32))

@@ -1,13 +1,9 @@
 """SentencePiece encoding by shortest path through a transducer, and decoding by its inverse."""
 
-import io
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartlake.llm.batches import per_slice
+from cartlake.llm.batches import broadcast_model, per_slice
 from cartlake.llm.piece_transducer import PieceTransducer
 from cartlake.llm.vocabularies import PIECE_BPE, read_vocabulary
 
@@ -20,16 +16,8 @@ class PieceCodec:
 
     def encode(self, text: Column | str) -> Column:
         """The ids of each whole text, without begin or end token; none if it is null or empty."""
-        transducer = self._transducer
-
-        def encode_slice(texts: pa.Array) -> pa.Array:
-            output, offsets = io.BytesIO(), [0]
-            for value in texts.to_pylist():
-                transducer.write_ids(value, output)
-                offsets.append(output.tell() // 4)
-            return pa.ListArray.from_arrays(offsets, np.frombuffer(output.getvalue(), np.int32))
-
-        return per_slice(text, "array<int>", encode_slice)
+        shared = broadcast_model(self._transducer)
+        return per_slice(text, "array<int>", lambda texts: shared.value.encode(texts))
 
     def decode(self, ids: Column | str) -> Column:
         """The text that the ids stand for; null for a null list.

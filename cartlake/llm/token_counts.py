@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from cartlake.llm.batches import readable
+from cartlake.llm.batches import offsets_and_bytes, python_strings, readable, strings_between
 from cartlake.llm.vocabularies import BYTE_BPE, read_vocabulary
 
 BATCH_BYTES = 12 << 20
@@ -54,7 +54,7 @@ class _Encoder:
 
     def lengths(self, parts: pa.Array) -> np.ndarray:
         calls = (parts[at : at + PARTS_PER_CALL] for at in range(0, len(parts), PARTS_PER_CALL))
-        encoded = (tokens for call in calls for tokens in self._encode(call.to_pylist()))
+        encoded = (tokens for call in calls for tokens in self._encode(python_strings(call)))
         return np.fromiter(map(len, encoded), np.int32, len(parts))
 
     def later_lengths(self, parts: pa.Array) -> np.ndarray:
@@ -90,13 +90,10 @@ def _balanced_batches(
 
 
 def _count(encoder: _Encoder, texts: pa.Array, batch_bytes: int) -> pa.Array:
-    texts = texts.cast(pa.large_string())
-    _, bounds, content = texts.buffers()
-    offsets = np.frombuffer(bounds, np.int64)[texts.offset :][: len(texts) + 1]
-    data = np.frombuffer(content or b"", np.uint8)
+    offsets, data = offsets_and_bytes(texts)
     totals = np.zeros(len(texts), np.int64)
     for edges in _balanced_batches(data, offsets, batch_bytes, encoder.may_cut):
-        parts = pa.LargeStringArray.from_buffers(len(edges) - 1, pa.py_buffer(edges), content)
+        parts = strings_between(edges, data)
         owners = np.searchsorted(offsets, edges[:-1], "right") - 1
         opens = edges[:-1] == offsets[owners]
         later = parts.filter(~opens).dictionary_encode()

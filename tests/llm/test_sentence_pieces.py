@@ -1,7 +1,6 @@
-import io
 import random
-from array import array
 
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -33,9 +32,7 @@ def altered_model(kind: str) -> bytes:
 
 
 def ids_of(transducer: PieceTransducer, text: str) -> list[int]:
-    output = io.BytesIO()
-    transducer.write_ids(text, output)
-    return array("i", output.getvalue()).tolist()
+    return transducer.encode(pa.array([text]))[0].as_py()
 
 
 @pytest.fixture(scope="module")

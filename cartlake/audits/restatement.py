@@ -5,17 +5,19 @@ from collections.abc import Iterable
 from dataclasses import dataclass, replace
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from cartlake.lakehouse import Lakehouse
 from cartlake.models.measures import measures
-from cartlake.models.warehouse import KEYS, Tables
+from cartlake.models.warehouse import DAILY, FACT, KEYS, Tables, Warehouse
 from cartlake.operators.diff import differing_keys
 from cartlake.operators.latest import latest_by_key
 from cartlake.operators.stacking import labelled
 from cartlake.schemas import ARRIVED, UPDATED
+from cartlake.session import results_by_item
 
+_REVENUES = {FACT: "price", DAILY: "revenue"}
 _RESTATED = {"items": "order_item_count", "revenue": "revenue", "canceled": "canceled_item_count"}
 
 
@@ -30,19 +32,43 @@ def drift_report(stored: Tables, rebuilt: Tables, names: Iterable[str]) -> DataF
     return labelled("table_name", drifts)
 
 
+def _side_by_side(*names: str) -> list[Column]:
+    return [
+        F.expr(f"sum(if(side = '{side}', {_RESTATED[name]}, 0)) AS {name}_{side}")
+        for name in names
+        for side in ("before", "after")
+    ]
+
+
 def restated_days(before: DataFrame, after: DataFrame, closed_through: date) -> DataFrame:
     """Two states of daily sales side by side, for the days that were thought to be closed."""
-    sides = {"before": before, "after": after}
-    closed = labelled("side", sides).where(F.col("order_date") <= closed_through)
-    return closed.groupBy("order_date").agg(
-        *(
-            F.expr(f"sum(if(side = '{side}', {column}, 0)) AS {name}_{side}")
-            for name, column in _RESTATED.items()
-            for side in sides
-        )
+    sides = labelled("side", {"before": before, "after": after})
+    closed = sides.where(F.col("order_date") <= closed_through)
+    return closed.groupBy("order_date").agg(*_side_by_side(*_RESTATED))
+
+
+def reload_effect(before: DataFrame, after: DataFrame, reloaded_lines: DataFrame) -> DataFrame:
+    """Daily sales before and after a reload, and how many of each day's fact rows it wrote."""
+    lines = reloaded_lines.select("order_date")
+    sides = labelled("side", {"before": before, "after": after, "reload": lines})
+    return sides.groupBy("order_date").agg(
+        *_side_by_side("items", "revenue"), F.expr("count_if(side = 'reload') AS reloaded_items")
     )
 
 
+def table_totals(warehouse: Warehouse) -> dict[str, Row]:
+    """Each table's `row_count`, `last_updated_at` and `revenue`, measured on its stored rows."""
+
+    def measure(name: str) -> Row:
+        rows = warehouse.read(name)
+        newest = f"max({UPDATED})" if UPDATED in rows.columns else "NULL"
+        revenue = f"coalesce(sum({_REVENUES[name]}), 0)" if name in _REVENUES else "NULL"
+        totals = ("count(1) AS row_count", f"{newest} AS last_updated_at", f"{revenue} AS revenue")
+        return rows.selectExpr(*totals).first()
+
+    return results_by_item(warehouse.spark, measure, warehouse.tables)
+
+
 def status_history(order_versions: DataFrame) -> DataFrame:
     """Which status each order was known to have, from which arrival until which.
 

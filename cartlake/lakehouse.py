@@ -5,11 +5,12 @@
     <root>/control/               ingest state, control table, logs and stream progress
 """
 
-from collections.abc import Iterable
-from datetime import datetime, timedelta
+from collections.abc import Iterable, Sequence
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cartlake.models.gold import CALENDAR
 from cartlake.models.warehouse import Warehouse
 from cartlake.schemas import SOURCES
 from cartlake.session import small_frame
@@ -62,11 +63,12 @@ def next_stamp(tables: Iterable[Table]) -> datetime:
 class Lakehouse:
     """A handle only. All state is on storage, so a new handle continues where another stopped."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, calendar: Sequence[date] = CALENDAR):
+        """`calendar` is the first and the last day that `dim_date` may have."""
         self.spark = spark
         self.root = Folder(spark, root)
         self.bronze = StoredBronze(self.root / "bronze")
-        self.warehouse = Warehouse(self.root / "warehouse")
+        self.warehouse = Warehouse(self.root / "warehouse", calendar)
         self.ingest_state = Journal(self.root / "control/ingest_state")
         self.ingest_control = Journal(self.root / "control/ingest_control")
         self.replay_log = Journal(self.root / "control/replay_log")

@@ -12,9 +12,8 @@ from cartlake.schemas import ARRIVED, UPDATED
 
 UNKNOWN = "unknown"
 
-# The widest span of the calendar, which keeps one mistyped year from adding centuries to it.
-CALENDAR_START = date(2016, 1, 1)
-CALENDAR_END = date(2019, 1, 1)
+# The default bounds of the calendar, which keep one mistyped year from adding centuries to it.
+CALENDAR = CALENDAR_START, CALENDAR_END = date(2016, 1, 1), date(2019, 1, 1)
 
 SELLABLE = "price >= 0 AND freight_value >= 0"
 GROSS = "price + freight_value AS gross_amount"

@@ -1,8 +1,9 @@
 """The fourteen silver and gold tables: what each is made from, and two ways to read them."""
 
 import re
-from collections.abc import Callable, Iterable, Mapping
-from dataclasses import dataclass
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from dataclasses import dataclass, replace
+from datetime import date
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
@@ -95,10 +96,12 @@ def with_upstream(names: Iterable[str]) -> list[str]:
 
 
 class Warehouse:
-    """The tables as builds have stored them."""
+    """The tables as builds have stored them. `calendar` bounds the days of `dim_date`."""
 
-    def __init__(self, folder: Folder):
+    def __init__(self, folder: Folder, calendar: Sequence[date] = gold.CALENDAR):
         self.spark = folder.spark
+        days = replace(MODELS["dim_date"], define=lambda orders: gold.dim_date(orders, *calendar))
+        self.models = MODELS | {"dim_date": days}
         self.tables = {
             name: KeyedTable(folder / name, key, SORTED_BY.get(name), nullable_key=name == DAILY)
             for name, key in KEYS.items()

@@ -1,19 +1,29 @@
 """Build silver and gold from bronze, in full or from new arrivals, with or without a gate."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Collection, Iterable, Sequence
+from concurrent.futures import Future
 from dataclasses import dataclass, field
 
 from cartlake.lakehouse import Lakehouse
 from cartlake.models.silver import SILVER
-from cartlake.models.warehouse import DAILY, MODELS, TABLE_NAMES, upstream_of, with_upstream
+from cartlake.models.warehouse import (
+    DAILY,
+    FACT,
+    MODELS,
+    TABLE_NAMES,
+    layer_of,
+    upstream_of,
+    with_upstream,
+)
+from cartlake.plans.ingest import IngestState
 from cartlake.plans.refresh import BY_ARRIVAL, Policy, refresh_model, refresh_silver
 from cartlake.quality.checks import Check
-from cartlake.quality.runner import Report, run_checks
-from cartlake.session import background_jobs, results_by_item
+from cartlake.quality.runner import Report, by_scan, run_checks
+from cartlake.session import background_jobs
 from cartlake.sources.bronze import Bronze
 from cartlake.storage.run_log import Run
 
-# The tables of one stage read only those of earlier stages, so they are built side by side.
+# The tables of one stage read only those of earlier stages.
 STAGES = (tuple(SILVER), tuple(name for name in MODELS if name != DAILY), (DAILY,))
 
 
@@ -31,9 +41,11 @@ class Built:
             return "skipped"
         return "failed" if self.report.of_table(table).failed else "passed"
 
-    def blocks(self, table: str) -> bool:
-        """Whether a check has failed that reads only tables upstream of this one."""
-        return any(check.reads <= upstream_of(table) for check in self.report.failed)
+
+def _passes_after(stage: Sequence[str], checks: Iterable[Check]) -> list[list[Check]]:
+    """The checks whose last table belongs to a stage, in groups that share a scan."""
+    own = (check for check in checks if max(check.reads, key=TABLE_NAMES.index) in stage)
+    return by_scan(own)
 
 
 def build(
@@ -41,45 +53,63 @@ def build(
     bronze: Bronze | None = None,
     *,
     full: bool = False,
-    tables: Iterable[str] = TABLE_NAMES,
+    tables: Collection[str] = TABLE_NAMES,
+    alone: bool = False,
     policy: Policy = BY_ARRIVAL,
     checks: Sequence[Check] = (),
     gate: bool = False,
 ) -> Built:
     """Update `tables` and all they are made from, run the checks on them and log the run.
 
-    `bronze` defaults to the lakehouse's own. A missing table is always built in full. With
-    `gate`, each stage waits for the checks of the one before, and a failure keeps the tables
-    downstream from being written. Without it, checks run alongside and are only reported.
+    With `alone`, only `tables` are written, and all others are read as they are stored. `bronze`
+    defaults to the lakehouse's own. A missing table is always built in full. Each table starts as
+    soon as its inputs are there. With `gate` it also waits for the checks upstream, and is skipped
+    if one fails. Without it, checks run alongside and are only reported.
     """
     warehouse, bronze = lake.warehouse, bronze or lake.bronze
-    wanted, waiting = with_upstream(tables), list(checks)
+    wanted = {name for name in with_upstream(tables) if name in tables or not alone}
+    readable = wanted | {name for name in TABLE_NAMES if alone and warehouse[name].exists()}
+    checks = [check for check in checks if check.table in wanted and check.reads <= readable]
+    writes: dict[str, Future] = {}
+    passes: dict[Check, Future] = {}
+
+    def are_there(names: set[str]) -> bool:
+        return all(writes[name].result() is not None for name in names & wanted)
 
     def refresh(name: str) -> int | None:
-        if name in SILVER:
-            return refresh_silver(warehouse, name, bronze, policy, full)
-        return refresh_model(warehouse, name, policy, full)
-
-    run_type = "full" if full else "incremental"
-    with lake.run_log.run("build", run_type) as run, background_jobs(lake.spark) as start:
-        built, checking = Built(run), []
-        for stage in STAGES:
-            built.skipped += [name for name in stage if name in wanted and built.blocks(name)]
-            due = [name for name in stage if name in wanted and name not in built.skipped]
-            built.upserted |= results_by_item(lake.spark, refresh, due)
-
-            if ready := [check for check in waiting if check.reads <= built.upserted.keys()]:
-                waiting = [check for check in waiting if check not in ready]
-                checking.append(start(run_checks, warehouse, ready))
-            if gate or stage is STAGES[-1]:
-                built.report = sum((job.result() for job in checking), Report())
-
-        if checks:
+        guards = [check for check in checks if gate and check.reads <= upstream_of(name)]
+        if not are_there(upstream_of(name)) or any(c in passes[c].result().failed for c in guards):
+            return None
+        with run.table(name, layer_of(name)) as share:
+            if name in SILVER:
+                share.rows_written = refresh_silver(warehouse, name, bronze, policy, full)
+            else:
+                share.rows_written = refresh_model(warehouse, name, policy, full)
+        return share.rows_written
+
+    def verify(sharing: list[Check]) -> Report:
+        return run_checks(warehouse, [check for check in sharing if are_there(check.reads)])
+
+    run_type, cursor = "full" if full else "incremental", IngestState.load(lake).last_batch_date
+    with lake.run_log.run("build", run_type, batch_date=cursor) as run:
+        with background_jobs(lake.spark, len(TABLE_NAMES) + len(checks)) as start:
+            for stage in STAGES:
+                writes.update({name: start(refresh, name) for name in stage if name in wanted})
+                for sharing in _passes_after(stage, checks):
+                    passes.update(dict.fromkeys(sharing, start(verify, sharing)))
+
+        built = Built(run)
+        built.report = sum((job.result() for job in dict.fromkeys(passes.values())), Report())
+        for name, job in writes.items():
+            if job.result() is None:
+                built.skipped.append(name)
+            else:
+                built.upserted[name] = job.result() if name in SILVER or name == FACT else None
+        if built.report.outcomes:
             built.report.announce()
         run.succeeded = not built.report.failed
         run.rows_written = sum(filter(None, built.upserted.values()))
         run.details = {
-            "upserted": built.upserted,
             "skipped": built.skipped,
             "failed_checks": [check.label for check in built.report.failed],
         }

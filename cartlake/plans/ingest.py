@@ -1,10 +1,10 @@
 """Append landing folders to bronze, following one folder cursor for all sources.
 
 The cursor is saved only after every append. A run that stops in between is simply run again:
-each bronze table remembers the folders it holds, so nothing is lost and nothing is doubled.
+each bronze table remembers the last folder it took, so nothing is lost and nothing is doubled.
 """
 
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 from datetime import date, datetime
 from enum import Enum
@@ -27,7 +27,7 @@ class Mode(Enum):
 
 
 class RefusedError(ValueError):
-    """The call did not state its intent. Nothing has been changed."""
+    """The call is unclear or would lose rows. Nothing has been changed."""
 
 
 @dataclass(frozen=True)
@@ -89,16 +89,20 @@ def pending_folders(
     return days
 
 
-def load_folders(
-    source: str, feed: Feed, folders: Sequence[str], table: Table, arrived_at: datetime
-) -> int:
-    """Append, in one write, those of a feed's folders that the table does not hold yet."""
-    held = table.snapshot().labels
-    labels = {folder: f"{source}/{folder}" for folder in folders}
-    missing = [folder for folder in folders if labels[folder] not in held]
+def _load_once(feed: Feed, folders: Sequence[str], table: Table, arrived_at: datetime) -> int:
+    """Append, in one write, those folders that an unfinished run has not appended already."""
+    taken = table.snapshot().marks.get("ingest", "")
+    missing = [folder for folder in folders if folder > taken]
     if not missing:
         return 0
-    return table.append(stamp(feed.read(missing), arrived_at), [labels[f] for f in missing])
+    return table.append(stamp(feed.read(missing), arrived_at), {"ingest": missing[-1]})
+
+
+def _landed_folders(landing: Landing) -> dict[str, set[str]]:
+    landed = results_by_item(landing.root.spark, lambda s: set(landing.feed(s).folders()), SOURCES)
+    if not any(landed.values()) and not landing.is_empty():
+        raise RefusedError(f"{landing.root.path} is not empty, but has no folder of any source.")
+    return landed
 
 
 def ingest(
@@ -111,7 +115,7 @@ def ingest(
     """Load the pending folders under one arrival stamp, then save the state and log the run.
 
     `full_refresh` first discards bronze and the saved state. Raises `RefusedError`, before
-    anything is changed, unless the modes state a clear intent.
+    any table is changed, unless the modes state a clear intent and landing can be recognised.
     """
     metadata = landing.metadata()
     mode = choose_mode(modes, metadata)
@@ -119,39 +123,68 @@ def ingest(
         run_type = "full" if mode is Mode.BACKFILL or full_refresh else "incremental"
 
     with lake.run_log.run("ingest", run_type) as run, batched_listing(lake.spark):
+        landed = _landed_folders(landing)
         if full_refresh:
             lake.discard_bronze()
         state = IngestState.load(lake)
-        feeds = {source: landing.feed(source) for source in SOURCES}
-        landed = results_by_item(lake.spark, lambda source: set(feeds[source].folders()), feeds)
-        available = set().union(*landed.values())
+        available, cursor = set().union(*landed.values()), state.last_batch_date
         folders = pending_folders(available, state, mode, metadata and metadata.cutoff)
         arrived_at = next_stamp(map(lake.bronze.table, SOURCES))
 
         def load(source: str) -> int:
             own = [folder for folder in folders if folder in landed[source]]
-            return load_folders(source, feeds[source], own, lake.bronze.table(source), arrived_at)
+            feed, table = landing.feed(source), lake.bronze.table(source)
+            with run.table(SOURCES[source].bronze_table, "bronze") as share:
+                share.rows_written = _load_once(feed, own, table, arrived_at) if own else 0
+            return share.rows_written
 
-        busy = [source for source in SOURCES if not landed[source].isdisjoint(folders)]
-        rows = dict.fromkeys(SOURCES, 0) | results_by_item(lake.spark, load, busy)
+        rows = results_by_item(lake.spark, load, SOURCES)
         result = Ingested(run, arrived_at, folders, rows)
         if folders:
             _state_after(result, state, lake).save(lake)
 
         run.rows_read = run.rows_written = sum(rows.values())
-        run.batch_date = date.fromisoformat(result.days[-1]) if result.days else None
+        run.batch_date = date.fromisoformat(result.days[-1]) if result.days else cursor
         run.details = {"mode": mode.value, "folders": folders, "rows": rows}
     return result
 
 
+def reload_folders(
+    lake: Lakehouse, landing: Landing, folders: Mapping[str, Sequence[str]]
+) -> Ingested:
+    """Append, whole and under a new stamp, folders that sources have delivered anew.
+
+    `folders` names them by source. Bronze keeps the earlier deliveries and the cursor stays. The
+    next build takes the reloaded rows like any other arrivals.
+    """
+    for source, own in folders.items():
+        if absent := set(own).difference(landing.feed(source).folders()):
+            raise RefusedError(f"Landing has no folder {min(absent)} of {source}.")
+    cursor = IngestState.load(lake).last_batch_date
+    arrived_at = next_stamp(map(lake.bronze.table, SOURCES))
+
+    def load(source: str) -> int:
+        with run.table(SOURCES[source].bronze_table, "bronze") as share:
+            rows = stamp(landing.feed(source).read(sorted(set(folders[source]))), arrived_at)
+            share.rows_written = lake.bronze.table(source).append(rows)
+        return share.rows_written
+
+    with lake.run_log.run("reload", "incremental", batch_date=cursor) as run:
+        with batched_listing(lake.spark):
+            rows = results_by_item(lake.spark, load, filter(folders.get, folders))
+        run.rows_read = run.rows_written = sum(rows.values())
+        run.details = {"folders": dict(folders)}
+    return Ingested(run, arrived_at, sorted(set().union(*folders.values())), rows)
+
+
 def _state_after(result: Ingested, before: IngestState, lake: Lakehouse) -> IngestState:
-    tables = {source: lake.bronze.table(source) for source in SOURCES}
-    updated = {source: table.snapshot().newest_time(UPDATED) for source, table in tables.items()}
+    written = {source: lake.bronze.table(source).snapshot() for source in SOURCES}
+    updated = {source: snapshot.newest_time(UPDATED) for source, snapshot in written.items()}
     days = result.days
     return IngestState(
         last_batch_date=date.fromisoformat(days[-1]) if days else before.last_batch_date,
         processed_folders=before.processed_folders + result.folders,
-        total_rows={source: table.count() for source, table in tables.items()},
+        total_rows={source: snapshot.rows for source, snapshot in written.items()},
         last_updated_at={source: str(moment) for source, moment in updated.items() if moment},
         last_run_id=result.run.run_id,
     )

@@ -56,8 +56,9 @@ def fact_rows(
     warehouse: Warehouse, items: DataFrame, order_ids: DataFrame, work: Folder
 ) -> DataFrame:
     """The fact rows of some silver lines, whose orders are all among `order_ids`."""
-    orders = warehouse[ORDERS].partners_of(order_ids, work)
-    return gold.fct_order_items(items, orders, warehouse[CUSTOMERS].partners_of(orders, work))
+    orders = warehouse[ORDERS].matching(order_ids, "order_id", work)
+    customers = warehouse[CUSTOMERS].matching(orders, "customer_id", work)
+    return gold.fct_order_items(items, orders, customers)
 
 
 def _replacing(keys: DataFrame, recomputed: DataFrame, work: Folder) -> Patch:

@@ -5,50 +5,60 @@ The incremental ones run three builds, at `cartlake.plans.history.BUILD_MOMENTS`
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cartlake.audits.restatement import table_totals
 from cartlake.lakehouse import Lakehouse
 from cartlake.models.silver import NEWEST_VERSION
 from cartlake.models.staging import register_staging_views
 from cartlake.models.warehouse import DAILY, FACT, ITEMS, QUARANTINE, TABLE_NAMES, layer_of
 from cartlake.operators.stacking import labelled
 from cartlake.plans.build import build
-from cartlake.plans.history import builds_as_of, warehouse_built_in_full, warehouse_built_in_steps
-from cartlake.plans.land import land_dump, landed_rows
+from cartlake.plans.history import (
+    AFTER_BACKFILL,
+    builds_as_of,
+    warehouse_built_in_full,
+    warehouse_built_in_steps,
+)
 from cartlake.plans.patches import on_days, touched_days
 from cartlake.plans.refresh import EXACT, Policy
 from cartlake.quality.suite import CHECKED_AT, build_checks
-from cartlake.schemas import DAILY_SOURCES, UPDATED
 from cartlake.session import results_by_item, small_frame
 from cartlake.sources.bronze import Bronze
-from cartlake.sources.dump import Dump, read_records
-from cartlake.storage.scratch import work_folder
 
-LATE_DAYS = 3
-
-
-def landing_late_order(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Land the dump with one old order sent again, and list what its late folder holds."""
-    dump = Dump.from_records(read_records(spark, data_dir))
-    landing = land_dump(dump, work_folder(spark, "landing"), late_days=LATE_DAYS)
-    late = landed_rows(landing, only=landing.feed("orders").folders()[-1:])
-    columns = ("_batch_id AS batch_id", "order_date", UPDATED)
-    clocks = labelled("table_name", {s: late[s].selectExpr(*columns) for s in DAILY_SOURCES})
-    return clocks.groupBy(*clocks.columns).count().withColumnRenamed("count", "row_count")
+# Repairs of a warehouse that has fallen behind: the tables of each call, and whether it is full.
+REPAIRS = (
+    ([DAILY], True),
+    ([ITEMS], False),
+    ([FACT], False),
+    (["silver_orders", "dim_date", FACT, DAILY], True),
+)
 
 
 def warehouse_full_build(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build all fourteen tables, and list each with the size and newest time it was stored with."""
+    """Build all fourteen tables, and list each with the size and newest time of its stored rows."""
     register_staging_views(Bronze.in_folder(spark, data_dir))
-    warehouse = warehouse_built_in_full(spark, data_dir)
+    totals = table_totals(warehouse_built_in_full(spark, data_dir))
     return small_frame(
         spark,
-        [
-            (name, layer_of(name), table.count(), table.snapshot().newest_time(UPDATED))
-            for name, table in warehouse.tables.items()
-        ],
+        [(name, layer_of(name), t.row_count, t.last_updated_at) for name, t in totals.items()],
         "table_name STRING, layer STRING, row_count BIGINT, last_updated_at TIMESTAMP_NTZ",
     )
 
 
+def build_selected_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All tables after each of the `REPAIRS`, which write their selection and nothing else."""
+    lake, bronze, rows = Lakehouse.scratch(spark), Bronze.in_folder(spark, data_dir), []
+    build(lake, bronze.as_of(AFTER_BACKFILL), full=True)
+    for number, (tables, full) in enumerate(REPAIRS, start=1):
+        build(lake, bronze, full=full, tables=tables, alone=True, checks=build_checks(CHECKED_AT))
+        totals = table_totals(lake.warehouse)
+        rows += [(number, name, name in tables, *own) for name, own in totals.items()]
+    schema = """
+        call_number INT, table_name STRING, built BOOLEAN, row_count BIGINT,
+        last_updated_at TIMESTAMP_NTZ, revenue DOUBLE
+    """
+    return small_frame(spark, rows, schema)
+
+
 def warehouse_incremental_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keys that each build upserted into each table, and the table's size afterwards."""
     lake, rows = Lakehouse.scratch(spark), []
@@ -109,7 +119,7 @@ def upsert_fact_with_parent_changes(spark: SparkSession, data_dir: str) -> DataF
 
 def upsert_dim_customer(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customer dimension, in which each build recomputes only the persons that it touched."""
-    name, policy = "dim_customer", Policy(always_patch=True)
+    name, policy = "dim_customer", Policy(patch=True)
     return warehouse_built_in_steps(spark, data_dir, name, policy=policy).read(name)
 
 
@@ -122,7 +132,7 @@ def refresh_daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """The days of daily sales that each build had to recompute, as stored after that build."""
     lake, bronze = Lakehouse.scratch(spark), Bronze.in_folder(spark, data_dir)
     warehouse, recomputed, fact_version = lake.warehouse, {}, 0
-    builds = builds_as_of(lake, bronze, tables=[DAILY], policy=Policy(always_patch=True))
+    builds = builds_as_of(lake, bronze, tables=[DAILY], policy=Policy(patch=True))
     for number, _ in enumerate(builds, start=1):
         days, daily = touched_days(warehouse, since=fact_version), warehouse.read(DAILY)
         recomputed[number] = daily if days is None else daily.where(on_days(days))

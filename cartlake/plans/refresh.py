@@ -1,7 +1,6 @@
 """Bring one stored table up to date. Every step can be repeated after a stop.
 
-Each function returns the number of keys that it upserted. The quarantine, the dimensions and daily
-sales give None, because whether they are patched or rewritten is only a matter of cost.
+Each function returns the keys that it upserted, or the rows of a table that it rewrote.
 """
 
 from collections.abc import Sequence
@@ -10,17 +9,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from cartlake.models.silver import NEWEST_VERSION, SILVER
-from cartlake.models.warehouse import FACT, ITEMS, MODELS, Warehouse
+from cartlake.models.warehouse import FACT, ITEMS, Warehouse
 from cartlake.operators.latest import outranking
-from cartlake.plans.patches import PATCHES, Versions, fact_rows
+from cartlake.plans.patches import PATCHES, fact_rows
 from cartlake.sources.bronze import Bronze
 from cartlake.storage.scratch import temporary_folder
 
-# A patch takes more steps than a rewrite. It pays from this many input rows on, and as long as
-# no more than this share of them has changed.
-PATCH_MIN_ROWS = 1_500_000
-PATCH_SHARE = 0.02
-
 
 @dataclass(frozen=True)
 class Policy:
@@ -31,21 +25,22 @@ class Policy:
         on how arrivals were split into builds.
     follow_parents: By default only the arrival of a line refreshes its fact row. With this, a
         changed or late order or customer does too, and a line that turns bad leaves the fact.
-    always_patch: By default the quarantine, the dimensions and daily sales are patched only
-        when little of a large input has changed, and rewritten otherwise. The rows are the same.
+    patch: By default the quarantine, the dimensions and daily sales are rewritten. With this,
+        only their touched keys are recomputed, which pays when little of a large warehouse
+        changes. The rows are the same.
     """
 
     precedence: tuple[str, ...] | None = None
     follow_parents: bool = False
-    always_patch: bool = False
+    patch: bool = False
 
 
-# The cheapest build: the latest load wins, and the fact follows order lines only.
+# The latest load wins, and the fact follows order lines only.
 BY_ARRIVAL = Policy()
 # Every build equals a full rebuild, except that a changed translation waits for its products.
-EXACT = Policy(precedence=NEWEST_VERSION, follow_parents=True)
+EXACT = Policy(precedence=NEWEST_VERSION, follow_parents=True, patch=True)
 
-POLICIES = {"arrival": BY_ARRIVAL, "exact": EXACT}
+POLICIES = {"arrival": BY_ARRIVAL, "patch": Policy(patch=True), "exact": EXACT}
 
 
 def upsert_silver(
@@ -61,7 +56,7 @@ def upsert_silver(
         return table.upsert(model.current(raw, bronze, precedence or NEWEST_VERSION))
     versions = model.finish(model.versions(raw), bronze)
     with temporary_folder(warehouse.spark, "upsert") as work:
-        rivals = table.partners_of(versions, work)
+        rivals = table.matching(versions, model.key, work)
         return table.upsert(outranking(versions, rivals, model.key, precedence))
 
 
@@ -80,40 +75,28 @@ def refresh_silver(
     return 0 if raw is None else upsert_silver(warehouse, name, raw, bronze, policy.precedence)
 
 
-def refresh_model(
-    warehouse: Warehouse, name: str, policy: Policy, full: bool = False
-) -> int | None:
-    """Update a table that is made from other stored tables, unless none of them has changed."""
-    if name != FACT:
-        _catch_up(warehouse, name, full, policy.always_patch)
-        return None
-    if full or policy.follow_parents or not warehouse[FACT].exists():
-        return _catch_up(warehouse, FACT, full, always_patch=True)
-    return _upsert_arrived_lines(warehouse)
+def refresh_model(warehouse: Warehouse, name: str, policy: Policy, full: bool = False) -> int:
+    """Update a table that is made from other stored tables."""
+    incremental = not full and warehouse[name].exists()
+    if incremental and name == FACT and not policy.follow_parents:
+        return _upsert_arrived_lines(warehouse)
+    return _catch_up(warehouse, name, may_patch=incremental and (policy.patch or name == FACT))
 
 
-def _catch_up(warehouse: Warehouse, name: str, full: bool, always_patch: bool) -> int:
-    """Make a table equal its definition over the stored inputs. Returns the keys written."""
-    table, model = warehouse[name], MODELS[name]
+def _catch_up(warehouse: Warehouse, name: str, may_patch: bool) -> int:
+    """Make a table equal its definition over the stored inputs."""
+    table, model = warehouse[name], warehouse.models[name]
     inputs = {parent: warehouse[parent].snapshot().version for parent in model.inputs}
-    seen = {} if full else table.snapshot().inputs
+    seen = table.snapshot().marks if may_patch and name in PATCHES else {}
     if seen == inputs:
         return 0
-    if seen and name in PATCHES and (always_patch or _little_changed(warehouse, seen)):
+    if seen:
         with temporary_folder(warehouse.spark, "patch") as work:
             if patch := PATCHES[name](warehouse, seen, work):
                 return table.upsert(patch.rows, patch.removed, inputs)
     return table.overwrite(model.rows(warehouse), inputs)
 
 
-def _little_changed(warehouse: Warehouse, seen: Versions) -> bool:
-    return all(
-        warehouse[name].snapshot().stored_rows >= PATCH_MIN_ROWS
-        and warehouse[name].share_changed_since(version) <= PATCH_SHARE
-        for name, version in seen.items()
-    )
-
-
 def _upsert_arrived_lines(warehouse: Warehouse) -> int:
     items = warehouse[ITEMS].arrivals(after=warehouse[FACT].watermark())
     if items is None:

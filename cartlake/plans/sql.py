@@ -9,7 +9,6 @@ from collections.abc import Callable
 from cartlake.models import sql as models
 from cartlake.models.sql import on_warehouse, over, time, union
 from cartlake.quality.sql import OUTCOMES, SECOND_TABLES
-from cartlake.sources.sql import DATED_ORDERS, dated_children
 
 _ARRIVAL = time("_ingested_at")
 _HORIZONS = {1: "2018-07-02", 2: "2018-09-01", 3: "infinity"}
@@ -132,22 +131,45 @@ GATED_BUILD = on_warehouse(
 )
 
 
-def _resent(source: str) -> str:
-    link = "customer_id" if source == "customers" else "order_id"
-    rows = "dated_orders" if source == "orders" else f"({dated_children(source)})"
-    return f"""
-        SELECT '{source}' AS table_name, (last_day + 1)::VARCHAR AS batch_id, order_date,
-               last_day + INTERVAL 36 HOUR AS updated_at, count(*) AS row_count
-        FROM {rows} JOIN late_order USING ({link}, order_date) GROUP BY last_day, order_date"""
-
-
-RESENT_ORDER = models.using(
-    union(map(_resent, models.DAILY)),
-    dated_orders=DATED_ORDERS,
-    late_order="""
-        SELECT order_id, customer_id, order_date, last_day
-        FROM (SELECT *, min(order_date) OVER () AS first_day, max(order_date) OVER () AS last_day
-              FROM dated_orders)
-        WHERE order_id IS NOT NULL AND order_date IN (last_day - 3, first_day)
-        ORDER BY order_date DESC, order_id, customer_id NULLS FIRST LIMIT 1""",
-)
+def _repaired_tables() -> str:
+    """`stored` follows which relation each table equals while the repairs go on."""
+    stored = {f"silver_{source}": f"{source}_1" for source in models.REDUCTIONS} | {
+        "silver_quarantine_order_items": f"({models.quarantined('order_items_1')})",
+        "dim_customer": f"({models.persons('customers_1')})",
+        "dim_product": f"({models.categorized('products_1')})",
+        "dim_date": f"({models.calendar('orders_1')})",
+        "fct_order_items": "fact_1",
+    }
+    calls = [
+        {"fct_daily_sales": f"({models.daily('fact_1')})"},
+        {"silver_order_items": "order_items_2"},
+        {"fct_order_items": "fact_2"},
+        {
+            "silver_orders": "all_orders",
+            "dim_date": f"({models.calendar('all_orders')})",
+            "fct_order_items": "whole_fact",
+            "fct_daily_sales": f"({models.daily('whole_fact')})",
+        },
+    ]
+    early = f"WHERE {_ARRIVAL} < TIMESTAMP '{_HORIZONS[1]}'"
+    states = incremental_states(2, lambda s, n: f"(FROM bronze_{s} {early if n == 1 else ''})")
+    lines = f"(FROM order_items_2 WHERE {_after_watermark('_ingested_at', 'fact', 2)})"
+    states["fact_2_new"] = models.sold(lines, "orders_1", "customers_1")
+    states["all_orders"] = models.current_orders()
+    states["whole_fact"] = models.sold("order_items_2", "all_orders", "customers_1")
+    revenues = {"fct_order_items": "price", "fct_daily_sales": "revenue"}
+    selects = []
+    for number, written in enumerate(calls, start=1):
+        stored |= written
+        for table, rows in stored.items():
+            newest = "NULL" if table in ("dim_date", "fct_daily_sales") else "max(updated_at)"
+            revenue = f"coalesce(sum({revenues[table]}), 0)" if table in revenues else "NULL"
+            selects.append(
+                f"""SELECT {number} AS call_number, '{table}' AS table_name,
+                           {table in written} AS built, count(*) AS row_count,
+                           {newest} AS last_updated_at, {revenue} AS revenue FROM {rows}"""
+            )
+    return over(states, union(selects))
+
+
+REPAIRED_TABLES = _repaired_tables()

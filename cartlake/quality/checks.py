@@ -20,6 +20,10 @@ from cartlake.operators.stacking import labelled
 from cartlake.storage.run_log import utc_now
 
 
+class DeclarationError(ValueError):
+    """A check is declared in a way that cannot be understood."""
+
+
 @dataclass(frozen=True)
 class Check(ABC):
     """A check of one column, or of a whole table if `column` is empty.
@@ -232,8 +236,8 @@ class Fresh(Check):
 
 @dataclass(frozen=True, kw_only=True)
 class RowCountBetween(Check):
-    low: int
-    high: int
+    low: float
+    high: float
 
     name = "row_count"
 

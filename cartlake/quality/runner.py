@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cartlake.models.warehouse import Tables
 from cartlake.operators.stacking import union_all
-from cartlake.quality.checks import Check
+from cartlake.quality.checks import Check, DeclarationError
 from cartlake.session import in_parallel, small_frame
 from cartlake.storage.tables import MissingTableError
 
@@ -79,7 +79,7 @@ def tables_read(checks: Iterable[Check]) -> set[str]:
     return {table for check in checks for table in check.reads}
 
 
-def _by_scan(checks: Iterable[Check]) -> list[list[Check]]:
+def by_scan(checks: Iterable[Check]) -> list[list[Check]]:
     groups = defaultdict(list)
     for check in checks:
         groups[check.scan_id].append(check)
@@ -97,7 +97,7 @@ def _one_pass(tables: Tables, sharing: Sequence[Check]) -> DataFrame:
 
 def findings(tables: Tables, checks: Iterable[Check]) -> DataFrame:
     """One row per check with its findings as columns, for checks that have the same findings."""
-    passes = (_one_pass(tables, sharing) for sharing in _by_scan(checks))
+    passes = (_one_pass(tables, sharing) for sharing in by_scan(checks))
     return union_all(row.selectExpr("inline(array(*))") for row in passes)
 
 
@@ -107,12 +107,12 @@ def run_checks(tables: Tables, checks: Sequence[Check]) -> Report:
     def run(sharing: list[Check]) -> list[Outcome]:
         try:
             found = _one_pass(tables, sharing).first()
-        except (MissingTableError, AnalysisException) as error:
+        except (MissingTableError, DeclarationError, AnalysisException) as error:
             if len(sharing) > 1:
                 return [outcome for check in sharing for outcome in run([check])]
             return [Outcome(sharing[0], False, {}, error=str(error).splitlines()[0])]
         return [Outcome(c, row.passed, row.asDict()) for c, row in zip(sharing, found, strict=True)]
 
-    passes = in_parallel(tables.spark, run, _by_scan(checks))
+    passes = in_parallel(tables.spark, run, by_scan(checks))
     outcomes = {outcome.check: outcome for outcomes in passes for outcome in outcomes}
     return Report(tuple(outcomes[check] for check in checks))

@@ -68,9 +68,11 @@ def batched_listing(spark: SparkSession) -> AbstractContextManager:
 
 
 @contextmanager
-def background_jobs(spark: SparkSession) -> Iterator[Callable[..., Future]]:
+def background_jobs(
+    spark: SparkSession, threads: int = MAX_CONCURRENT_JOBS
+) -> Iterator[Callable[..., Future]]:
     """Yield a function that starts `work(*args)` on another thread. The block waits for all."""
-    with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
+    with ThreadPoolExecutor(threads) as pool:
         # Wrapped once per job: each needs its own copy of the caller's job group and tags.
         yield lambda work, *args: pool.submit(inheritable_thread_target(spark)(work), *args)
 

@@ -1,10 +1,14 @@
 """The landing zone: Parquet files as the sources delivered them, one folder per day.
 
-    <root>/landing/<source>.parquet/batch=<yyyy-MM-dd>/     daily sources
-    <root>/landing/_reference/<source>.parquet/             the other sources
+    <root>/landing/<yyyy-MM-dd>/<source>.parquet            daily sources, as they deliver
+    <root>/landing/<source>.parquet/batch=<yyyy-MM-dd>/     or as Spark partitions them
+    <root>/landing/_reference/<source>.parquet              the other sources
     <root>/landing/_meta.json                               the backfill cutoff
+
+A `<source>.parquet` may be one file or a folder of parts.
 """
 
+import logging
 import re
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
@@ -12,18 +16,28 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cartlake.functions.casts import as_day
 from cartlake.schemas import REFERENCE_FOLDER, SOURCES
 from cartlake.storage.editions import current_edition
 from cartlake.storage.files import Folder
 
+log = logging.getLogger(__name__)
+
 LANDING_PATH = "landing"
 METADATA_FILE = f"{LANDING_PATH}/_meta.json"
 
 # Files copied in late may carry old times, and a stream would by default pass them over.
 ANY_FILE_AGE = {"maxFileAge": "36500d"}
 
-_DAY_FOLDER = re.compile(r"batch=(\d{4}-\d\d-\d\d)")
-_SOURCE_FILE = "_metadata.file_path AS _source_file"
+_ANY_DAY = "????-??-??"
+_DAY_OF_FILE = "regexp_extract(_metadata.file_path, '[/=](....-..-..)/[^/]+(/[^/]+)?$')"
+
+
+def _is_day(name: str) -> bool:
+    try:
+        return date.fromisoformat(name).isoformat() == name
+    except ValueError:
+        return False
 
 
 @dataclass(frozen=True)
@@ -40,35 +54,53 @@ class LandingMetadata:
 class Feed:
     """One source's files in landing. Without a declared schema, that of the files is used."""
 
-    location: Folder
+    zone: Folder
+    file_name: str
     daily: bool
     schema: str | None
 
+    @property
+    def location(self) -> Folder:
+        return self.zone / self.file_name
+
     def folders(self) -> list[str]:
-        """The landing folders that hold files of this source, in order."""
+        """The landing folders that hold files of this source, in order.
+
+        A folder named like a day that does not exist is reported and passed over.
+        """
         if not self.daily:
             return [REFERENCE_FOLDER] if self.location.exists() else []
-        return [m[1] for m in map(_DAY_FOLDER.fullmatch, self.location.names()) if m]
+        partitions = (re.fullmatch("batch=(.*)", name) for name in self.location.names())
+        names = {found[1] for found in partitions if found} | self._delivered()
+        days = set(filter(_is_day, names))
+        for name in sorted(names - days):
+            log.warning("Passing over %s of %s, which is no day", name, self.location.path)
+        return sorted(days)
 
     def read(self, folders: Sequence[str]) -> DataFrame:
-        """The rows of some folders, with `_source_file` and `_batch_id`. No other is listed."""
-        reader = self.location.spark.read
-        if self.schema:
-            reader = reader.schema(self._file_schema)
-        else:
-            reader = reader.option("mergeSchema", True)
+        """The rows of some folders, with `_source_file` and `_batch_id`."""
+        reader = self.zone.spark.read
+        reader = reader.schema(self.schema) if self.schema else reader.option("mergeSchema", True)
         if not self.daily:
             return self._with_origin(reader.parquet(self.location.path))
-        paths = [f"{self.location.path}/batch={folder}" for folder in folders]
-        return self._with_origin(reader.option("basePath", self.location.path).parquet(*paths))
+        delivered = self._delivered()
+        paths = [f"{self.zone.path}/{day}/{self.file_name}" for day in folders if day in delivered]
+        paths += [
+            f"{self.location.path}/batch={day}"
+            for day in folders
+            if day not in delivered or self.location.exists(f"batch={day}")
+        ]
+        return self._with_origin(reader.parquet(*paths))
 
     def stream(self, files_per_batch: int) -> DataFrame:
         """All present and future rows as a stream, with `_source_file` and `_batch_id`."""
-        # A stream may start before the source has delivered anything.
-        self.location.create()
-        reader = self.location.spark.readStream.schema(self._file_schema)
+        layouts = [f"{_ANY_DAY}/{self.file_name}", f"{self.file_name}/batch={_ANY_DAY}"]
+        # Given a pattern, a stream may start before the source has delivered anything.
+        pattern = f"{self.zone.path}/{{{','.join(layouts) if self.daily else self.file_name}}}"
+        reader = self.zone.spark.readStream.schema(self.schema)
         reader = reader.options(maxFilesPerTrigger=files_per_batch, **ANY_FILE_AGE)
-        return self._with_origin(reader.parquet(self.location.path))
+        rows = self._with_origin(reader.parquet(pattern))
+        return rows.where(f"{as_day('_batch_id')} IS NOT NULL") if self.daily else rows
 
     def write(self, rows: DataFrame) -> None:
         """Add rows. Those of a daily source go to the day in their `batch` column, if any."""
@@ -79,14 +111,12 @@ class Feed:
         by_day = rows.where("batch IS NOT NULL").hint("rebalance", "batch")
         by_day.write.partitionBy("batch").mode("append").parquet(self.location.path)
 
-    @property
-    def _file_schema(self) -> str:
-        return f"{self.schema}, batch STRING" if self.daily else self.schema
+    def _delivered(self) -> set[str]:
+        return {path.split("/")[-2] for path in self.zone.glob(f"{_ANY_DAY}/{self.file_name}")}
 
     def _with_origin(self, rows: DataFrame) -> DataFrame:
-        if self.daily:
-            return rows.selectExpr("* EXCEPT (batch)", _SOURCE_FILE, "string(batch) AS _batch_id")
-        return rows.selectExpr("*", _SOURCE_FILE, f"'{REFERENCE_FOLDER}' AS _batch_id")
+        folder = _DAY_OF_FILE if self.daily else f"'{REFERENCE_FOLDER}'"
+        return rows.selectExpr("*", "_metadata.file_path AS _source_file", f"{folder} AS _batch_id")
 
 
 def default_location(source: str) -> tuple[str, str]:
@@ -109,7 +139,13 @@ class Landing:
     def feed_at(self, source: str, path: str, file_name: str, daily: bool) -> Feed:
         """A source at a location of its own. It need not be one of the declared nine."""
         schema = SOURCES[source].landing_schema if source in SOURCES else None
-        return Feed(self.root / path / file_name, daily, schema)
+        return Feed(self.root / path, file_name, daily, schema)
+
+    def is_empty(self) -> bool:
+        """Whether nothing but the metadata and the sources' empty partitioned folders is there."""
+        entries = [*self.root.names(), *(self.root / LANDING_PATH).names()]
+        expected = {*METADATA_FILE.split("/"), *(default_location(source)[1] for source in SOURCES)}
+        return all(name in expected or name.startswith(".") for name in entries)
 
     def metadata(self) -> LandingMetadata | None:
         if not self.root.exists(METADATA_FILE):

@@ -44,12 +44,19 @@ class Folder:
         """The sorted names of the folder's entries; none if the folder is missing."""
         if not self.exists():
             return []
+        paths = self._paths(self._fs.listStatus(self._entry()))
+        return sorted(path.rpartition("/")[2] for path in paths)
+
+    def glob(self, pattern: str) -> list[str]:
+        """The full paths of the entries below the folder that match a pattern."""
+        statuses = self._fs.globStatus(self._entry(pattern))
+        return self._paths(statuses) if statuses else []
+
+    def _paths(self, statuses) -> list[str]:
         # Joined inside the JVM: fetching hundreds of entries one by one takes far longer.
         jvm = self.spark._jvm
-        statuses = self._fs.listStatus(self._entry())
         paths = getattr(jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(statuses)
-        listing = getattr(jvm, "scala.Predef").genericWrapArray(paths).mkString("\n")
-        return sorted(line.rpartition("/")[2] for line in listing.splitlines())
+        return getattr(jvm, "scala.Predef").genericWrapArray(paths).mkString("\n").splitlines()
 
     def read_json(self, name: str) -> dict:
         stream = self._fs.open(self._entry(name))
@@ -58,12 +65,12 @@ class Folder:
         finally:
             stream.close()
 
-    def create_json(self, name: str, record: dict) -> None:
+    def create_json(self, name: str, record: dict, indent: int | None = None) -> None:
         """Create a file that appears whole or not at all. An existing file is never replaced."""
         draft, target = self._entry(f".draft-{uuid.uuid4().hex}"), self._entry(name)
         stream = self._fs.create(draft, False)
         try:
-            stream.write(bytearray(json.dumps(record, default=str) + "\n", "utf-8"))
+            stream.write(bytearray(json.dumps(record, default=str, indent=indent) + "\n", "utf-8"))
         finally:
             stream.close()
         if self._fs.exists(target) or not self._fs.rename(draft, target):

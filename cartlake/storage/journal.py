@@ -4,7 +4,7 @@ import json
 
 from cartlake.storage.files import Folder
 
-_REMEMBERED_RECORDS = 3
+_REMEMBERED_RECORDS = 10_000
 
 
 class Journal:
@@ -52,4 +52,6 @@ class Journal:
 
     def _remember(self, version: int, record: dict) -> None:
         """A saved record never changes, so it need not be read again."""
-        self._recent = dict([*self._recent.items(), (version, record)][-_REMEMBERED_RECORDS:])
+        if len(self._recent) >= _REMEMBERED_RECORDS:
+            self._recent = {}
+        self._recent[version] = record

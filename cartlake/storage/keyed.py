@@ -1,15 +1,14 @@
-"""Upserts by key on plain Parquet.
+"""Upserts by key on plain Parquet, the same way at every size.
 
 Re-sent orders are spread over the whole history, so an upsert that rewrote the touched files or
-partitions would rewrite nearly all of a large table every day. Instead, upserted rows go to an
-*overlay* folder that hides the older rows of the same keys, and are folded in now and then.
-
-Readers hide those rows with an anti-join. Spark broadcasts the keys of small overlays. Once they
-outgrow that, a very large table is folded into buckets, after which only its overlays are shuffled.
+partitions would rewrite nearly all of a large table every day. Instead, a table is a base folder
+and one folder of the rows changed since. Readers combine the two with one anti-join, and only
+`compact` merges them.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Mapping
 from dataclasses import replace
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,27 +16,12 @@ from pyspark.sql import functions as F
 from cartlake.operators.joins import lookup
 from cartlake.operators.latest import latest_by_key
 from cartlake.operators.stacking import union_all
-from cartlake.storage.buckets import read_bucketed, write_bucketed
+from cartlake.schemas import ARRIVED
 from cartlake.storage.files import Folder
 from cartlake.storage.scratch import materialize
-from cartlake.storage.snapshots import Part, Snapshot, part_measures
+from cartlake.storage.snapshots import Snapshot, clock
 from cartlake.storage.tables import Table
 
-# An upsert rewrites a table or overlay of up to this many rows, which spares its readers a join.
-SMALL_TABLE_ROWS = 20_000
-
-# Above this many rows, a table's keys are too many for Spark to broadcast.
-LARGE_TABLE_ROWS = 250_000
-
-# This many overlays are merged into one, or into the table once they hold this share of its rows.
-MAX_OVERLAYS = 3
-FOLD_SHARE = 0.1
-
-# A join reads each bucket in one task, so a table is bucketed only once it fills many of them.
-BUCKET_ROWS = 2_000_000
-MIN_BUCKETS = 16
-MAX_BUCKETS = 100_000
-
 Narrowing = Callable[[DataFrame], DataFrame]
 
 
@@ -51,67 +35,57 @@ class KeyedTable(Table):
         self.key = key
         self._nullable_key = nullable_key
 
+    def parts(self, snapshot: Snapshot) -> Iterator[Snapshot]:
+        """The changes, if there are any, and the base."""
+        versions = dict.fromkeys([snapshot.version, snapshot.since])
+        return map(self.snapshot, versions if snapshot.folder else ())
+
+    def watermark(self) -> datetime | None:
+        """Needs a scan only if the newest row of the base may have been replaced or removed."""
+        now = self.snapshot()
+        newest = now.newest_time(ARRIVED)
+        if not self.snapshot(now.since).has_arrivals(newest or datetime.min):
+            return newest
+        rows = self.read()
+        return rows.selectExpr(f"max({clock(rows, ARRIVED)})").first()[0]
+
+    def append(self, rows: DataFrame, marks: Mapping | None = None) -> int:
+        """Add rows, which replace any of the same key."""
+        return self.upsert(rows, marks=self.snapshot().marks | dict(marks or {}))
+
     def upsert(
-        self,
-        rows: DataFrame,
-        removed: DataFrame | None = None,
-        inputs: dict[str, int] | None = None,
+        self, rows: DataFrame, removed: DataFrame | None = None, marks: Mapping | None = None
     ) -> int:
         """Insert or replace `rows`, and drop the keys in `removed`. No key may come twice.
 
-        Returns the number of keys written. The work grows with the changes, not the table.
+        Returns the number of keys written. The work grows with the changes since the last
+        compaction, not with the table.
         """
-        stored, inputs = self.snapshot(), inputs or {}
-        if not stored.all_parts:
-            return self.overwrite(rows, inputs)
-        before = self._folded(stored) if self._fold_is_due(stored) else stored
-        untouched, version = _left_untouched(before), before.version + 1
-
+        before, marks = self.snapshot(), dict(marks or {})
+        if not before.folder:
+            return self.overwrite(rows, marks)
+        version = before.version + 1
         changes = _as_changes(rows, version)
         if removed is not None:
             changes = union_all([changes, _as_changes(removed.select(self.key), version, False)])
-        absorbed = [self._scan(part) for part in before.overlays[len(untouched.overlays) :]]
-        if before.parts != untouched.parts:
-            absorbed.append(_as_changes(self._scan(*before.parts), before.overlays_since))
-        if absorbed:
-            changes = latest_by_key(union_all([changes, *absorbed]), [self.key], ["_version"])
-        overlay, written = self._write(changes, version, counting=f"_version = {version}")
-
+        if _holds_changes(before):
+            both = union_all([changes, self._scan([before])])
+            changes = latest_by_key(both, [self.key], ["_version"])
+        written, count = self._write(changes, version, counting=f"_version = {version}")
         # Without a new version, the tables made from this one know that they are still current.
-        if written or before != stored or inputs != stored.inputs:
-            overlays, total = (*untouched.overlays, overlay), before.upserted_keys + written
-            self._publish(
-                Snapshot(version, untouched.parts, overlays, before.overlays_since, inputs, total)
-            )
-        return written
+        if count or marks != before.marks:
+            self._publish(replace(written, since=before.since, marks=marks))
+        return count
 
     def matching(self, others: DataFrame, column: str, work: Folder) -> DataFrame:
         """The rows whose `column` occurs in `others`.
 
-        For a large table the values are first stored in `work`. Spark then knows their size, and
-        as long as that allows a broadcast, the table is scanned but not shuffled.
+        The values are first stored in `work`. Spark then knows their size, and as long as that
+        allows a broadcast, the table is scanned but not shuffled.
         """
-        values = others.select(column).distinct()
-        wanted = materialize(values, work) if self._is_large() else values
-
-        def narrow(rows: DataFrame) -> DataFrame:
-            if column == self.key:
-                return self._join_keys(rows, wanted, "left_semi")
-            return lookup(rows, wanted, column, "left_semi")
-
-        return self._rows(self._stored(), narrow)
-
-    def partners_of(self, others: DataFrame, work: Folder) -> DataFrame:
-        """What a join with `others` on the key needs of the table. Only a large one is narrowed."""
-        return self.matching(others, self.key, work) if self._is_large() else self.read()
-
-    def share_changed_since(self, version: int) -> float:
-        """Roughly the share of the table's rows that changed after `version`, without a scan."""
-        now = self.snapshot()
-        if version < now.overlays_since:
-            return 1.0
-        upserted = now.upserted_keys - self.snapshot(version).upserted_keys
-        return upserted / max(now.stored_rows, 1)
+        wanted = materialize(others.select(column).distinct(), work)
+        parts = self._stored_parts()
+        return self._rows(parts, lambda rows: lookup(rows, wanted, column, "left_semi"))
 
     def upserted_since(self, version: int) -> DataFrame | None:
         """The rows upserted after `version`.
@@ -123,69 +97,33 @@ class KeyedTable(Table):
 
     def changed_since(self, version: int) -> DataFrame | None:
         """The old and the new rows of the keys changed after `version`; None if unknown."""
-        changes, before = self._changes_since(version), self.snapshot(version)
-        if changes is None or not all(self.folder.exists(p.folder) for p in before.all_parts):
+        changes, before = self._changes_since(version), list(self.parts(self.snapshot(version)))
+        if changes is None or not all(self.folder.exists(part.folder) for part in before):
             return None
         old = self._rows(before, lambda rows: self._join_keys(rows, changes, "left_semi"))
         return old.unionByName(_kept(changes))
 
-    def _is_large(self) -> bool:
-        return self.snapshot().stored_rows > LARGE_TABLE_ROWS
-
-    def _buckets_for(self, rows: int) -> int:
-        buckets = min(rows // BUCKET_ROWS, MAX_BUCKETS)
-        return buckets if buckets >= MIN_BUCKETS and not self._nullable_key else 0
-
-    def _fold_is_due(self, snapshot: Snapshot) -> bool:
-        changed_rows = snapshot.stored_rows - snapshot.base_rows
-        lacks_buckets = self._buckets_for(snapshot.base_rows) and not snapshot.parts[0].buckets
-        if lacks_buckets and changed_rows > LARGE_TABLE_ROWS:
-            return True
-        crowded = len(snapshot.overlays) >= MAX_OVERLAYS
-        return crowded and changed_rows > FOLD_SHARE * snapshot.base_rows
-
-    def _write_folded(self, before: Snapshot) -> Part:
-        buckets = self._buckets_for(before.stored_rows)
-        if not buckets:
-            return super()._write_folded(before)
-        rows, target = self._rows(before), self._new_folder(before.version + 1)
-        write_bucketed(rows, target, self.key, buckets, self._sorted_by or self.key)
-        written = self.folder.spark.read.schema(rows.schema).parquet(target.path)
-        measured = written.selectExpr(*part_measures(written)).first().asDict()
-        return replace(Part.measured(target.name, rows, measured), buckets=buckets)
-
-    def _scan(self, *parts: Part) -> DataFrame:
-        match parts:
-            case [part] if part.buckets:
-                return read_bucketed(self.folder / part.folder, part.schema, self.key, part.buckets)
-        return super()._scan(*parts)
-
     def _changes_since(self, version: int) -> DataFrame | None:
-        snapshot = self._stored()
-        if version < snapshot.overlays_since:
+        newest = self._stored_parts()[0]
+        if version < newest.since:
             return None
-        later = [part for part in snapshot.overlays if part.folder >= self._prefix(version + 1)]
-        if not later:
-            return _as_changes(self.read(), version).where("false")
-        return union_all(self._last_changes(later)).where(f"_version > {version}")
-
-    def _rows(self, snapshot: Snapshot, narrow: Narrowing = lambda rows: rows) -> DataFrame:
-        layers = [_kept(changes) for changes in self._last_changes(snapshot.overlays, narrow)]
-        if snapshot.parts:
-            layers.insert(0, self._beneath(snapshot.overlays, narrow(self._scan(*snapshot.parts))))
-        return union_all(layers)
-
-    def _last_changes(
-        self, overlays: Sequence[Part], narrow: Narrowing = lambda rows: rows
-    ) -> list[DataFrame]:
-        return [
-            self._beneath(overlays[position + 1 :], narrow(self._scan(overlay)))
-            for position, overlay in enumerate(overlays)
-        ]
-
-    def _beneath(self, overlays: Sequence[Part], rows: DataFrame) -> DataFrame:
-        """The rows that none of the overlays hides."""
-        return self._join_keys(rows, self._scan(*overlays), "left_anti") if overlays else rows
+        rows = self._scan([newest])
+        changes = rows if _holds_changes(newest) else _as_changes(rows, newest.version)
+        return changes.where(f"_version > {version}")
+
+    def _recent_parts(self, after: datetime) -> list[Snapshot]:
+        """Changes that arrived earlier are still needed to hide recent rows of the base."""
+        parts = list(self.parts(self.snapshot()))
+        while parts and not parts[-1].has_arrivals(after):
+            parts.pop()
+        return parts
+
+    def _rows(self, parts: list[Snapshot], narrow: Narrowing = lambda rows: rows) -> DataFrame:
+        newest, *base = (self._scan([part]) for part in parts)
+        if not _holds_changes(parts[0]):
+            return narrow(newest)
+        unchanged = [self._join_keys(narrow(rows), newest, "left_anti") for rows in base]
+        return union_all([*unchanged, narrow(_kept(newest))])
 
     def _join_keys(self, rows: DataFrame, other: DataFrame, how: str) -> DataFrame:
         keys = other.selectExpr(f"{self.key} AS _other_key")
@@ -193,13 +131,8 @@ class KeyedTable(Table):
         return rows.join(keys, F.expr(f"{self.key} {equals} _other_key"), how)
 
 
-def _left_untouched(snapshot: Snapshot) -> Snapshot:
-    """The folders that the next upsert does not absorb into its overlay."""
-    if snapshot.stored_rows <= SMALL_TABLE_ROWS:
-        return replace(snapshot, parts=(), overlays=())
-    if snapshot.overlays and snapshot.overlays[-1].rows <= SMALL_TABLE_ROWS:
-        return replace(snapshot, overlays=snapshot.overlays[:-1])
-    return snapshot if len(snapshot.overlays) < MAX_OVERLAYS else replace(snapshot, overlays=())
+def _holds_changes(part: Snapshot) -> bool:
+    return part.version > part.since
 
 
 def _as_changes(rows: DataFrame, version: int, kept: bool = True) -> DataFrame:

@@ -16,7 +16,10 @@ from cartlake.storage.files import Folder
 SCHEMA = """
     run_id STRING, job STRING, run_type STRING, table_name STRING, batch_date DATE,
     rows_read BIGINT, rows_written BIGINT, succeeded BOOLEAN, duration_seconds DOUBLE,
-    started_at TIMESTAMP_NTZ, finished_at TIMESTAMP_NTZ, details STRING
+    started_at TIMESTAMP_NTZ, finished_at TIMESTAMP_NTZ, details STRING,
+    tables ARRAY<STRUCT<
+        table_name: STRING, layer: STRING, rows_written: BIGINT, succeeded: BOOLEAN,
+        started_at: TIMESTAMP_NTZ, finished_at: TIMESTAMP_NTZ, duration_seconds: DOUBLE>>
 """
 
 
@@ -25,6 +28,19 @@ def utc_now() -> datetime:
     return datetime.now(UTC).replace(tzinfo=None)
 
 
+@dataclass
+class TableRun:
+    """One table's share of a run."""
+
+    table_name: str
+    layer: str
+    started_at: str
+    finished_at: str | None = None
+    duration_seconds: float = 0.0
+    rows_written: int = 0
+    succeeded: bool = False
+
+
 @dataclass
 class Run:
     """One run of a job. The job fills in what it did while it runs."""
@@ -39,6 +55,20 @@ class Run:
     duration_seconds: float = 0.0
     details: dict = field(default_factory=dict)
     run_id: str = field(default_factory=lambda: uuid.uuid4().hex)
+    tables: list[TableRun] = field(default_factory=list)
+
+    @contextmanager
+    def table(self, name: str, layer: str) -> Iterator[TableRun]:
+        """Time the work on one table, so that a slow or silent one can be found later."""
+        started_at = utc_now()
+        self.tables.append(share := TableRun(name, layer, started_at.isoformat()))
+        try:
+            yield share
+            share.succeeded = True
+        finally:
+            finished_at = max(utc_now(), started_at)
+            share.finished_at = finished_at.isoformat()
+            share.duration_seconds = (finished_at - started_at).total_seconds()
 
 
 class RunLog:
@@ -68,6 +98,14 @@ class RunLog:
             self._folder.create_json(f"{run.run_id}.json", record)
 
     def read(self) -> DataFrame:
+        """One row per run."""
+        return self._records().drop("tables")
+
+    def by_table(self) -> DataFrame:
+        """One row per run and table that it worked on."""
+        return self._records().selectExpr("run_id", "run_type", "batch_date", "inline(tables)")
+
+    def _records(self) -> DataFrame:
         spark = self._folder.spark
         if not self._folder.exists():
             return small_frame(spark, [], SCHEMA)

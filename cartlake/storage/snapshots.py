@@ -1,15 +1,12 @@
-"""The small record that says which written folders make up a table."""
+"""The small record that makes a written folder count as part of a table."""
 
-from dataclasses import dataclass, field, replace
+from dataclasses import dataclass, field
 from datetime import datetime
-from itertools import dropwhile
 
 from pyspark.sql import DataFrame
 
 from cartlake.functions.casts import as_stamp
-from cartlake.schemas import ARRIVED, UPDATED
-
-_CLOCKS = (ARRIVED, UPDATED)
+from cartlake.schemas import ARRIVED
 
 
 def clock(rows: DataFrame, column: str) -> str:
@@ -17,83 +14,25 @@ def clock(rows: DataFrame, column: str) -> str:
     return as_stamp(column) if dict(rows.dtypes)[column] == "string" else column
 
 
-def part_measures(rows: DataFrame) -> list[str]:
-    """The aggregates that `Part.measured` needs."""
-    newest = [f"string(max({clock(rows, c)})) AS {c}" for c in _CLOCKS if c in rows.columns]
-    return ["count(1) AS rows", *newest]
-
-
-@dataclass(frozen=True)
-class Part:
-    """One written folder, with what was measured while writing it."""
-
-    folder: str
-    schema: str
-    rows: int
-    newest: dict[str, str]
-    labels: list[str] = field(default_factory=list)
-    buckets: int = 0
-
-    @classmethod
-    def measured(cls, folder: str, rows: DataFrame, measures: dict) -> "Part":
-        newest = {column: measures[column] for column in _CLOCKS if measures.get(column)}
-        return cls(folder, rows.schema.toDDL(), measures["rows"], newest)
-
-    def newest_time(self, column: str) -> datetime | None:
-        return datetime.fromisoformat(self.newest[column]) if column in self.newest else None
-
-    def has_arrivals(self, after: datetime) -> bool:
-        return (self.newest_time(ARRIVED) or after) > after
-
-
 @dataclass(frozen=True)
 class Snapshot:
-    """One state of a table.
+    """One version of a table. It names only the `folder` that it added, so it never grows.
 
-    The `overlays`, oldest first, hold every change made after version `overlays_since`. Each hides
-    the rows of its keys in `parts` and in the overlays before it. `inputs` notes the versions of
-    the tables that the rows were made from, and `upserted_keys` counts the keys of all upserts
-    since the table was last replaced.
+    `since` is the version that last rewrote the table. `rows` and `newest` were measured while
+    writing, and in an appended table they cover all folders since then. In `marks`, each writer
+    notes how far it has come, such as a stream's batch number or the version of an input.
     """
 
     version: int = 0
-    parts: tuple[Part, ...] = ()
-    overlays: tuple[Part, ...] = ()
-    overlays_since: int = 0
-    inputs: dict[str, int] = field(default_factory=dict)
-    upserted_keys: int = 0
-
-    @classmethod
-    def from_record(cls, record: dict | None) -> "Snapshot":
-        if record is None:
-            return cls()
-        folders = {kind: tuple(Part(**p) for p in record[kind]) for kind in ("parts", "overlays")}
-        return cls(**record | folders)
-
-    @property
-    def all_parts(self) -> tuple[Part, ...]:
-        return self.parts + self.overlays
-
-    @property
-    def base_rows(self) -> int:
-        """The rows beneath the overlays, hidden or not."""
-        return sum(part.rows for part in self.parts)
-
-    @property
-    def stored_rows(self) -> int:
-        """An upper bound on the table's rows."""
-        return sum(part.rows for part in self.all_parts)
-
-    @property
-    def labels(self) -> set[str]:
-        return {label for part in self.parts for label in part.labels}
+    since: int = 0
+    folder: str | None = None
+    schema: str | None = None
+    rows: int = 0
+    newest: dict[str, str] = field(default_factory=dict)
+    marks: dict = field(default_factory=dict)
 
     def newest_time(self, column: str) -> datetime | None:
-        times = (part.newest_time(column) for part in self.all_parts)
-        return max(filter(None, times), default=None)
+        return datetime.fromisoformat(self.newest[column]) if column in self.newest else None
 
-    def for_arrivals(self, after: datetime) -> "Snapshot":
-        """Only the folders that hold, or might hide, rows that arrived after a time."""
-        parts = tuple(part for part in self.parts if part.has_arrivals(after))
-        overlays = dropwhile(lambda part: not (parts or part.has_arrivals(after)), self.overlays)
-        return replace(self, parts=parts, overlays=tuple(overlays))
+    def has_arrivals(self, after: datetime) -> bool:
+        return (self.newest_time(ARRIVED) or after) > after

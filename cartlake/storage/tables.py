@@ -1,12 +1,13 @@
 """Parquet tables whose writes count only once they are complete.
 
-Every write goes to a new folder. A small snapshot record, saved afterwards, names the folders
-that make up the table, so readers and restarted jobs never see half a write.
+Every write goes to a new folder. A small snapshot record, saved afterwards, names that folder, so
+readers and restarted jobs never see half a write.
 """
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import asdict, replace
 from datetime import datetime
+from itertools import takewhile
 from threading import Lock
 
 from pyspark.sql import DataFrame, Observation
@@ -14,10 +15,10 @@ from pyspark.sql import functions as F
 
 from cartlake.functions.literals import time_literal
 from cartlake.operators.stacking import union_all
-from cartlake.schemas import ARRIVED
+from cartlake.schemas import ARRIVED, UPDATED
 from cartlake.storage.files import Folder, OwnFolder
 from cartlake.storage.journal import Journal
-from cartlake.storage.snapshots import Part, Snapshot, clock, part_measures
+from cartlake.storage.snapshots import Snapshot, clock
 
 
 class MissingTableError(LookupError):
@@ -36,32 +37,35 @@ class Table:
         self._appending = Lock()
 
     def snapshot(self, version: int | None = None) -> Snapshot:
-        """The current state, or an earlier one."""
+        """The current record, or an earlier one."""
         wanted = self._journal.version() if version is None else version
-        return Snapshot.from_record(self._journal.read(wanted))
+        return Snapshot(**self._journal.read(wanted) or {})
+
+    def parts(self, snapshot: Snapshot) -> Iterator[Snapshot]:
+        """The records of the folders that make up a version, newest first."""
+        versions = range(snapshot.version, snapshot.since - 1, -1)
+        return map(self.snapshot, versions if snapshot.folder else ())
 
     def exists(self) -> bool:
-        return bool(self.snapshot().all_parts)
+        return self.snapshot().folder is not None
 
     def watermark(self) -> datetime | None:
         """The greatest arrival time stored in the table; None if it has no rows."""
         return self.snapshot().newest_time(ARRIVED)
 
     def count(self) -> int:
-        snapshot = self.snapshot()
-        return self.read().count() if snapshot.overlays else snapshot.base_rows
+        """The rows that the files hold now, whatever was noted when they were written."""
+        return self.read().count() if self.exists() else 0
 
     def read(self) -> DataFrame:
         """The rows as they are now. Later writes do not change the returned frame."""
-        return self._rows(self._stored())
+        return self._rows(self._stored_parts())
 
     def arrivals(self, after: datetime | None) -> DataFrame | None:
         """The rows that arrived after a time, from the folders that hold any; else None."""
-        snapshot = self.snapshot()
         if after is None:
-            return self.read() if snapshot.all_parts else None
-        recent = snapshot.for_arrivals(after)
-        if not recent.all_parts:
+            return self.read() if self.exists() else None
+        if not (recent := self._recent_parts(after)):
             return None
         rows = self._rows(recent)
         return rows.where(f"{clock(rows, ARRIVED)} > {time_literal(after)}")
@@ -69,45 +73,46 @@ class Table:
     def stored_columns(self) -> dict[str, str]:
         """Column names and types as the Parquet files state them."""
 
-        def as_stored(part: Part) -> Part:
+        def as_stored(part: Snapshot) -> Snapshot:
             files = self.folder.spark.read.parquet((self.folder / part.folder).path)
             return replace(part, schema=files.schema.toDDL())
 
-        snapshot = self._stored()
-        parts = tuple(map(as_stored, snapshot.parts))
-        overlays = tuple(map(as_stored, snapshot.overlays))
-        return dict(self._rows(replace(snapshot, parts=parts, overlays=overlays)).dtypes)
-
-    def overwrite(self, rows: DataFrame, inputs: dict[str, int] | None = None) -> int:
-        """Replace the contents. `inputs` notes the versions of the tables they were made from."""
-        version = self.snapshot().version + 1
-        part, _ = self._write(rows, version)
-        self._publish(Snapshot(version, (part,), overlays_since=version, inputs=inputs or {}))
-        return part.rows
-
-    def append(self, rows: DataFrame, labels: Iterable[str] = ()) -> int:
-        """Add rows. `labels` are saved with them, so that a retry can tell what it has loaded."""
-        part, _ = self._write(rows, self.snapshot().version + 1)
-        part = replace(part, labels=list(labels))
+        return dict(self._rows(list(map(as_stored, self._stored_parts()))).dtypes)
+
+    def overwrite(self, rows: DataFrame, marks: Mapping | None = None) -> int:
+        """Replace the contents and the marks."""
+        written, _ = self._write(rows, self.snapshot().version + 1)
+        self._publish(replace(written, marks=dict(marks or {})))
+        return written.rows
+
+    def append(self, rows: DataFrame, marks: Mapping | None = None) -> int:
+        """Add rows. `marks` are saved with them, so that a retry can tell what it has loaded."""
+        started, marks = self.snapshot(), dict(marks or {})
+        written, _ = self._write(rows, started.version + 1)
         with self._appending:
             before = self.snapshot()
-            if taken := before.labels.intersection(part.labels):
-                raise FileExistsError(f"Another run has loaded {min(taken)} in the meantime")
-            version, parts = before.version + 1, (*before.parts, part)
-            self._publish(replace(before, version=version, parts=parts, overlays_since=version))
-        return part.rows
+            if any(before.marks.get(writer) != started.marks.get(writer) for writer in marks):
+                raise FileExistsError(f"Another run has loaded {self.folder.path} in the meantime")
+            totals = {
+                "since": before.since if before.folder else before.version + 1,
+                "rows": before.rows + written.rows,
+                "newest": dict(sorted([*before.newest.items(), *written.newest.items()])),
+                "marks": before.marks | marks,
+            }
+            self._publish(replace(written, version=before.version + 1, **totals))
+        return written.rows
 
     def compact(self) -> None:
         """Rewrite the table as a single plain Parquet folder with the same rows."""
         before = self.snapshot()
-        if before.overlays or len(before.parts) > 1:
-            self._publish(replace(self._folded(before), version=before.version + 1))
+        if before.folder and before.version > before.since:
+            written, _ = self._write(self._rows(list(self.parts(before))), before.version + 1)
+            self._publish(replace(written, marks=before.marks))
 
     def clear(self) -> None:
         """Make the table count as never written. Its files stay until retention takes them."""
-        before = self.snapshot()
-        if before.all_parts:
-            self._publish(Snapshot(before.version + 1))
+        if self.exists():
+            self._publish(Snapshot(self.snapshot().version + 1))
 
     def superseded_folders(self) -> list[str]:
         """Names of the folders that neither the current nor the previous snapshot needs."""
@@ -126,49 +131,44 @@ class Table:
     def _needed_folders(self) -> set[str]:
         version = self._journal.version()
         recent = (self.snapshot(max(version - 1, 0)), self.snapshot(version))
-        return {part.folder for snapshot in recent for part in snapshot.all_parts}
+        return {part.folder for snapshot in recent for part in self.parts(snapshot)}
 
     @staticmethod
     def _prefix(version: int) -> str:
         return f"v{version:09d}"
 
-    def _stored(self) -> Snapshot:
-        snapshot = self.snapshot()
-        if not snapshot.all_parts:
+    def _stored_parts(self) -> list[Snapshot]:
+        if not (parts := list(self.parts(self.snapshot()))):
             raise MissingTableError(f"No table is stored in {self.folder.path}")
-        return snapshot
+        return parts
 
-    def _scan(self, *parts: Part) -> DataFrame:
+    def _recent_parts(self, after: datetime) -> list[Snapshot]:
+        return list(takewhile(lambda part: part.has_arrivals(after), self.parts(self.snapshot())))
+
+    def _scan(self, parts: Iterable[Snapshot]) -> DataFrame:
         by_schema: dict[str, list[str]] = {}
         for part in parts:
             by_schema.setdefault(part.schema, []).append((self.folder / part.folder).path)
         spark = self.folder.spark
         return union_all(spark.read.schema(ddl).parquet(*paths) for ddl, paths in by_schema.items())
 
-    def _rows(self, snapshot: Snapshot) -> DataFrame:
-        return self._scan(*snapshot.parts)
-
-    def _folded(self, before: Snapshot) -> Snapshot:
-        parts = (replace(self._write_folded(before), labels=sorted(before.labels)),)
-        return replace(before, parts=parts, overlays=(), overlays_since=before.version)
-
-    def _write_folded(self, before: Snapshot) -> Part:
-        return self._write(self._rows(before), before.version + 1)[0]
-
-    def _new_folder(self, version: int) -> OwnFolder:
-        folder = self.folder.new_child(self._prefix(version))
-        self._written.append(folder)
-        return folder
+    def _rows(self, parts: list[Snapshot]) -> DataFrame:
+        return self._scan(reversed(parts))
 
-    def _write(self, rows: DataFrame, version: int, counting: str = "true") -> tuple[Part, int]:
-        """Write a new folder. Returns it, and the number of its rows that meet `counting`."""
-        measures = [*part_measures(rows), f"count_if({counting}) AS counted"]
+    def _write(self, rows: DataFrame, version: int, counting: str = "true") -> tuple[Snapshot, int]:
+        """Write a new folder. Returns its record, and the number of rows that meet `counting`."""
+        clocks = [column for column in (ARRIVED, UPDATED) if column in rows.columns]
+        measures = [f"string(max({clock(rows, column)})) AS {column}" for column in clocks]
+        measures += ["count(1) AS rows", f"count_if({counting}) AS counted"]
         ordered = rows.sortWithinPartitions(self._sorted_by) if self._sorted_by else rows
+        target, observation = self.folder.new_child(self._prefix(version)), Observation()
+        self._written.append(target)
         # Observed in the writing stage, where Spark counts each partition once despite retries.
-        target, observation = self._new_folder(version), Observation()
         ordered.observe(observation, *map(F.expr, measures)).write.parquet(target.path)
         seen = observation.get
-        return Part.measured(target.name, rows, seen), seen["counted"]
+        newest = {column: seen[column] for column in clocks if seen[column]}
+        written = Snapshot(version, version, target.name, rows.schema.toDDL(), seen["rows"], newest)
+        return written, seen["counted"]
 
     def _publish(self, snapshot: Snapshot) -> None:
         self._journal.add(asdict(snapshot), after=snapshot.version - 1)

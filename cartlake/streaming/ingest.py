@@ -3,14 +3,16 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cartlake.functions.casts import as_day
 from cartlake.lakehouse import Lakehouse, next_stamp
 from cartlake.schemas import ARRIVED
 from cartlake.sources.bronze import stamp
 from cartlake.sources.landing import Landing
 from cartlake.storage.files import Folder
-from cartlake.storage.tables import Table
 from cartlake.streaming.job import FILES_PER_BATCH, StreamJob
 
+DAY_PARTITION = "landing_day"
+
 
 def landing_to_bronze(
     lake: Lakehouse, landing: Landing, source: str, files_per_batch: int = FILES_PER_BATCH
@@ -24,29 +26,37 @@ def landing_to_bronze(
     def append(batch: DataFrame, number: int) -> None:
         # Numbers restart with new saved progress, and so does the query's id.
         query = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        label = f"stream/{query}/{number}"
-        if label not in table.snapshot().labels:
-            table.append(stamp(batch, next_stamp([table])), [label])
+        if number > table.snapshot().marks.get(query, -1):
+            table.append(stamp(batch, next_stamp([table])), {query: number})
 
     rows = landing.feed(source).stream(files_per_batch)
     return StreamJob(rows, append, lake.stream_progress / f"ingest-{source}")
 
 
-def first_deliveries(rows: DataFrame, table: Table, progress: Folder) -> StreamJob:
+def undelivered(batch: DataFrame, stored: Folder) -> DataFrame:
+    """The distinct rows of a batch that `stored` lacks, each with its `landing_day`.
+
+    A row names its landing folder, so only the partitions of the batch's own folders are read.
+    """
+    day = F.expr(f"coalesce(string({as_day('_batch_id')}), 'none') AS {DAY_PARTITION}")
+    own = {f"{DAY_PARTITION}={row[0]}" for row in batch.select(day).distinct().collect()}
+    paths = [(stored / name).path for name in own.intersection(stored.names())]
+    if paths:
+        batch = batch.subtract(batch.sparkSession.read.schema(batch.schema).parquet(*paths))
+    return batch.distinct().select("*", day)
+
+
+def first_deliveries(rows: DataFrame, stored: Folder, progress: Folder) -> StreamJob:
     """Append each bronze row, without its arrival time, unless an equal one came before.
 
     A folder may be loaded again at any time, so `dropDuplicates` would have to keep every row
-    ever seen as state. The table already holds them; and since a row names its folder, a batch
-    is compared only with the stored rows in its own range of folders.
+    ever seen as state. The Parquet folder `stored` already holds them, partitioned by landing day.
+    A retried batch finds there whatever it had written.
     """
 
     def append(batch: DataFrame, number: int) -> None:
-        if not table.exists():
-            table.append(batch.distinct())
-            return
-        first, last = batch.agg(F.min("_batch_id"), F.max("_batch_id")).first()
-        folder = F.col("_batch_id")
-        nearby = table.read().where(folder.between(first, last) | folder.isNull())
-        table.append(batch.distinct().subtract(nearby))
+        by_day = undelivered(batch, stored).hint("rebalance", DAY_PARTITION)
+        by_day.write.partitionBy(DAY_PARTITION).mode("append").parquet(stored.path)
 
+    stored.create()
     return StreamJob(rows.drop(ARRIVED), append, progress)

@@ -1,6 +1,8 @@
 """Watch the quality of order lines while they arrive, before any build has looked at them."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartlake.functions.casts import as_day
@@ -13,7 +15,7 @@ from cartlake.streaming.job import StreamJob
 MONITOR_KEY = "arrival_date"
 
 # Spark commits a state store per shuffle partition in every batch, and there is just a row per day.
-_FEW_STATE_STORES = {"spark.sql.shuffle.partitions": 4}
+STATE_STORES = 4
 
 
 def arrival_quality(raw_items: DataFrame) -> DataFrame:
@@ -31,15 +33,20 @@ def arrival_quality(raw_items: DataFrame) -> DataFrame:
     )
 
 
-def monitor_arrivals(raw_items: DataFrame, counts: KeyedTable, progress: Folder) -> StreamJob:
+def monitor_arrivals(
+    open_items: Callable[[SparkSession], DataFrame], counts: KeyedTable, progress: Folder
+) -> StreamJob:
     """Keep `arrival_quality` current in a table keyed by `MONITOR_KEY`.
 
     The running counts are Spark's state, one row per day. Each batch hands over the new totals
-    of the days that it changed, so writing it twice does no harm.
+    of the days that it changed, so writing it twice does no harm. The stream of bronze lines is
+    opened in a session of its own, so that its few partitions affect no other job.
     """
 
     def store(days: DataFrame, number: int) -> None:
         counts.upsert(days)
         counts.tidy()
 
-    return StreamJob(arrival_quality(raw_items), store, progress, "update", _FEW_STATE_STORES)
+    session = progress.spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", STATE_STORES)
+    return StreamJob(arrival_quality(open_items(session)), store, progress, "update")

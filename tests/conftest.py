@@ -1,8 +1,6 @@
 import pytest
 
 from cartlake.lakehouse import Lakehouse
-from cartlake.plans import refresh
-from cartlake.storage import keyed
 from cartlake.storage.files import Folder
 from tests.odd_data import write_sample_with_odd_rows
 from tests.support import start_test_session
@@ -27,19 +25,3 @@ def folder(spark, tmp_path) -> Folder:
 @pytest.fixture
 def lake(spark, tmp_path) -> Lakehouse:
     return Lakehouse(spark, str(tmp_path / "lake"))
-
-
-@pytest.fixture
-def large_tables(monkeypatch) -> None:
-    """Make a table of a few rows take the paths that large tables take."""
-    monkeypatch.setattr(keyed, "SMALL_TABLE_ROWS", 1)
-    monkeypatch.setattr(keyed, "LARGE_TABLE_ROWS", 1)
-    monkeypatch.setattr(refresh, "PATCH_MIN_ROWS", 1)
-
-
-@pytest.fixture
-def bucketed_tables(large_tables, monkeypatch) -> None:
-    """Make a table of a few rows large enough for buckets."""
-    monkeypatch.setattr(keyed, "BUCKET_ROWS", 2)
-    monkeypatch.setattr(keyed, "MIN_BUCKETS", 2)
-    monkeypatch.setattr(keyed, "MAX_BUCKETS", 9)

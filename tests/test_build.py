@@ -1,12 +1,13 @@
 from dataclasses import replace
-from datetime import datetime
+from datetime import date, datetime
+from pathlib import Path
 
 import pytest
 
 from cartlake.audits.restatement import LineTotals, drift_report
+from cartlake.lakehouse import Lakehouse
 from cartlake.models.silver import NEWEST_VERSION
-from cartlake.models.warehouse import DAILY, FACT, ORDERS, QUARANTINE, TABLE_NAMES, Derived
-from cartlake.plans import refresh
+from cartlake.models.warehouse import DAILY, FACT, ITEMS, ORDERS, QUARANTINE, TABLE_NAMES, Derived
 from cartlake.plans.build import build
 from cartlake.plans.history import builds_as_of
 from cartlake.plans.refresh import BY_ARRIVAL, EXACT, Policy
@@ -60,36 +61,61 @@ def test_the_policy_decides_whether_the_fact_follows_its_parents(lake, policy, f
     assert values(lines, "order_item_key", "order_status", "customer_sk") == fact
 
 
-def test_patched_large_tables_equal_a_full_rebuild(spark, lake, bucketed_tables):
+def test_patched_tables_equal_a_full_rebuild(spark, lake):
     sources = ("orders", "order_items", "customers", "products")
     bronze = bronze_of(spark, **{source: odd_rows(source, 60) for source in sources})
     patched = [FACT, DAILY, QUARANTINE, "dim_customer", "dim_product"]
-    list(builds_as_of(lake, bronze, tables=patched, policy=replace(EXACT, always_patch=True)))
-    assert all(lake.warehouse[name].snapshot().overlays for name in patched)
-    assert lake.warehouse[ORDERS].snapshot().parts[0].buckets
+    list(builds_as_of(lake, bronze, tables=patched, policy=EXACT))
+    snapshots = [lake.warehouse[name].snapshot() for name in patched]
+    assert all(1 == snapshot.since < snapshot.version for snapshot in snapshots)
     assert values(drift_report(lake.warehouse, Derived(spark, bronze), patched)) == []
 
 
-def test_a_small_change_to_a_large_input_is_patched_and_a_big_one_rewritten(lake, large_tables):
-    dimension, count = lake.warehouse["dim_customer"], round(1 / refresh.PATCH_SHARE)
-    arrive(lake, customers=[customer(f"c{n}", f"u{n}") for n in range(count)])
+@pytest.mark.parametrize(("policy", "written"), [(BY_ARRIVAL, 49), (Policy(patch=True), 2)])
+def test_only_the_policy_decides_between_patching_and_rewriting(lake, policy, written):
+    arrive(lake, customers=[customer(f"c{n}", f"u{n}") for n in range(50)])
     build(lake, tables=["dim_customer"])
-
     arrive(lake, customers=[customer("c0", "u1", **run(2))])
-    build(lake, tables=["dim_customer"])
-    assert (dimension.snapshot().upserted_keys, dimension.count()) == (2, count - 1)
-
-    arrive(lake, customers=[customer(f"c{n}", "u1", **run(3)) for n in range(count)])
-    build(lake, tables=["dim_customer"])
-    assert (dimension.snapshot().overlays, dimension.count()) == ((), 1)
+    *_, share = build(lake, tables=["dim_customer"], policy=policy).run.tables
+    assert (share.rows_written, lake.warehouse["dim_customer"].count()) == (written, 49)
 
 
-def test_a_build_without_new_arrivals_writes_nothing(lake):
+def test_a_patching_build_without_new_arrivals_writes_only_the_calendar(lake):
     arrive(lake, **healthy_shop())
     first = build(lake, checks=CHECKS, gate=True)
     assert first.report.passed and len(first.report.outcomes) == 61
-    assert build(reopened(lake)).run.rows_written == 0
-    assert {lake.warehouse[name].snapshot().version for name in TABLE_NAMES} == {1}
+    assert build(reopened(lake), policy=Policy(patch=True)).run.rows_written == 0
+    assert [n for n in TABLE_NAMES if lake.warehouse[n].snapshot().version > 1] == ["dim_date"]
+
+
+def test_a_table_built_alone_reads_its_stale_inputs_and_runs_its_own_checks(lake):
+    arrive(lake, orders=[order()], order_items=[item()])
+    build(lake, tables=[DAILY])
+    arrive(lake, order_items=[item(line="2", **run(2))])
+    built = build(lake, full=True, tables=[FACT], alone=True, checks=CHECKS)
+    assert built.upserted == {FACT: 1}
+    assert {outcome.check.label for outcome in built.report.outcomes} >= {f"row_count({FACT})"}
+    assert {outcome.check.table for outcome in built.report.outcomes} == {FACT}
+
+
+def test_later_orders_build_without_a_failed_check_under_a_wider_calendar(spark, lake):
+    day, shop = date(2024, 3, 1), healthy_shop()
+    for source in ("orders", "order_items"):
+        shop[source] = [row | {"order_date": day} for row in shop[source]]
+    arrive(lake, **shop)
+    wider = Lakehouse(spark, lake.root.path, calendar=(date(2016, 1, 1), date(2030, 1, 1)))
+    assert build(wider, checks=CHECKS, gate=True).report.passed
+    assert values(lake.warehouse.read("dim_date"), "date_actual") == [day]
+
+
+def test_an_order_sent_again_restates_its_closed_day(lake, folder):
+    landing = Landing(folder / "zone")
+    deliver(landing, "2018-06-01", orders=[order()], order_items=[item()])
+    resent = {"orders": [order(status="canceled", **version(9))], "order_items": [item(price="7")]}
+    deliver(landing, "2018-07-09", **resent)
+    assert [day.revenue for day in replay(lake, landing, days=2)] == [10, 7]
+    sales = values(lake.warehouse.read(DAILY), "order_date", "canceled_item_count")
+    assert sales == [(date(2018, 6, 1), 1)]
 
 
 def test_an_empty_bronze_builds_empty_tables(lake):
@@ -151,6 +177,16 @@ def test_loading_everything_twice_changes_only_bronze(lake):
     assert not totals[0].reconciles_with(replace(totals[1], revenue=40))
 
 
+def test_the_reconciliation_notices_a_stray_file(lake):
+    arrive(lake, orders=[order()], order_items=[item()])
+    build(lake, tables=[FACT])
+    before = LineTotals.measure(lake)
+    for file in lake.warehouse.read(ITEMS).inputFiles():
+        path = Path(file.removeprefix("file://"))
+        path.with_name(f"stray-{path.name}").write_bytes(path.read_bytes())
+    assert not before.reconciles_with(LineTotals.measure(lake))
+
+
 def test_an_unknown_table_is_refused(lake):
     with pytest.raises(ValueError, match="dim_planet"):
         build(lake, tables=["dim_planet"])

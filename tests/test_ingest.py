@@ -5,12 +5,13 @@ from pathlib import Path
 
 import pytest
 
-from cartlake.lakehouse import next_stamp
+from cartlake.lakehouse import Lakehouse, next_stamp
 from cartlake.plans.control import CONTROL_SCHEMA, ControlledIngest, ControlTable, declared_sources
 from cartlake.plans.ingest import IngestState, Mode, RefusedError, choose_mode, ingest
-from cartlake.schemas import DAILY_SOURCES, DEFAULT_CUTOFF
+from cartlake.schemas import ARRIVED, DAILY_SOURCES, DEFAULT_CUTOFF
 from cartlake.session import small_frame
 from cartlake.sources.landing import Feed, Landing
+from cartlake.storage.files import Folder
 from tests.shop import arrive, deliver, item, order, seller, write_parquet
 from tests.support import Stop, reopened, values
 
@@ -102,6 +103,45 @@ def test_a_stopped_run_is_finished_by_the_next_without_doubling(lake, landing, m
     assert IngestState.load(lake).total_rows["orders"] == 3
 
 
+def test_a_smaller_retry_of_a_stopped_run_doubles_nothing_later(lake, landing, monkeypatch):
+    with monkeypatch.context() as outage, pytest.raises(Stop):
+        break_items(outage)
+        ingest(lake, landing, Mode.ALL)
+    for _ in range(3):
+        ingest(reopened(lake), landing, Mode.ONCE)
+    assert values(lake.bronze.read("orders"), "order_id") == ["o1", "o1", "o2"]
+
+
+def test_a_folder_named_like_an_impossible_day_blocks_nothing(lake, landing, caplog):
+    deliver(landing, "2018-02-30", orders=[order("stray")])
+    assert ingest(lake, landing, Mode.ONCE).days == ["2018-06-30"]
+    assert "2018-02-30" in caplog.text
+
+
+def test_both_layouts_give_the_same_bronze(spark, lake, landing, tmp_path):
+    by_day = Landing(Folder(spark, str(tmp_path / "by_day")))
+    for file in Path(landing.root.path).glob("landing/order*/batch=*/*.parquet"):
+        target = tmp_path / "by_day/landing" / file.parent.name[-10:] / file.parents[1].name
+        target = target / file.name if "items" in target.name else target
+        target.parent.mkdir(parents=True, exist_ok=True)
+        target.write_bytes(file.read_bytes())
+    other = Lakehouse(spark, str(tmp_path / "other"))
+    assert ingest(lake, landing, Mode.ALL).days == ingest(other, by_day, Mode.ALL).days
+    for source in ("orders", "order_items"):
+        one, two = (own.bronze.read(source).drop(ARRIVED, "_source_file") for own in (lake, other))
+        assert values(one) == values(two)
+
+
+def test_a_landing_that_is_not_recognised_is_refused_and_an_empty_one_is_not(lake, folder):
+    landing = Landing(folder / "zone")
+    assert ingest(lake, landing, Mode.ALL).folders == []
+    arrive(lake, orders=[order()])
+    write_parquet(Path(landing.root.path, "landing", "01.06.2018", "orders.parquet"), [order()])
+    with pytest.raises(RefusedError, match="not empty"):
+        ingest(lake, landing, Mode.ALL, full_refresh=True)
+    assert lake.bronze.table("orders").count() == 1
+
+
 def test_a_stamp_lies_after_all_others_even_if_the_clock_does_not(lake):
     arrive(lake, orders=[order(_ingested_at="2999-01-01T00:00:00.000000+00:00")])
     assert next_stamp(lake.bronze.tables()) == datetime(2999, 1, 1, microsecond=1)
@@ -119,6 +159,26 @@ class TestControlTable:
         assert copied == {"orders": 2, "order_items": 1, "sellers": 1}
         assert cursors(lake, "orders", "sellers") == [DEFAULT_CUTOFF, None]
 
+    @pytest.mark.parametrize(
+        ("cutoff", "day"),
+        [
+            (date(2018, 8, 31), "2018-07-02"),
+            (date(2017, 12, 31), "2018-06-30"),
+            (DEFAULT_CUTOFF, "2015-12-30"),
+        ],
+    )
+    def test_a_backfill_whose_patterns_miss_the_cutoff_is_refused(self, lake, job, cutoff, day):
+        deliver(job.landing, day, orders=[order()])
+        with pytest.raises(RefusedError, match=day):
+            job.backfill(cutoff)
+        assert cursors(lake, "orders") == [None] and not lake.bronze.tables()
+
+    def test_a_corrected_folder_is_copied_again(self, lake, job):
+        job.load_day(JULY_5)
+        deliver(job.landing, "2018-07-05", orders=[order("added")])
+        assert job.load_day(JULY_5)["orders"] == 2
+        assert values(lake.bronze.read("orders"), "order_id") == ["added", "o2", "o2"]
+
     def test_a_failed_copy_keeps_its_cursor_and_holds_up_no_other(self, lake, job, monkeypatch):
         job.control.move_cursors(["orders", "order_items"], DEFAULT_CUTOFF)
         with monkeypatch.context() as outage:

@@ -72,16 +72,14 @@ def test_a_hot_person_is_reduced_before_the_shuffle(cluster):
     assert "partial_max" in before_shuffle and "Window" not in after_shuffle
 
 
-def test_a_table_is_not_shuffled_even_if_its_overlay_is(cluster, tmp_path, bucketed_tables):
+def test_a_table_is_not_shuffled_while_its_changes_are_few(cluster, tmp_path):
+    cluster.conf.set("spark.sql.autoBroadcastJoinThreshold", "20k")
     table = KeyedTable(Folder(cluster, str(tmp_path / "table")), "id")
-    for version, keys in enumerate([1000, 10, 10]):
+    for version, keys in enumerate([100_000, 10, 10]):
         table.upsert(cluster.range(keys).selectExpr("id", f"{version} AS v"))
     found = table.matching(cluster.range(8, 12), "id", Folder(cluster, str(tmp_path / "work")))
     assert values(found) == [(8, 2), (9, 2), (10, 0), (11, 0)]
-
-    from_result_to_table = executed_plan(found).split("Bucketed: true")[0]
-    assert from_result_to_table.count("Join") == 2 and "Exchange" not in from_result_to_table
-    assert not cluster.catalog.listTables(pattern="cartlake_*")
+    assert "Exchange hashpartitioning" not in executed_plan(found)
 
 
 def test_the_watermark_reaches_the_parquet_scan(cluster, odd_sample):

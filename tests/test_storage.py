@@ -1,4 +1,5 @@
 import random
+import re
 from datetime import datetime
 from pathlib import Path
 from types import SimpleNamespace
@@ -10,12 +11,12 @@ from pyspark.errors import PySparkException
 from cartlake.session import small_frame
 from cartlake.storage.editions import current_edition, new_edition
 from cartlake.storage.journal import Journal
-from cartlake.storage.keyed import MAX_OVERLAYS, KeyedTable
+from cartlake.storage.keyed import KeyedTable
 from cartlake.storage.run_log import RunLog
 from cartlake.storage.scratch import materialize, temporary_folder, work_folder
 from cartlake.storage.tables import MissingTableError, Table
 from tests.shop import frame, order, run
-from tests.support import Stop, values
+from tests.support import Stop, executed_plan, values
 
 
 @pytest.fixture
@@ -70,28 +71,32 @@ def test_new_arrivals_are_read_from_their_own_folders_only(spark, folder):
     assert old_files.isdisjoint(table.arrivals(watermark).inputFiles())
 
 
-def test_a_label_is_appended_once_even_after_compaction(folder, pairs):
+def test_marks_outlive_compaction(folder, pairs):
     table = Table(folder)
-    table.append(pairs({1: 1}), ["monday"])
-    table.append(pairs({2: 2}), ["tuesday"])
+    table.append(pairs({1: 1}), {"daily": "monday", "stream": 7})
+    table.append(pairs({2: 2}), {"daily": "tuesday"})
     table.compact()
-    with pytest.raises(FileExistsError):
-        table.append(pairs({1: 1}), ["monday"])
+    assert Table(folder).snapshot().marks == {"daily": "tuesday", "stream": 7}
     assert values(table.read()) == [(1, 1), (2, 2)]
 
 
-@pytest.mark.parametrize("size", ["small", "large", "bucketed"])
-def test_upserts_behave_like_a_dictionary(request, folder, pairs, size):
-    if size != "small":
-        request.getfixturevalue(f"{size}_tables")
-    nullable_key = size != "bucketed"
-    generator, keys = random.Random(7), [*range(20), *[None] * 5 * nullable_key]
+def test_the_record_of_an_append_does_not_grow_with_history(folder, pairs):
+    table, rows = Table(folder), pairs({1: 1})
+    for batch in range(50):
+        table.append(rows, {"stream": batch})
+    records = sorted(Path(folder.path, "_snapshots").glob("*.json"))
+    fifth, fiftieth = (re.sub("[0-9a-f]+", "", records[at].read_text()) for at in (4, 49))
+    assert fifth == fiftieth and Table(folder).count() == 50
+
+
+def test_upserts_behave_like_a_dictionary(folder, pairs):
+    generator, keys = random.Random(7), [*range(20), *[None] * 5]
     expected = dict.fromkeys(keys[6:], 0)
     KeyedTable(folder, "key").overwrite(pairs(expected))
     for step in range(1, 7):
         written = dict.fromkeys(generator.sample(keys, 4), step)
         removed = {key: None for key in generator.sample(keys, 3) if key not in written}
-        table = KeyedTable(folder, "key", nullable_key=nullable_key)
+        table = KeyedTable(folder, "key", nullable_key=True)
         assert table.upsert(pairs(written), pairs(removed)) == len(written | removed)
         expected = {key: value for key, value in expected.items() if key not in removed} | written
         assert dict(table.read().collect()) == expected
@@ -100,36 +105,56 @@ def test_upserts_behave_like_a_dictionary(request, folder, pairs, size):
     assert dict(table.read().collect()) == expected
 
 
-def test_an_upsert_into_a_large_table_writes_only_the_changes(folder, pairs, large_tables):
+def test_an_upsert_writes_only_the_changes(folder, pairs):
     table = KeyedTable(folder, "key")
     table.overwrite(pairs(dict.fromkeys(range(98), 0)))
     before = table.snapshot()
     table.upsert(pairs({5: 1, 500: 1}))
-    assert (table.snapshot().parts, table.snapshot().stored_rows) == (before.parts, 100)
+    changes, base = table.parts(table.snapshot())
+    assert (base, changes.rows) == (before, 2)
     assert values(table.upserted_since(before.version)) == [(5, 1), (500, 1)]
     assert values(table.changed_since(before.version)) == [(5, 0), (5, 1), (500, 1)]
-    assert table.share_changed_since(before.version) == 0.02
 
 
-def test_overlays_stay_few_and_keep_the_history_of_changes(folder, pairs, large_tables):
+def test_one_folder_holds_all_changes_and_one_join_applies_them(folder, pairs):
     table = KeyedTable(folder, "key")
     table.overwrite(pairs(dict.fromkeys(range(500), 0)))
-    base = table.snapshot().parts
     for version in range(2, 8):
         table.upsert(pairs({0: version, version: version}), removed=pairs({version - 1: None}))
-        assert table.snapshot().parts == base and len(table.snapshot().overlays) <= MAX_OVERLAYS
+    assert executed_plan(table.read()).count("Join") == 1
     assert values(table.read().where("key < 9")) == [(0, 7), (7, 7), (8, 0)]
     assert values(table.upserted_since(3)) == [(0, 7), (7, 7)]
     assert values(table.changed_since(6)) == [(0, 6), (0, 7), (6, 6), (7, 0), (7, 7)]
 
 
-def test_a_recent_row_that_an_older_one_replaced_is_no_arrival(spark, folder, large_tables):
+def test_a_row_is_not_found_by_a_value_that_it_no_longer_has(folder, pairs):
+    table = KeyedTable(folder / "table", "key")
+    table.overwrite(pairs({1: 7, 2: 7}))
+    table.upsert(pairs({1: 8}))
+    assert values(table.matching(pairs({0: 7}), "value", folder / "work")) == [(2, 7)]
+
+
+def test_a_recent_row_that_an_older_one_replaced_is_no_arrival(spark, folder):
     table = KeyedTable(folder, "order_id")
     table.overwrite(frame(spark, "orders", [order("o1", **run(5)), order("o2", **run(5))]))
     table.upsert(frame(spark, "orders", [order("o1", **run(1))]))
     assert values(table.arrivals(datetime(2018, 7, 3)), "order_id") == ["o2"]
 
 
+def test_the_watermark_is_the_greatest_arrival_that_is_still_stored(spark, folder):
+    def orders(**runs: int):
+        return frame(spark, "orders", [order(name, **run(day)) for name, day in runs.items()])
+
+    table = KeyedTable(folder, "order_id")
+    table.overwrite(orders(a=1, b=3, c=5))
+    steps = [(orders(), orders(c=5), 3), (orders(b=2), None, 2), (orders(d=9), None, 9)]
+    for rows, removed, day in [*steps, (orders(), orders(d=9), 2)]:
+        table.upsert(rows, removed)
+        assert table.watermark() == datetime(2018, 7, day, 3)
+    table.upsert(orders(), removed=orders(a=1, b=2))
+    assert table.watermark() is None
+
+
 def test_an_upsert_of_nothing_makes_no_new_version(folder, pairs):
     table = KeyedTable(folder, "key")
     table.overwrite(pairs({1: 1}))
@@ -146,7 +171,7 @@ def test_changes_are_unknown_across_a_rewrite(folder, pairs):
 
 def test_tidying_removes_only_what_the_same_run_wrote(folder, pairs):
     Table(folder).overwrite(pairs({1: 0}))
-    (of_another_run,) = Table(folder).snapshot().parts
+    of_another_run = Table(folder).snapshot()
     table = Table(folder)
     for value in range(1, 4):
         table.overwrite(pairs({1: value}))

@@ -1,6 +1,8 @@
 """Each stream is stopped after writing a batch but before Spark records it, and then resumed."""
 
 from dataclasses import replace
+from functools import partial
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -11,8 +13,12 @@ from cartlake.models.warehouse import DAILY, ITEMS, QUARANTINE, Derived, with_up
 from cartlake.schemas import ARRIVED
 from cartlake.sources.landing import Landing
 from cartlake.storage.keyed import KeyedTable
-from cartlake.storage.tables import Table
-from cartlake.streaming.ingest import first_deliveries, landing_to_bronze
+from cartlake.streaming.ingest import (
+    DAY_PARTITION,
+    first_deliveries,
+    landing_to_bronze,
+    undelivered,
+)
 from cartlake.streaming.job import StreamJob, bronze_stream, run_streams
 from cartlake.streaming.monitor import MONITOR_KEY, monitor_arrivals
 from cartlake.streaming.warehouse import bronze_to_warehouse
@@ -25,10 +31,10 @@ BATCHES = 3
 
 @pytest.fixture
 def streamed(spark, tmp_path):
-    def deal(source: str, rows: list[dict]):
+    def deal(source: str, rows: list[dict], session=spark):
         for batch in range(BATCHES):
             write_parquet(tmp_path / source, rows[batch::BATCHES])
-        return bronze_stream(spark, str(tmp_path / source), source, files_per_batch=1)
+        return bronze_stream(session, str(tmp_path / source), source, files_per_batch=1)
 
     return deal
 
@@ -51,7 +57,8 @@ def test_landing_files_reach_bronze_exactly_once(lake, folder):
     for day in ("2018-06-01", "2018-06-01", "2018-06-02"):
         deliver(landing, day, orders=[order()])
     run_with_a_stop(job)
-    deliver(landing, "2017-01-01", orders=[order()])
+    for day in ("2017-01-01", "2018-02-30", "_hold"):
+        write_parquet(Path(landing.root.path, "landing", day, "orders.parquet"), [order()])
     job.catch_up()
     loaded = values(lake.bronze.read("orders"), "_batch_id")
     assert loaded == ["2017-01-01", "2018-06-01", "2018-06-01", "2018-06-02"]
@@ -71,10 +78,20 @@ def test_continuous_streams_all_end_when_one_fails(spark, folder, streamed):
 def test_a_redelivered_row_passes_only_once(spark, folder, streamed):
     rows = odd_rows("order_payments", 20)
     rows += [row | run(30) for row in rows]
-    table = Table(folder / "table")
-    run_with_a_stop(first_deliveries(streamed("order_payments", rows), table, folder / "progress"))
+    stored = folder / "table"
+    run_with_a_stop(first_deliveries(streamed("order_payments", rows), stored, folder / "progress"))
     expected = frame(spark, "order_payments", rows).drop(ARRIVED).distinct()
-    assert values(table.read()) == values(expected)
+    assert values(spark.read.parquet(stored.path).drop(DAY_PARTITION)) == values(expected)
+
+
+def test_a_batch_is_compared_only_with_its_own_folders(spark, folder):
+    rows = [order(_batch_id=day) for day in ("2016-01-01", "2017-01-01", "2018-01-01")]
+    stored = undelivered(frame(spark, "orders", rows), folder)
+    stored.write.partitionBy(DAY_PARTITION).mode("append").parquet(folder.path)
+    fresh = undelivered(frame(spark, "orders", [rows[0], rows[2], order("new")]), folder)
+    assert values(fresh, "order_id") == ["new"]
+    read = {file.split("/")[-2][-10:] for file in fresh.inputFiles()}
+    assert read == {"2016-01-01", "2018-01-01"}
 
 
 def test_three_streams_in_any_order_equal_a_full_build(spark, lake, streamed):
@@ -102,6 +119,7 @@ def test_the_monitor_counts_every_arriving_line_once(folder, streamed):
     rows = [item(), item(), item(None), item(price="-1", freight=""), item(line="?")]
     rows += [item(_batch_id="2018-06-02", **run(2)), item(_batch_id="?", **run(2))]
     counts = KeyedTable(folder / "counts", MONITOR_KEY)
-    run_with_a_stop(monitor_arrivals(streamed("order_items", rows), counts, folder / "progress"))
+    items = partial(streamed, "order_items", rows)
+    run_with_a_stop(monitor_arrivals(items, counts, folder / "progress"))
     by_day = values(counts.read(), "day(arrival_date)", "* EXCEPT (arrival_date)")
     assert by_day == [(1, 5, 2, 1, 1, 0), (2, 2, 0, 0, 0, 1)]

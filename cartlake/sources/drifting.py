@@ -1,46 +1,50 @@
 """Read Parquet files whose schemas drifted apart as one table, without rewriting them."""
 
 from collections import defaultdict
-from collections.abc import Sequence
-from functools import partial
+from collections.abc import Iterator
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 from cartlake.operators.stacking import union_all
-from cartlake.session import batched_listing, in_parallel
+from cartlake.session import batched_listing
+from cartlake.storage.files import Folder
 
 
-def _compatible_groups(spark: SparkSession, files: Sequence[str]) -> list[tuple[str, list[str]]]:
-    """Split files into groups that Spark can read with one schema, halving on a type conflict."""
+def _compatible_groups(spark: SparkSession, paths: list[str]) -> Iterator[tuple[str, list[str]]]:
+    """Split paths into groups that Spark can read with one schema, halving on a type conflict."""
     try:
-        schema = spark.read.option("mergeSchema", True).parquet(*files).schema
+        schema = spark.read.parquet(*paths, mergeSchema=True, recursiveFileLookup=True).schema
     except (Py4JJavaError, PySparkException) as error:
-        if "CANNOT_MERGE" not in str(error) or len(files) == 1:
+        if "UNABLE_TO_INFER_SCHEMA" in str(error):
+            return
+        if "CANNOT_MERGE" not in str(error):
             raise
-        middle = len(files) // 2
-        return _compatible_groups(spark, files[:middle]) + _compatible_groups(spark, files[middle:])
-    return [(schema.toDDL(), list(files))]
+    else:
+        yield schema.toDDL(), paths
+        return
+    if len(paths) == 1:
+        names = Folder(spark, paths[0]).names()
+        paths = [f"{paths[0]}/{name}" for name in names if name[0] not in "._" or "=" in name]
+    for half in filter(None, (paths[: len(paths) // 2], paths[len(paths) // 2 :])):
+        yield from _compatible_groups(spark, half)
 
 
 def read_by_name(spark: SparkSession, path: str) -> DataFrame:
     """All Parquet files below `path`. An absent column is null, and number types widen.
 
     Spark's `mergeSchema` gives up when a column is an integer in one file and a double in
-    another. Files of one folder mostly agree, so schemas are merged folder by folder, and each
-    distinct schema becomes one scan of a union.
+    another. Folders whose files agree are read by their path, only one with a conflict is opened,
+    and each distinct schema becomes one scan of a union.
     """
     with batched_listing(spark):
-        listing = spark.read.option("recursiveFileLookup", True).schema("unused INT").parquet(path)
-        by_folder = defaultdict(list)
-        for file in sorted(listing.inputFiles()):
-            by_folder[file.rpartition("/")[0]].append(file)
-        if not by_folder:
-            raise FileNotFoundError(f"There are no Parquet files below {path}")
-
         by_schema = defaultdict(list)
-        for groups in in_parallel(spark, partial(_compatible_groups, spark), by_folder.values()):
-            for schema, files in groups:
-                by_schema[schema] += files
-        return union_all(spark.read.schema(ddl).parquet(*files) for ddl, files in by_schema.items())
+        for schema, paths in _compatible_groups(spark, [path]):
+            by_schema[schema] += paths
+        if not by_schema:
+            raise FileNotFoundError(f"There are no Parquet files below {path}")
+        return union_all(
+            spark.read.schema(schema).parquet(*paths, recursiveFileLookup=True)
+            for schema, paths in by_schema.items()
+        )

@@ -14,6 +14,7 @@ from cartlake.sources.dump import MISSING_TOKENS, Dump
 from cartlake.sources.fixture_csv import read_fixture, write_fixture
 from cartlake.sources.landing import Landing, LandingMetadata
 from cartlake.sources.manifest import next_dates, summarize
+from cartlake.storage.files import Folder
 from tests.shop import customer, frame, review
 from tests.support import values
 
@@ -29,6 +30,16 @@ def dump_of(spark, **records: list[str]) -> Dump:
     return Dump.from_records(small_frame(spark, rows, "source_table STRING, csv_record STRING"))
 
 
+def test_only_a_folder_with_a_conflict_is_opened(spark, tmp_path, monkeypatch):
+    for name, number in {"old/1": 1, "old/2": 2, "new/1": 2.5, "new/2": 3.5}.items():
+        (tmp_path / name).parent.mkdir(exist_ok=True)
+        pq.write_table(pa.table({"n": [number]}), tmp_path / f"{name}.parquet")
+    opened, names = [], Folder.names
+    monkeypatch.setattr(Folder, "names", lambda folder: opened.append(folder.path) or names(folder))
+    assert values(read_by_name(spark, str(tmp_path)), "n") == [1, 2, 2.5, 3.5]
+    assert opened == [str(tmp_path)]
+
+
 @pytest.mark.parametrize("form", ["files", "records"])
 def test_the_dump_is_read_faithfully(spark, tmp_path, form):
     texts = [*AWKWARD_TEXTS, *MISSING_TOKENS, ""]
@@ -77,6 +88,16 @@ def test_files_that_drifted_are_read_by_column_name(spark, tmp_path):
     ]
 
 
+def test_only_a_folder_with_a_conflict_is_opened(spark, tmp_path, monkeypatch):
+    for name, number in {"old/1": 1, "old/2": 2, "new/1": 2.5, "new/2": 3.5}.items():
+        (tmp_path / name).parent.mkdir(exist_ok=True)
+        pq.write_table(pa.table({"n": [number]}), tmp_path / f"{name}.parquet")
+    opened, names = [], Folder.names
+    monkeypatch.setattr(Folder, "names", lambda folder: opened.append(folder.path) or names(folder))
+    assert values(read_by_name(spark, str(tmp_path)), "n") == [1, 2, 2.5, 3.5]
+    assert opened == [str(tmp_path)]
+
+
 @pytest.mark.parametrize("form", ["folder", "drifting", "catalog", "fixture"])
 def test_every_form_of_bronze_gives_the_same_silver(spark, tmp_path, form):
     rows = [customer(customer_city=" São Paulo "), customer("c2", state="", customer_city=None)]

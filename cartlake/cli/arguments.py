@@ -6,13 +6,14 @@ from datetime import date, datetime
 
 from cartlake.cli import commands
 from cartlake.fixtures.slicing import SAMPLE_SALT, SAMPLE_SIZE
+from cartlake.models.gold import CALENDAR
 from cartlake.models.warehouse import TABLE_NAMES
 from cartlake.plans.control import BACKFILL_PATTERNS
 from cartlake.plans.ingest import Mode
 from cartlake.plans.refresh import POLICIES
 from cartlake.quality.suite import FRESHNESS, VOLUME
 from cartlake.reports.catalog import REPORTS
-from cartlake.schemas import DEFAULT_CUTOFF
+from cartlake.schemas import DEFAULT_CUTOFF, SOURCES
 from cartlake.sources.bronze import BRONZE_FORMS
 
 
@@ -30,6 +31,9 @@ _ARGUMENTS = {
     "dump": dict(help="folder with a <source>.csv for each source"),
     "folder": dict(help="folder with a subfolder bronze_<source>.parquet for each source"),
     "fixtures": dict(help="folder of the CSV fixtures"),
+    "checks": dict(help="a new folder for the files"),
+    "source": dict(choices=SOURCES),
+    "folders": dict(nargs="+", help="names of landing folders"),
     "name": dict(choices=REPORTS),
     "query": dict(help="a Spark SQL query"),
     "--file": dict(
@@ -57,6 +61,17 @@ _ARGUMENTS = {
     "--bronze-form": dict(choices=BRONZE_FORMS, default="folder"),
     "--full": _flag("rebuild from all of bronze"),
     "--select": dict(nargs="+", choices=TABLE_NAMES, default=TABLE_NAMES, metavar="TABLE"),
+    "--alone": _flag("write only the selected tables, and read all others as they are stored"),
+    "--calendar": dict(
+        nargs=2,
+        type=date.fromisoformat,
+        default=CALENDAR,
+        metavar=("FIRST", "LAST"),
+        help="the bounds of dim_date",
+    ),
+    "--checks": dict(help="folder of declared checks, in place of the standard ones"),
+    "--bounds": dict(choices=("standard", "measured", "proposed"), default="standard"),
+    "--by-table": _flag("list the rows and seconds of each table in each run"),
     "--policy": dict(choices=POLICIES, default="arrival", help="how stored rows are treated"),
     "--no-checks": _flag("only build"),
     "--no-gate": _flag("report failed checks, but skip no table"),
@@ -74,30 +89,32 @@ _ARGUMENTS = {
 }
 
 _BRONZE = "--bronze --bronze-form"
-_CHECKS = "--exclude-tag --as-of"
-_BUILD = f"--policy --no-checks|--no-gate {_CHECKS}"
+_CHECKS = "--checks --exclude-tag --as-of"
+_BUILD = f"--policy --calendar --no-checks|--no-gate {_CHECKS}"
 _OUTPUT = "--out --rows"
 
 # Arguments joined by a bar exclude each other.
 _COMMANDS: dict[str, tuple[Callable, str]] = {
     "land": (commands.land, "dump landing --file --cutoff --late-days"),
     "ingest": (commands.load, "lake landing --backfill --once --all --full-refresh --run-type"),
+    "reload": (commands.reload, "lake landing source folders"),
     "stream": (commands.stream, "lake landing --every"),
     "control": (commands.define_control, "lake --sources --patterns"),
     "copy": (commands.copy, "lake landing --history|--day|--drain --cutoff --manifest"),
-    "build": (commands.build_tables, f"lake --full --select {_BUILD} {_BRONZE}"),
-    "follow": (commands.follow, "lake folder --every"),
+    "build": (commands.build_tables, f"lake --full --select --alone {_BUILD} {_BRONZE}"),
+    "follow": (commands.follow, "lake folder --every --calendar"),
     "replay": (commands.replay_queue, f"lake landing --days {_BUILD}"),
-    "cycle": (commands.cycle, "lake dump landing --file --cutoff"),
+    "cycle": (commands.cycle, "lake dump landing --file --cutoff --calendar"),
     "check": (commands.check, f"lake --select {_CHECKS} {_OUTPUT}"),
     "verify": (commands.verify, f"lake --schemas-only {_CHECKS}"),
+    "declare": (commands.declare, "lake checks --bounds"),
     "drill": (commands.drill, "lake"),
     "fixtures": (commands.fixtures, f"lake fixtures --orders --salt --restamp --write {_BRONZE}"),
     "merge-gate": (commands.merge_gate, "fixtures"),
     "report": (commands.report, f"lake name {_OUTPUT} {_BRONZE}"),
     "sql": (commands.sql, f"lake query {_OUTPUT} {_BRONZE}"),
     "drift": (commands.drift, f"lake {_OUTPUT} {_BRONZE}"),
-    "runs": (commands.runs, f"lake {_OUTPUT}"),
+    "runs": (commands.runs, f"lake --by-table {_OUTPUT}"),
     "compact": (commands.compact, "lake --select --with-bronze"),
     "superseded": (commands.superseded, "lake"),
     "reset": (commands.start_over, "lake"),

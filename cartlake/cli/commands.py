@@ -1,6 +1,7 @@
 """One function per command. Its docstring is the help text, and it returns whether all is well."""
 
 from argparse import Namespace
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,14 +15,16 @@ from cartlake.models.warehouse import FACT, MODELS, Derived, WithBronze
 from cartlake.plans.build import build
 from cartlake.plans.control import CONTROL_SCHEMA, ControlledIngest, ControlTable, declared_sources
 from cartlake.plans.cycle import reset, run_cycle
-from cartlake.plans.ingest import ingest
+from cartlake.plans.ingest import RefusedError, ingest, reload_folders
 from cartlake.plans.land import land_dump
 from cartlake.plans.refresh import POLICIES
 from cartlake.plans.replay import replay
 from cartlake.quality.checks import Check
 from cartlake.quality.contracts import table_contracts, verify_contracts, verify_gold_schemas
+from cartlake.quality.declarations import Unreadable, load_checks, save_checks
 from cartlake.quality.drill import gate_is_proven, prove_gate
 from cartlake.quality.offenders import failing_rows
+from cartlake.quality.profile import measured_bounds, propose_bounds
 from cartlake.quality.runner import run_checks, without_tags
 from cartlake.quality.suite import build_checks
 from cartlake.reports.catalog import REPORTS
@@ -41,8 +44,19 @@ def _bronze(lake: Lakehouse, args: Namespace) -> Bronze:
     return open_bronze(lake.spark, args.bronze_form, args.bronze) if args.bronze else lake.bronze
 
 
-def _checks(args: Namespace) -> list[Check]:
-    return without_tags(build_checks(args.as_of), args.exclude_tag)
+def _declared(spark: SparkSession, args: Namespace, standard: Callable) -> list[Check]:
+    folder = args.checks and Folder(spark, args.checks)
+    declared = load_checks(folder, args.as_of) if folder else standard(args.as_of)
+    return without_tags(declared, args.exclude_tag)
+
+
+def _checks(spark: SparkSession, args: Namespace) -> list[Check]:
+    """The build checks. A gate must not open because one of its files could not be read."""
+    checks = _declared(spark, args, build_checks)
+    for check in checks:
+        if isinstance(check, Unreadable):
+            raise RefusedError(f"{check.table}: {check.reason}")
+    return checks
 
 
 def _deliver(rows: DataFrame, args: Namespace) -> None:
@@ -68,6 +82,13 @@ def load(spark: SparkSession, args: Namespace) -> bool:
     return True
 
 
+def reload(spark: SparkSession, args: Namespace) -> bool:
+    """Append folders again that a source has delivered anew. The cursor stays."""
+    lake, landing = Lakehouse(spark, args.lake), Landing.open(spark, args.landing)
+    print(reload_folders(lake, landing, {args.source: args.folders}).rows)
+    return True
+
+
 def stream(spark: SparkSession, args: Namespace) -> bool:
     """Append landing files to bronze as streams, in place of `ingest`."""
     lake, landing = Lakehouse(spark, args.lake), Landing.open(spark, args.landing)
@@ -81,7 +102,7 @@ def follow(spark: SparkSession, args: Namespace) -> bool:
         model.source: bronze_stream(spark, bronze_path(args.folder, model.source), model.source)
         for model in SILVER.values()
     }
-    lake, bronze = Lakehouse(spark, args.lake), Bronze.in_folder(spark, args.folder)
+    lake, bronze = Lakehouse(spark, args.lake, args.calendar), Bronze.in_folder(spark, args.folder)
     run_streams([bronze_to_warehouse(lake, streams, MODELS, bronze=bronze)], args.every)
     return True
 
@@ -110,14 +131,15 @@ def copy(spark: SparkSession, args: Namespace) -> bool:
 
 def build_tables(spark: SparkSession, args: Namespace) -> bool:
     """Bring silver and gold up to date, with the checks as a gate."""
-    lake = Lakehouse(spark, args.lake)
+    lake = Lakehouse(spark, args.lake, args.calendar)
     built = build(
         lake,
         _bronze(lake, args),
         full=args.full,
         tables=args.select,
+        alone=args.alone,
         policy=POLICIES[args.policy],
-        checks=[] if args.no_checks else _checks(args),
+        checks=[] if args.no_checks else _checks(spark, args),
         gate=not args.no_gate,
     )
     for name in (*built.upserted, *built.skipped):
@@ -127,8 +149,8 @@ def build_tables(spark: SparkSession, args: Namespace) -> bool:
 
 def replay_queue(spark: SparkSession, args: Namespace) -> bool:
     """Ingest and build the queued days one by one, until a check fails."""
-    lake, landing = Lakehouse(spark, args.lake), Landing.open(spark, args.landing)
-    checks = [] if args.no_checks else _checks(args)
+    lake, landing = Lakehouse(spark, args.lake, args.calendar), Landing.open(spark, args.landing)
+    checks = [] if args.no_checks else _checks(spark, args)
     days = replay(lake, landing, args.days, POLICIES[args.policy], checks, gate=not args.no_gate)
     print(*days, sep="\n")
     return not any(day.checks_failed for day in days)
@@ -137,14 +159,15 @@ def replay_queue(spark: SparkSession, args: Namespace) -> bool:
 def cycle(spark: SparkSession, args: Namespace) -> bool:
     """Run everything, from a CSV dump to verified gold."""
     dump = Dump.from_files(spark, args.dump, dict(args.file))
-    lake, landing = Lakehouse(spark, args.lake), Folder(spark, args.landing)
+    lake, landing = Lakehouse(spark, args.lake, args.calendar), Folder(spark, args.landing)
     return run_cycle(lake, dump, landing, args.cutoff).passed
 
 
 def check(spark: SparkSession, args: Namespace) -> bool:
     """Run the build checks on the stored tables, and list the rows that fail."""
     warehouse = Lakehouse(spark, args.lake).warehouse
-    report = run_checks(warehouse, [c for c in _checks(args) if c.table in args.select]).announce()
+    selected = [check for check in _checks(spark, args) if check.table in args.select]
+    report = run_checks(warehouse, selected).announce()
     if measured := [o.check for o in report.outcomes if not o.passed and not o.error]:
         _deliver(failing_rows(warehouse, measured), args)
     return report.passed
@@ -153,11 +176,25 @@ def check(spark: SparkSession, args: Namespace) -> bool:
 def verify(spark: SparkSession, args: Namespace) -> bool:
     """Verify volume, freshness and gold schemas. Schedule this apart from the builds."""
     warehouse = Lakehouse(spark, args.lake).warehouse
-    contracts = without_tags(table_contracts(args.as_of), args.exclude_tag)
+    contracts = _declared(spark, args, table_contracts)
     verdicts = [] if args.schemas_only else [verify_contracts(warehouse, contracts)]
     return all(part.passed for part in (*verdicts, *verify_gold_schemas(warehouse).values()))
 
 
+def declare(spark: SparkSession, args: Namespace) -> bool:
+    """Write editable checks for --checks: build/ for the builds and contracts/ for `verify`."""
+    warehouse = Lakehouse(spark, args.lake).warehouse
+    for name, checks in {"build": build_checks(), "contracts": table_contracts()}.items():
+        if args.bounds == "measured":
+            checks = measured_bounds(warehouse, checks)
+        elif args.bounds == "proposed":
+            bounded = [check for check in checks if hasattr(check, "low")]
+            proposed = {p.current: p.proposed for p in propose_bounds(warehouse, bounded)}
+            checks = [proposed.get(check, check) for check in checks]
+        save_checks(Folder(spark, args.checks) / name, checks)
+    return True
+
+
 def drill(spark: SparkSession, args: Namespace) -> bool:
     """Prove the gate: append a poisoned review, see it caught, and restore it."""
     stages = prove_gate(Lakehouse(spark, args.lake))
@@ -207,7 +244,8 @@ def drift(spark: SparkSession, args: Namespace) -> bool:
 
 def runs(spark: SparkSession, args: Namespace) -> bool:
     """Compare the rows and durations of full and incremental runs."""
-    _deliver(run_costs(Lakehouse(spark, args.lake).run_log.read()), args)
+    run_log = Lakehouse(spark, args.lake).run_log
+    _deliver(run_log.by_table() if args.by_table else run_costs(run_log.read()), args)
     return True
 
 

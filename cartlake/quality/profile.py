@@ -14,7 +14,7 @@ from cartlake.operators.stacking import labelled, union_all
 from cartlake.quality.checks import Check, InRange, MeanBetween, RowCountBetween
 from cartlake.quality.runner import run_checks
 from cartlake.quality.suite import UNFLAGGED
-from cartlake.session import small_frame
+from cartlake.session import in_parallel, small_frame
 
 # An estimated quantile is off by at most one ten-thousandth of the rows.
 QUANTILE_ACCURACY = 10_000
@@ -168,3 +168,25 @@ def propose_bounds(
             headroom = MEAN_HEADROOM if isinstance(check, MeanBetween) else ROW_COUNT_HEADROOM
             proposals.append(_proposal(check, measured, measured, headroom * abs(measured)))
     return proposals
+
+
+def measured_bounds(tables: Tables, checks: Sequence[Check], margin: float = 0.25) -> list[Check]:
+    """The checks, with ranges and table sizes set to the extremes that the tables hold now.
+
+    Each bound then moves outward by `margin` of its absolute value. A range without values
+    becomes unbounded. Unlike `propose_bounds`, this accepts every present row.
+    """
+
+    def measure(check: Check) -> Check:
+        if isinstance(check, InRange):
+            extremes = (f"double({extreme}({check.column}))" for extreme in ("min", "max"))
+            low, high = tables.read(check.table).where(check.where).selectExpr(*extremes).first()
+        elif isinstance(check, RowCountBetween):
+            low = high = tables.read(check.table).count()
+        else:
+            return check
+        if low is None:
+            return replace(check, low=None, high=None)
+        return replace(check, low=low - margin * abs(low), high=high + margin * abs(high))
+
+    return in_parallel(tables.spark, measure, checks)

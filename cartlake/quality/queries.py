@@ -1,20 +1,23 @@
 """The checks as one-call queries over a folder of bronze tables.
 
-Checks of one kind derive just the columns that they need. Whole suites run on a scratch warehouse,
-so that each table is computed once.
+Checks of a few tables derive just the columns that they need. Key checks and whole suites run on a
+scratch warehouse, so that each bronze table is read once.
 """
 
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cartlake.lakehouse import Lakehouse
 from cartlake.models.gold import LINE_COLUMNS
 from cartlake.models.warehouse import Derived, WithBronze
 from cartlake.operators.stacking import labelled, union_all
-from cartlake.plans.history import warehouse_built_in_full
+from cartlake.plans.build import build
+from cartlake.plans.history import AFTER_BACKFILL, warehouse_built_in_full
 from cartlake.quality import offenders, profile, suite
-from cartlake.quality.checks import Unique
+from cartlake.quality.checks import Fresh, RowCountBetween, Unique
 from cartlake.quality.contracts import ROW_COUNTS, table_contracts, verify_contracts
+from cartlake.quality.declarations import load_checks, save_checks
 from cartlake.quality.runner import findings, run_checks, tables_read
 from cartlake.session import small_frame
 from cartlake.sources.bronze import Bronze
@@ -59,10 +62,33 @@ def verify_table_contracts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def verify_check_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The warehouse under two folders of checks: the standard ones, and bounds measured earlier."""
+    lake, bronze, rows = Lakehouse.scratch(spark), Bronze.in_folder(spark, data_dir), []
+    build(lake, bronze.as_of(AFTER_BACKFILL), full=True)
+    standard = [*suite.build_checks(), *table_contracts()]
+    save_checks(lake.root / "standard", standard)
+    save_checks(lake.root / "measured", profile.measured_bounds(lake.warehouse, standard))
+    build(lake, bronze, full=True)
+    for check_set in ("standard", "measured"):
+        declared = load_checks(lake.root / check_set, suite.CHECKED_AT)
+        for outcome in verify_contracts(lake.warehouse, declared).outcomes:
+            check = outcome.check
+            column = "" if isinstance(check, Fresh) else check.column
+            name = "table_size" if isinstance(check, RowCountBetween) else check.name
+            bounds = (getattr(check, side, None) for side in ("low", "high"))
+            rows.append((check_set, check.table, column, name, *bounds, outcome.passed))
+    schema = """
+        check_set STRING, table_name STRING, column_name STRING, check_name STRING,
+        lower_bound DOUBLE, upper_bound DOUBLE, passed BOOLEAN
+    """
+    return small_frame(spark, rows, schema)
+
+
 def check_unique_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repeated values in the silver and gold keys, and for comparison in four raw ones."""
-    derived = Derived.from_folder(spark, data_dir)
-    tables = WithBronze(derived, derived.bronze)
+    warehouse = warehouse_built_in_full(spark, data_dir, *tables_read(suite.UNIQUE_KEYS))
+    tables = WithBronze(warehouse, Bronze.in_folder(spark, data_dir))
     return findings(tables, [*suite.UNIQUE_KEYS, *_RAW_KEYS]).drop("check_name")
 
 
@@ -73,7 +99,8 @@ def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_relationships(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orphans on each reference between silver and gold tables."""
-    return findings(Derived.from_folder(spark, data_dir), suite.RELATIONSHIPS).drop("check_name")
+    warehouse = warehouse_built_in_full(spark, data_dir, *tables_read(suite.RELATIONSHIPS))
+    return findings(warehouse, suite.RELATIONSHIPS).drop("check_name")
 
 
 def check_accepted_values(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -67,6 +67,22 @@ def test_a_tiny_warehouse_breaks_only_its_volume_contracts(replayed):
     assert cartlake("verify", replayed.root.path, "--exclude-tag", "volume") == 0
 
 
+@pytest.mark.parametrize("bounds", ["proposed", "measured"])
+def test_bounds_saved_from_the_warehouse_let_it_pass(replayed, tmp_path, bounds):
+    assert cartlake("declare", replayed.root.path, tmp_path, "--bounds", bounds) == 0
+    assert cartlake("verify", replayed.root.path, "--checks", tmp_path / "contracts") == 0
+    assert cartlake("verify", replayed.root.path, "--checks", tmp_path / "absent") == 1
+    assert cartlake("build", replayed.root.path, "--checks", tmp_path / "absent") == 2
+
+
+def test_a_reload_appends_and_leaves_the_cursor(lake, landing):
+    assert cartlake("ingest", lake.root.path, landing, "--all") == 0
+    assert cartlake("reload", lake.root.path, landing, "orders", "2018-06-01") == 0
+    assert cartlake("reload", lake.root.path, landing, "orders", "2018-06-02") == 2
+    assert values(lake.bronze.read("orders"), "order_id") == ["o1", "o1", "o2"]
+    assert IngestState.load(lake).last_batch_date == date(2018, 7, 4)
+
+
 @pytest.mark.parametrize(
     ("command", "column", "expected"),
     [
@@ -96,7 +112,7 @@ def test_the_drill_and_compaction_leave_the_warehouse_sound(replayed, capsys):
     capsys.readouterr()
     assert cartlake("superseded", replayed.root.path) == 0
     listed = [line.rpartition("/")[2] for line in capsys.readouterr().out.split()]
-    in_use = [part.folder for table in replayed.tables() for part in table.snapshot().all_parts]
+    in_use = [part.folder for own in replayed.tables() for part in own.parts(own.snapshot())]
     assert listed and set(listed).isdisjoint(in_use)
 
 

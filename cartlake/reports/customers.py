@@ -6,7 +6,9 @@ from pyspark.sql import functions as F
 from cartlake.models.measures import measures
 from cartlake.operators.components import connected_components
 from cartlake.operators.joins import lookup
-from cartlake.storage.scratch import materialize
+from cartlake.storage.scratch import materialize, temporary_folder
+
+PERSON = "customer_unique_id"
 
 # 2^14 registers give a standard error of 0.8%, in at most 16 KB per sketch.
 SKETCH_BITS = 14
@@ -58,25 +60,29 @@ def period_counts(sketches: DataFrame) -> DataFrame:
     )
 
 
+def _persons_by_group(pairs: DataFrame) -> DataFrame:
+    """Each person's `group_id`, and the number of customer ids that are counted as `owned`."""
+    # Linking a customer id's persons to the lowest of them connects them all without pairing them.
+    owners = pairs.groupBy("customer_id").agg(F.min(PERSON).alias("owner"), F.count("*").alias("n"))
+    links = lookup(pairs, owners.where("n > 1"), "customer_id", "inner").select(PERSON, "owner")
+    components = connected_components(links).toDF(PERSON, "component")
+
+    # Each customer id is counted once, at its owner.
+    claims = pairs.selectExpr(PERSON, "0 AS owned").union(owners.selectExpr("owner", "1"))
+    persons = claims.groupBy(PERSON).agg(F.sum("owned").alias("owned"))
+    return lookup(persons, components, PERSON).selectExpr(
+        PERSON, f"coalesce(component, {PERSON}) AS group_id", "owned"
+    )
+
+
 def identity_groups(customer_versions: DataFrame) -> DataFrame:
     """Group the person ids that share a customer id, directly or through a chain.
 
     Takes every version of the customer rows, since silver keeps just one person per customer id.
     """
-    person = "customer_unique_id"
-    pairs = materialize(customer_versions.select("customer_id", person).dropna().distinct())
-    # Linking a customer id's persons to the lowest of them connects them all without pairing them.
-    owners = pairs.groupBy("customer_id").agg(F.min(person).alias("owner"), F.count("*").alias("n"))
-    links = lookup(pairs, owners.where("n > 1"), "customer_id", "inner").select(person, "owner")
-    components = connected_components(links).toDF(person, "component")
-
-    # Each customer id is counted once, at its owner.
-    claims = pairs.selectExpr(person, "0 AS owned").union(owners.selectExpr("owner", "1"))
-    persons = claims.groupBy(person).agg(F.sum("owned").alias("owned"))
-    grouped = lookup(persons, components, person).selectExpr(
-        person, f"coalesce(component, {person}) AS group_id", "owned"
-    )
-    members = materialize(grouped)
+    pairs = customer_versions.select("customer_id", PERSON).dropna().distinct()
+    with temporary_folder(pairs.sparkSession, "identities") as work:
+        members = materialize(_persons_by_group(materialize(pairs, work)))
     totals = members.groupBy("group_id").agg(
         F.count("*").alias("group_size"), F.sum("owned").alias("customer_id_count")
     )

@@ -16,7 +16,6 @@ from pyspark.sql.types import DataType
 
 SLICE_BYTES = 1 << 20
 CHUNK_CHARACTERS = 1 << 18
-MEMO_BYTES = 200 << 20
 
 
 def readable(text: Column | str) -> Column:
@@ -42,6 +41,7 @@ def per_slice(text: Column | str, returns: str, compute: Callable[[pa.Array], pa
     def over_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
             yield from map(compute, _byte_slices(texts))
+            pa.default_memory_pool().release_unused()
 
     return over_texts(readable(text))
 
@@ -89,20 +89,27 @@ def sorted_groups(
 
 
 class Memo(dict):
-    """The results of `compute` by argument. It starts afresh at about `MEMO_BYTES`."""
+    """The results of `compute` by argument, in about `max_bytes` at most.
 
-    def __init__(self, compute: Callable):
+    When it is full it forgets its newest quarter: frequent words are among the first to be seen.
+    """
+
+    def __init__(self, compute: Callable, max_bytes: int = 48 << 20):
         super().__init__()
-        self._compute, self._bytes = compute, 0
+        self._compute, self._max_bytes, self._bytes = compute, max_bytes, 0
 
     def __missing__(self, key: Sized):
-        if self._bytes > MEMO_BYTES:
-            self.clear()
-            self._bytes = 0
-        self._bytes += 150 + 6 * len(key)
+        if self._bytes > self._max_bytes:
+            while self._bytes > 0.75 * self._max_bytes:
+                self._bytes -= self._entry_bytes(self.popitem()[0])
         value = self[key] = self._compute(key)
+        self._bytes += self._entry_bytes(key)
         return value
 
+    @staticmethod
+    def _entry_bytes(key: Sized) -> int:
+        return 150 + 6 * len(key)
+
 
 class _WithCode:
     """Unpickles as the value it wraps, even where that value's class cannot be imported."""

@@ -7,7 +7,7 @@ compiled into one transition table, whose outputs are patterns such as "negated
 
 import re
 from collections.abc import Callable, Hashable, Iterator, Mapping
-from functools import reduce
+from functools import partial, reduce
 from typing import NamedTuple
 
 from cartlake.llm.batches import Memo, chunks
@@ -141,24 +141,25 @@ def terms(word: str) -> list[str]:
     return [word, *(f"{word[:length]}*" for length in STEM_LENGTHS if length < len(word))]
 
 
+def _kind(cues: Mapping[str, int], lexicon: Mapping[str, float], token: str) -> int:
+    if token in cues:
+        return cues[token]
+    if token[0].isalnum() or token[0] == "_":
+        return WORD if lexicon.keys().isdisjoint(terms(token)) else INSULT
+    return PAUSE if token == "," else END if CLAUSE_END.match(token) else QUOTE
+
+
 class ClauseMatcher:
     """Runs the grammar, with a lexicon that gives each insulting term a strength up to 1."""
 
     def __init__(self, lexicon: Mapping[str, float]):
+        cues = {word: kind for kind, words in CUES.items() for word in words.split()}
         self._lexicon = dict(lexicon)
-        self._cues = {word: kind for kind, words in CUES.items() for word in words.split()}
-        self._kinds = Memo(self._kind)
+        self._kinds = Memo(partial(_kind, cues, self._lexicon))
 
     def _strength(self, word: str) -> float:
         return max(self._lexicon.get(term, 0.0) for term in terms(word))
 
-    def _kind(self, token: str) -> int:
-        if token in self._cues:
-            return self._cues[token]
-        if token[0].isalnum() or token[0] == "_":
-            return WORD if self._lexicon.keys().isdisjoint(terms(token)) else INSULT
-        return PAUSE if token == "," else END if CLAUSE_END.match(token) else QUOTE
-
     def __call__(self, text: str) -> tuple[int, dict[str, float]]:
         """The number of tokens, and for each matched pattern the summed strength of its matches.
 

@@ -12,6 +12,7 @@ the model's own encoding in both cases.
 import re
 from array import array
 from collections.abc import Iterable
+from functools import partial
 from heapq import heappop, heappush, heappushpop
 from itertools import pairwise
 from math import inf
@@ -25,6 +26,7 @@ from cartlake.llm.batches import Memo, offsets_and_bytes, python_strings, string
 
 SPACE = "▁"
 FALLBACK_PENALTY = 10.0
+PATH_MEMO_BYTES = 96 << 20
 
 
 def _one_of(characters: set[str]) -> str:
@@ -84,58 +86,35 @@ def _unspanned_pairs(pieces: Iterable[str]) -> np.ndarray:
     return unspanned
 
 
-class PieceTransducer:
-    """The compiled cascade of a unigram or BPE model with byte fallback."""
+def _survives_merging(scores: dict[str, float], pair: tuple[str, str]) -> bool:
+    """One arc of the merge filter, which is far too large to be built ahead."""
+    parts = list("".join(pair))
+    while len(parts) > 1:
+        ranks = [scores.get(left + right, -inf) for left, right in pairwise(parts)]
+        at = ranks.index(max(ranks))
+        if ranks[at] == -inf:
+            break
+        parts[at : at + 2] = [parts[at] + parts[at + 1]]
+    return parts == [piece for piece in pair if piece]
 
-    def __init__(self, content: bytes):
-        model = model_format.ModelProto.FromString(content)
-        kinds, training, spec = model.SentencePiece, model.trainer_spec, model.normalizer_spec
-        if (
-            training.model_type not in (training.UNIGRAM, training.BPE)
-            or not (training.byte_fallback and spec.escape_whitespaces)
-            or training.treat_whitespace_as_suffix
-            or any(entry.type in (kinds.USER_DEFINED, kinds.UNUSED) for entry in model.pieces)
-        ):
-            raise ValueError("Only plain unigram and BPE models with byte fallback are supported")
-        rules = {}
-        if spec.precompiled_charsmap:
-            rules = dict(SentencePieceNormalizer(model_proto=content).decompile())
-        self.normaliser = Normaliser(rules, spec.add_dummy_prefix, spec.remove_extra_whitespaces)
-        self.surfaces: list[bytes] = []
-        self._ids, self._scores, self._byte_ids = {}, {}, {}
-        for number, entry in enumerate(model.pieces):
-            surface = training.unk_surface.encode() if entry.type == kinds.UNKNOWN else b""
-            if entry.type == kinds.BYTE:
-                surface = bytes.fromhex(entry.piece[3:5])
-                self._byte_ids[surface[0]] = number
-            elif entry.type == kinds.NORMAL:
-                piece = entry.piece.replace(SPACE, " ")
-                surface, self._ids[piece], self._scores[piece] = piece.encode(), number, entry.score
-            self.surfaces.append(surface)
-        self._merges = training.model_type == training.BPE
-        weights = {piece: 0.0 if self._merges else -score for piece, score in self._scores.items()}
+
+class _Lattice:
+    """The loop over pieces and byte fallback, followed by the merge filter if the model is BPE."""
+
+    def __init__(self, scores: dict[str, float], ids: dict[str | int, int], merges: bool):
+        """`ids` has the pieces by their text, and the byte pieces by their value."""
+        weights = {piece: 0.0 if merges else -score for piece, score in scores.items()}
         self._fallback = max(weights.values()) + FALLBACK_PENALTY
-        self._arcs = _arcs_by_state(weights, self._fallback)
-        self._unspanned = _unspanned_pairs(weights)
-        self._passes_filter, self._paths = Memo(self._survives_merging), Memo(self._shortest_path)
-
-    def _survives_merging(self, pair: tuple[str, str]) -> bool:
-        """One arc of the merge filter, which is far too large to be built ahead."""
-        parts = list("".join(pair))
-        while len(parts) > 1:
-            scores = [self._scores.get(left + right, -inf) for left, right in pairwise(parts)]
-            at = scores.index(max(scores))
-            if scores[at] == -inf:
-                break
-            parts[at : at + 2] = [parts[at] + parts[at + 1]]
-        return parts == [piece for piece in pair if piece]
-
-    def _shortest_path(self, segment: str) -> bytes:
-        """Dijkstra's search, which composes the segment with the cascade only as far as it goes.
-
-        Among equally short paths it follows the one that has read most.
+        self._arcs, self._ids = _arcs_by_state(weights, self._fallback), ids
+        self._filter = Memo(partial(_survives_merging, scores)) if merges else None
+
+    def _search(self, segment: str) -> dict[int, str]:
+        """The last piece of the best path to each position that Dijkstra's search settles.
+
+        The segment is composed with the cascade only as far as the search goes. Among equally
+        short paths it follows the one that has read most.
         """
-        arcs, passes, filtered, length = self._arcs, self._passes_filter, self._merges, len(segment)
+        arcs, passes, length = self._arcs, self._filter, len(segment)
         distance, end, queue, last_pieces = 0.0, 0, [], {0: ""}
         while end < length:
             start, stop, state = end, end + 1, segment[end]
@@ -147,21 +126,63 @@ class PieceTransducer:
                 distance, order, before, (_, piece, arc) = best
                 if arc:
                     heappush(queue, (before + arc[0], order, before, arc))
-                end = len(piece) - order
-                if end not in last_pieces and (not filtered or passes[last_pieces[-order], piece]):
+                start, end = -order, len(piece) - order
+                if end not in last_pieces and (passes is None or passes[last_pieces[start], piece]):
                     break
                 best = heappop(queue)
             last_pieces[end] = piece
-        ids = array("i")
+        return last_pieces
+
+    def shortest_path(self, segment: str) -> bytes:
+        """The ids along the best path through a segment, as 32-bit integers."""
+        last_pieces, end, ids = self._search(segment), len(segment), array("i")
         while end:
             piece = last_pieces[end]
             if piece in self._ids:
                 ids.append(self._ids[piece])
             else:
-                ids.extend(self._byte_ids[byte] for byte in reversed(piece.encode()))
+                ids.extend(self._ids[byte] for byte in reversed(piece.encode()))
             end -= len(piece)
         return ids[::-1].tobytes()
 
+
+def _plain_model(content: bytes) -> "model_format.ModelProto":
+    model = model_format.ModelProto.FromString(content)
+    kinds, training = model.SentencePiece, model.trainer_spec
+    if (
+        training.model_type not in (training.UNIGRAM, training.BPE)
+        or not (training.byte_fallback and model.normalizer_spec.escape_whitespaces)
+        or training.treat_whitespace_as_suffix
+        or any(entry.type in (kinds.USER_DEFINED, kinds.UNUSED) for entry in model.pieces)
+    ):
+        raise ValueError("Only plain unigram and BPE models with byte fallback are supported")
+    return model
+
+
+class PieceTransducer:
+    """The compiled cascade of a unigram or BPE model, and the bytes that each id stands for."""
+
+    def __init__(self, content: bytes):
+        model, rules = _plain_model(content), {}
+        training, spec = model.trainer_spec, model.normalizer_spec
+        if spec.precompiled_charsmap:
+            rules = dict(SentencePieceNormalizer(model_proto=content).decompile())
+        self.normaliser = Normaliser(rules, spec.add_dummy_prefix, spec.remove_extra_whitespaces)
+        self.surfaces: list[bytes] = []
+        ids, scores = {}, {}
+        for number, entry in enumerate(model.pieces):
+            surface = training.unk_surface.encode() if entry.type == entry.UNKNOWN else b""
+            if entry.type == entry.BYTE:
+                surface = bytes.fromhex(entry.piece[3:5])
+                ids[surface[0]] = number
+            elif entry.type == entry.NORMAL:
+                piece = entry.piece.replace(SPACE, " ")
+                surface, ids[piece], scores[piece] = piece.encode(), number, entry.score
+            self.surfaces.append(surface)
+        lattice = _Lattice(scores, ids, merges=training.model_type == training.BPE)
+        self._paths = Memo(lattice.shortest_path, PATH_MEMO_BYTES)
+        self._unspanned = _unspanned_pairs(scores)
+
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text. It is cut where all paths meet, and equal parts share a search."""
         normal = pa.array(map(self.normaliser, texts.to_pylist()), pa.large_string())

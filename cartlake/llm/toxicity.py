@@ -76,7 +76,7 @@ def _blamed_terms(text: str, sureness: Mapping[str, float]) -> list[str]:
 def _count_blames(examples: DataFrame, sureness: Mapping[str, float]) -> dict[str, int]:
     blamed = per_text("text", "array<string>", partial(_blamed_terms, sureness=sureness))
     lists = examples.where("toxic").select(blamed.alias("terms")).groupBy("terms").count()
-    ranked = lists.select("count", F.posexplode("terms").alias("rank", "term"))
+    ranked = lists.select("count", F.posexplode_outer("terms").alias("rank", "term"))
     weight = F.when(F.col("rank") < FULL_BLAMES, F.col("count")).otherwise(1)
     return dict(ranked.groupBy("term").agg(F.sum(weight)).collect())
 
@@ -84,8 +84,9 @@ def _count_blames(examples: DataFrame, sureness: Mapping[str, float]) -> dict[st
 def _learn_lexicon(examples: DataFrame, max_terms: int) -> dict[str, float]:
     """The built-in insults that the labels do not refute, and the terms that they convict."""
     base_rate = examples.agg(F.expr("(count_if(toxic) + 1) / (count(1) + 2)")).first()[0]
-    found = examples.withColumn("terms", per_text("text", "array<string>", _distinct_terms))
-    counts = found.select("toxic", F.explode("terms").alias("term")).groupBy("term").agg(
+    # Before a plain explode Spark would filter out empty lists, and run Python twice to do so.
+    term = F.explode_outer(per_text("text", "array<string>", _distinct_terms))
+    counts = examples.select("toxic", term.alias("term")).dropna().groupBy("term").agg(
         F.count("*").alias("documents"), F.count_if("toxic").alias("toxic")
     )
     documents, toxic, squared = F.col("documents"), F.col("toxic"), CONFIDENCE_DEVIATIONS**2

@@ -14,9 +14,22 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
+BATCH_BYTES = 8 << 20
 SLICE_BYTES = 1 << 20
 CHUNK_CHARACTERS = 1 << 18
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def limit_batches() -> None:
+    """Hand texts to Python in batches of `BATCH_BYTES`, unless the session sets its own limit.
+
+    JVM and worker each hold several copies of a batch, all of them outside the heap.
+    """
+    settings = SparkSession.active().conf
+    if settings.get(_BATCH_SETTING, None) is None:
+        settings.set(_BATCH_SETTING, BATCH_BYTES)
+
 
 def readable(text: Column | str) -> Column:
     """The text with null as empty, and with bytes that are not UTF-8 replaced."""
@@ -43,6 +56,7 @@ def per_slice(text: Column | str, returns: str, compute: Callable[[pa.Array], pa
             yield from map(compute, _byte_slices(texts))
             pa.default_memory_pool().release_unused()
 
+    limit_batches()
     return over_texts(readable(text))
 
 

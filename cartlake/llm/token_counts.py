@@ -16,10 +16,16 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from cartlake.llm.batches import offsets_and_bytes, python_strings, readable, strings_between
+from cartlake.llm.batches import (
+    BATCH_BYTES,
+    limit_batches,
+    offsets_and_bytes,
+    python_strings,
+    readable,
+    strings_between,
+)
 from cartlake.llm.vocabularies import BYTE_BPE, read_vocabulary
 
-BATCH_BYTES = 12 << 20
 PARTS_PER_CALL = 4096
 
 # A text on which a tokenizer must show that cutting changes nothing.
@@ -121,6 +127,7 @@ def token_count(
             encoder = encoder or _Encoder(content, is_sentencepiece)
             yield _count(encoder, texts, batch_bytes)
 
+    limit_batches()
     return token_lengths(readable(text))
 
 

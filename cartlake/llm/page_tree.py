@@ -44,6 +44,10 @@ FRAME_WORDS = frozenset(
     "newsletter notice pagination popup promo related replies share sidebar social sponsor "
     "sponsored subscribe widget".split()
 )
+# The tags, roles and item properties that mark an article, and class words for its own header.
+ARTICLE_MARKS = frozenset(["article", "articlebody", "main"])
+ARTICLE_WORDS = frozenset(["article", "entry", "post", "story"])
+
 PLAIN, PROSE, HEADLINE, ARTICLE, FRAME = range(5)
 MAX_POSITION = 16
 
@@ -80,9 +84,9 @@ def _attributes(source: str) -> dict[str, str]:
 def _role(tag: str, words: set[str], attributes: dict[str, str], in_article: bool) -> int:
     words = words | {attributes.get("role", "")}
     marks = words & FRAME_WORDS | FRAME_TAGS & {tag}
-    if marks - ({"header"} if in_article else set()):
+    if marks - ({"header"} if in_article or words & ARTICLE_WORDS else set()):
         return FRAME
-    if tag in ("article", "main") or attributes.get("itemprop") == "articlebody":
+    if {tag, attributes.get("role"), attributes.get("itemprop")} & ARTICLE_MARKS:
         return ARTICLE
     if tag == "h1":
         return HEADLINE

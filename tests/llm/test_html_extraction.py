@@ -26,6 +26,9 @@ TEMPLATES = {
         <div class="z">Follow us, day {day}</div>{rest}</div></div>
         <div class="r"><div><b>Reader</b> {other}</div></div></div>
         <div class="e">All rights reserved. Made on day {day}.</div>""",
+    "classes": """<div id="header">Daily Site</div><div role="main"><div class="post-header">
+        <h1>{title}</h1></div><div class="post-body">{first}{rest}</div>
+        <div id="comments"><p>{other}</div></div><div class="column">{other}</div>""",
     "bare": """<div>Daily Site, the best of all sites</div><div><ul>{menu}</ul></div>
         <div><h2>{title}</h2>{first}{rest}</div><div>All rights reserved.</div>""",
     "table": """<table><tr><td colspan=2>Daily Site<tr><td><ul>{menu}</ul>

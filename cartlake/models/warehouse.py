@@ -4,6 +4,8 @@ import re
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from datetime import date
+from functools import cache
+from threading import Lock
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
@@ -126,6 +128,20 @@ class Warehouse:
             table.tidy()
 
 
+class ReadOnce:
+    """Opens each table when it is first asked for, and gives all later readers that same frame."""
+
+    def __init__(self, tables: Tables):
+        self.spark = tables.spark
+        self._open = cache(tables.read)
+        self._opening = {name: Lock() for name in TABLE_NAMES}
+
+    def read(self, name: str, *columns: str) -> DataFrame:
+        with self._opening[name]:
+            rows = self._open(name)
+        return rows.selectExpr(*columns) if columns else rows
+
+
 @dataclass(frozen=True)
 class Derived:
     """The tables as a full build would give them, computed from bronze without storing any."""

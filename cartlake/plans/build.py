@@ -11,6 +11,7 @@ from cartlake.models.warehouse import (
     FACT,
     MODELS,
     TABLE_NAMES,
+    ReadOnce,
     layer_of,
     upstream_of,
     with_upstream,
@@ -70,6 +71,7 @@ def build(
     wanted = {name for name in with_upstream(tables) if name in tables or not alone}
     readable = wanted | {name for name in TABLE_NAMES if alone and warehouse[name].exists()}
     checks = [check for check in checks if check.table in wanted and check.reads <= readable]
+    finished = ReadOnce(warehouse)
     writes: dict[str, Future] = {}
     passes: dict[Check, Future] = {}
 
@@ -88,7 +90,7 @@ def build(
         return share.rows_written
 
     def verify(sharing: list[Check]) -> Report:
-        return run_checks(warehouse, [check for check in sharing if are_there(check.reads)])
+        return run_checks(finished, [check for check in sharing if are_there(check.reads)])
 
     run_type, cursor = "full" if full else "incremental", IngestState.load(lake).last_batch_date
     with lake.run_log.run("build", run_type, batch_date=cursor) as run:

@@ -11,7 +11,7 @@ from bisect import bisect_left, bisect_right
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import accumulate, batched, groupby
+from itertools import accumulate, batched, chain, groupby, islice
 from operator import itemgetter
 
 import pyarrow as pa
@@ -23,6 +23,8 @@ from pyspark.sql.types import StructType
 from cartlake.llm.batches import readable
 from cartlake.llm.token_counts import token_count
 from cartlake.llm.vocabularies import BYTE_BPE
+from cartlake.operators.joins import lookup
+from cartlake.storage.scratch import materialize
 
 OPEN, BODY, CLOSE = "<turn><role>", "</role>", "</turn>\n"
 TURN = re.compile(f"{OPEN}(.*?){BODY}(.*?){CLOSE}", re.DOTALL)
@@ -33,10 +35,13 @@ ESCAPED = re.compile(r"\\(.)", re.DOTALL)
 STRETCH_TURNS = 256
 ROWS_PER_BATCH = 256
 
-WINDOWS = """first_turn long, n_turns long, n_repeated long, n_tokens long, over_budget boolean,
-    text string, loss_spans array<struct<start: long, end: long>>"""
+SPANS = "array<struct<start: long, end: long>>"
+WINDOWS = f"""first_turn long, n_turns long, n_repeated long, n_tokens long, over_budget boolean,
+    text string, loss_spans {SPANS}, is_last boolean"""
 DIGESTS = """n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string,
     formatted_chars long, n_windows long"""
+DIGEST_OR_WINDOW = f"""digest struct<{DIGESTS}>,
+    window struct<first_turn long, n_repeated long, text string, loss_spans {SPANS}>"""
 
 
 @dataclass(frozen=True)
@@ -80,32 +85,53 @@ def _map_conversations(rows: DataFrame, convert, fields: str) -> DataFrame:
     return rows.mapInArrow(over_batches, schema)
 
 
-def _numbered(conversations: DataFrame, tokenizer: str) -> DataFrame:
-    """Render the turns and give each its `position`, with no window over a whole conversation."""
-    block = F.struct("conv_id", F.floor(F.col("turn") / STRETCH_TURNS).alias("number"))
+def _short_and_long(conversations: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rendered turns of the conversations that fit one stretch, and those of all others."""
+    rows = conversations.select(F.struct("conv_id").alias("talk"), "turn", "role", "text")
+    long_talks = materialize(rows.groupBy("talk").count().where(F.col("count") > STRETCH_TURNS))
     rendered = F.concat(F.lit(OPEN), _escaped("role"), F.lit(BODY), _escaped("text"), F.lit(CLOSE))
-    turns = conversations.select(block.alias("block"), "turn", "role", rendered.alias("rendered"))
+    columns = "talk.conv_id", "turn", "role", rendered.alias("rendered")
+    return (
+        lookup(rows, long_talks, "talk", "left_anti").select(*columns),
+        lookup(rows, long_talks, "talk", "left_semi").select(*columns),
+    )
+
+
+def _numbered(turns: DataFrame) -> DataFrame:
+    """Give each turn its `position` of a `total`, with no window over a whole conversation."""
+    block = F.struct("conv_id", F.floor(F.col("turn") / STRETCH_TURNS).alias("number"))
+    turns = turns.withColumn("block", block)
     whole = Window.partitionBy("block.conv_id")
     through = F.sum("count").over(whole.orderBy(F.asc_nulls_last("block.number")))
     offsets = {"before": through - F.col("count"), "total": F.sum("count").over(whole)}
     blocks = turns.groupBy("block").count().withColumns(offsets)
-    order = Window.partitionBy("block").orderBy("turn", "role", "rendered")
-    counted = turns.withColumn("tokens", token_count("rendered", tokenizer)).join(blocks, "block")
-    return counted.withColumn("position", F.col("before") + F.row_number().over(order) - 1)
+    place = F.row_number().over(Window.partitionBy("block").orderBy("turn", "role", "rendered"))
+    return turns.join(blocks, "block").withColumn("position", F.col("before") + place - 1)
 
 
-def _stretches(turns: DataFrame, history_turns: int) -> DataFrame:
-    """Gather each stretch with the turns it may repeat: the system turn and those just before."""
+def _dealt(turns: DataFrame, history_turns: int) -> DataFrame:
+    """Deal numbered turns to their own stretch, and to the later ones that may repeat them."""
     is_system = F.expr("position = 0 AND role <=> 'system'")
     as_history = F.when(~is_system, F.col("position") + history_turns)
     needed_until = F.least(as_history, F.col("total") - 1)
     stretches = F.sequence(
         F.floor(F.col("position") / STRETCH_TURNS), F.floor(needed_until / STRETCH_TURNS)
     )
-    turn = F.struct("position", is_system.alias("is_system"), "role", "tokens", "rendered")
-    dealt = turns.select("block.conv_id", F.explode(stretches).alias("stretch"), turn.alias("turn"))
-    gathered = dealt.repartition("conv_id", "stretch").groupBy("conv_id", "stretch")
-    return gathered.agg(F.sort_array(F.collect_list("turn")).alias("turns"))
+    closes = (F.col("stretch") + 1) * STRETCH_TURNS >= F.col("total")
+    return turns.withColumn("stretch", F.explode(stretches)).withColumn("closes", closes)
+
+
+def _stretches(conversations: DataFrame, history_turns: int, tokenizer: str) -> DataFrame:
+    """The turns of each stretch in order. Only those of long conversations move more than once."""
+    short, long = _short_and_long(conversations)
+    short = short.selectExpr("*", "0L AS stretch", "true AS closes", "bigint(NULL) AS position")
+    turns = short.union(_dealt(_numbered(long), history_turns).select(short.columns))
+    counted = turns.withColumn("tokens", token_count("rendered", tokenizer))
+    key, order = ["conv_id", "stretch"], ["position", F.asc_nulls_last("turn"), "role", "rendered"]
+    place = F.row_number().over(Window.partitionBy(key).orderBy(order)) - 1
+    ordered = counted.repartition(*key).withColumn("place", place).sortWithinPartitions(key + order)
+    position = F.coalesce("position", "place").alias("position")
+    return ordered.select(*key, "closes", position, "role", "tokens", "rendered")
 
 
 def _spans(tokens: list[int], start: int, room: int, budget: Budget) -> Iterator[tuple[int, ...]]:
@@ -132,18 +158,19 @@ def _window(repeated: list[dict], new: list[dict], budget: Budget) -> tuple:
     return first, len(new), len(repeated), tokens, tokens > budget.tokens, text, loss_spans
 
 
-def _pack(budget: Budget, stretches: Iterable[dict]) -> Iterator[tuple]:
-    for stretch in stretches:
-        system = [turn for turn in stretch["turns"][:1] if turn["is_system"]]
-        turns = stretch["turns"][len(system) :]
-        first = bisect_left(turns, stretch["stretch"] * STRETCH_TURNS, key=itemgetter("position"))
+def _pack(budget: Budget, rows: Iterable[dict]) -> Iterator[tuple]:
+    stretches = groupby(rows, itemgetter("conv_id", "stretch", "closes"))
+    for (conv_id, stretch, closes), group in stretches:
+        turns = list(group)
+        system = [turns.pop(0)] if (turns[0]["position"], turns[0]["role"]) == (0, "system") else []
+        first = bisect_left(turns, stretch * STRETCH_TURNS, key=itemgetter("position"))
         room = budget.tokens - sum(turn["tokens"] for turn in system)
         spans = list(_spans([turn["tokens"] for turn in turns], first, room, budget))
         for history, start, stop in spans or [(0, 0, 0)]:
             repeated, new = system + turns[history:start], turns[start:stop]
-            if stretch["stretch"] == start == 0:
+            if stretch == start == 0:
                 repeated, new = [], repeated + new
-            yield stretch["conv_id"], *_window(repeated, new, budget)
+            yield conv_id, *_window(repeated, new, budget), closes and stop == len(turns)
 
 
 def format_conversations(
@@ -155,40 +182,66 @@ def format_conversations(
     turn, if any, and as much history as the budget allows. Then come its `n_turns` new turns, from
     position `first_turn`. `loss_spans` are the code points of the new assistant texts, so each is
     a target exactly once. A turn is never cut: one that cannot fit gets an `over_budget` window.
+    The window that ends a conversation `is_last`.
 
     Null roles and texts are empty. Null turn numbers come last, and ties go by role and text.
     Repeated rows are turns of their own, and rows without `conv_id` form one conversation. Other
     columns are ignored.
     """
-    stretches = _stretches(_numbered(conversations, tokenizer), budget.history_turns)
+    stretches = _stretches(conversations, budget.history_turns, tokenizer)
     return _map_conversations(stretches, partial(_pack, budget), WINDOWS)
 
 
-def _digest(windows: Iterable[dict]) -> Iterator[tuple]:
+def _digest(windows: Iterable[dict]) -> tuple:
+    turns, loss = hashlib.sha256(), hashlib.sha256()
+    n_turns = loss_chars = formatted_chars = n_windows = 0
+    for window in windows:
+        for role, text in read_turns(window["text"])[window["n_repeated"] :]:
+            turns.update(f"{role}\n{text}\n".encode())
+            n_turns += 1
+        for span in window["loss_spans"]:
+            target = unescape(window["text"][span["start"] : span["end"]])
+            loss.update(target.encode())
+            loss_chars += len(target)
+        formatted_chars += len(window["text"])
+        n_windows += 1
+    return n_turns, turns.hexdigest(), loss_chars, loss.hexdigest(), formatted_chars, n_windows
+
+
+def _is_whole(windows: list[dict]) -> bool:
+    starts = accumulate((window["n_turns"] for window in windows[:-1]), initial=0)
+    return windows[-1]["is_last"] and [window["first_turn"] for window in windows] == list(starts)
+
+
+def _digest_in_place(windows: Iterable[dict]) -> Iterator[tuple]:
+    """Digest the conversations that pass whole and in order, and hand on all other windows."""
     for conv_id, group in groupby(windows, itemgetter("conv_id")):
-        turns, loss = hashlib.sha256(), hashlib.sha256()
-        n_turns = loss_chars = formatted_chars = n_windows = 0
-        for window in group:
-            for role, text in read_turns(window["text"])[window["n_repeated"] :]:
-                turns.update(f"{role}\n{text}\n".encode())
-                n_turns += 1
-            for span in window["loss_spans"]:
-                target = unescape(window["text"][span["start"] : span["end"]])
-                loss.update(target.encode())
-                loss_chars += len(target)
-            formatted_chars += len(window["text"])
-            n_windows += 1
-        digests = turns.hexdigest(), loss_chars, loss.hexdigest()
-        yield conv_id, n_turns, *digests, formatted_chars, n_windows
+        opening = list(islice(group, STRETCH_TURNS))
+        if _is_whole(opening):
+            yield conv_id, _digest(opening), None
+            opening = []
+        yield from ((conv_id, None, window) for window in chain(opening, group))
+
+
+def _digest_the_rest(rows: Iterable[dict]) -> Iterator[tuple]:
+    for (conv_id, digest), group in groupby(rows, itemgetter("conv_id", "digest")):
+        if digest:
+            yield from ((conv_id, *digest.values()) for _ in group)
+        else:
+            yield conv_id, *_digest(row["window"] for row in group)
 
 
 def conversation_digests(windows: DataFrame) -> DataFrame:
     """Read formatted windows back, to prove that no turn or target was lost, changed or doubled.
 
     `turns_sha256` covers each turn's role and text, both followed by a line break. `loss_sha256`
-    and `loss_chars` cover the unescaped text under the mask. A digest cannot be computed in parts,
-    so the windows of a conversation stream through one task, a few at a time.
+    and `loss_chars` cover the unescaped text under the mask. The windows may come in any order,
+    but those of a conversation that already lie together are not shuffled. A digest cannot be
+    computed in parts, so the windows of any other stream through one task, a few at a time.
     """
-    needed = windows.select("conv_id", "first_turn", "n_repeated", "text", "loss_spans")
-    ordered = needed.repartition("conv_id").sortWithinPartitions("conv_id", "first_turn")
-    return _map_conversations(ordered, _digest, DIGESTS)
+    needed = windows.select(
+        "conv_id", "first_turn", "n_turns", "n_repeated", "text", "loss_spans", "is_last"
+    )
+    reduced = _map_conversations(needed, _digest_in_place, DIGEST_OR_WINDOW)
+    ordered = reduced.repartition("conv_id").sortWithinPartitions("conv_id", "window.first_turn")
+    return _map_conversations(ordered, _digest_the_rest, DIGESTS)

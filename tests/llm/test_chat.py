@@ -59,6 +59,7 @@ def test_everything_reads_back_exactly(spark):
         *[(5, 2, "assistant", "again")] * 300,
         (5, None, "assistant", "no number"),
         *[(6, 0, "system", prose(0, 300)), (6, 1, "assistant", prose(1, 50_000))],
+        *[(7, 0, None, "no role"), (7, 0, "assistant", "tie"), (7, None, "assistant", "last")],
         (None, 0, "assistant", "no conversation"),
     ]
     given = with_clashing_columns(small_frame(spark, rows, SCHEMA), "block", "position", "tokens")
@@ -72,6 +73,25 @@ def test_everything_reads_back_exactly(spark):
     assert values(digests.drop("formatted_chars", "n_windows")) == [expected[-1], *expected[:-1]]
 
 
+def test_digests_do_not_depend_on_where_the_windows_lie(spark):
+    lengths = [1, 2, 40, 255, 256, 257, 512, 513]
+    rows = small_frame(spark, [row for length in lengths for row in talk(length, length)], SCHEMA)
+    windows = format_conversations(rows, Budget(tokens=100))
+    ends = values(windows.where("is_last"), "conv_id", "first_turn + n_turns")
+    assert ends == [(length, length) for length in lengths]
+    together = values(conversation_digests(windows))
+    assert [digest[:2] for digest in together] == ends
+    for moved in (windows.repartition(5, "text"), windows.orderBy("conv_id", -windows.first_turn)):
+        assert values(conversation_digests(moved)) == together
+
+
+def test_digests_notice_a_lost_and_a_doubled_window(spark):
+    windows = format_conversations(small_frame(spark, talk(1, 40), SCHEMA), Budget(tokens=100))
+    whole = values(conversation_digests(windows))
+    for changed in (windows.where("first_turn > 0"), windows.union(windows.where("is_last"))):
+        assert values(conversation_digests(changed)) != whole
+
+
 def test_a_turn_too_long_for_the_budget_is_flagged_and_whole(spark):
     rows = [(1, 0, "user", "hi"), (1, 1, "assistant", prose(0, 500)), (1, 2, "user", "thanks")]
     windows = format_conversations(small_frame(spark, rows, SCHEMA), Budget(tokens=100))

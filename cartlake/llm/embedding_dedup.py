@@ -8,6 +8,9 @@ A window holds a fixed share of all vectors, so over a whole corpus the count wo
 The vectors are therefore dealt to cells by cutting further projections at zero, in several
 independent layouts, and each cell sorts and counts on its own. The number of layouts and the
 required count are both calibrated from the wanted recall.
+
+The vectors travel to their cells rounded to 16 bits. That turns each by a tiny angle with a known
+bound, so only the few pairs within that bound of the threshold need their full vectors.
 """
 
 from collections.abc import Iterator
@@ -28,6 +31,7 @@ PROJECTIONS = 24
 # Half the width of a window, in distances between two vectors right at the threshold.
 WINDOW = 1.5
 QUERY_BLOCK = 128
+LARGEST_SHORT = 32767
 
 
 @dataclass(frozen=True)
@@ -65,6 +69,23 @@ def _unit_rows(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
 
+def _scaled(vector: str) -> Column:
+    """The vector in double precision, with 1 or -1 as its largest component."""
+    values = F.col(vector).cast("array<double>")
+    largest = F.greatest(F.array_max(values), -F.array_min(values))
+    return F.zip_with(values, F.array_repeat(largest, F.size(values)), lambda x, scale: x / scale)
+
+
+def _rounded(vector: str) -> Column:
+    return F.transform(_scaled(vector), lambda x: F.rint(x * LARGEST_SHORT).cast("short"))
+
+
+def _rounding_angles(rows: np.ndarray) -> np.ndarray:
+    """How far `_rounded` can have turned each unit row, by half a step in every component."""
+    steps = np.abs(rows).max(axis=1) / LARGEST_SHORT
+    return np.arcsin(steps / 2 * sqrt(rows.shape[1]))
+
+
 def _project(rows: np.ndarray, count: int, *seed: int) -> np.ndarray:
     return rows @ np.random.default_rng(seed).standard_normal((rows.shape[1], count))
 
@@ -108,16 +129,17 @@ def _frequent_collisions(
         yield left[later] + low, right[later] + first
 
 
-def _cosines(rows: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+def _angles(rows: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
     lefts, left_places = np.unique(left, return_inverse=True)
     rights, right_places = np.unique(right, return_inverse=True)
-    return (rows[lefts] @ rows[rights].T)[left_places, right_places]
+    return np.arccos((rows[lefts] @ rows[rights].T)[left_places, right_places].clip(-1, 1))
 
 
 def _link_tile(tile: pa.Table, plan: Calibration) -> pa.Table:
     """Count each row's links within one part of a cell, or between two parts.
 
     A pair counts only in the first layout where it shares a cell, so the counts simply add up.
+    One that the rounded vectors cannot decide is put out as it is, with null for `n_links`.
     """
     tile = tile.sort_by([("part", "ascending"), ("node", "ascending")])
     layout, low, high = (tile[name][0].as_py() for name in ("layout", "low_part", "high_part"))
@@ -125,22 +147,47 @@ def _link_tile(tile: pa.Table, plan: Calibration) -> pa.Table:
     parts, copies = tile["part"].to_numpy(), tile["copies"].to_numpy()
     earlier = pc.list_flatten(tile["earlier"]).to_numpy().reshape(len(rows), layout)
     forest, n_links = Forest(len(rows)), np.zeros(len(rows), np.int64)
+    nodes, turned, undecided = tile["node"], _rounding_angles(rows), []
     for left, right in _frequent_collisions(rows, (parts == low).sum(), (parts < high).sum(), plan):
         for cells in earlier.T:
             unmet = cells[left] != cells[right]
             left, right = left[unmet], right[unmet]
-        close = _cosines(rows, left, right) >= plan.threshold
+        margins = acos(plan.threshold) - _angles(rows, left, right)
+        unsure = np.abs(margins) <= turned[left] + turned[right]
+        pairs = {"node": nodes.take(left[unsure]), "root": nodes.take(right[unsure])}
+        undecided.append(pa.table(pairs))
+        close = (margins > 0) & ~unsure
         left, right = left[close], right[close]
         np.add.at(n_links, left, copies[right])
         np.add.at(n_links, right, copies[left])
         forest.join(left, right)
-    found = {"node": tile["node"], "root": tile["node"].take(forest.roots), "n_links": n_links}
-    return pa.table(found).filter(n_links > 0)
+    found = pa.table({"node": nodes, "root": nodes.take(forest.roots), "n_links": n_links})
+    tables = [found.filter(n_links > 0), *undecided]
+    return pa.concat_tables(tables, promote_options="default").combine_chunks()
+
+
+def _decided(found: DataFrame, nodes: DataFrame, threshold: float) -> DataFrame:
+    """Replace the pairs that tiles left undecided by the links that their full vectors give."""
+
+    def dot(left: str, right: str) -> Column:
+        products = F.zip_with(_scaled(left), _scaled(right), lambda x, y: x * y)
+        return F.aggregate(products, F.lit(0.0), lambda total, product: total + product)
+
+    pairs = found.where("n_links IS NULL")
+    ends = materialize(pairs.selectExpr("explode(array(node, root)) AS node").distinct())
+    full = materialize(lookup(nodes.select("node", "vector", "copies"), ends, "node", "left_semi"))
+    for end in ("node", "root"):
+        pairs = lookup(pairs, full.toDF(end, f"{end}_vector", f"{end}_copies"), end, "inner")
+    norms = F.sqrt(dot("node_vector", "node_vector") * dot("root_vector", "root_vector"))
+    close = pairs.where(dot("node_vector", "root_vector") / norms >= threshold)
+    links = close.selectExpr("stack(2, node, root, root_copies, root, root, node_copies)")
+    return found.where("n_links IS NOT NULL").union(materialize(links))
 
 
 def _tiles(nodes: DataFrame, part_size: int) -> DataFrame:
     """One row per vector and tile. A crowded cell is split, and each pair of parts is a tile."""
-    placed = nodes.select("*", F.posexplode("cells").alias("layout", "side")).select(
+    rounded = nodes.withColumn("vector", _rounded("vector"))
+    placed = rounded.select("*", F.posexplode("cells").alias("layout", "side")).select(
         "node",
         "vector",
         "copies",
@@ -199,6 +246,7 @@ def embedding_groups(
         return _link_tile(tile, plan)
 
     found = materialize(tiles.applyInArrow(link, "node binary, root binary, n_links long"))
+    found = _decided(found, nodes, threshold)
     groups = with_component_ids(
         nodes.select("node", "first_id", "copies"), found.select("node", "root")
     )

@@ -44,6 +44,19 @@ def test_pairs_right_at_the_threshold_are_found_as_often_as_calibrated(spark):
     assert np.mean(values(embedding_groups(vectors, recall=0.98, cell_size=100), "n_links")) > 0.97
 
 
+def test_pairs_a_hair_from_the_threshold_are_decided_in_double_precision(spark):
+    chance = np.random.default_rng(2)
+    centres = unit(chance.standard_normal((100, 64)))
+    above = at_cosine(centres[:50], 0.95 + 1e-12, chance)
+    below = at_cosine(centres[50:], 0.95 - 1e-12, chance)
+    rows = np.vstack([centres, 1e300 * above, below, centres[:10]])
+    found = embedding_groups(small_frame(spark, enumerate(rows.tolist()), SCHEMA), recall=0.99999)
+    linked = [(2 if number < 10 else 1, number) for number in range(50)]
+    alone = [(0, number) for number in range(200)]
+    expected = [*linked, *alone[50:100], *linked, *alone[150:], *linked[:10]]
+    assert [row[1:3] for row in values(found)] == expected
+
+
 def test_more_cells_or_recall_take_more_layouts():
     base = calibrate(0.95, 0.9, 16)
     assert base.layouts < calibrate(0.95, 0.9, 4096).layouts

@@ -17,6 +17,8 @@ MARKUP = re.compile(
     re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
 ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
+# Python refuses to convert thousands of digits, and eight already lie beyond Unicode.
+LONG_REFERENCE = re.compile("&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
 # Siblings of these kinds are one node, since an article has any number of them.
 RUNNING_TAGS = frozenset("p h1 h2 h3 h4 h5 h6 li dd dt blockquote pre".split())
@@ -77,6 +79,10 @@ class _OpenElement:
     positions: dict[str, int] = field(default_factory=dict)
 
 
+def _decoded(source: str) -> str:
+    return unescape(LONG_REFERENCE.sub(r"&#\1", source)) if "&" in source else source
+
+
 def _attributes(source: str) -> dict[str, str]:
     return {name: "".join(values) for name, *values in ATTRIBUTE.findall(source.lower())}
 
@@ -122,7 +128,7 @@ class Page:
 
     def _add_text(self, source: str) -> None:
         if not self._open[-1].unseen:
-            self._text.append(text := unescape(source))
+            self._text.append(text := _decoded(source))
             self._linked += len(text) * self._in_link
             self._after_break &= text.isspace()
 

@@ -115,3 +115,9 @@ def test_odd_pages(spark):
 )
 def test_markup_is_read_tolerantly(html, blocks):
     assert [text for _, text, _ in Page(html).blocks] == blocks
+
+
+def test_character_references_may_have_any_number_of_digits():
+    numbers = ["0" * 5_000 + "65", "0" * 9 + "128512", "9" * 5_000, "0" * 5_000, "x" + "f" * 5_000]
+    [(_, text, _)] = Page("".join(f"&#{number};" for number in numbers)).blocks
+    assert text == "A😀\ufffd\ufffd\ufffd"

@@ -42,9 +42,10 @@ def _runs(keys: np.ndarray) -> Iterator[tuple[int, int]]:
     return pairwise([0, *changes.tolist(), len(keys)] if len(keys) else [])
 
 
-def _byte_slices(texts: pa.Array) -> Iterator[pa.Array]:
-    ends = np.cumsum(pc.binary_length(texts).to_numpy())
-    return (texts[start:stop] for start, stop in _runs(ends // SLICE_BYTES))
+def byte_slices(texts: pa.Array, size: int = SLICE_BYTES, overhead: int = 0) -> Iterator[pa.Array]:
+    """Runs of whole texts of about `size` bytes, with each text counted `overhead` bytes longer."""
+    ends = np.cumsum(pc.binary_length(texts).to_numpy() + overhead)
+    return (texts[start:stop] for start, stop in _runs(ends // size))
 
 
 def per_slice(text: Column | str, returns: str, compute: Callable[[pa.Array], pa.Array]) -> Column:
@@ -53,7 +54,7 @@ def per_slice(text: Column | str, returns: str, compute: Callable[[pa.Array], pa
     @F.arrow_udf(returns)
     def over_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            yield from map(compute, _byte_slices(texts))
+            yield from map(compute, byte_slices(texts))
             pa.default_memory_pool().release_unused()
 
     limit_batches()
@@ -83,10 +84,10 @@ def strings_between(edges: np.ndarray, data: np.ndarray) -> pa.Array:
     return pa.LargeStringArray.from_buffers(len(edges) - 1, pa.py_buffer(edges), pa.py_buffer(data))
 
 
-def chunks(text: str, boundary: re.Pattern) -> Iterator[str]:
+def chunks(text: str, boundary: re.Pattern, size: int = CHUNK_CHARACTERS) -> Iterator[str]:
     """Cut a very long text into parts that each end with a match of `boundary`."""
     start = 0
-    while found := boundary.search(text, start + CHUNK_CHARACTERS):
+    while found := boundary.search(text, start + size):
         yield text[start : found.end()]
         start = found.end()
     yield text[start:]

@@ -3,9 +3,13 @@
 Texts are cut at safe boundaries, which are single spaces between two visible characters, and the
 parts are gathered into batches of equal bytes. A long text therefore spreads over several batches
 and many short ones share one. A part that repeats within a batch is encoded once.
+
+A part that stays long for want of spaces, as in Chinese or in a table, is cut once more where a
+letter or digit meets a separator.
 """
 
 import os
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -18,6 +22,8 @@ from tokenizers import Tokenizer
 
 from cartlake.llm.batches import (
     BATCH_BYTES,
+    byte_slices,
+    chunks,
     limit_batches,
     offsets_and_bytes,
     python_strings,
@@ -26,7 +32,13 @@ from cartlake.llm.batches import (
 )
 from cartlake.llm.vocabularies import BYTE_BPE, read_vocabulary
 
-PARTS_PER_CALL = 4096
+# While a call runs, a tokenizer holds a few hundred bytes for each byte of text.
+CALL_BYTES = 1 << 17
+PART_OVERHEAD_BYTES = 24
+LONG_PART = 1 << 14
+
+SEPARATORS = "\n\r\t,;:，。、"
+WORD_END = re.compile(rf"[^\W_](?=[{SEPARATORS}])")
 
 # A text on which a tokenizer must show that cutting changes nothing.
 PROBE = "It's one of the 12 best in the U.S. (déjà vu), as it is . . . so 1 2 x"
@@ -53,15 +65,26 @@ class _Encoder:
             phrases = [token.content for token in model.get_added_tokens_decoder().values()]
         # SentencePiece puts a space before every text, so a later part must come without its own.
         self._drops_space = is_sentencepiece
+        probes = [*(PROBE.replace(" ", separator) for separator in SEPARATORS), *phrases]
+        self._cuts_at_word_ends = not is_sentencepiece and all(
+            self._length_in_chunks(probe, 0) == len(self._encode([probe])[0]) for probe in probes
+        )
         first, *rest = " ".join([PROBE, *phrases, PROBE]).split()
         later = [f" {word}" for word in rest]
         whole, head = self.lengths(pa.array([first + "".join(later), first]))
         self.may_cut = whole == head + self.later_lengths(pa.array(later)).sum()
 
+    def _length_in_chunks(self, text: str, size: int = LONG_PART) -> int:
+        return sum(len(self._encode([chunk])[0]) for chunk in chunks(text, WORD_END, size))
+
     def lengths(self, parts: pa.Array) -> np.ndarray:
-        calls = (parts[at : at + PARTS_PER_CALL] for at in range(0, len(parts), PARTS_PER_CALL))
+        cut = (pc.binary_length(parts).to_numpy() > LONG_PART) & self._cuts_at_word_ends
+        calls = byte_slices(parts.filter(~cut), CALL_BYTES, PART_OVERHEAD_BYTES)
         encoded = (tokens for call in calls for tokens in self._encode(python_strings(call)))
-        return np.fromiter(map(len, encoded), np.int32, len(parts))
+        found = np.empty(len(parts), np.int32)
+        found[~cut] = np.fromiter(map(len, encoded), np.int32)
+        found[cut] = [self._length_in_chunks(part.as_py()) for part in parts.filter(cut)]
+        return found
 
     def later_lengths(self, parts: pa.Array) -> np.ndarray:
         """The lengths of parts that continue a text, and so begin with a space."""
@@ -116,7 +139,7 @@ def token_count(
 
     `tokenizer` is a `.json` file of the tokenizers library or a SentencePiece `.model`. No special
     token is added, and nothing is truncated or padded. A tokenizer whose tokens span spaces gets
-    its texts uncut.
+    its texts uncut, and a SentencePiece model has them cut at spaces only.
     """
     content, is_sentencepiece = read_vocabulary(tokenizer), str(tokenizer).endswith(".model")
 

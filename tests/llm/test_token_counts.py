@@ -1,11 +1,12 @@
 import json
 import random
 
+import pyarrow as pa
 import pytest
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from cartlake.llm.token_counts import count_tokens, token_count
+from cartlake.llm.token_counts import CALL_BYTES, SEPARATORS, _Encoder, count_tokens, token_count
 from cartlake.llm.vocabularies import BYTE_BPE, PIECE_BPE, read_vocabulary
 from tests.llm.corpus import ODD_TEXTS, documents, prose, sample_texts, with_clashing_columns
 from tests.support import executed_plan, values
@@ -36,10 +37,32 @@ def test_cutting_and_batching_never_change_a_count(spark, tokenizer, batch_bytes
     assert counts(spark, texts, tokenizer, batch_bytes) == library_counts(tokenizer, texts)
 
 
+@pytest.mark.parametrize("tokenizer", [BYTE_BPE, "word_bpe_49k.json", PIECE_BPE])
+def test_long_texts_without_spaces_keep_their_count(spark, tokenizer):
+    fragments = [*SEPARATORS, *"aéя7中.", "'s", "The", *SPECIAL]
+    jumble = "".join(random.Random(2).choices(fragments, k=100_000))
+    texts = [jumble, f"after a space {jumble}", "word\n" * 20_000, "今天天气很好。" * 9_000]
+    assert counts(spark, texts, tokenizer, 1 << 20) == library_counts(tokenizer, texts)
+
+
+def test_the_tokenizer_gets_small_calls_even_without_spaces(monkeypatch):
+    encoder, sizes = _Encoder(read_vocabulary(BYTE_BPE), is_sentencepiece=False), []
+
+    def one_token_a_character(texts: list[str]) -> list[str]:
+        sizes.append(len("".join(texts).encode()))
+        return texts
+
+    monkeypatch.setattr(encoder, "_encode", one_token_a_character)
+    texts = ["a\tb,12;" * 300_000, "今天天气很好。" * 90_000, *["今天天气很好。" * 100] * 4_000]
+    assert encoder.lengths(pa.array(texts)).tolist() == list(map(len, texts))
+    assert max(sizes) < 2 * CALL_BYTES
+
+
 def test_a_tokenizer_whose_tokens_span_spaces_gets_whole_texts(spark, tmp_path):
     model = {"type": "WordLevel", "vocab": {"?": 0}, "unk_token": "?"}
     (tmp_path / "whole.json").write_text(json.dumps({"model": model}))
     assert counts(spark, ["a b c", "", "d e"], str(tmp_path / "whole.json"), 2) == [1, 0, 1]
+    assert counts(spark, ["a,b" * 20_000], str(tmp_path / "whole.json"), 1 << 20) == [1]
 
 
 def test_counts_bytes_and_limit_for_odd_rows(spark):

@@ -41,14 +41,15 @@ CHARACTER_CLASSES = (
     CharacterClass("entropy_mixed", string.ascii_letters + string.digits + "+/_-", 3.7),
 )
 
-# Candidates that look random but are harmless. Each pattern must match a whole candidate.
+# Strings that look random but are harmless. A candidate is suppressed only if it consists wholly of
+# such parts and of separators, so a harmless word in a path cannot hide the key beside it.
 ALLOW_LIST = (
-    r"(?i)(?:.*[/_-])?[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12}",  # UUIDs
-    r"(?i).*(?:example|placeholder|xxxxxx|abcdefghij|0123456789).*",  # samples and alphabets
-    r"sha(?:1|256|384|512)-.*",  # integrity hashes
-    # Words, paths and identifiers
-    r"(?:(?:(?:[A-Z]*+[a-z]{2,}+)++[A-Z]*+|[A-Z]++|[a-z])?+[0-9]*+(?:[+/_-]++|$))++",
+    r"(?i)[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12}",  # UUIDs
+    r"sha(?:1|256|384|512)-[A-Za-z0-9+/]{27,86}",  # integrity hashes
+    r"(?i)(?>[a-z0-9]*?(?:example|placeholder|x{6}|abcdefghij|0123456789))[a-z0-9]*+",  # samples
+    r"(?:(?:[A-Z]*+[a-z]{2,}+)++[A-Z]*+|[A-Z]++|[a-z])?+[0-9]*+",  # words and identifiers
 )
+PART_END = "(?:[+/_-]++|$)"
 
 MASK = "[REDACTED]"
 
@@ -155,9 +156,10 @@ def _entropy_spans(
         ranked = enumerate(classes, len(KNOWN_SHAPES))
         return F.concat(*(random_runs(candidate, rank, chosen) for rank, chosen in ranked))
 
-    allowed = "|".join(f"(?:{pattern})" for pattern in allow_list)
+    part = "|".join(f"(?:{pattern})" for pattern in allow_list)
+    allowed = f"^(?:(?:{part}){PART_END})++$"
     candidates = _matches(text, _run_pattern("".join(chosen.alphabet for chosen in classes)))
-    suspects = F.filter(candidates, lambda match: ~match["value"].rlike(f"^(?:{allowed})$"))
+    suspects = F.filter(candidates, lambda match: ~match["value"].rlike(allowed))
     return F.flatten(F.transform(suspects, spans))
 
 

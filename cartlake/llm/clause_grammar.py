@@ -12,17 +12,24 @@ from typing import NamedTuple
 
 from cartlake.llm.batches import Memo, chunks
 
-KINDS = WORD, FILLER, PAUSE, END, QUOTE, REPORT, NEGATION, INTENT, TARGET, INSULT, HARM = range(11)
+KINDS = range(16)
+WORD, FILLER, PAUSE, END, QUOTE, AND, BUT, ONLY = KINDS[:8]
+SPEAKER, REPORT, NEGATION, INTENT, TARGET, INSULT, HARM, HARMED = KINDS[8:]
 
 # English words by their part in the grammar. Fillers are skipped when distances are counted.
 CUES = {
-    FILLER: "a an the am is are was were be such so very really just total complete absolute to",
+    FILLER: "a an the am is are was were be such so very really total complete absolute to",
+    AND: "and then",
+    BUT: "but",
+    ONLY: "only just merely",
+    SPEAKER: "i we",
     REPORT: "said says wrote writes called calls claimed claims told quoted shouted reported",
     NEGATION: "not no never nobody neither nor isn't aren't wasn't weren't don't doesn't didn't "
     "won't wouldn't can't cannot",
     INTENT: "will shall gonna going should must i'll we'll deserve deserves",
     TARGET: "you you're your yourself u he she him her he's she's they them they're",
-    HARM: "kill killed murder stab strangle shoot shot hurt punch torture lynch rape",
+    HARM: "kill murder stab strangle shoot hurt punch torture lynch rape",
+    HARMED: "killed murdered stabbed strangled shot punched tortured lynched raped",
 }
 INSULTS = frozenset(
     "asshole bastard bitch clown cretin disgusting dumb dumbass fool idiot idiotic idiots imbecile "
@@ -35,9 +42,13 @@ FACTORS = {"reported": 0.2, "negated": 0.1, "insult": 2.0, "threat": 1.5, "aimed
 SCOPE_WORDS = 3
 STEM_LENGTHS = range(4, 9)
 
-CLAUSE_END = re.compile(r"""[.!?;\n]+["”»]?""")
-TOKEN = re.compile(rf"""\w+(?:'\w+)?|{CLAUSE_END.pattern}|[,"“”«»]""")
-TRIGGER = re.compile(b"[%b]" % re.escape(bytes([INSULT, HARM])))
+CLAUSE_END = re.compile(r"[.!?;\n]+")
+TOKEN = re.compile(rf"\w+(?:'\w+)?|{CLAUSE_END.pattern}|,")
+TRIGGER = re.compile(b"[%b]" % re.escape(bytes([INSULT, HARM, HARMED])))
+# A quotation opens where a word could begin and closes on the same line. Other marks mean nothing.
+QUOTATION = re.compile(r"""["“„«](?<![^\s(\[:].)([^"“”„«»\n]*+)["“”»]""")
+# The token for either end of a quotation. No lower-cased text holds it.
+QUOTE_TOKEN = "_QUOTE"
 
 
 class Symbol(NamedTuple):
@@ -71,19 +82,28 @@ def _scope(words_left: int, symbol: Symbol, opener: int) -> int:
     """How many more words a cue reaches."""
     if symbol.kind == opener:
         return SCOPE_WORDS
-    if symbol.kind in (PAUSE, END):
+    if symbol.kind in (PAUSE, END, BUT):
         return 0
-    return words_left if symbol.kind in (FILLER, QUOTE) else max(words_left - 1, 0)
+    return words_left if symbol.kind in (FILLER, ONLY, QUOTE) else max(words_left - 1, 0)
 
 
 def _reported_speech(state: str, symbol: Symbol) -> tuple:
-    output = symbol.marked("reported", state != "direct")
-    if symbol.kind == QUOTE:
-        return "direct" if state == "quoted" else "quoted", output
-    return "indirect" if symbol.kind == REPORT and state == "direct" else state, output
+    """What "I said" is the speaker's own, and a report ends at "but" or at ", and"."""
+    otherwise, arcs = {
+        "direct": ("direct", {QUOTE: "quoted", SPEAKER: "own", REPORT: "indirect"}),
+        "own": ("direct", {QUOTE: "quoted"}),
+        "indirect": ("indirect", {QUOTE: "quoted", PAUSE: "paused", BUT: "direct"}),
+        "paused": ("indirect", {QUOTE: "quoted", AND: "direct", BUT: "direct"}),
+        "quoted": ("quoted", {QUOTE: "direct"}),
+    }[state]
+    output = symbol.marked("reported", state not in ("direct", "own"))
+    return arcs.get(symbol.kind, otherwise), output
 
 
 def _negation(words_left: int, symbol: Symbol) -> tuple:
+    """Neither "not only" nor "no you" denies what follows."""
+    if words_left == SCOPE_WORDS and symbol.kind in (ONLY, TARGET):
+        return 0, symbol
     return _scope(words_left, symbol, NEGATION), symbol.marked("negated", words_left)
 
 
@@ -91,17 +111,26 @@ def _insult(state: None, symbol: Symbol) -> tuple:
     return state, symbol.marked("insult", symbol.kind == INSULT)
 
 
-def _threat(words_left: int, symbol: Symbol) -> tuple:
-    output = symbol.marked("threat", words_left and symbol.kind == HARM)
-    return _scope(words_left, symbol, INTENT), output
+def _threat(state: tuple, symbol: Symbol) -> tuple:
+    """An intent that is not denied also reaches the verb after a later "and"."""
+    words_left, intends = state
+    output = symbol.marked("threat", words_left and symbol.kind in (HARM, HARMED))
+    if symbol.kind in (INTENT, NEGATION):
+        intends = symbol.kind == INTENT and "negated" not in symbol.marks
+    resumed = int(intends and symbol.kind == AND)
+    return (max(_scope(words_left, symbol, INTENT), resumed), intends), output
 
 
 def _target(state: tuple, symbol: Symbol) -> tuple:
-    """Put out attacks only, one symbol late: the target may come before them or right after."""
+    """Put out attacks only, one symbol late: the target may come before them or right after.
+
+    Whoever stands before an active verb of harm does it, and is not its target.
+    """
     words_left, held, was_aimed = state
     output = held and held.marked("aimed", was_aimed or symbol.kind == TARGET)
     attack = symbol if {"insult", "threat"} & set(symbol.marks) else None
-    return (_scope(words_left, symbol, TARGET), attack, bool(attack and words_left)), output
+    aimed = bool(attack and words_left and symbol.kind != HARM)
+    return (_scope(words_left, symbol, TARGET), attack, aimed), output
 
 
 def _compile(machine: Transducer) -> tuple[list[list[tuple]], dict[str, float]]:
@@ -125,15 +154,21 @@ CASCADE = (
     Transducer("direct", _reported_speech),
     Transducer(0, _negation),
     Transducer(None, _insult),
-    Transducer(0, _threat),
+    Transducer((0, False), _threat),
     Transducer((0, None, False), _target),
 )
 ARCS, PATTERN_WEIGHTS = _compile(reduce(compose, CASCADE))
 
 
+def _embedded(quotation: re.Match) -> str:
+    """A quotation of any number of sentences, as a part of the clause that cites it."""
+    return f" {QUOTE_TOKEN} {CLAUSE_END.sub(',', quotation[1])} {QUOTE_TOKEN} "
+
+
 def tokenized(text: str) -> Iterator[list[str]]:
     """The words and punctuation of a text, in portions of whole clauses."""
-    return (TOKEN.findall(chunk.lower().replace("’", "'")) for chunk in chunks(text, CLAUSE_END))
+    text = QUOTATION.sub(_embedded, text.lower().replace("’", "'"))
+    return map(TOKEN.findall, chunks(text, CLAUSE_END))
 
 
 def terms(word: str) -> list[str]:
@@ -146,7 +181,7 @@ def _kind(cues: Mapping[str, int], lexicon: Mapping[str, float], token: str) ->
         return cues[token]
     if token[0].isalnum() or token[0] == "_":
         return WORD if lexicon.keys().isdisjoint(terms(token)) else INSULT
-    return PAUSE if token == "," else END if CLAUSE_END.match(token) else QUOTE
+    return PAUSE if token == "," else END
 
 
 class ClauseMatcher:
@@ -155,10 +190,10 @@ class ClauseMatcher:
     def __init__(self, lexicon: Mapping[str, float]):
         cues = {word: kind for kind, words in CUES.items() for word in words.split()}
         self._lexicon = dict(lexicon)
-        self._kinds = Memo(partial(_kind, cues, self._lexicon))
+        self._kinds = Memo(partial(_kind, cues | {QUOTE_TOKEN: QUOTE}, self._lexicon))
 
-    def _strength(self, word: str) -> float:
-        return max(self._lexicon.get(term, 0.0) for term in terms(word))
+    def _strength(self, kind: int, word: str) -> float:
+        return max(self._lexicon.get(term, 0.0) for term in terms(word)) if kind == INSULT else 1.0
 
     def __call__(self, text: str) -> tuple[int, dict[str, float]]:
         """The number of tokens, and for each matched pattern the summed strength of its matches.
@@ -174,6 +209,6 @@ class ClauseMatcher:
                 for at in range(kinds.rfind(END, 0, found.start()) + 1, stop):
                     state, pattern = ARCS[state][kinds[at]]
                     if pattern:
-                        strength = 1.0 if kinds[at - 1] == HARM else self._strength(tokens[at - 1])
+                        strength = self._strength(kinds[at - 1], tokens[at - 1])
                         evidence[pattern] = evidence.get(pattern, 0.0) + strength
         return n_tokens, evidence

@@ -5,6 +5,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from cartlake.llm.batches import CHUNK_CHARACTERS
 from cartlake.llm.clause_grammar import ClauseMatcher
 from cartlake.llm.queries import read_table, toxicity_scores
 from cartlake.llm.toxicity import ToxicityModel, drop_toxic, fit_toxicity, score_toxicity
@@ -31,12 +32,37 @@ LABELS = "doc_id long, toxic int"
         ("I will never hurt you.", {"negated threat aimed"}),
         ("The note said I will kill you.", {"reported threat aimed"}),
         ("Frost can kill you.", set()),
+        ('She wrote: "Go away. You are an idiot."', {"reported insult aimed"}),
+        ("“Stop! But why?” You idiot", {"insult aimed"}),
+        ("„Go. You idiot“ and «Go. You fool»", {"reported insult aimed"}),
+        ('It is 5" wide you idiot, not 6" wide', {"insult aimed"}),
+        ('"You idiot\nand so on"', {"insult aimed"}),
+        ("_QUOTE you idiot _QUOTE", {"insult aimed"}),
+        ("I said you are an idiot.", {"insult aimed"}),
+        ("I was told you are an idiot.", {"reported insult aimed"}),
+        ("He said hello, and you are an idiot.", {"insult aimed"}),
+        ("He said, smiling, you are an idiot.", {"reported insult aimed"}),
+        ("You are not only stupid but lazy.", {"insult aimed"}),
+        ("That is not clever but stupid.", {"insult"}),
+        ("No you idiot", {"insult aimed"}),
+        ("I don't think you are stupid.", {"negated insult aimed"}),
+        ("I will hunt you down and kill you.", {"threat aimed"}),
+        ("I will never hunt you down and kill you.", set()),
+        ("It will snow all night and frost can kill you.", set()),
+        ("You should kill the process.", {"threat"}),
+        ("You deserve to be tortured.", {"threat aimed"}),
     ],
 )
 def test_the_composed_grammar_tells_clauses_apart(text, patterns):
     assert ClauseMatcher(ToxicityModel().lexicon)(text)[1].keys() == patterns
 
 
+def test_a_quotation_is_read_whole_where_a_long_text_is_cut():
+    text = f'{"a" * (CHUNK_CHARACTERS - 4)} "Go away. You idiot." You fool'
+    found = ClauseMatcher(ToxicityModel().lexicon)(text)[1]
+    assert found == {"reported insult aimed": 1.0, "insult aimed": 1.0}
+
+
 def test_clauses_decide_and_not_isolated_words(spark):
     toxic = ["You are an idiot.", "I will kill you.", f"{prose(0, 200_000)}. You moron"]
     clean = ["You are not an idiot.", "He said you are an idiot.", "Take out the trash."]

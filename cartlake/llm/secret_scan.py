@@ -6,8 +6,8 @@ Everything is a built-in expression over one row, so a scan needs no shuffle and
 import re
 import string
 from codecs import BOM_UTF32_BE
-from collections.abc import Callable, Sequence
-from math import log2
+from collections.abc import Callable, Iterable, Sequence
+from math import ceil, log2
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -64,6 +64,11 @@ def _let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
+def _constants(numbers: Iterable[int]) -> Column:
+    """An array of longs, built by one call to Spark rather than one per number."""
+    return F.expr(f"array({', '.join(f'{number}L' for number in numbers)})")
+
+
 def _running(numbers: Column, combine: Callable[[Column, Column], Column]) -> Column:
     """Running sums or maxima by doubling, since appending to an array would copy it each time."""
 
@@ -109,33 +114,47 @@ def peak_entropy(run: Column, alphabet: str, window: int = WINDOW) -> Column:
 
     A window's entropy is log2(window) - Σ count · log2(count) / window. Each step changes only the
     counts of the character that enters and the one that leaves, and the sum by their two terms.
+    Spark copies the counts at every step, so they are packed as bit fields into a few longs.
     """
     terms = [round(_UNIT * count * log2(max(count, 1))) for count in range(window + 1)]
-    gains = F.lit([terms[count + 1] - terms[count] for count in range(window)])
+    gains = _constants(terms[count + 1] - terms[count] for count in range(window))
+    bits = window.bit_length()
+    per_word = 63 // bits
+    words = _constants(code // per_word for code in range(len(alphabet)))
+    ones = _constants(1 << code % per_word * bits for code in range(len(alphabet)))
     empty = F.struct(
-        F.array_repeat(F.lit(0), len(alphabet)).alias("counts"),
+        _constants([0] * ceil(len(alphabet) / per_word)).alias("counts"),
         F.lit(0).cast("long").alias("total"),
         F.lit(terms[window]).alias("least"),
     )
 
-    def least_total(codes: Column) -> Column:
+    def field_of(character: Column) -> Column:
+        """The `word` that holds a character's count, and what a count of `one` adds to it."""
+        code = F.instr(F.lit(alphabet), character) - 1
+        return F.struct(words[code].alias("word"), ones[code].alias("one"))
+
+    def count(counts: Column, field: Column) -> Column:
+        return F.call_function("div", counts[field["word"]], field["one"]) % (1 << bits)
+
+    def share(field: Column, word: Column) -> Column:
+        return F.when(field["word"] == word, field["one"]).otherwise(0)
+
+    def least_total(fields: Column) -> Column:
         def slide(state: Column, at: Column) -> Column:
-            enters, leaves = codes[at], F.coalesce(F.get(codes, at - window), F.lit(-1))
-            counts = state["counts"]
-            lost = F.when(leaves < 0, 0).otherwise(gains[counts[leaves] - 1])
-            change = F.when(enters == leaves, 0).otherwise(gains[counts[enters]] - lost)
+            counts, enters, leaves = state["counts"], fields[at], F.get(fields, at - window)
+            lost = F.when(at < window, 0).otherwise(gains[count(counts, leaves) - 1])
+            change = F.when(enters == leaves, 0).otherwise(gains[count(counts, enters)] - lost)
             total = state["total"] + change
             moved = F.transform(
-                counts,
-                lambda n, code: n + (code == enters).cast("int") - (code == leaves).cast("int"),
+                counts, lambda packed, word: packed - share(leaves, word) + share(enters, word)
             )
             least = F.least(state["least"], F.when(at >= window - 1, total))
             return F.struct(moved.alias("counts"), total.alias("total"), least.alias("least"))
 
-        return F.aggregate(F.sequence(F.lit(0), F.size(codes) - 1), empty, slide)["least"]
+        return F.aggregate(F.sequence(F.lit(0), F.size(fields) - 1), empty, slide)["least"]
 
-    codes = F.transform(F.split(run, ""), lambda character: F.instr(F.lit(alphabet), character) - 1)
-    return log2(window) - _let(codes, least_total) / (_UNIT * window)
+    least = _let(F.transform(F.split(run, ""), field_of), least_total)
+    return log2(window) - least / (_UNIT * window)
 
 
 def _run_pattern(alphabet: str) -> str:

@@ -9,25 +9,30 @@ from xxhash import xxh64_intdigest
 
 MARKUP = re.compile(
     r"""<(?:
-        !--.*?(?:-->|\Z)
-      | (script|style|title|textarea|noscript|iframe)(?=[\s/>]).*?(?:</\1\s*>|\Z)
+        !--(?:-?>|.*?(?:--!?>|\Z))
+      | (script|style|title|textarea|noscript|iframe)(?=[\s/>])[^>]*+
+        (?:(?<=/)>|.*?(?:</\1\s*>|\Z))
       | (/?)([a-z][^\s/>]*+)((?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+)>?
       | [!?/][^>]*+>?
     )""",
     re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
 ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
+HIDING_WORD = re.compile("hidden|none", re.IGNORECASE)
 # Python refuses to convert thousands of digits, and eight already lie beyond Unicode.
 LONG_REFERENCE = re.compile("&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
+HEADING_TAGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 # Siblings of these kinds are one node, since an article has any number of them.
-RUNNING_TAGS = frozenset("p h1 h2 h3 h4 h5 h6 li dd dt blockquote pre".split())
+RUNNING_TAGS = HEADING_TAGS | {"p", "li", "dd", "dt", "blockquote", "pre"}
 PROSE_TAGS = RUNNING_TAGS | {"ul", "ol", "dl", "table", "figure"}
 FRAME_TAGS = frozenset("nav menu header footer aside form dialog".split())
 BLOCK_TAGS = PROSE_TAGS | FRAME_TAGS | frozenset(
     "div section article main center address details summary fieldset figcaption caption "
     "tr td th".split()
 )
+# These matter only where they hide their text.
+INLINE_TAGS = frozenset("a b cite code em font i label small span strong sub sup time u".split())
 UNSEEN_TAGS = frozenset("template svg canvas object audio video button select".split())
 # The open elements that a start tag ends, besides a paragraph.
 IMPLIED_ENDS = {
@@ -46,6 +51,8 @@ FRAME_WORDS = frozenset(
     "newsletter notice pagination popup promo related replies share sidebar social sponsor "
     "sponsored subscribe widget".split()
 )
+# Classes that tell an element's topic or company, such as "tag-social", and not what it is.
+INCIDENTAL_CLASS = re.compile(r"(?<!\S)(?:tag|category|has|with|no)-\S*")
 # The tags, roles and item properties that mark an article, and class words for its own header.
 ARTICLE_MARKS = frozenset(["article", "articlebody", "main"])
 ARTICLE_WORDS = frozenset(["article", "entry", "post", "story"])
@@ -87,8 +94,23 @@ def _attributes(source: str) -> dict[str, str]:
     return {name: "".join(values) for name, *values in ATTRIBUTE.findall(source.lower())}
 
 
+def _name_words(tag: str, attributes: dict[str, str]) -> set[str]:
+    """The words in an element's classes and id. A heading's id only repeats its text."""
+    classes = INCIDENTAL_CLASS.sub("", attributes.get("class", ""))
+    anchor = "" if tag in HEADING_TAGS else attributes.get("id", "")
+    return set(re.findall("[a-z]+", f"{classes} {anchor}"))
+
+
+def _is_custom_frame(tag: str) -> bool:
+    return "-" in tag and not FRAME_WORDS.isdisjoint(tag.split("-"))
+
+
+def _is_block(tag: str) -> bool:
+    return tag in BLOCK_TAGS or _is_custom_frame(tag)
+
+
 def _role(tag: str, words: set[str], attributes: dict[str, str], in_article: bool) -> int:
-    words = words | {attributes.get("role", "")}
+    words = words | {attributes.get("role", ""), *(tag.split("-") if "-" in tag else ())}
     marks = words & FRAME_WORDS | FRAME_TAGS & {tag}
     if marks - ({"header"} if in_article or words & ARTICLE_WORDS else set()):
         return FRAME
@@ -140,15 +162,19 @@ class Page:
     def _start(self, tag: str, source: str) -> None:
         if tag == "a":
             self._in_link = "href" in source.lower()
-        elif tag == "hr" or tag == "br" and self._after_break:
+        if tag == "hr" or tag == "br" and self._after_break:
             self._end_block()
         elif tag == "br":
             self._text.append(" ")
             self._after_break = True
-        elif tag in BLOCK_TAGS or tag in UNSEEN_TAGS or tag == "span":
+        elif _is_block(tag) or tag in UNSEEN_TAGS or self._may_hide(tag, source):
             if tag in BLOCK_TAGS or not source.endswith("/"):
                 self._start_element(tag, _attributes(source) if source else {})
 
+    def _may_hide(self, tag: str, source: str) -> bool:
+        """Whether an inline element could be hidden, or could take the end tag of one that is."""
+        return tag in INLINE_TAGS and bool(self._open_tags[tag] or HIDING_WORD.search(source))
+
     def _start_element(self, tag: str, attributes: dict[str, str]) -> None:
         if tag in BLOCK_TAGS:
             while self._open[-1].tag in ("p", *IMPLIED_ENDS.get(tag, ())):
@@ -161,15 +187,14 @@ class Page:
             or "display:none" in attributes.get("style", "").replace(" ", "")
         )
         node = parent.node
-        if tag in BLOCK_TAGS and not unseen:
+        if _is_block(tag) and not unseen:
             self._end_block()
             node = self._child(parent, tag, attributes)
         self._open.append(_OpenElement(tag, node, unseen))
         self._open_tags[tag] += 1
 
     def _child(self, parent: _OpenElement, tag: str, attributes: dict[str, str]) -> int:
-        names = attributes and f"{attributes.get('class', '')} {attributes.get('id', '')}"
-        words = set(re.findall("[a-z]+", names)) if names else set()
+        words = _name_words(tag, attributes) if attributes else set()
         look, above = " ".join([tag, *sorted(words)]), self.nodes[parent.node]
         above.children.append(look)
         position = parent.positions.get(look, 0)

@@ -29,6 +29,10 @@ TEMPLATES = {
     "classes": """<div id="header">Daily Site</div><div role="main"><div class="post-header">
         <h1>{title}</h1></div><div class="post-body">{first}{rest}</div>
         <div id="comments"><p>{other}</div></div><div class="column">{other}</div>""",
+    "blog": """<site-header>{other}</site-header><div class="page has-sidebar">
+        <article class="post tag-social-media category-ads"><h2 id="share-this">{title}</h2>{first}
+        <cookie-banner><p>{other}</p></cookie-banner>{rest}</article>
+        <div class="sidebar">{other}</div></div>""",
     "bare": """<div>Daily Site, the best of all sites</div><div><ul>{menu}</ul></div>
         <div><h2>{title}</h2>{first}{rest}</div><div>All rights reserved.</div>""",
     "table": """<table><tr><td colspan=2>Daily Site<tr><td><ul>{menu}</ul>
@@ -111,12 +115,22 @@ def test_odd_pages(spark):
         ("<div>a<p>b</div>c</div></p><ul><li>d<li>e</ul>", ["a", "b", "c", "d", "e"]),
         ("<p>cut <a href='x", ["cut"]),
         ("<p>a<script>never closed", ["a"]),
+        ('<svg><title/><style /></svg><iframe src="x"/><p>a<script src="x"/></script>b', ["ab"]),
+        ("<!-->a<!--->b<!-- no --!>c<!---->d<!-- no -->", ["abcd"]),
+        ('a<a href=x hidden>no</a><EM style="Display: None">no<em>no</em>no</em>b', ["ab"]),
+        ('<input type="hidden"><a href="/hidden">a</a><b class="none">b</b>', ["ab"]),
+        ("<p>at <relative-time>noon</relative-time> today", ["at noon today"]),
     ],
 )
 def test_markup_is_read_tolerantly(html, blocks):
     assert [text for _, text, _ in Page(html).blocks] == blocks
 
 
+def test_pages_on_other_topics_share_their_nodes():
+    html = '<div class="post post-{0} tag-{1}"><h2 id="{1}">{1}</h2><p>text</div>'
+    assert Page(html.format(1, "cats")).layout == Page(html.format(2, "social-media")).layout
+
+
 def test_character_references_may_have_any_number_of_digits():
     numbers = ["0" * 5_000 + "65", "0" * 9 + "128512", "9" * 5_000, "0" * 5_000, "x" + "f" * 5_000]
     [(_, text, _)] = Page("".join(f"&#{number};" for number in numbers)).blocks

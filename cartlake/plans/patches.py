@@ -58,7 +58,8 @@ def fact_rows(
     """The fact rows of some silver lines, whose orders are all among `order_ids`."""
     orders = warehouse[ORDERS].matching(order_ids, "order_id", work)
     customers = warehouse[CUSTOMERS].matching(orders, "customer_id", work)
-    return gold.fct_order_items(items, orders, customers)
+    # All three grow with the arrivals, so none is worth sending through the driver.
+    return gold.fct_order_items(items.hint("merge"), orders, customers.hint("merge"))
 
 
 def _replacing(keys: DataFrame, recomputed: DataFrame, work: Folder) -> Patch:

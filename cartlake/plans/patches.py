@@ -56,8 +56,8 @@ def fact_rows(
     warehouse: Warehouse, items: DataFrame, order_ids: DataFrame, work: Folder
 ) -> DataFrame:
     """The fact rows of some silver lines, whose orders are all among `order_ids`."""
-    orders = warehouse[ORDERS].matching(order_ids, "order_id", work)
-    customers = warehouse[CUSTOMERS].matching(orders, "customer_id", work)
+    orders = warehouse[ORDERS].candidates(order_ids, "order_id", work)
+    customers = warehouse[CUSTOMERS].candidates(orders, "customer_id", work)
     # All three grow with the arrivals, so none is worth sending through the driver.
     return gold.fct_order_items(items.hint("merge"), orders, customers.hint("merge"))
 
@@ -75,10 +75,10 @@ def _fact(warehouse: Warehouse, seen: Versions, work: Folder) -> Patch | None:
     items, orders, customers = changes
     lines = order_ids = items
     if any(warehouse[name].snapshot().version != seen[name] for name in (ORDERS, CUSTOMERS)):
-        bought = warehouse[ORDERS].matching(customers, "customer_id", work)
+        # A line that is found only by its hash is recomputed to the row that it has already.
+        bought = warehouse[ORDERS].candidates(customers, "customer_id", work)
         order_ids = union_all(rows.select("order_id") for rows in (items, orders, bought))
-        order_ids = materialize(order_ids.distinct(), work)
-        lines = warehouse[ITEMS].matching(order_ids, "order_id", work)
+        lines = warehouse[ITEMS].candidates(order_ids, "order_id", work)
     unsellable = items.where(f"({gold.SELLABLE}) IS NOT TRUE")
     return Patch(fact_rows(warehouse, lines, order_ids, work), removed=unsellable)
 

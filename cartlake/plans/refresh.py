@@ -3,7 +3,7 @@
 Each function returns the keys that it upserted, or the rows of a table that it rewrote.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -49,15 +49,16 @@ def upsert_silver(
     raw: DataFrame,
     bronze: Bronze,
     precedence: Sequence[str] | None = None,
+    marks: Mapping | None = None,
 ) -> int:
     """Reduce some bronze rows to one per key, and upsert those into a keyed silver table."""
     model, table = SILVER[name], warehouse[name]
     if not precedence or not table.exists():
-        return table.upsert(model.current(raw, bronze, precedence or NEWEST_VERSION))
+        return table.upsert(model.current(raw, bronze, precedence or NEWEST_VERSION), marks=marks)
     versions = model.finish(model.versions(raw), bronze)
     with temporary_folder(warehouse.spark, "upsert") as work:
-        rivals = table.matching(versions, model.key, work)
-        return table.upsert(outranking(versions, rivals, model.key, precedence))
+        rivals = table.candidates(versions, model.key, work)
+        return table.upsert(outranking(versions, rivals, model.key, precedence), marks=marks)
 
 
 def refresh_silver(

@@ -33,15 +33,23 @@ def bronze_to_warehouse(
     A row must outrank the stored row of its key by `precedence`, so neither the order of the
     rows nor a repeated batch changes the result. The streams run as one query, which makes it
     the only writer. Silver inputs of `downstream` that have no stream must be built already.
-    Products find their translations in `bronze`, by default the lakehouse's own.
+    Products find their translations in `bronze`, by default the lakehouse's own. After a stop,
+    a table that had stored the last batch already does not take it again.
     """
     warehouse, policy = lake.warehouse, replace(EXACT, precedence=precedence)
     wanted, bronze = with_upstream(downstream), bronze or lake.bronze
 
     def absorb(batch: DataFrame, number: int) -> None:
+        # The id belongs to the saved progress, so a stream that starts afresh skips nothing.
+        stream_id = lake.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+        marks = {"stream": stream_id, "batch": number} if stream_id else None
+
         def upsert(source: str) -> int:
+            name = f"silver_{source}"
+            if warehouse[name].snapshot().marks == marks:
+                return 0
             raw = batch.where(f"_stream = '{source}'").select(*streams[source].columns)
-            return upsert_silver(warehouse, f"silver_{source}", raw, bronze, precedence)
+            return upsert_silver(warehouse, name, raw, bronze, precedence, marks)
 
         with lake.run_log.run("stream", "incremental", details={"batch": number}) as run:
             if len(streams) > 1:

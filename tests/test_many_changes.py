@@ -2,14 +2,20 @@
 
 import random
 from datetime import datetime
+from pathlib import Path
 
 import pytest
 
+from cartlake.audits.restatement import drift_report
+from cartlake.models.warehouse import DAILY, FACT, Derived, with_upstream
+from cartlake.plans.history import builds_as_of
+from cartlake.plans.refresh import EXACT
 from cartlake.session import small_frame
 from cartlake.storage import keyed
 from cartlake.storage.files import Folder
 from cartlake.storage.keyed import KeyedTable
-from tests.shop import frame, order, run
+from tests.odd_data import odd_rows
+from tests.shop import bronze_of, frame, order, run
 from tests.support import executed_plan, values
 
 
@@ -72,3 +78,26 @@ def test_carried_changes_keep_their_arrival_and_gain_new_columns(spark, folder,
     table.upsert(frame(spark, "orders", [order("b", **run(3))]))
     assert table.watermark() == datetime(2018, 7, 3, 3)
     assert table.stored_columns() == dict(table.read().dtypes)
+
+
+def test_many_rows_are_found_without_shuffling_the_table(large, tmp_path):
+    session = large.folder.spark
+    wanted = versions(session, 35_000, 55_000, 0)
+    found = large.candidates(wanted, "key", Folder(session, str(tmp_path)))
+    assert values(found.groupBy("v").count()) == [(1, 5_000), (2, 3_000), (3, 12_000)]
+    assert "Exchange hashpartitioning" not in executed_plan(found)
+
+
+def test_an_id_is_stored_in_less_than_its_length(large):
+    base = large.snapshot(1)
+    files = Path(large.folder.path, base.folder).glob("*.parquet")
+    assert sum(file.stat().st_size for file in files) < 24 * base.rows
+
+
+def test_a_fact_patched_through_masks_equals_a_full_rebuild(spark, lake, always_masked):
+    sources = ("orders", "order_items", "customers")
+    bronze = bronze_of(spark, **{source: odd_rows(source, 60) for source in sources})
+    list(builds_as_of(lake, bronze, tables=[DAILY], policy=EXACT))
+    assert lake.warehouse[FACT].snapshot().masked
+    drift = drift_report(lake.warehouse, Derived(spark, bronze), with_upstream([DAILY]))
+    assert values(drift) == []

@@ -115,6 +115,19 @@ def test_a_corrected_line_leaves_the_quarantine(lake, streamed):
     assert values(lake.warehouse.read(QUARANTINE), "order_item_key") == ["o1-2"]
 
 
+def test_a_batch_that_was_stored_before_the_stop_is_not_upserted_again(lake, streamed, monkeypatch):
+    upsert, counts = KeyedTable.upsert, []
+
+    def counted(*args, **options) -> int:
+        counts.append(upsert(*args, **options))
+        return counts[-1]
+
+    monkeypatch.setattr(KeyedTable, "upsert", counted)
+    lines = streamed("order_items", [item(line=str(number)) for number in range(BATCHES)])
+    run_with_a_stop(bronze_to_warehouse(lake, {"order_items": lines}))
+    assert (counts, lake.warehouse[ITEMS].count()) == ([1, 1, 1], 3)
+
+
 def test_the_monitor_counts_every_arriving_line_once(folder, streamed):
     rows = [item(), item(), item(None), item(price="-1", freight=""), item(line="?")]
     rows += [item(_batch_id="2018-06-02", **run(2)), item(_batch_id="?", **run(2))]

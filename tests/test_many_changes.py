@@ -101,3 +101,11 @@ def test_a_fact_patched_through_masks_equals_a_full_rebuild(spark, lake, always_
     assert lake.warehouse[FACT].snapshot().masked
     drift = drift_report(lake.warehouse, Derived(spark, bronze), with_upstream([DAILY]))
     assert values(drift) == []
+
+
+def test_the_rows_that_an_upsert_replaced_are_found_without_a_shuffle(large):
+    changed = large.changed_since(2)
+    assert values(changed.groupBy("v").count()) == [(1, 5_000), (2, 7_000), (3, 12_000)]
+    assert "Exchange hashpartitioning" not in executed_plan(changed)
+    earlier = large.changed_since(1).groupBy("v").count()
+    assert values(earlier) == [(1, 20_000), (2, 13_000), (3, 12_000)]

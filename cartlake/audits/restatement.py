@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from cartlake.lakehouse import Lakehouse
 from cartlake.models.measures import measures
-from cartlake.models.warehouse import DAILY, FACT, KEYS, Tables, Warehouse
+from cartlake.models.silver import SILVER
+from cartlake.models.warehouse import DAILY, FACT, KEYS, Derived, Tables, Warehouse
 from cartlake.operators.diff import differing_keys
 from cartlake.operators.latest import latest_by_key
 from cartlake.operators.stacking import labelled
@@ -23,13 +24,16 @@ _RESTATED = {"items": "order_item_count", "revenue": "revenue", "canceled": "can
 
 def drift_report(stored: Tables, rebuilt: Tables, names: Iterable[str]) -> DataFrame:
     """The keys at which incrementally maintained tables differ from a full rebuild."""
-    drifts = {
-        name: differing_keys(stored.read(name), rebuilt.read(name), KEYS[name]).withColumn(
-            "row_key", F.col("row_key").cast("string")
-        )
-        for name in names
-    }
-    return labelled("table_name", drifts)
+    names = list(names)
+    if isinstance(rebuilt, Derived):
+        rebuilt = replace(rebuilt, whole=frozenset(names))
+
+    def drift(name: str) -> DataFrame:
+        grain = SILVER[name].grain if name in SILVER else ()
+        keys = differing_keys(stored.read(name), rebuilt.read(name), KEYS[name], grain)
+        return keys.withColumn("row_key", F.col("row_key").cast("string"))
+
+    return labelled("table_name", {name: drift(name) for name in names})
 
 
 def _side_by_side(*names: str) -> list[Column]:

@@ -1,18 +1,29 @@
 """Compare two states of a keyed table."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def differing_keys(actual: DataFrame, expected: DataFrame, key: str) -> DataFrame:
+def differing_keys(
+    actual: DataFrame, expected: DataFrame, key: str, grain: Sequence[str] = ()
+) -> DataFrame:
     """Each `row_key` that is `missing` from `actual`, `extra` in it, or `different` in a column.
 
-    Values compare exactly, and null equals null, also as a key.
+    Values compare exactly, and null equals null, also as a key. If the key stands for a `grain`
+    of columns that are never null, rows are paired on those, and a side that was just grouped by
+    them is not shuffled again.
     """
     row = f"struct({', '.join(expected.columns)})"
-    have = actual.selectExpr(f"{key} AS have_key", f"{row} AS have")
-    want = expected.selectExpr(f"{key} AS want_key", f"{row} AS want")
-    paired = have.join(want, F.expr("have_key <=> want_key"), "full")
+
+    def side(rows: DataFrame, name: str) -> DataFrame:
+        pairing = (f"{column} AS {name}_{n}" for n, column in enumerate(grain))
+        return rows.selectExpr(f"{key} AS {name}_key", f"{row} AS {name}", *pairing)
+
+    same = " AND ".join(f"have_{n} = want_{n}" for n in range(len(grain)))
+    have, want = side(actual, "have"), side(expected, "want")
+    paired = have.join(want, F.expr(same or "have_key <=> want_key"), "full")
     return paired.where("have IS DISTINCT FROM want").selectExpr(
         "coalesce(have_key, want_key) AS row_key",
         "if(have IS NULL, 'missing', if(want IS NULL, 'extra', 'different')) AS drift",

@@ -5,8 +5,9 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
+from cartlake.audits.restatement import drift_report
 from cartlake.models import gold
-from cartlake.models.warehouse import DAILY, ORDERS, Derived, WithBronze
+from cartlake.models.warehouse import DAILY, FACT, ORDERS, Derived, Warehouse, WithBronze
 from cartlake.operators.joins import lookup
 from cartlake.operators.latest import latest_by_key
 from cartlake.quality.suite import build_checks
@@ -92,6 +93,22 @@ def test_a_narrow_read_of_silver_leaves_the_other_columns_on_disk(cluster, odd_s
     assert "order_purchase_timestamp" not in plan and "_source_file" not in plan
 
 
+def test_the_drift_report_shuffles_a_rebuilt_silver_table_once(cluster, odd_sample, tmp_path):
+    def shuffles(*names: str) -> int:
+        report = drift_report(stored, rebuilt, names)
+        plan = report._jdf.queryExecution().executedPlan().toString()
+        return plan.count("- Exchange hashpartitioning")
+
+    cluster.conf.set("spark.sql.adaptive.enabled", "false")
+    stored = Warehouse(Folder(cluster, str(tmp_path)))
+    rebuilt = Derived.from_folder(cluster, odd_sample)
+    names = [*stored.models[FACT].inputs, FACT]
+    for name in names:
+        stored[name].overwrite(rebuilt.read(name).limit(0))
+    # Comparing the three inputs of the fact as well adds only their stored sides.
+    assert shuffles(*names) == shuffles(FACT) + 3
+
+
 @pytest.mark.parametrize("name", REPORTS)
 def test_reports_need_no_broadcast_cross_join_or_python(spark, odd_sample, name):
     session = spark.newSession()

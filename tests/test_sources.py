@@ -1,4 +1,5 @@
 from datetime import date, datetime
+from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -158,3 +159,12 @@ def test_the_next_listed_date_skips_gaps(spark):
     manifest = small_frame(spark, [(last,), (first,)], "batch_date DATE")
     assert next_dates(manifest, [first, last]) == {first: last, last: None}
     assert values(summarize(manifest.where("false"), first)) == [(0, 0, 0, None, None)]
+
+
+@pytest.mark.parametrize("source", ["orders", "products"])
+def test_an_id_lands_in_less_than_its_length(spark, folder, source):
+    feed, count = Landing(folder).feed(source), 5000
+    rows = spark.range(0, count, 1, 1).selectExpr("md5(string(id)) AS id")
+    feed.write(rows.selectExpr("id", "DATE '2018-06-01' AS batch"))
+    files = list(Path(feed.location.path).rglob("part-*.parquet"))
+    assert 0 < sum(file.stat().st_size for file in files) < 24 * count

@@ -54,7 +54,7 @@ def upsert_silver(
     """Reduce some bronze rows to one per key, and upsert those into a keyed silver table."""
     model, table = SILVER[name], warehouse[name]
     if not precedence or not table.exists():
-        return table.upsert(model.current(raw, bronze, precedence or NEWEST_VERSION), marks=marks)
+        return table.upsert(model.to_store(raw, bronze, precedence or NEWEST_VERSION), marks=marks)
     versions = model.finish(model.versions(raw), bronze)
     with temporary_folder(warehouse.spark, "upsert") as work:
         rivals = table.candidates(versions, model.key, work)
@@ -71,7 +71,7 @@ def refresh_silver(
     """
     model, table = SILVER[name], warehouse[name]
     if full or not table.exists():
-        return table.overwrite(model.current(bronze.read(model.source), bronze))
+        return table.overwrite(model.to_store(bronze.read(model.source), bronze))
     raw = bronze.arrivals(model.source, after=table.watermark())
     return 0 if raw is None else upsert_silver(warehouse, name, raw, bronze, policy.precedence)
 

@@ -6,7 +6,7 @@ from collections.abc import Iterable
 from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from cartlake.lakehouse import Lakehouse
 from cartlake.session import start_session
@@ -60,6 +60,35 @@ def executed_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def shuffled_bytes(rows: DataFrame) -> int:
+    """What computing the rows writes to shuffle files."""
+
+    def below(node) -> int:
+        name = node.nodeName()
+        if name == "AdaptiveSparkPlan":
+            return below(node.executedPlan())
+        if name.endswith("QueryStage"):
+            return below(node.plan())
+        own = node.metrics().apply("shuffleBytesWritten").value() if name == "Exchange" else 0
+        return own + sum(below(node.children().apply(n)) for n in range(node.children().size()))
+
+    rows.collect()
+    return below(rows._jdf.queryExecution().executedPlan())
+
+
+def watch_shuffles(monkeypatch, path_part: str) -> list[int]:
+    """The `shuffled_bytes` of each later Parquet write whose path holds `path_part`."""
+    seen, write = [], DataFrameWriter.parquet
+
+    def measured(writer: DataFrameWriter, path: str, *args, **options) -> None:
+        if path_part in path:
+            seen.append(shuffled_bytes(writer._df))
+        write(writer, path, *args, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", measured)
+    return seen
+
+
 def _sort_key(row: tuple) -> tuple:
     exact = [repr(value) for value in row if not isinstance(value, float)]
     return exact, [value for value in row if isinstance(value, float)]

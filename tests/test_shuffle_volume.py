@@ -8,6 +8,7 @@ from cartlake.models.warehouse import ITEMS, Derived
 from cartlake.operators import latest
 from cartlake.plans.build import build
 from cartlake.sources.bronze import Bronze
+from cartlake.storage.keyed import KeyedTable
 from cartlake.storage.scratch import materialize
 from tests.shop import customer, frame, item, order
 from tests.support import values, watch_shuffles
@@ -46,3 +47,11 @@ def test_the_same_versions_win_however_full_the_filter_is(spark, monkeypatch, wo
     rows = rows.union(rows.where("a % 50 = 0"))
     found = latest.latest_of_mostly_single(rows, ["a", "b"], ["v"])
     assert values(found) == values(latest.latest_by_key(rows, ["a", "b"], ["v"]))
+
+
+def test_replaced_rows_are_found_by_packed_keys(spark, folder, monkeypatch):
+    table, shuffles = KeyedTable(folder, "key"), watch_shuffles(monkeypatch, "_replaced/mask")
+    for version in (1, 2):
+        table.upsert(spark.range(0, ROWS, 1, 1).selectExpr("md5(string(id)) key", f"{version} v"))
+    assert values(table.read().groupBy("v").count()) == [(2, ROWS)]
+    assert 0 < sum(shuffles) / ROWS < 64

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from cartlake.functions.calendar import days_between
 from cartlake.functions.literals import text_literal, time_literal
 from cartlake.models.warehouse import Tables, read_for
+from cartlake.operators.packing import pack, text_columns, unpack
 from cartlake.operators.stacking import labelled
 from cartlake.storage.run_log import utc_now
 
@@ -304,7 +305,8 @@ class KeyCheck(Check):
         columns = {n: tables.read(*holder).toDF("value") for n, holder in enumerate(holders)}
         values = labelled("holder", columns).where("value IS NOT NULL")
         tallies = (F.expr(f"count_if(holder = {n}) AS {_tally(*h)}") for n, h in enumerate(holders))
-        return values.groupBy("value").agg(*tallies)
+        texts = text_columns(values, ["value"])
+        return unpack(pack(values, texts).groupBy("value").agg(*tallies), texts)
 
 
 @dataclass(frozen=True)

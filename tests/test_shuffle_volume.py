@@ -7,11 +7,13 @@ from cartlake.models import gold
 from cartlake.models.warehouse import ITEMS, Derived
 from cartlake.operators import latest
 from cartlake.plans.build import build
+from cartlake.quality.checks import Unique
+from cartlake.quality.runner import findings
 from cartlake.sources.bronze import Bronze
 from cartlake.storage.keyed import KeyedTable
 from cartlake.storage.scratch import materialize
 from tests.shop import customer, frame, item, order
-from tests.support import values, watch_shuffles
+from tests.support import shuffled_bytes, values, watch_shuffles
 
 ROWS = 12_000
 
@@ -55,3 +57,10 @@ def test_replaced_rows_are_found_by_packed_keys(spark, folder, monkeypatch):
         table.upsert(spark.range(0, ROWS, 1, 1).selectExpr("md5(string(id)) key", f"{version} v"))
     assert values(table.read().groupBy("v").count()) == [(2, ROWS)]
     assert 0 < sum(shuffles) / ROWS < 64
+
+
+def test_a_key_check_shuffles_less_than_the_length_of_its_ids(lake, bronze):
+    lake.warehouse[ITEMS].overwrite(bronze.read("order_items"))
+    found = findings(lake.warehouse, [Unique(ITEMS, "order_id")])
+    assert values(found, "key_count", "repeated_keys") == [(ROWS, ROWS // 20)]
+    assert 0 < shuffled_bytes(found) / ROWS < 32

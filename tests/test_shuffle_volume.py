@@ -4,7 +4,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from cartlake.models import gold
-from cartlake.models.warehouse import ITEMS, Derived
+from cartlake.models.silver import SILVER
+from cartlake.models.warehouse import FACT, ITEMS, MODELS, Derived
 from cartlake.operators import latest
 from cartlake.plans.build import build
 from cartlake.quality.checks import Unique
@@ -64,3 +65,13 @@ def test_a_key_check_shuffles_less_than_the_length_of_its_ids(lake, bronze):
     found = findings(lake.warehouse, [Unique(ITEMS, "order_id")])
     assert values(found, "key_count", "repeated_keys") == [(ROWS, ROWS // 20)]
     assert 0 < shuffled_bytes(found) / ROWS < 32
+
+
+def test_the_fact_is_joined_on_packed_ids(bronze):
+    models = (SILVER[name] for name in MODELS[FACT].inputs)
+    fact = gold.fct_order_items(
+        *(materialize(model.current(bronze.read(model.source), bronze)) for model in models)
+    )
+    buyers = bronze.read("customers").select(*gold.BUYER_COLUMNS).distinct()
+    assert values(fact, *gold.BUYER_COLUMNS) == values(buyers)
+    assert 0 < shuffled_bytes(fact) / ROWS < 280

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from cartlake.models import gold
 from cartlake.models.silver import SILVER
-from cartlake.models.warehouse import FACT, ITEMS, MODELS, Derived
+from cartlake.models.warehouse import DAILY, FACT, ITEMS, MODELS, Derived
 from cartlake.operators import latest
 from cartlake.plans.build import build
 from cartlake.quality.checks import Unique
@@ -75,3 +75,10 @@ def test_the_fact_is_joined_on_packed_ids(bronze):
     buyers = bronze.read("customers").select(*gold.BUYER_COLUMNS).distinct()
     assert values(fact, *gold.BUYER_COLUMNS) == values(buyers)
     assert 0 < shuffled_bytes(fact) / ROWS < 280
+
+
+def test_daily_sales_count_packed_ids(lake, bronze):
+    build(lake, bronze, tables=[FACT])
+    daily = MODELS[DAILY].rows(lake.warehouse)
+    assert values(daily, "order_count", "customer_count") == [(ROWS, ROWS)]
+    assert 0 < shuffled_bytes(daily) / ROWS < 64

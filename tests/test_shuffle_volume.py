@@ -11,6 +11,7 @@ from cartlake.plans.build import build
 from cartlake.quality.checks import Unique
 from cartlake.quality.runner import findings
 from cartlake.sources.bronze import Bronze
+from cartlake.sources.landing import Landing
 from cartlake.storage.keyed import KeyedTable
 from cartlake.storage.scratch import materialize
 from tests.shop import customer, frame, item, order
@@ -82,3 +83,11 @@ def test_daily_sales_count_packed_ids(lake, bronze):
     daily = MODELS[DAILY].rows(lake.warehouse)
     assert values(daily, "order_count", "customer_count") == [(ROWS, ROWS)]
     assert 0 < shuffled_bytes(daily) / ROWS < 64
+
+
+def test_rows_reach_their_day_folder_with_packed_ids(folder, bronze, monkeypatch):
+    feed, shuffles = Landing(folder).feed("order_items"), watch_shuffles(monkeypatch, "landing")
+    rows = bronze.read("order_items").drop("_ingested_at", "_source_file", "_batch_id")
+    feed.write(rows.selectExpr("*", "DATE '2018-07-01' AS batch"))
+    assert values(feed.read(feed.folders()), *rows.columns) == values(rows)
+    assert 0 < sum(shuffles) / ROWS < 80

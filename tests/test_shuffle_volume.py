@@ -4,12 +4,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from cartlake.models import gold
-from cartlake.models.silver import SILVER
+from cartlake.models.silver import LATEST_ARRIVAL, SILVER
 from cartlake.models.warehouse import DAILY, FACT, ITEMS, MODELS, Derived
 from cartlake.operators import latest
 from cartlake.plans.build import build
+from cartlake.plans.refresh import upsert_silver
 from cartlake.quality.checks import Unique
 from cartlake.quality.runner import findings
+from cartlake.session import small_frame
 from cartlake.sources.bronze import Bronze
 from cartlake.sources.landing import Landing
 from cartlake.storage.keyed import KeyedTable
@@ -91,3 +93,11 @@ def test_rows_reach_their_day_folder_with_packed_ids(folder, bronze, monkeypatch
     feed.write(rows.selectExpr("*", "DATE '2018-07-01' AS batch"))
     assert values(feed.read(feed.folders()), *rows.columns) == values(rows)
     assert 0 < sum(shuffles) / ROWS < 80
+
+
+def test_arrivals_without_a_rival_are_not_shuffled(lake, bronze, monkeypatch):
+    raw = bronze.read("order_items")
+    upsert_silver(lake.warehouse, ITEMS, raw.where("order_id < '1'"), bronze, LATEST_ARRIVAL)
+    stored, shuffles = lake.warehouse[ITEMS].count(), watch_shuffles(monkeypatch, ITEMS)
+    assert upsert_silver(lake.warehouse, ITEMS, raw, bronze, LATEST_ARRIVAL) == ROWS - stored
+    assert 0 < shuffles[0] / ROWS < 50

@@ -95,7 +95,7 @@ def _catch_up(warehouse: Warehouse, name: str, may_patch: bool) -> int:
         with temporary_folder(warehouse.spark, "patch") as work:
             if patch := PATCHES[name](warehouse, seen, work):
                 return table.upsert(patch.rows, patch.removed, inputs)
-    return table.overwrite(model.rows(warehouse), inputs)
+    return table.overwrite(model.to_store(warehouse), inputs)
 
 
 def _upsert_arrived_lines(warehouse: Warehouse) -> int:

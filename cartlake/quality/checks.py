@@ -17,6 +17,7 @@ from cartlake.functions.calendar import days_between
 from cartlake.functions.literals import text_literal, time_literal
 from cartlake.models.warehouse import Tables, read_for
 from cartlake.operators.packing import pack, text_columns, unpack
+from cartlake.operators.sieve import Sieve
 from cartlake.operators.stacking import labelled
 from cartlake.storage.run_log import utc_now
 
@@ -279,12 +280,19 @@ def _tally(table: str, column: str) -> str:
     return f"{table}__{column}"
 
 
+def _census(values: DataFrame, holders: Sequence[tuple[str, str]]) -> DataFrame:
+    tallies = (F.expr(f"count_if(holder = {n}) AS {_tally(*h)}") for n, h in enumerate(holders))
+    texts = text_columns(values, ["value"])
+    return unpack(pack(values, texts).groupBy("value").agg(*tallies), texts)
+
+
 @dataclass(frozen=True)
 class KeyCheck(Check):
     """A check on the census of a key: for each value, its rows in every column that holds it.
 
     The key's uniqueness and all references to it are settled by one pre-aggregated shuffle.
-    There is no join, so a value that fills a third of a child table costs nothing extra.
+    No table is joined to another, so a value that fills a third of a child table costs nothing
+    extra. Of a text key that nothing refers to, only the values that may repeat are shuffled.
     """
 
     @property
@@ -304,9 +312,11 @@ class KeyCheck(Check):
         holders = sorted({self.key, *((check.table, check.column) for check in sharing)})
         columns = {n: tables.read(*holder).toDF("value") for n, holder in enumerate(holders)}
         values = labelled("holder", columns).where("value IS NOT NULL")
-        tallies = (F.expr(f"count_if(holder = {n}) AS {_tally(*h)}") for n, h in enumerate(holders))
-        texts = text_columns(values, ["value"])
-        return unpack(pack(values, texts).groupBy("value").agg(*tallies), texts)
+        if len(holders) > 1 or not text_columns(values, ["value"]):
+            return _census(values, holders)
+        repeats = Sieve.of_repeats(values, "value")
+        single = repeats.ruled_out(values).selectExpr("value", f"1L AS {_tally(*self.key)}")
+        return single.unionByName(_census(repeats.passing(values), holders))
 
 
 @dataclass(frozen=True)

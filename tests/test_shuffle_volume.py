@@ -101,3 +101,31 @@ def test_arrivals_without_a_rival_are_not_shuffled(lake, bronze, monkeypatch):
     stored, shuffles = lake.warehouse[ITEMS].count(), watch_shuffles(monkeypatch, ITEMS)
     assert upsert_silver(lake.warehouse, ITEMS, raw, bronze, LATEST_ARRIVAL) == ROWS - stored
     assert 0 < shuffles[0] / ROWS < 50
+
+
+def test_a_key_that_nothing_refers_to_is_checked_without_shuffling_its_values(lake, bronze):
+    lake.warehouse[ITEMS].overwrite(bronze.read("order_items"))
+    found = findings(lake.warehouse, [Unique(ITEMS, "order_id")])
+    counts = values(found, "key_count", "repeated_keys", "repeated_rows")
+    assert counts == [(ROWS, ROWS // 20, ROWS // 10)]
+    assert 0 < shuffled_bytes(found) / ROWS < 14
+
+
+def test_keys_that_only_share_a_hash_are_unique(spark, lake):
+    keys = spark.range(300_000).selectExpr("nullif(md5(string(id)), md5('0')) AS order_id")
+    assert keys.groupBy(F.hash("order_id")).count().where("count > 1").count() > 0
+    lake.warehouse[ITEMS].overwrite(keys)
+    found = findings(lake.warehouse, [Unique(ITEMS, "order_id")])
+    assert values(found, "key_count", "repeated_keys", "passed") == [(299_999, 0, True)]
+
+
+def test_a_person_with_one_customer_row_is_not_shuffled(spark, lake, bronze, monkeypatch):
+    person = F.expr("if(customer_id < '1', left(customer_id, 2), customer_unique_id)")
+    rows = bronze.read("customers").withColumns(
+        {"customer_unique_id": person, "customer_city": F.expr("right(customer_id, 3)")}
+    )
+    raw, shuffles = Bronze({"customers": rows}.get), watch_shuffles(monkeypatch, "dim_customer")
+    build(lake, raw, tables=["dim_customer"])
+    stored, derived = (t.read("dim_customer") for t in (lake.warehouse, Derived(spark, raw)))
+    assert stored.dtypes == derived.dtypes and values(stored) == values(derived)
+    assert 0 < sum(shuffles) / ROWS < 20

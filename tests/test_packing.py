@@ -22,3 +22,14 @@ def test_a_null_key_is_left_out_of_a_join(spark):
     rows = small_frame(spark, [(None, ID), ("", None), (ID, "")], "key STRING, id STRING")
     packed = pack_for_join(rows, "key", rows.columns)
     assert values(unpack(packed, rows.columns)) == [("", None), (ID, "")]
+
+
+def test_only_a_whole_id_is_packed_into_sixteen_bytes(spark):
+    # Made up for the test: texts of about that length, and ids that pack to the same bytes.
+    ids = [ID, "00" * 16, "00" + "61" * 15, "01" + "61" * 15, "0202" + "61" * 14]
+    starts = ("", "\x00", "\x01", "\x02", "\x02\x02", "é")
+    texts = ids + [start + "a" * length for start in starts for length in range(12, 19)]
+    packed = pack(small_frame(spark, enumerate(texts), "n INT, id STRING"), ["id"])
+    assert values(packed.where("length(id) = 16"), "n") == list(range(len(ids)))
+    assert values(packed, "count(DISTINCT id)") == [len(texts)]
+    assert values(unpack(packed, ["id"])) == list(enumerate(texts))

@@ -14,6 +14,7 @@ from cartlake.quality.runner import findings
 from cartlake.session import small_frame
 from cartlake.sources.bronze import Bronze
 from cartlake.sources.landing import Landing
+from cartlake.storage.files import Folder
 from cartlake.storage.keyed import KeyedTable
 from cartlake.storage.scratch import materialize
 from tests.shop import customer, frame, item, order
@@ -129,3 +130,23 @@ def test_a_person_with_one_customer_row_is_not_shuffled(spark, lake, bronze, mon
     stored, derived = (t.read("dim_customer") for t in (lake.warehouse, Derived(spark, raw)))
     assert stored.dtypes == derived.dtypes and values(stored) == values(derived)
     assert 0 < sum(shuffles) / ROWS < 20
+
+
+def _keys(spark, rows: int, version: int):
+    return spark.range(0, rows, 1, 2).selectExpr("md5(string(id)) key", f"{version} v")
+
+
+@pytest.fixture
+def long_table(bronze, tmp_path) -> KeyedTable:
+    """Twenty times `ROWS` keys, in a session that broadcasts nothing by itself."""
+    session = bronze.read("orders").sparkSession
+    table = KeyedTable(Folder(session, str(tmp_path / "table")), "key")
+    table.overwrite(_keys(session, 20 * ROWS, 1))
+    return table
+
+
+def test_a_lookup_shuffles_by_what_is_wanted_and_not_by_the_table(long_table, monkeypatch):
+    session, shuffles = long_table.folder.spark, watch_shuffles(monkeypatch, "_work")
+    found = long_table.candidates(_keys(session, ROWS, 1), "key", long_table.folder / "_work")
+    assert values(found) == values(_keys(session, ROWS, 1))
+    assert 0 < sum(shuffles) / ROWS < 100

@@ -150,3 +150,12 @@ def test_a_lookup_shuffles_by_what_is_wanted_and_not_by_the_table(long_table, mo
     found = long_table.candidates(_keys(session, ROWS, 1), "key", long_table.folder / "_work")
     assert values(found) == values(_keys(session, ROWS, 1))
     assert 0 < sum(shuffles) / ROWS < 100
+
+
+def test_an_upsert_shuffles_by_its_changes_and_not_by_the_table(long_table, monkeypatch):
+    session, shuffles = long_table.folder.spark, watch_shuffles(monkeypatch, "_replaced/mask")
+    long_table.upsert(_keys(session, ROWS, 2))
+    long_table.upsert(_keys(session, ROWS // 2, 3))
+    counts = values(long_table.read().groupBy("v").count())
+    assert counts == [(1, 19 * ROWS), (2, ROWS // 2), (3, ROWS // 2)]
+    assert len(shuffles) == 2 and 0 < max(shuffles) / ROWS < 100

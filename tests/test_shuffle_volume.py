@@ -18,7 +18,7 @@ from cartlake.storage.files import Folder
 from cartlake.storage.keyed import KeyedTable
 from cartlake.storage.scratch import materialize
 from tests.shop import customer, frame, item, order
-from tests.support import shuffled_bytes, values, watch_shuffles
+from tests.support import executed_plan, shuffled_bytes, values, watch_shuffles
 
 ROWS = 12_000
 
@@ -159,3 +159,11 @@ def test_an_upsert_shuffles_by_its_changes_and_not_by_the_table(long_table, monk
     counts = values(long_table.read().groupBy("v").count())
     assert counts == [(1, 19 * ROWS), (2, ROWS // 2), (3, ROWS // 2)]
     assert len(shuffles) == 2 and 0 < max(shuffles) / ROWS < 100
+
+
+def test_a_line_crosses_the_fact_join_without_its_key(lake, bronze):
+    build(lake, bronze, tables=list(MODELS[FACT].inputs))
+    lines = MODELS[FACT].to_store(lake.warehouse).select(*gold.LINE_COLUMNS)
+    assert values(lines) == values(lake.warehouse.read(ITEMS, *gold.LINE_COLUMNS))
+    _, join, below_join = executed_plan(lines).partition("Join")
+    assert join and "order_item_key" not in below_join
